@@ -1,0 +1,89 @@
+"""Order risk models: logistic regressions fitted by MLlib.
+
+They are fitted by iteratively reweighted least squares, which needs only a handful of passes over
+the data and converges tightly enough that a rerun gives the same probabilities.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from parcelwise.feature_spec import CODE_SOURCES, NUMERIC_FEATURES
+from parcelwise.functions.numeric import Bounds, clamp, finite_or_null, ratio
+from parcelwise.functions.sql import double, named
+from parcelwise.operators.orders import HIGHEST_BAD_SCORE, order_scores
+from parcelwise.operators.splitting import IS_TRAIN, assign_split
+from parcelwise.sources.scratch import cached
+
+# These columns enter as indicators. They are hashed, so the model's size is fixed whatever they hold.
+INDICATOR_COLUMNS = (*CODE_SOURCES.values(), "purchase_month")
+HASHED_INDICATORS = 512
+# The ridge penalty, as a number of rows of evidence that an effect has to outweigh.
+PRIOR_ROWS = 100
+# Prices, weights and basket sizes have long tails that would dominate a linear model.
+STANDARD_RANGE = Bounds(-4, 4)
+
+
+def _with_inputs(rows: DataFrame, numbers: Sequence[str], moments: Row) -> DataFrame:
+    """Add the vector ``features``. An unusable number counts as average, so no row is lost."""
+    scaled = {}
+    for name in numbers:
+        mean, deviation = map(double, moments[name])
+        standard = ratio(f"{finite_or_null(name)} - {mean}", deviation)
+        scaled[f"scaled_{name}"] = clamp(f"coalesce({standard}, 0)", STANDARD_RANGE)
+    hasher = FeatureHasher(
+        inputCols=INDICATOR_COLUMNS,
+        categoricalCols=INDICATOR_COLUMNS,
+        outputCol="indicators",
+        numFeatures=HASHED_INDICATORS,
+    )
+    assembler = VectorAssembler(inputCols=[*scaled, "indicators"], outputCol="features")
+    return assembler.transform(hasher.transform(rows.select("*", *named(**scaled))))
+
+
+def predict_risk(features: DataFrame, label: str, numbers: Sequence[str], result: str) -> DataFrame:
+    """Split the orders, fit on train rows whose 0 or 1 ``label`` is known, and score every row.
+
+    Returns ``order_id``, ``split``, the label and the probability under the name ``result``. If the
+    train labels are all alike, every row gets their rate by Laplace's rule of succession.
+    """
+    rows = assign_split(features)
+    is_example = f"{IS_TRAIN} AND {label} IS NOT NULL"
+    usable = {name: finite_or_null(name) for name in numbers}
+    moments = {name: f"array(avg({value}), stddev_pop({value}))" for name, value in usable.items()}
+    counts = named(n_rows="count(*)", n_positive=f"count_if({label} = 1)")
+    fitted = rows.where(is_example).agg(*counts, *named(**moments)).first()
+
+    if 0 < fitted.n_positive < fitted.n_rows:
+        inputs = _with_inputs(rows, numbers, fitted)
+        regression = GeneralizedLinearRegression(
+            family="binomial", labelCol=label, predictionCol=result, regParam=PRIOR_ROWS / fitted.n_rows
+        )
+        with cached(inputs.where(is_example).select(label, "features")) as examples:
+            scored = regression.fit(examples).transform(inputs)
+    else:
+        scored = rows.withColumn(result, F.lit((fitted.n_positive + 1) / (fitted.n_rows + 2)))
+    return scored.select("order_id", "split", label, result)
+
+
+def late_delivery_risk(features: DataFrame) -> DataFrame:
+    """Each order's ``late_probability``. The features should carry seller history as of approval."""
+    return predict_risk(features, "is_late", NUMERIC_FEATURES, "late_probability")
+
+
+def bad_review_risk(features: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each order's ``bad_probability``, from its features and from how its delivery went."""
+    labelled = features.join(order_scores(reviews), "order_id", "left").select(
+        *features.columns,
+        *named(
+            bad_review=f"int(review_score <= {HIGHEST_BAD_SCORE})",
+            days_late="greatest(delivery_days - estimated_days, 0)",
+        ),
+    )
+    numbers = (*NUMERIC_FEATURES, "delivery_days", "is_late", "days_late")
+    return predict_risk(labelled, "bad_review", numbers, "bad_probability")

@@ -1,0 +1,141 @@
+"""Data-parallel epochs: every shard learns from its own rows, and the results are averaged.
+
+This is iterative parameter mixing (McDonald, Hall and Mann, 2010) with Adam inside each shard. An
+epoch is one Spark job without a shuffle of training rows. Which shard holds a row, and the order in
+which it is visited, follow from the order id and the seed alone. A retried task therefore repeats
+its result, and so does a rerun on a cluster of another size.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from parcelwise.feature_spec import FEATURES
+from parcelwise.functions.sql import array_of
+from parcelwise.models.network import adam_pass, layer_views, outputs, to_matrix
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MIN_SHARDS = 4
+# Bounds a task's memory: with its validation rows, such a shard is about 50 MB.
+TRAIN_ROWS_PER_SHARD = 250_000
+# At most this many shard results are added up in one place.
+MERGE_FAN_IN = 128
+
+_ROW_WIDTH = len(FEATURES) + 1
+_SUMS_SCHEMA = "shard int, sums binary"
+
+
+class Lesson(NamedTuple):
+    """How every shard is to train during one epoch, numbered from 1."""
+
+    epoch: int
+    steps: int
+    learning_rate: float
+    dropout: float
+    seed: int
+
+
+class Sweep(NamedTuple):
+    """One pass: the ``val_loss`` of the state it was given, and the ``state`` it trained from that."""
+
+    val_loss: float
+    train_loss: float
+    state: np.ndarray
+
+
+def shard_count(n_train: int) -> int:
+    """The number of shards depends on the data only, never on the cluster."""
+    return max(MIN_SHARDS, math.ceil(n_train / TRAIN_ROWS_PER_SHARD))
+
+
+def pack_shards(examples: DataFrame, n_shards: int) -> DataFrame:
+    """One partition and one row per shard, holding its train and validation rows as dense blocks.
+
+    Order ids are unique and hashed, so shards are evenly sized whatever the skew in the raw tables.
+    """
+    return (
+        examples.where("split IN ('train', 'val')")
+        .selectExpr(
+            f"int(pmod(xxhash64(order_id), {n_shards})) AS shard",
+            "order_id",
+            "split = 'train' AS is_train",
+            f"{array_of([*FEATURES, 'double(target)'])} AS example",
+        )
+        .repartitionById(n_shards, "shard")
+        .mapInArrow(_pack, "shard int, train binary, val binary")
+    )
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (received := list(batches)):
+        return
+    rows = pa.Table.from_batches(received).sort_by("order_id")
+    examples = to_matrix(rows["example"].combine_chunks(), _ROW_WIDTH)
+    is_train = rows["is_train"].to_numpy()
+    blocks = {"train": [examples[is_train].tobytes()], "val": [examples[~is_train].tobytes()]}
+    yield pa.record_batch({"shard": rows["shard"][:1].combine_chunks(), **blocks})
+
+
+def sweep(
+    shards: DataFrame, n_shards: int, sizes: Sequence[int], state: np.ndarray, lesson: Lesson | None
+) -> Sweep:
+    """Validate ``state`` and, given a ``lesson``, train the next epoch from it in the same job."""
+    sums = shards.mapInArrow(partial(_visit, sizes, state, lesson), _SUMS_SCHEMA)
+    while n_shards > MERGE_FAN_IN:
+        grouped = sums.selectExpr("*", f"int(shard DIV {MERGE_FAN_IN}) AS parent").groupBy("parent")
+        sums = grouped.applyInArrow(_merge, _SUMS_SCHEMA)
+        n_shards = math.ceil(n_shards / MERGE_FAN_IN)
+    totals = _add_in_order(sums.collect())
+    n_val, val_error, n_train, train_error = totals[:4].tolist()
+    return Sweep(
+        val_loss=val_error / n_val if n_val else 0.0,
+        train_loss=train_error / n_train,
+        state=totals[4:].reshape(state.shape) / n_train,
+    )
+
+
+def _visit(
+    sizes: Sequence[int], state: np.ndarray, lesson: Lesson | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for shard in (row for batch in batches for row in batch.to_pylist()):
+        train, val = (np.frombuffer(shard[part]).reshape(-1, _ROW_WIDTH) for part in ("train", "val"))
+        val_errors = outputs(layer_views(state[0], sizes), val[:, :-1]) - val[:, -1]
+        trained, train_error = state.copy(), 0.0
+        if lesson:
+            random = np.random.default_rng([lesson.seed, lesson.epoch, shard["shard"]])
+            minibatches = np.array_split(random.permutation(train), lesson.steps)
+            train_error = adam_pass(
+                trained,
+                sizes,
+                [minibatch for minibatch in minibatches if len(minibatch)],
+                steps_done=(lesson.epoch - 1) * lesson.steps,
+                learning_rate=lesson.learning_rate,
+                dropout=lesson.dropout,
+                random=random,
+            )
+        losses = [len(val), val_errors @ val_errors, len(train), train_error]
+        yield _sums_row(shard["shard"], np.concatenate([losses, trained.ravel() * len(train)]))
+
+
+def _merge(children: pa.Table) -> pa.Table:
+    totals = _add_in_order(zip(children["shard"].to_pylist(), children["sums"].to_pylist()))
+    return pa.Table.from_batches([_sums_row(children["parent"][0].as_py(), totals)])
+
+
+def _add_in_order(results: Iterable[tuple[int, bytes]]) -> np.ndarray:
+    """Floating-point sums depend on their order, so it is fixed by shard rather than by arrival."""
+    return sum(np.frombuffer(sums) for _, sums in sorted(results))
+
+
+def _sums_row(shard: int, sums: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"shard": pa.array([shard], pa.int32()), "sums": [sums.tobytes()]})

@@ -1,0 +1,99 @@
+"""Models saved under their run names.
+
+Each run has a folder of its own with published versions, so saving a name again replaces only that
+model and a stop in mid-save leaves the previous one loadable. A version holds a one-row
+``model_runs`` table, which is the layout that every scoring job reads.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from typing import Any
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, SparkSession
+
+from parcelwise.models.delivery_model import (
+    SERVING_PREFERENCE,
+    DeliveryModel,
+    ModelNotFoundError,
+    pick_model,
+)
+from parcelwise.operators.preparation import FeatureEncoder
+from parcelwise.sources.files import FileSystem
+from parcelwise.sources.published import OutputFolder, Version
+from parcelwise.sources.schemas import SCHEMAS, ddl
+from parcelwise.sources.tables import small_table, table_path
+
+RUN_SCHEMA = ddl(SCHEMAS["model_runs"])
+_SAVED_RUN_SCHEMA = f"{RUN_SCHEMA}, encoder_version bigint"
+_MEDIAN_SCHEMA = "feature string, median_value double"
+_RUN_PREFIX = "run-"
+
+
+class ModelStore:
+    """The models under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = str(root).rstrip("/")
+        self._saved: dict[str, OutputFolder] = {}
+
+    def folder(self, run_name: str, part: str) -> OutputFolder:
+        """Where one part of a run is published: its ``model``, or what training keeps beside it."""
+        return OutputFolder(self.spark, f"{self.root}/{_RUN_PREFIX}{quote(run_name, safe='')}/{part}")
+
+    def save(self, run: Mapping[str, Any], encoder_version: int | None = None) -> None:
+        """Save one row of ``model_runs`` as that run's model, tied to its :meth:`save_encoder` result."""
+        name = run["run_name"]
+        if name not in self._saved:
+            self._saved[name] = self.folder(name, "model")
+        row = {**run, "encoder_version": encoder_version}
+        self._saved[name].publish({"model_runs": small_table([row], _SAVED_RUN_SCHEMA)})
+
+    def save_all(self, runs: DataFrame) -> None:
+        """Save every row of a ``model_runs`` table, fetching a partition at a time."""
+        for row in runs.toLocalIterator():
+            self.save(row.asDict(recursive=True))
+
+    def run_names(self) -> list[str]:
+        """The names that have a complete model, sorted."""
+        folders = FileSystem(self.spark, self.root).names_in(self.root)
+        names = (unquote(f.removeprefix(_RUN_PREFIX)) for f in folders if f.startswith(_RUN_PREFIX))
+        return sorted(name for name in names if self.folder(name, "model").latest())
+
+    def default_name(self) -> str | None:
+        """The run that serves when none is named."""
+        return next((name for name in SERVING_PREFERENCE if self.folder(name, "model").latest()), None)
+
+    def version(self, run_name: str) -> Version:
+        """The current version of a run. An unknown name is an error."""
+        latest = self.folder(run_name, "model").latest()
+        if latest is None:
+            raise ModelNotFoundError(f"No model named {run_name!r} in {self.root}")
+        return latest
+
+    def runs(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The named models, or all of them, as a ``model_runs`` table."""
+        versions = map(self.version, self.run_names() if names is None else names)
+        paths = [table_path(version.path, "model_runs") for version in versions]
+        return self.spark.read.schema(RUN_SCHEMA).parquet(*paths)
+
+    def load(self, run_name: str | None = None) -> DeliveryModel:
+        """The named model, or the one that serves by default."""
+        return pick_model(self.runs(None if run_name is None else [run_name]), run_name)
+
+    def save_encoder(self, run_name: str, encoder: FeatureEncoder) -> int:
+        """Save the vocabulary and medians that a run is trained with, and return their version."""
+        medians = ({"feature": name, "median_value": value} for name, value in encoder.medians.items())
+        tables = {"vocabulary": encoder.vocabulary, "medians": small_table(medians, _MEDIAN_SCHEMA)}
+        return self.folder(run_name, "encoder").publish(tables).number
+
+    def load_encoder(self, run_name: str) -> FeatureEncoder | None:
+        """The encoder that the run's current model was trained with; None for an imported model."""
+        wanted = self.version(run_name).read("model_runs").first().encoder_version
+        for version in self.folder(run_name, "encoder").versions():
+            if version.number == wanted:
+                medians = dict(version.read("medians").collect())
+                return FeatureEncoder(version.read("vocabulary"), medians)
+        return None

@@ -1,0 +1,222 @@
+"""Training the delivery-time network, in a way that can be stopped and resumed after any epoch."""
+
+from __future__ import annotations
+
+import json
+import logging
+import math
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass, field
+from itertools import pairwise
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from parcelwise.feature_spec import FEATURES
+from parcelwise.models.delivery_model import MAX_SHIPPED_PARAMETERS, DeliveryModel
+from parcelwise.models.network import layer_views
+from parcelwise.models.shards import Lesson, Sweep, pack_shards, shard_count, sweep
+from parcelwise.models.stopping import (
+    DEFAULT_PATIENCE,
+    EPOCH_FIELDS,
+    EpochLoss,
+    best_epoch,
+    is_overfitting,
+)
+from parcelwise.models.store import ModelStore
+from parcelwise.operators.preparation import PreparedDataset
+from parcelwise.operators.splitting import DEFAULT_SEED, IS_TRAIN
+from parcelwise.session import concurrently
+from parcelwise.sources.published import OutputFolder
+from parcelwise.sources.scratch import checkpointed
+from parcelwise.sources.tables import small_table
+
+log = logging.getLogger(__name__)
+
+# Past this many steps an epoch uses larger batches instead, which keeps tasks in matrix products.
+MAX_STEPS_PER_EPOCH = 256
+
+_PROGRESS_SCHEMA = f"recipe string, state binary, history array<struct<{EPOCH_FIELDS}>>"
+
+
+@dataclass(frozen=True)
+class TrainingConfig:
+    """A run's settings. ``batch_size`` counts rows over all shards; ``patience=None`` never stops early."""
+
+    run_name: str = "4layer"
+    hidden_dim: int = 10
+    num_hidden: int = 4
+    learning_rate: float = 1e-3
+    epochs: int = 150
+    batch_size: int = 64
+    dropout: float = 0.0
+    patience: int | None = DEFAULT_PATIENCE
+    seed: int = DEFAULT_SEED
+
+    def __post_init__(self) -> None:
+        counts = (self.hidden_dim, self.num_hidden, self.epochs, self.batch_size)
+        if min(counts) < 1 or (self.patience is not None and self.patience < 1):
+            raise ValueError("Layer sizes, epochs, batch size and patience must be at least 1")
+        if self.learning_rate <= 0 or not 0 <= self.dropout < 1:
+            raise ValueError("The learning rate must be positive and dropout from 0 to below 1")
+        if self.n_parameters > MAX_SHIPPED_PARAMETERS:
+            raise ValueError("The network is too large to send to every task")
+
+    @property
+    def sizes(self) -> tuple[int, ...]:
+        """The number of units from the inputs to the output."""
+        return len(FEATURES), *[self.hidden_dim] * self.num_hidden, 1
+
+    @property
+    def n_parameters(self) -> int:
+        return sum((n_inputs + 1) * n_units for n_inputs, n_units in pairwise(self.sizes))
+
+
+FOUR_LAYERS = TrainingConfig()
+TWO_LAYERS = TrainingConfig("2layer", hidden_dim=32, num_hidden=2, learning_rate=1e-4, epochs=100)
+
+
+@dataclass(frozen=True)
+class TrainingData:
+    """A prepared data set packed into checkpointed shards, which any number of runs can share."""
+
+    prepared: PreparedDataset
+    shards: DataFrame
+    n_shards: int
+    mean_target: float
+
+    @property
+    def n_train(self) -> int:
+        return self.prepared.scaler.n_rows
+
+    @classmethod
+    def pack(cls, prepared: PreparedDataset) -> TrainingData:
+        if not prepared.scaler.n_rows:
+            raise ValueError("There are no train rows to learn from")
+        n_shards = shard_count(prepared.scaler.n_rows)
+        shards, (mean_target,) = concurrently(
+            prepared.rows.sparkSession,
+            lambda: checkpointed(pack_shards(prepared.examples, n_shards)),
+            prepared.rows.where(IS_TRAIN).selectExpr("avg(target)").first,
+        )
+        return cls(prepared, shards, n_shards, mean_target)
+
+
+def initial_state(config: TrainingConfig, mean_target: float) -> np.ndarray:
+    """Parameters, and zeroed Adam moments, of a network that starts out predicting about the mean.
+
+    The stopping rule can end a run after three epochs, so those must not be spent on finding the
+    target's level or on waking dead units. The first layer is small and random with active units,
+    later hidden layers start near the identity, and output weights alternate in sign.
+    """
+    random = np.random.default_rng(config.seed)
+    state = np.zeros((3, config.n_parameters))
+    first, *middle, last = layer_views(state[0], config.sizes)
+    first.weight[:] = random.normal(0, 0.1 / math.sqrt(len(FEATURES)), first.weight.shape)
+    first.bias[:] = 0.1
+    for layer in middle:
+        layer.weight[:] = np.eye(config.hidden_dim) + random.normal(0, 0.01, layer.weight.shape)
+    last.weight[:] = np.resize([1, -1], config.hidden_dim) * math.sqrt(2 / config.hidden_dim)
+    last.bias[:] = mean_target
+    return state
+
+
+@dataclass
+class _Progress:
+    """All that a run needs in order to go on. ``recipe`` identifies its settings and its data."""
+
+    recipe: str
+    state: np.ndarray
+    history: list[EpochLoss] = field(default_factory=list)
+
+    @classmethod
+    def start(cls, data: TrainingData, config: TrainingConfig) -> _Progress:
+        # When to stop may change between attempts; nothing else may.
+        settings = {**asdict(config), "epochs": None, "patience": None}
+        recipe = json.dumps({**settings, "n_train": data.n_train, "clip": data.prepared.clip})
+        return cls(recipe, initial_state(config, data.mean_target))
+
+    def restore(self, folder: OutputFolder) -> None:
+        if folder.latest() is None:
+            return
+        saved = folder.read("progress").first()
+        if saved.recipe != self.recipe:
+            raise ValueError(f"{folder.folder} holds a run with other settings or data: {saved.recipe}")
+        self.state = np.frombuffer(saved.state).reshape(self.state.shape)
+        self.history = [EpochLoss(*entry) for entry in saved.history]
+
+    def save(self, folder: OutputFolder) -> None:
+        row = {"recipe": self.recipe, "state": self.state.tobytes(), "history": self.history}
+        folder.publish({"progress": small_table([row], _PROGRESS_SCHEMA)})
+        folder.drop_own_superseded(keep=1)
+
+
+def _run_epochs(
+    data: TrainingData, config: TrainingConfig, state: np.ndarray, epochs: range
+) -> Iterator[tuple[int, Sweep, float]]:
+    """Yield each epoch, what it trained and its validation loss.
+
+    That loss is measured by the job that already trains the next epoch, which halves the passes.
+    """
+    steps = min(math.ceil(data.n_train / config.batch_size), MAX_STEPS_PER_EPOCH)
+
+    def advance(start: np.ndarray, epoch: int) -> Sweep:
+        lesson = Lesson(epoch, steps, config.learning_rate, config.dropout, config.seed)
+        return sweep(data.shards, data.n_shards, config.sizes, start, lesson if epoch in epochs else None)
+
+    trained = advance(state, epochs.start) if epochs else None
+    for epoch in epochs:
+        following = advance(trained.state, epoch + 1)
+        yield epoch, trained, following.val_loss
+        trained = following
+
+
+def train(
+    data: TrainingData,
+    store: ModelStore,
+    config: TrainingConfig = FOUR_LAYERS,
+    resume: bool = False,
+    stop_after: int | None = None,
+) -> list[EpochLoss]:
+    """Train a run and return its losses per epoch. The model is in ``store``, under the run name.
+
+    The model is saved whenever validation loss improves and the progress after every epoch, in that
+    order, so a stop at any moment leaves the best model so far loadable. ``resume`` goes on from the
+    saved progress and ends exactly as an unbroken run would. ``stop_after`` pauses at that epoch.
+    """
+    progress_folder = store.folder(config.run_name, "progress")
+    progress = _Progress.start(data, config)
+    if resume:
+        progress.restore(progress_folder)
+    history = progress.history
+    if is_overfitting(history, config.patience):
+        return history
+
+    attempt = history[-1].attempt + 1 if history else 1
+    last_epoch = config.epochs if stop_after is None else min(stop_after, config.epochs)
+    encoder = store.save_encoder(config.run_name, data.prepared.encoder)
+    remaining = range(len(history) + 1, last_epoch + 1)
+    for epoch, trained, val_loss in _run_epochs(data, config, progress.state, remaining):
+        progress.state = trained.state
+        history.append(EpochLoss(epoch, attempt, trained.train_loss, val_loss))
+        log.info("%s: %s", config.run_name, history[-1])
+        if best_epoch(history) == epoch:
+            store.save(_current_model(data.prepared, config, progress).to_row(), encoder)
+        progress.save(progress_folder)
+        if is_overfitting(history, config.patience):
+            break
+    if history and best_epoch(history) is None:
+        raise ArithmeticError(f"Run {config.run_name!r} never reached a finite validation loss")
+    return history
+
+
+def _current_model(prepared: PreparedDataset, config: TrainingConfig, progress: _Progress) -> DeliveryModel:
+    return DeliveryModel(
+        config.run_name,
+        layer_views(progress.state[0], config.sizes),
+        prepared.scaler.mean,
+        prepared.scaler.scale,
+        prepared.clip,
+        train_losses=[entry.train_loss for entry in progress.history],
+        val_losses=[entry.val_loss for entry in progress.history],
+    )

@@ -1,0 +1,60 @@
+"""What a finished run leaves beside its model: its loss curve and its test errors."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Sequence
+
+import pyarrow as pa
+
+from parcelwise.models.inference import outputs_from_prepared
+from parcelwise.models.stopping import EPOCH_FIELDS, EpochLoss, best_epoch
+from parcelwise.models.store import ModelStore
+from parcelwise.operators.evaluation import regression_errors
+from parcelwise.operators.preparation import PreparedDataset
+from parcelwise.operators.splitting import IS_TEST
+from parcelwise.sources.published import Version
+from parcelwise.sources.tables import small_table
+
+log = logging.getLogger(__name__)
+
+_HISTORY_SCHEMA = f"run_name string, {EPOCH_FIELDS}, is_best boolean"
+_SUMMARY_SCHEMA = """run_name string, n_parameters bigint, n_train bigint, n_test bigint,
+    epochs_run int, best_epoch int, val_mse double, test_mse double, test_mae double"""
+
+
+def history_table(run_name: str, history: Sequence[EpochLoss]) -> pa.Table:
+    """A run's losses as rows, with ``is_best`` marking the kept epoch."""
+    kept = best_epoch(history)
+    rows = ({"run_name": run_name, **loss._asdict(), "is_best": loss.epoch == kept} for loss in history)
+    return small_table(rows, _HISTORY_SCHEMA)
+
+
+def publish_report(
+    store: ModelStore, run_name: str, history: Sequence[EpochLoss], prepared: PreparedDataset
+) -> Version:
+    """Publish ``loss_history`` and a one-row ``summary`` under the run's name.
+
+    The test errors are those of the model as read back from the store, not of the one in memory.
+    """
+    model = store.load(run_name)
+    tested = prepared.examples.where(IS_TEST).withColumn("output", outputs_from_prepared([model])[0])
+    errors = tested.agg(*regression_errors()).first()
+    kept = best_epoch(history)
+    summary = {
+        "run_name": run_name,
+        "n_parameters": model.n_parameters,
+        "n_train": prepared.scaler.n_rows,
+        "n_test": errors.n_rows,
+        "epochs_run": len(history),
+        "best_epoch": kept,
+        "val_mse": history[kept - 1].val_loss,
+        "test_mse": errors.mse,
+        "test_mae": errors.mae,
+    }
+    log.info("Finished: %s", summary)
+    tables = {
+        "loss_history": history_table(run_name, history),
+        "summary": small_table([summary], _SUMMARY_SCHEMA),
+    }
+    return store.folder(run_name, "report").publish(tables)
