@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                 'columnNameOfCorruptRecord', 'broken')"""
 _JSON_NUMBER = r"\A-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+\z"
 
 
@@ -22,16 +23,19 @@ def _booleans_as_digits(text: str) -> str:
 def object_fields(text: str, names: Iterable[str]) -> str:
     """A struct of the named top-level fields as text; null unless ``text`` is one strict JSON object.
 
-    Booleans read as 1 and 0, and a repeated name's last value counts. ``from_json`` ignores whatever
-    follows the first value, so the text is parsed inside an array that ends with a seal derived from
-    the text itself. Only a single complete value leaves that seal in second place.
+    Booleans read as 1 and 0, and a repeated name's last value counts. ``from_json`` recovers from some
+    syntax errors, which its corrupt-record field reveals. It also ignores whatever follows the first
+    value, so the text is parsed inside an array, between two seals derived from the text itself. Only
+    a single complete value leaves them in first and third place.
     """
-    seal = f"string(xxhash64({text}))"
-    wrapped = f"""concat('[', {_booleans_as_digits(text)}, ',{{"_seal":"', {seal}, '"}}]')"""
+    code = f"string(xxhash64({text}))"
+    seal = f"""concat('{{"_seal":"', {code}, '"}}')"""
+    wrapped = f"""concat('{{"parts":[', {seal}, ',', {_booleans_as_digits(text)}, ',', {seal}, ']}}')"""
     fields = ", ".join(f"{name}: string" for name in (*names, "_seal"))
-    parsed = f"from_json({wrapped}, 'array<struct<{fields}>>', {_STRICT})"
+    parsed = f"from_json({wrapped}, 'parts array<struct<{fields}>>, broken string', {_STRICT})"
+    intact = f"it.broken IS NULL AND get(it.parts, 0)._seal = {code} AND get(it.parts, 2)._seal = {code}"
     # The one-element transform names the parsed value, so that it is computed only once.
-    return f"transform(array({parsed}), found -> if(get(found, 1)._seal = {seal}, found[0], NULL))[0]"
+    return f"transform(array({parsed}), it -> if({intact}, it.parts[1], NULL))[0]"
 
 
 def json_number(text: str) -> str:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ STANDARD_RANGE = Bounds(-4, 4)
 
 
 def _with_inputs(rows: DataFrame, numbers: Sequence[str], moments: Row) -> DataFrame:
-    """Add the vector ``features``. An unusable number counts as average, so no row is lost."""
+    """Add the vector ``inputs``. An unusable number counts as average, so no row is lost."""
     scaled = {}
     for name in numbers:
         mean, deviation = map(double, moments[name])
@@ -42,7 +42,7 @@ def _with_inputs(rows: DataFrame, numbers: Sequence[str], moments: Row) -> DataF
         outputCol="indicators",
         numFeatures=HASHED_INDICATORS,
     )
-    assembler = VectorAssembler(inputCols=[*scaled, "indicators"], outputCol="features")
+    assembler = VectorAssembler(inputCols=[*scaled, "indicators"], outputCol="inputs")
     return assembler.transform(hasher.transform(rows.select("*", *named(**scaled))))
 
 
@@ -60,7 +60,10 @@ def predict_risk(features: DataFrame, label: str, numbers: Sequence[str], result
     fitted = rows.where(is_example).agg(*counts, *named(**moments)).first()
 
     if 0 < fitted.n_positive < fitted.n_rows:
-        inputs = _with_inputs(rows, numbers, fitted)
+        candidates = _with_inputs(rows, numbers, fitted)
+        # One constant input is enough to send MLlib from its exact solver to an approximate one.
+        varying = VarianceThresholdSelector(featuresCol="inputs", outputCol="features")
+        inputs = varying.fit(candidates.where(is_example)).transform(candidates)
         regression = GeneralizedLinearRegression(
             family="binomial", labelCol=label, predictionCol=result, regParam=PRIOR_ROWS / fitted.n_rows
         )

@@ -23,7 +23,7 @@ from parcelwise.operators.preparation import FeatureEncoder
 from parcelwise.sources.files import FileSystem
 from parcelwise.sources.published import OutputFolder, Version
 from parcelwise.sources.schemas import SCHEMAS, ddl
-from parcelwise.sources.tables import small_table, table_path
+from parcelwise.sources.tables import read_table, small_table, table_path
 
 RUN_SCHEMA = ddl(SCHEMAS["model_runs"])
 _SAVED_RUN_SCHEMA = f"{RUN_SCHEMA}, encoder_version bigint"
@@ -97,3 +97,15 @@ class ModelStore:
                 medians = dict(version.read("medians").collect())
                 return FeatureEncoder(version.read("vocabulary"), medians)
         return None
+
+
+def stored_runs(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The models in the store at ``model_dir``, or without one the ``model_runs`` input table."""
+    return ModelStore(spark, model_dir).runs() if model_dir else read_table(spark, data_dir, "model_runs")
+
+
+def load_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, run_name: str | None = None
+) -> DeliveryModel:
+    """One stored model. Its absence is an error."""
+    return pick_model(stored_runs(spark, data_dir, model_dir), run_name)

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.models.store import ModelStore
+from parcelwise.models.store import ModelStore, load_model, stored_runs
 from parcelwise.operators import evaluation, model_runs
 from parcelwise.operators.features import History
 from parcelwise.operators.preparation import prepare_dataset
 from parcelwise.operators.splitting import DEFAULT_SEED, IS_TEST
 from parcelwise.plans.features import order_features
-from parcelwise.plans.scoring import load_model, stored_runs
 from parcelwise.sources.published import publish
 from parcelwise.sources.scratch import scratch_folder
 from parcelwise.sources.tables import read_table

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.models.delivery_model import DeliveryModel, pick_model
-from parcelwise.models.store import ModelStore
+from parcelwise.models.delivery_model import pick_model
+from parcelwise.models.store import ModelStore, load_model, stored_runs
 from parcelwise.operators import requests, scoring
 from parcelwise.operators.features import open_order_features, order_features
 from parcelwise.operators.model_runs import swap_impact
@@ -23,18 +23,6 @@ from parcelwise.sources.scratch import cached
 from parcelwise.sources.tables import read_table
 
 
-def stored_runs(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """All stored models as a ``model_runs`` table."""
-    return ModelStore(spark, model_dir).runs() if model_dir else read_table(spark, data_dir, "model_runs")
-
-
-def load_model(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, run_name: str | None = None
-) -> DeliveryModel:
-    """One stored model. Its absence is an error."""
-    return pick_model(stored_runs(spark, data_dir, model_dir), run_name)
-
-
 def _checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     received = read_table(spark, data_dir, "scoring_requests")
     return requests.check_requests(requests.distinct_requests(received))

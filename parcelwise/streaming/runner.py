@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -12,11 +13,20 @@ from parcelwise.sources.tables import conform, read_table, table_path
 FILES_PER_BATCH = 10_000
 
 
+def _check_files_so_far(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Fail on a missing table or column, which a declared schema would hide. An empty folder is fine."""
+    try:
+        read_table(spark, data_dir, name)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The files of a table, and those added to it later, as a stream under the declared schema."""
-    read_table(spark, data_dir, name)
+    _check_files_so_far(spark, data_dir, name)
     folder, _, table = table_path(data_dir, name).rpartition("/")
     # A file source insists on a folder unless it is given a pattern; this one matches just the table.
     files = (
