@@ -28,15 +28,26 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, name: str, multiline: bool = True) -> DataFrame:
+def _line_options(spark: SparkSession, path: str) -> dict[str, object]:
+    """Let Spark split large files unless a quoted field spans lines, which takes a task per file."""
+    has_open_quote = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+    if not spark.read.text(path).selectExpr(f"any({has_open_quote})").first()[0]:
+        return {}
+    # Left to detect the line ending itself, the reader would rewrite carriage returns inside fields.
+    header = spark.read.text(path, lineSep="\n").first().value
+    return {"multiLine": True, "lineSep": "\r\n" if header.endswith("\r") else "\n"}
+
+
+def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read table ``name`` under its declared types, binding columns by header name.
 
     Fields are read as text first, because a schema handed to the reader binds by position and knows
-    only one spelling of null. A missing file or column, files whose headers disagree and a value that
-    does not fit its type are all errors. Quoted line breaks force each file into a single task; pass
-    ``multiline=False`` for large files known to have none, and Spark will split them.
+    only one spelling of null. A missing file or column, files whose headers disagree, a record of the
+    wrong width and a value that does not fit its type are all errors.
     """
-    text = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
+    options = {**_DIALECT, **_line_options(spark, path), "enforceSchema": False, "mode": "FAILFAST"}
+    # By default this role falls to the NUL character, which then vanishes from quoted fields.
+    text = spark.read.options(**options, charToEscapeQuoteEscaping='"').csv(path)
     require_columns(name, text.columns, path)
     present = (f"{null_if_missing(column)} AS {column}" for column in SCHEMAS[name])
     return conform(text.selectExpr(*present), name)
