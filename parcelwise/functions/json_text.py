@@ -2,42 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+
+from parcelwise.functions.sql import array_of
 
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                  'columnNameOfCorruptRecord', 'broken')"""
 _JSON_NUMBER = r"\A-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+\z"
 
 
-def _booleans_as_digits(text: str) -> str:
-    """Rewrite bare ``true`` and ``false``, which read as text could not be told from quoted ones.
+def json_numbers(text: str, names: Sequence[str]) -> str:
+    """The named top-level fields as an array of doubles; null unless ``text`` is one strict JSON object.
 
-    The rewrite also hits those words inside longer strings. That is harmless: the space it leaves
-    keeps such a string from passing as a number, and keeps broken JSON broken.
+    A field may hold a JSON number, a string of exactly one, or a boolean for 1 and 0. Any other value
+    gives NaN, and an absent or null field gives null. A repeated name's last value counts.
     """
-    for word, digit in (("true", 1), ("false", 0)):
-        text = rf"regexp_replace({text}, r'{word}(?<=[:\s]{word})', '{digit} ')"
-    return text
+    number = f"""CASE WHEN field RLIKE r'{_JSON_NUMBER}' THEN double(field)
+                      WHEN field IS NOT NULL THEN double('nan') END"""
+    spelt_out = f"transform({_fields(_booleans_as_digits(text), names, 'string')}, field -> {number})"
+    # Nearly all objects hold plain numbers, which are several times cheaper to read as such.
+    return f"coalesce({_fields(text, names, 'double')}, {spelt_out})"
 
 
-def object_fields(text: str, names: Iterable[str]) -> str:
-    """A struct of the named top-level fields as text; null unless ``text`` is one strict JSON object.
+def _fields(text: str, names: Sequence[str], kind: str) -> str:
+    """The named fields as an array of ``kind``; null unless ``text`` is one object and all of them fit.
 
-    Booleans read as 1 and 0, and a repeated name's last value counts. ``from_json`` recovers from some
-    syntax errors, which its corrupt-record field reveals. It also ignores whatever follows the first
-    value, so the text is parsed inside an array, between two seals derived from the text itself. Only
-    a single complete value leaves them in first and third place.
+    ``from_json`` recovers from some syntax errors, which its corrupt-record field reveals. It also
+    ignores whatever follows the first value, so the text is parsed inside an array, between two seals
+    derived from the text itself. Only a single complete value leaves them in first and third place.
     """
     code = f"string(xxhash64({text}))"
     seal = f"""concat('{{"_seal":"', {code}, '"}}')"""
-    wrapped = f"""concat('{{"parts":[', {seal}, ',', {_booleans_as_digits(text)}, ',', {seal}, ']}}')"""
-    fields = ", ".join(f"{name}: string" for name in (*names, "_seal"))
-    parsed = f"from_json({wrapped}, 'parts array<struct<{fields}>>, broken string', {_STRICT})"
-    intact = f"it.broken IS NULL AND get(it.parts, 0)._seal = {code} AND get(it.parts, 2)._seal = {code}"
+    wrapped = f"""concat('{{"parts":[', {seal}, ',', {text}, ',', {seal}, ']}}')"""
+    fields = ", ".join(f"{name}: {kind}" for name in names)
+    parsed = f"from_json({wrapped}, 'parts array<struct<{fields}, _seal: string>>, broken string', {_STRICT})"
+    intact = f"""it.broken IS NULL AND get(it.parts, 1) IS NOT NULL
+                 AND get(it.parts, 0)._seal = get(it.parts, 2)._seal AND get(it.parts, 0)._seal = {code}"""
+    values = array_of(f"it.parts[1].{name}" for name in names)
     # The one-element transform names the parsed value, so that it is computed only once.
-    return f"transform(array({parsed}), it -> if({intact}, it.parts[1], NULL))[0]"
+    return f"transform(array({parsed}), it -> if({intact}, {values}, NULL))[0]"
 
 
-def json_number(text: str) -> str:
-    """The double that ``text`` spells if it is exactly one JSON number, else null."""
-    return f"if({text} RLIKE r'{_JSON_NUMBER}', try_cast({text} AS double), NULL)"
+def _booleans_as_digits(text: str) -> str:
+    """Rewrite bare ``true`` and ``false``, which read as text could not be told from quoted ones.
+
+    The rewrite also hits those words inside longer strings. That is harmless: the space it leaves
+    keeps such a string from passing as a number, and keeps broken JSON broken.
+    """
+    for word, digit in (("true", 1), ("false", 0)):
+        text = rf"regexp_replace({text}, r'{word}(?<=[:\s]{word})', '{digit} ')"
+    return text

@@ -36,7 +36,7 @@ def weighted_mean(value: str, weight: str) -> str:
 
 def is_finite(value: str) -> str:
     """False for NaN and both infinities. Spark orders NaN above infinity, so one test does."""
-    return f"(abs({value}) < double('inf'))"
+    return f"(abs(double({value})) < double('inf'))"
 
 
 def finite_or_null(value: str) -> str:

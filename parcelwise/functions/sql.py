@@ -18,6 +18,11 @@ def double(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
+def text(value: str) -> str:
+    """A string literal for any ``value``. It is spelt in hex, so no character needs escaping."""
+    return f"string(X'{value.encode().hex()}')"
+
+
 def array_of(expressions: Iterable[str]) -> str:
     """An array of the given expressions."""
     return f"array({', '.join(expressions)})"

@@ -2,6 +2,8 @@
 
 These Arrow UDFs are the only Python that scoring runs. Just the feature array crosses over to the
 worker, where a batch costs a few matrix products; clamping, rounding and naming stay in the JVM.
+Unpack their arrays with ``posexplode_outer``: for a plain explode the optimizer adds an emptiness
+filter, which runs the network a second time.
 """
 
 from __future__ import annotations

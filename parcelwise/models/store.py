@@ -19,6 +19,7 @@ from parcelwise.models.delivery_model import (
     ModelNotFoundError,
     pick_model,
 )
+from parcelwise.operators.encoding import Vocabulary
 from parcelwise.operators.preparation import FeatureEncoder
 from parcelwise.sources.files import FileSystem
 from parcelwise.sources.published import OutputFolder, Version
@@ -86,7 +87,7 @@ class ModelStore:
     def save_encoder(self, run_name: str, encoder: FeatureEncoder) -> int:
         """Save the vocabulary and medians that a run is trained with, and return their version."""
         medians = ({"feature": name, "median_value": value} for name, value in encoder.medians.items())
-        tables = {"vocabulary": encoder.vocabulary, "medians": small_table(medians, _MEDIAN_SCHEMA)}
+        tables = {"vocabulary": encoder.vocabulary.table, "medians": small_table(medians, _MEDIAN_SCHEMA)}
         return self.folder(run_name, "encoder").publish(tables).number
 
     def load_encoder(self, run_name: str) -> FeatureEncoder | None:
@@ -95,7 +96,7 @@ class ModelStore:
         for version in self.folder(run_name, "encoder").versions():
             if version.number == wanted:
                 medians = dict(version.read("medians").collect())
-                return FeatureEncoder(version.read("vocabulary"), medians)
+                return FeatureEncoder(Vocabulary.from_table(version.read("vocabulary")), medians)
         return None
 
 

@@ -2,56 +2,76 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from itertools import groupby
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from parcelwise.feature_spec import CODE_SOURCES
+from parcelwise.functions.sql import array_of, text
 from parcelwise.operators.running import running_aggregate
 from parcelwise.sources.scratch import materialize
 from parcelwise.sources.tables import small_table
 
-VOCABULARY_SCHEMA = "feature string, value string, code int"
 UNSEEN_CODE = -1
-# Up to this many distinct values are numbered in one step; more are ranked across the cluster.
-SMALL_VOCABULARY = 10_000
+# Up to this many values in all are looked up in place. More are ranked across the cluster and joined.
+SMALL_VOCABULARY = 500
 
 
-def fit_vocabulary(rows: DataFrame, sources: Mapping[str, str] = CODE_SOURCES) -> DataFrame:
-    """Number each text column's distinct non-null values from 0 in code-point order.
+@dataclass(frozen=True)
+class Vocabulary:
+    """The ``table`` of ``feature``, ``value`` and ``code``; a small one also has its values ``listed``."""
 
-    ``sources`` maps each encoded feature to its text column. Returns ``feature``, ``value``, ``code``.
-    """
-    pairs = ", ".join(f"'{feature}', {column}" for feature, column in sources.items())
-    values = (
-        rows.selectExpr(f"stack({len(sources)}, {pairs}) AS (feature, value)")
-        .where("value IS NOT NULL")
-        .distinct()
-    )
-    first = values.take(SMALL_VOCABULARY + 1)
-    if len(first) <= SMALL_VOCABULARY:
+    table: DataFrame
+    listed: Mapping[str, Sequence[str]] | None
+
+    @classmethod
+    def fit(cls, rows: DataFrame, sources: Mapping[str, str] = CODE_SOURCES) -> Vocabulary:
+        """Number each text column's distinct non-null values from 0 in code-point order.
+
+        ``sources`` maps each encoded feature to its text column.
+        """
+        pairs = ", ".join(f"'{feature}', {column}" for feature, column in sources.items())
+        stacked = rows.selectExpr(f"stack({len(sources)}, {pairs}) AS (feature, value)")
+        values = stacked.where("value IS NOT NULL").distinct()
+        listed = _listed_if_small(values)
+        if listed is None:
+            ranked = running_aggregate(values.selectExpr("*", "1 AS rank"), ["feature"], ["value"], ["rank"])
+            coded = ranked.selectExpr("feature", "value", "int(rank - 1) AS code")
+            return cls(materialize(coded, "vocabulary"), None)
         entries = (
-            {"feature": feature, "value": entry.value, "code": code}
-            for feature, group in groupby(sorted(first), key=lambda entry: entry.feature)
-            for code, entry in enumerate(group)
+            {"feature": feature, "value": value, "code": code}
+            for feature, known in listed.items()
+            for code, value in enumerate(known)
         )
-        return rows.sparkSession.createDataFrame(small_table(entries, VOCABULARY_SCHEMA))
-    ranked = running_aggregate(values.selectExpr("*", "1 AS rank"), ["feature"], ["value"], ["rank"])
-    return materialize(ranked.selectExpr("feature", "value", "int(rank - 1) AS code"), "vocabulary")
-
-
-def encode(
-    rows: DataFrame, vocabulary: DataFrame, sources: Mapping[str, str] = CODE_SOURCES
-) -> DataFrame:
-    """Add each encoded feature; a null or unseen value gets :data:`UNSEEN_CODE`.
-
-    The vocabulary's size is known to the optimizer, which broadcasts it only while it is small.
-    """
-    coded = rows
-    for feature, column in sources.items():
-        codes = vocabulary.where(f"feature = '{feature}'")
-        coded = coded.join(codes.selectExpr(f"value AS {column}", f"code AS {feature}"), column, "left")
-    return coded.selectExpr(
-        *rows.columns, *(f"coalesce({feature}, {UNSEEN_CODE}) AS {feature}" for feature in sources)
-    )
+        table = small_table(entries, "feature string, value string, code int")
+        return cls(rows.sparkSession.createDataFrame(table).coalesce(1), listed)
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Vocabulary:
+        """Reuse the stored ``table`` of a fitted vocabulary."""
+        return cls(table, _listed_if_small(table.select("feature", "value")))
+
+    def encode(self, rows: DataFrame, sources: Mapping[str, str] = CODE_SOURCES) -> DataFrame:
+        """Add each encoded feature; a null or unseen value gets :data:`UNSEEN_CODE`."""
+        columns = rows.columns
+        for feature, column in sources.items():
+            if self.listed is None:
+                known = self.table.where(f"feature = '{feature}'")
+                rows = rows.join(known.selectExpr(f"value AS {column}", f"code AS {feature}"), column, "left")
+                code = feature
+            else:
+                known = array_of(map(text, self.listed.get(feature, ())))
+                code = f"int(array_position({known}, {column})) - 1"
+            columns = [*columns, f"coalesce({code}, {UNSEEN_CODE}) AS {feature}"]
+        return rows.selectExpr(*columns)
+
+
+def _listed_if_small(values: DataFrame) -> dict[str, list[str]] | None:
+    first = values.take(SMALL_VOCABULARY + 1)
+    if len(first) > SMALL_VOCABULARY:
+        return None
+    listed: dict[str, list[str]] = {}
+    for feature, value in sorted(first):
+        listed.setdefault(feature, []).append(value)
+    return listed

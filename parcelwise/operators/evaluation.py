@@ -53,7 +53,9 @@ def errors_against_estimate(comparison: DataFrame) -> DataFrame:
 
 def errors_by_segment(predictions: DataFrame) -> DataFrame:
     """Both errors, and the model's bias, per customer state and per main category."""
-    return by_dimension(predictions, state="raw.customer_state", category="raw.category_mode").agg(
+    return by_dimension(
+        predictions,
+        {"state": "raw.customer_state", "category": "raw.category_mode"},
         *named(n_orders="count(*)"),
         *_absolute_errors(),
         *named(bias_days="avg(predicted_days - actual_days)"),

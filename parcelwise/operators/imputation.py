@@ -8,9 +8,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from parcelwise.feature_spec import NUMERIC_FEATURES
-from parcelwise.functions.numeric import finite_or_null
+from parcelwise.functions.numeric import is_finite
 from parcelwise.functions.sql import array_of, double, name_at, named
 from parcelwise.operators.quantiles import exact_quantiles, stack_columns
+from parcelwise.operators.splitting import SPLITS
 
 # The finite median of each column that has one.
 Medians = Mapping[str, float]
@@ -30,55 +31,56 @@ def fit_medians(
     return medians
 
 
-def _median_of_part(medians: Mapping[str, Medians], by: str, column: str) -> str:
-    cases = [f"WHEN {part!r} THEN {double(fills.get(column))}" for part, fills in medians.items()]
-    return f"CASE {by} {' '.join(cases)} END" if cases else double(None)
+def _median_array(medians: Medians, columns: Sequence[str]) -> str:
+    return array_of(double(medians.get(column)) for column in columns)
 
 
-def _fill(rows: DataFrame, fills: Mapping[str, str]) -> DataFrame:
-    filled = {column: f"coalesce({finite_or_null(column)}, {fill})" for column, fill in fills.items()}
-    return rows.selectExpr(
+def _own_split_medians(medians: Mapping[str, Medians], columns: Sequence[str]) -> str:
+    fills = _median_array({}, columns)
+    for split, found in medians.items():
+        fills = f"if(split = '{split}', {_median_array(found, columns)}, {fills})"
+    return fills
+
+
+def _fill(rows: DataFrame, columns: Sequence[str], fills: str, without_median: list[str]) -> DataFrame:
+    filled = {
+        column: f"if({is_finite(column)}, {column}, get(fills, {position}))"
+        for position, column in enumerate(columns)
+    }
+    result = rows.select("*", *named(fills=fills)).selectExpr(
         *(f"{filled.get(column, column)} AS {column}" for column in rows.columns)
-    ).dropna(subset=list(fills))
+    )
+    return result.dropna(subset=without_median) if without_median else result
 
 
 def impute(rows: DataFrame, medians: Medians, columns: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """Replace null, NaN and infinite values with ``medians``; drop rows that still lack a value."""
-    return _fill(rows, {column: double(medians.get(column)) for column in columns})
+    without_median = [column for column in columns if column not in medians]
+    return _fill(rows, columns, _median_array(medians, columns), without_median)
 
 
-def impute_by(
-    rows: DataFrame,
-    medians: Mapping[str, Medians],
-    by: str,
-    columns: Sequence[str] = NUMERIC_FEATURES,
+def impute_by_split(
+    rows: DataFrame, medians: Mapping[str, Medians], columns: Sequence[str] = NUMERIC_FEATURES
 ) -> DataFrame:
-    """Like :func:`impute`, with each row taking the medians of its own value of ``by``."""
-    return _fill(rows, {column: _median_of_part(medians, by, column) for column in columns})
+    """Like :func:`impute`, with each row taking the medians of its own split."""
+    without_median = [c for c in columns if any(c not in medians.get(split, {}) for split in SPLITS)]
+    return _fill(rows, columns, _own_split_medians(medians, columns), without_median)
 
 
 def imputation_report(
-    rows: DataFrame,
-    medians: Mapping[str, Medians],
-    by: str,
-    columns: Sequence[str] = NUMERIC_FEATURES,
+    rows: DataFrame, medians: Mapping[str, Medians], columns: Sequence[str] = NUMERIC_FEATURES
 ) -> DataFrame:
-    """Per value of ``by`` and column: the missing and infinite values and the median that fills them."""
-    fills = array_of(_median_of_part(medians, by, column) for column in columns)
+    """Per split and column: the missing and infinite values, and the median that fills them."""
     return (
-        stack_columns(rows, columns, by)
-        .groupBy(by, "position")
+        stack_columns(rows, columns, "split")
+        .groupBy("split", "position")
         .agg(
             *named(
+                feature=name_at(columns, "position"),
                 n_missing="count_if(value IS NULL OR isnan(value))",
                 n_infinite="count_if(abs(value) = double('inf'))",
+                median_value=f"{_own_split_medians(medians, columns)}[position]",
             )
         )
-        .selectExpr(
-            by,
-            f"{name_at(columns, 'position')} AS feature",
-            "n_missing",
-            "n_infinite",
-            f"{fills}[position] AS median_value",
-        )
+        .drop("position")
     )

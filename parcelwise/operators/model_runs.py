@@ -46,7 +46,7 @@ def split_errors(runs: DataFrame, examples: DataFrame) -> DataFrame:
     def measure(models: Sequence[DeliveryModel]) -> DataFrame:
         per_model = (
             examples.withColumn("outputs", outputs_from_prepared(models))
-            .selectExpr("split", "target", "posexplode(outputs) AS (model, output)")
+            .selectExpr("split", "target", "posexplode_outer(outputs) AS (model, output)")
             .groupBy("model", "split")
             .agg(*regression_errors())
         )

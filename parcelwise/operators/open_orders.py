@@ -42,10 +42,9 @@ def forecast_orders(features: DataFrame, encoder: FeatureEncoder, model: Deliver
 
 def risk_by_segment(forecasts: DataFrame) -> DataFrame:
     """Open and at-risk orders, and the mean days to spare, per category, state and seller."""
-    segments = by_dimension(
-        forecasts, category="category_mode", state="customer_state", seller="primary_seller_id"
-    )
-    return segments.agg(
+    return by_dimension(
+        forecasts,
+        {"category": "category_mode", "state": "customer_state", "seller": "primary_seller_id"},
         *named(
             n_open="count(*)",
             n_at_risk="count_if(at_risk)",

@@ -12,11 +12,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.feature_spec import FEATURES
-from parcelwise.functions.sql import array_of, double, named
+from parcelwise.functions.sql import array_of, named
+from parcelwise.models.network import to_lists, to_matrix
 from parcelwise.operators.quantiles import stack_columns
 from parcelwise.operators.scaling import Scaler, fit_scaler, standardize
 from parcelwise.sources.tables import small_table
@@ -117,14 +119,16 @@ def project(
     matrix: DataFrame, fitted: PrincipalComponents, n_columns: int = MAX_COMPONENTS
 ) -> DataFrame:
     """Replace the features with ``pc1`` and onwards; columns past the kept components are null."""
-    scores = {f"pc{number}": double(None) for number in range(1, n_columns + 1)}
-    for name, axis in zip(scores, fitted.axes):
-        terms = zip(fitted.features, axis, fitted.scaler.mean, fitted.scaler.scale)
-        scores[name] = " + ".join(
-            f"({feature} - {double(mean)}) * {double(loading / scale)}"
-            for feature, loading, mean, scale in terms
-        )
-    return matrix.select("order_id", *named(**scores), "is_late")
+    n_features, axes = len(fitted.features), fitted.axes
+    mean, scale = np.array([fitted.scaler.mean, fitted.scaler.scale])[:, :n_features]
+
+    @F.arrow_udf("array<double>")
+    def component_scores(features: pa.Array) -> pa.Array:
+        return to_lists((to_matrix(features, n_features) - mean) / scale @ axes.T)
+
+    scores = component_scores(F.expr(array_of(f"double({feature})" for feature in fitted.features)))
+    columns = (f"get(scores, {index}) AS pc{index + 1}" for index in range(n_columns))
+    return matrix.withColumn("scores", scores).selectExpr("order_id", *columns, "is_late")
 
 
 def _loading_rows(components: DataFrame) -> DataFrame:

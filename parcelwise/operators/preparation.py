@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from parcelwise.feature_spec import FEATURES
 from parcelwise.functions.numeric import Bounds, clamp
 from parcelwise.functions.sql import array_of, double, named
-from parcelwise.operators.encoding import encode, fit_vocabulary
-from parcelwise.operators.imputation import Medians, fit_medians, impute, impute_by
+from parcelwise.operators.encoding import Vocabulary
+from parcelwise.operators.imputation import Medians, fit_medians, impute, impute_by_split
 from parcelwise.operators.outliers import BoundsRule, CentralRange, fit_bounds
 from parcelwise.operators.quantiles import WHOLE_TABLE
 from parcelwise.operators.scaling import Scaler, fit_scaler, standardize
@@ -26,20 +26,20 @@ Target = Literal["delivery_days", "is_late"]
 class FeatureEncoder:
     """What turns rows of the feature table into complete numbers: a vocabulary and fill values."""
 
-    vocabulary: DataFrame
+    vocabulary: Vocabulary
     medians: Medians
 
     @classmethod
     def fit(cls, features: DataFrame) -> FeatureEncoder:
         """Learn both from a stored feature table."""
         vocabulary, medians = concurrently(
-            features.sparkSession, lambda: fit_vocabulary(features), lambda: fit_medians(features)
+            features.sparkSession, lambda: Vocabulary.fit(features), lambda: fit_medians(features)
         )
         return cls(vocabulary, medians.get(WHOLE_TABLE, {}))
 
     def transform(self, features: DataFrame) -> DataFrame:
         """Add the codes and fill the gaps. A row that needs a median that is missing drops."""
-        return impute(encode(features, self.vocabulary), self.medians)
+        return impute(self.vocabulary.encode(features), self.medians)
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ def prepare_dataset(
     train = labelled.where(IS_TRAIN)
     vocabulary, medians, bounds = concurrently(
         features.sparkSession,
-        lambda: fit_vocabulary(train),
+        lambda: Vocabulary.fit(train),
         lambda: fit_medians(labelled if fill_from == "own_split" else train, by="split"),
         lambda: _target_bounds(train, target, clip),
     )
@@ -96,7 +96,7 @@ def prepare_dataset(
     if fill_from == "train":
         complete = encoder.transform(rows)
     else:
-        complete = impute_by(encode(rows, vocabulary), medians, "split")
+        complete = impute_by_split(vocabulary.encode(rows), medians)
     ready = standardize(complete.selectExpr("order_id", "split", *FEATURES, "target", "raw"), scaler)
     return PreparedDataset(ready, encoder, scaler, bounds)
 

@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.functions.sql import array_of, double, named
@@ -70,12 +70,10 @@ def exact_quantiles(
     only part is :data:`WHOLE_TABLE`. Null and NaN are skipped and infinities count. A column without
     values has no entry. ``rows`` is scanned several times, so pass a stored table.
     """
-    values = stack_columns(rows, columns, f"{by or repr(WHOLE_TABLE)} AS part").where(
-        "value IS NOT NULL AND NOT isnan(value)"
-    )
+    parted = rows.selectExpr(f"{by or repr(WHOLE_TABLE)} AS part", *columns)
     sizes: dict[tuple[str, int], int] = {}
     found: dict[tuple[str, int, int], float] = {}
-    counts = _count_by_magnitude(values)
+    counts = _count_by_magnitude(parted, columns)
     while True:
         undecided = set()
         for bucket in _buckets_with_wanted_ranks(counts, fractions):
@@ -87,7 +85,7 @@ def exact_quantiles(
                     found[bucket.part, bucket.position, rank] = value
         if not undecided:
             break
-        counts = _count_within(values, undecided)
+        counts = _count_within(parted, columns, undecided)
 
     def interpolate(part: str, position: int, rank: float) -> float:
         below, above = found[part, position, math.floor(rank)], found[part, position, math.ceil(rank)]
@@ -101,28 +99,30 @@ def exact_quantiles(
     }
 
 
-def _bucket_extent() -> list:
+def _bucket_extent() -> list[Column]:
     return named(size="count(*)", low="min(value)", high="max(value)")
 
 
-def _count_by_magnitude(values: DataFrame) -> DataFrame:
+def _count_by_magnitude(parted: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Logarithmic buckets need no prior knowledge of the range, and doubles fill a bounded number."""
     bucket = named(sign="signum(value)", step=f"floor(log2(abs(value)) * {BUCKETS_PER_DOUBLING})")
     return (
-        values.groupBy("part", "position", *bucket)
+        stack_columns(parted, columns, "part")
+        .where("value IS NOT NULL AND NOT isnan(value)")
+        .groupBy("part", "position", *bucket)
         .agg(*_bucket_extent())
         .selectExpr("*", "0L AS start", "sum(size) OVER (PARTITION BY part, position) AS n_values")
     )
 
 
-def _count_within(values: DataFrame, buckets: set[_Bucket]) -> DataFrame:
+def _count_within(parted: DataFrame, columns: Sequence[str], buckets: set[_Bucket]) -> DataFrame:
     """Cut each bucket evenly. There are at most two per part, column and fraction to broadcast."""
-    wanted = values.sparkSession.createDataFrame(
-        small_table((bucket._asdict() for bucket in buckets), _BUCKET_SCHEMA)
-    )
+    wanted = small_table((bucket._asdict() for bucket in buckets), _BUCKET_SCHEMA)
+    ranges = sorted({f"{columns[b.position]} BETWEEN {double(b.low)} AND {double(b.high)}" for b in buckets})
     step = named(step=f"floor((value - low) / (high - low) * {BUCKETS_PER_REFINEMENT})")
     return (
-        values.join(F.broadcast(wanted), ["part", "position"])
+        stack_columns(parted.where(" OR ".join(ranges)), columns, "part")
+        .join(F.broadcast(parted.sparkSession.createDataFrame(wanted)), ["part", "position"])
         .where("value BETWEEN low AND high")
         .groupBy("part", "position", "n_values", "start", *step)
         .agg(*_bucket_extent())

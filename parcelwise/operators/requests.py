@@ -5,47 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from parcelwise.feature_spec import FEATURES, VALID_VALUES
-from parcelwise.functions.json_text import json_number, object_fields
+from parcelwise.functions.json_text import json_numbers
 from parcelwise.functions.numeric import is_finite
-from parcelwise.functions.sql import array_of, named
+from parcelwise.functions.sql import array_of, double, named
 
 IS_VALID = "violations IS NULL"
 
+_RULES = array_of(
+    f"struct('{name}' AS name, {whole} AS whole, {double(low)} AS low, {double(high)} AS high)"
+    for name, (whole, low, high) in VALID_VALUES.items()
+)
+# A loop over the rules. Written out for each feature, the generated code is too long for the JIT compiler.
+_FAULTS = f"""transform({_RULES}, (rule, i) -> CASE
+    WHEN features[i] IS NULL THEN rule.name || ':missing'
+    WHEN NOT {is_finite('features[i]')} THEN rule.name || ':type'
+    WHEN rule.whole AND features[i] != rint(features[i]) THEN rule.name || ':type'
+    WHEN features[i] < rule.low OR features[i] > rule.high THEN rule.name || ':range' END)"""
+
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per request. Repeats are exact copies, so they collapse before the shuffle."""
     return requests.distinct()
 
 
-def _violation(feature: str) -> str:
-    whole, low, high = VALID_VALUES[feature]
-    wrong_type = [f"{feature} IS NULL", f"NOT {is_finite(feature)}"]
-    if whole:
-        wrong_type.append(f"{feature} != rint({feature})")
-    limits = (("<", low), (">", high))
-    out_of_range = [f"{feature} {beyond} {limit}" for beyond, limit in limits if limit is not None]
-    return f"""CASE WHEN sent.{feature} IS NULL THEN '{feature}:missing'
-                    WHEN {' OR '.join(wrong_type)} THEN '{feature}:type'
-                    WHEN {' OR '.join(out_of_range) or 'false'} THEN '{feature}:range' END"""
-
-
 def check_requests(requests: DataFrame) -> DataFrame:
     """Add ``violations`` and ``features`` to a table or stream with a ``request_body``.
 
     ``violations`` is null for a valid request. Otherwise it is 'body:malformed', or lists
     'NAME:missing', 'NAME:type' or 'NAME:range' for each faulty feature, in feature order and joined by
-    commas. ``features`` is the array of values in that order, complete for a valid request. Only
-    rejected requests keep their body.
+    commas. ``features`` is the array of values in that order, all null for a rejected request.
+    Only rejected requests keep their body.
     """
-    faults = f"concat_ws(',', {', '.join(map(_violation, FEATURES))})"
-    parsed = (
-        requests.select("*", *named(sent=object_fields("request_body", FEATURES)))
-        .selectExpr("*", *(f"{json_number(f'sent.{name}')} AS {name}" for name in FEATURES))
-        .select("*", *named(faults=f"if(sent IS NULL, 'body:malformed', {faults})"))
+    parsed = requests.select("*", *named(features=json_numbers("request_body", FEATURES))).select(
+        "*", *named(faults=f"if(features IS NULL, 'body:malformed', array_join({_FAULTS}, ','))")
     )
     outcome = f"""struct(if(faults = '', NULL, request_body) AS request_body,
                          if(faults = '', NULL, faults) AS violations,
-                         {array_of(FEATURES)} AS features)"""
+                         if(faults = '', features, array_repeat(double(NULL), {len(FEATURES)})) AS features)"""
     others = (column for column in requests.columns if column != "request_body")
     # Filters are not pushed through a generator, so selecting by outcome does not repeat the parsing.
     return parsed.selectExpr(*others, f"inline(array({outcome}))")

@@ -33,26 +33,27 @@ def running_aggregate(
     # The cuts come from a sample, so the slices are stored to give both readers the same ones.
     sliced = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()), "slices"
-    ).selectExpr("*", f"struct({', '.join([*keys, 'slice'])}) AS key_slice")
+    )
+    key_and_slice = ", ".join([*keys, "slice"])
 
-    same_key = f"PARTITION BY {', '.join(f'key_slice.{key}' for key in keys)}" if keys else ""
-    earlier = f"({same_key} ORDER BY key_slice.slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    same_key = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    earlier = f"({same_key} ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     carried = (
-        sliced.groupBy("key_slice")
+        sliced.groupBy(*keys, "slice")
         .agg(*named(**{column: f"{aggregate}({column})" for column in columns}))
         .selectExpr(
-            "key_slice",
+            f"struct({key_and_slice}) AS carried_into",
             f"count(*) OVER {earlier} AS n_earlier_slices",
             *(f"{aggregate}({column}) OVER {earlier} AS carried_{column}" for column in columns),
         )
         .where("n_earlier_slices > 0")
     )
 
-    so_far = f"(PARTITION BY key_slice ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
-    running = {
-        column: _COMBINE[aggregate].format(f"{aggregate}({column}) OVER {so_far}", f"carried_{column}")
-        for column in columns
-    }
-    return sliced.join(F.broadcast(carried), "key_slice", "left").selectExpr(
+    so_far = f"(PARTITION BY {key_and_slice} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
+    within_slice = sliced.selectExpr("*", *(f"{aggregate}({c}) OVER {so_far} AS own_{c}" for c in columns))
+    running = {column: _COMBINE[aggregate].format(f"own_{column}", f"carried_{column}") for column in columns}
+    # Structs are compared because, unlike bare columns, they match where a key is null.
+    continues = F.expr(f"carried_into = struct({key_and_slice})")
+    return within_slice.join(F.broadcast(carried), continues, "left").selectExpr(
         *(f"{running.get(column, column)} AS {column}" for column in rows.columns)
     )

@@ -66,14 +66,14 @@ def response_bodies(answers: DataFrame) -> DataFrame:
 
 def ranked_contributions(responses: DataFrame) -> DataFrame:
     """One row per response and listed feature, with its ``rank`` from 1."""
-    listed = responses.selectExpr("request_id", "posexplode(top_contributing_features) AS (index, top)")
+    listed = responses.selectExpr("request_id", "posexplode_outer(top_contributing_features) AS (index, top)")
     return listed.selectExpr("request_id", "index + 1 AS rank", "top.feature", "top.contribution")
 
 
 def _contributions(valid: DataFrame, model: DeliveryModel) -> DataFrame:
     return (
         _explained(valid, model, TOP_FEATURES)
-        .selectExpr("request_id", "why", "posexplode(why.scaled) AS (position, scaled_value)")
+        .selectExpr("request_id", "why", "posexplode_outer(why.scaled) AS (position, scaled_value)")
         .selectExpr(
             "request_id",
             "position",

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 
 from parcelwise.functions.numeric import finite_or_null, percent, ratio, total, weighted_mean
 from parcelwise.functions.sql import double, named
@@ -143,17 +144,20 @@ def focus_category_panel(ranked: DataFrame, k: int = 8) -> DataFrame:
     )
 
 
-def by_dimension(rows: DataFrame, **dimensions: str) -> GroupedData:
-    """Group ``rows`` by several text columns in one pass, as ``dimension`` and ``segment``.
+def by_dimension(rows: DataFrame, dimensions: Mapping[str, str], *measures: Column) -> DataFrame:
+    """Aggregate ``rows`` by several text columns in one pass, keyed by ``dimension`` and ``segment``.
 
-    Each keyword names a dimension and gives its column. A row whose column is null is left out of
-    that dimension only.
+    ``dimensions`` gives each dimension's column. A row whose column is null is left out of that
+    dimension only.
     """
     pairs = ", ".join(f"'{dimension}', {column}" for dimension, column in dimensions.items())
     return (
         rows.selectExpr("*", f"stack({len(dimensions)}, {pairs}) AS (dimension, segment)")
         .where("segment IS NOT NULL")
-        .groupBy("dimension", "segment")
+        # Should the aggregation have to sort, the selective key is the one to compare first.
+        .groupBy("segment", "dimension")
+        .agg(*measures)
+        .selectExpr("dimension", "* EXCEPT (dimension)")
     )
 
 
@@ -165,6 +169,5 @@ def approximate_order_counts(orders: DataFrame, items: DataFrame, catalog: DataF
     """
     sold = with_product(delivered_items(items, orders), catalog)
     sketch = f"hll_sketch_agg(xxhash64(order_id), {DISTINCT_SKETCH_BITS})"
-    return by_dimension(sold, seller="seller_id", category="category").agg(
-        *named(approx_orders=f"hll_sketch_estimate({sketch})")
-    )
+    estimate = named(approx_orders=f"hll_sketch_estimate({sketch})")
+    return by_dimension(sold, {"seller": "seller_id", "category": "category"}, *estimate)

@@ -8,7 +8,7 @@ from parcelwise.feature_spec import CODE_SOURCES
 from parcelwise.functions.numeric import Bounds, clamp
 from parcelwise.functions.sql import name_at
 from parcelwise.operators import preparation, scaling
-from parcelwise.operators.encoding import encode, fit_vocabulary
+from parcelwise.operators.encoding import Vocabulary
 from parcelwise.operators.imputation import fit_medians, imputation_report
 from parcelwise.operators.orders import having_items, model_cohort
 from parcelwise.operators.outliers import BoundsRule, CentralRange, QuartileFences, fit_bounds
@@ -40,7 +40,7 @@ def publish_dataset(
     prepared = prepare_dataset(order_features(spark, data_dir), target, seed, clip)
     tables = {split: prepared.examples.where(f"split = '{split}'") for split in SPLITS}
     tables["manifest"] = preparation.manifest(prepared)
-    tables["vocabulary"] = prepared.encoder.vocabulary
+    tables["vocabulary"] = prepared.encoder.vocabulary.table
     train, val, test = map(publish(spark, output_dir, tables).read, SPLITS)
     return train.union(val).union(test)
 
@@ -110,14 +110,15 @@ def ordinal_encode_fitted(
 ) -> DataFrame:
     """Category and state codes by vocabularies learnt from train, which are published for reuse."""
     labelled = assign_split(order_features(spark, data_dir).select("order_id", *CODE_SOURCES.values()))
-    published = publish(spark, output_dir, {"vocabulary": fit_vocabulary(labelled.where(IS_TRAIN))})
-    return encode(labelled, published.read("vocabulary")).select("order_id", "split", *CODE_SOURCES)
+    vocabulary = Vocabulary.fit(labelled.where(IS_TRAIN))
+    publish(spark, output_dir, {"vocabulary": vocabulary.table})
+    return vocabulary.encode(labelled).select("order_id", "split", *CODE_SOURCES)
 
 
 def impute_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split and numeric feature: the unusable values and the median that replaces them."""
     labelled = assign_split(order_features(spark, data_dir))
-    return imputation_report(labelled, fit_medians(labelled, by="split"), by="split")
+    return imputation_report(labelled, fit_medians(labelled, by="split"))
 
 
 def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ import pytest
 from parcelwise.feature_spec import FEATURES
 from parcelwise.functions.numeric import Bounds, clamp
 from parcelwise.operators import encoding, splitting
-from parcelwise.operators.encoding import encode, fit_vocabulary
-from parcelwise.operators.imputation import fit_medians, impute_by
+from parcelwise.operators.encoding import Vocabulary
+from parcelwise.operators.imputation import fit_medians, impute_by_split
 from parcelwise.operators.outliers import CentralRange, QuartileFences, fit_bounds
 from parcelwise.operators.preparation import prepare_dataset
 from parcelwise.operators.scaling import fit_scaler, standardize
@@ -50,7 +50,7 @@ def test_codes_follow_code_point_order_at_any_vocabulary_size(spark, monkeypatch
     sources = {"a_code": "a", "b_code": "b"}
     rows = frame(spark, [(text, "x") for text in (*ordered, "😀 unseen", None)], "a string, b string")
     assert_rows(
-        encode(rows, fit_vocabulary(train, sources), sources).drop("b"),
+        Vocabulary.from_table(Vocabulary.fit(train, sources).table).encode(rows, sources).drop("b"),
         [*((text, code, 0) for code, text in enumerate(ordered)), ("😀 unseen", -1, 0), (None, -1, 0)],
     )
 
@@ -58,7 +58,7 @@ def test_codes_follow_code_point_order_at_any_vocabulary_size(spark, monkeypatch
 def test_gaps_take_their_own_splits_median_or_drop_the_row(spark):
     values = {"train": [1, 2, 3, 10, None, inf], "val": [8, nan], "test": [5, inf, inf, None]}
     rows = frame(spark, [(split, x) for split, xs in values.items() for x in xs], "split string, x double")
-    filled = impute_by(rows, fit_medians(rows, ["x"], by="split"), "split", ["x"])
+    filled = impute_by_split(rows, fit_medians(rows, ["x"], by="split"), ["x"])
     assert_rows(filled, [("test", 5), *(("train", x) for x in (1, 2, 3, 3, 3, 10)), ("val", 8), ("val", 8)])
 
 

@@ -151,7 +151,7 @@ def test_a_trained_model_scores_open_orders_with_its_own_encoder(spark, data, ti
     train(data, store, replace(SHORT, epochs=1))
     encoder = store.load_encoder("4layer")
     assert encoder.medians == data.prepared.encoder.medians
-    assert_same_rows(encoder.vocabulary, data.prepared.encoder.vocabulary)
+    assert_same_rows(encoder.vocabulary.table, data.prepared.encoder.vocabulary.table)
     ((order_id, days, *_),) = tuples(scoring.score_open_orders(spark, small_dir, model_dir=str(tmp_path)))
     assert order_id == "o5"
     assert data.prepared.clip.low <= days <= data.prepared.clip.high
