@@ -6,7 +6,8 @@ import json
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass, field
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -121,13 +122,13 @@ def initial_state(config: TrainingConfig, mean_target: float) -> np.ndarray:
     return state
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Progress:
     """All that a run needs in order to go on. ``recipe`` identifies its settings and its data."""
 
     recipe: str
     state: np.ndarray
-    history: list[EpochLoss] = field(default_factory=list)
+    history: tuple[EpochLoss, ...] = ()
 
     @classmethod
     def start(cls, data: TrainingData, config: TrainingConfig) -> _Progress:
@@ -136,39 +137,58 @@ class _Progress:
         recipe = json.dumps({**settings, "n_train": data.n_train, "clip": data.prepared.clip})
         return cls(recipe, initial_state(config, data.mean_target))
 
-    def restore(self, folder: OutputFolder) -> None:
+    def restored_from(self, folder: OutputFolder) -> _Progress:
         if folder.latest() is None:
-            return
+            return self
         saved = folder.read("progress").first()
         if saved.recipe != self.recipe:
             raise ValueError(f"{folder.folder} holds a run with other settings or data: {saved.recipe}")
-        self.state = np.frombuffer(saved.state).reshape(self.state.shape)
-        self.history = [EpochLoss(*entry) for entry in saved.history]
+        state = np.frombuffer(saved.state).reshape(self.state.shape)
+        return _Progress(self.recipe, state, tuple(EpochLoss(*entry) for entry in saved.history))
 
     def save(self, folder: OutputFolder) -> None:
         row = {"recipe": self.recipe, "state": self.state.tobytes(), "history": self.history}
         folder.publish({"progress": small_table([row], _PROGRESS_SCHEMA)})
         folder.drop_own_superseded(keep=1)
 
+    def model(self, prepared: PreparedDataset, config: TrainingConfig) -> DeliveryModel:
+        return DeliveryModel(
+            config.run_name,
+            layer_views(self.state[0], config.sizes),
+            prepared.scaler.mean,
+            prepared.scaler.scale,
+            prepared.clip,
+            train_losses=[entry.train_loss for entry in self.history],
+            val_losses=[entry.val_loss for entry in self.history],
+        )
+
 
 def _run_epochs(
-    data: TrainingData, config: TrainingConfig, state: np.ndarray, epochs: range
-) -> Iterator[tuple[int, Sweep, float]]:
-    """Yield each epoch, what it trained and its validation loss.
+    data: TrainingData, config: TrainingConfig, progress: _Progress, last_epoch: int
+) -> Iterator[_Progress]:
+    """Yield the progress after each further epoch, up to ``last_epoch`` or until the run overfits.
 
-    That loss is measured by the job that already trains the next epoch, which halves the passes.
+    An epoch's validation loss is measured by the job that already trains the next, which halves the
+    passes over the data.
     """
+    epochs = range(len(progress.history) + 1, last_epoch + 1)
+    attempt = progress.history[-1].attempt + 1 if progress.history else 1
     steps = min(math.ceil(data.n_train / config.batch_size), MAX_STEPS_PER_EPOCH)
 
-    def advance(start: np.ndarray, epoch: int) -> Sweep:
+    def advance(state: np.ndarray, epoch: int) -> Sweep:
         lesson = Lesson(epoch, steps, config.learning_rate, config.dropout, config.seed)
-        return sweep(data.shards, data.n_shards, config.sizes, start, lesson if epoch in epochs else None)
+        return sweep(data.shards, data.n_shards, config.sizes, state, lesson if epoch in epochs else None)
 
-    trained = advance(state, epochs.start) if epochs else None
+    following = None
     for epoch in epochs:
+        if is_overfitting(progress.history, config.patience):
+            return
+        trained = following or advance(progress.state, epoch)
         following = advance(trained.state, epoch + 1)
-        yield epoch, trained, following.val_loss
-        trained = following
+        losses = EpochLoss(epoch, attempt, trained.train_loss, following.val_loss)
+        log.info("%s: %s", config.run_name, losses)
+        progress = _Progress(progress.recipe, trained.state, (*progress.history, losses))
+        yield progress
 
 
 def train(
@@ -177,46 +197,33 @@ def train(
     config: TrainingConfig = FOUR_LAYERS,
     resume: bool = False,
     stop_after: int | None = None,
-) -> list[EpochLoss]:
+) -> tuple[EpochLoss, ...]:
     """Train a run and return its losses per epoch. The model is in ``store``, under the run name.
 
     The model is saved whenever validation loss improves and the progress after every epoch, in that
     order, so a stop at any moment leaves the best model so far loadable. ``resume`` goes on from the
     saved progress and ends exactly as an unbroken run would. ``stop_after`` pauses at that epoch.
     """
-    progress_folder = store.folder(config.run_name, "progress")
+    folder = store.folder(config.run_name, "progress")
     progress = _Progress.start(data, config)
     if resume:
-        progress.restore(progress_folder)
-    history = progress.history
-    if is_overfitting(history, config.patience):
-        return history
+        progress = progress.restored_from(folder)
+    encoder_version = store.save_encoder(config.run_name, data.prepared.encoder)
+
+    def save(reached: _Progress) -> None:
+        if best_epoch(reached.history) == len(reached.history):
+            store.save(reached.model(data.prepared, config).to_row(), encoder_version)
+        reached.save(folder)
 
-    attempt = history[-1].attempt + 1 if history else 1
     last_epoch = config.epochs if stop_after is None else min(stop_after, config.epochs)
-    encoder = store.save_encoder(config.run_name, data.prepared.encoder)
-    remaining = range(len(history) + 1, last_epoch + 1)
-    for epoch, trained, val_loss in _run_epochs(data, config, progress.state, remaining):
-        progress.state = trained.state
-        history.append(EpochLoss(epoch, attempt, trained.train_loss, val_loss))
-        log.info("%s: %s", config.run_name, history[-1])
-        if best_epoch(history) == epoch:
-            store.save(_current_model(data.prepared, config, progress).to_row(), encoder)
-        progress.save(progress_folder)
-        if is_overfitting(history, config.patience):
-            break
-    if history and best_epoch(history) is None:
+    # An epoch is saved while the next one trains, so the cluster does not wait for the storage.
+    with ThreadPoolExecutor(max_workers=1) as writer:
+        # Saving the starting point keeps a later resume from picking up an older run of this name.
+        saving = writer.submit(progress.save, folder)
+        for reached in _run_epochs(data, config, progress, last_epoch):
+            saving.result()
+            saving, progress = writer.submit(save, reached), reached
+        saving.result()
+    if progress.history and best_epoch(progress.history) is None:
         raise ArithmeticError(f"Run {config.run_name!r} never reached a finite validation loss")
-    return history
-
-
-def _current_model(prepared: PreparedDataset, config: TrainingConfig, progress: _Progress) -> DeliveryModel:
-    return DeliveryModel(
-        config.run_name,
-        layer_views(progress.state[0], config.sizes),
-        prepared.scaler.mean,
-        prepared.scaler.scale,
-        prepared.clip,
-        train_losses=[entry.train_loss for entry in progress.history],
-        val_losses=[entry.val_loss for entry in progress.history],
-    )
+    return progress.history
