@@ -37,8 +37,12 @@ def available_jobs() -> dict[str, Job]:
     return dict(sorted(jobs.items()))
 
 
+def _numbers(text: str) -> list[float]:
+    return [float(number) for number in text.split(",")]
+
+
 def _bounds(text: str) -> Bounds:
-    return Bounds(*map(float, text.split(",")))
+    return Bounds(*_numbers(text))
 
 
 def _clip(text: str) -> Bounds | BoundsRule | None:
@@ -61,6 +65,7 @@ def _pairs(text: str) -> dict[str, str]:
 _SPECIAL_OPTIONS = {
     "clip": (_clip, "middle75|iqr|LOW,HIGH|none"),
     "given": (_bounds, "LOW,HIGH"),
+    "on_time_targets": (_numbers, "RATE,..."),
     "patience": (_count_or_none, "EPOCHS|none"),
     "file_names": (_pairs, "TABLE=FILE,..."),
 }

@@ -10,6 +10,7 @@ from __future__ import annotations
 # The field values that mean "missing", whether or not they are quoted.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 
+_BYTE_ORDER_MARK = "\ufeff"
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'
 _FIELD_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
 _TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
@@ -19,7 +20,7 @@ _STRICT_FORMATS = {"timestamp_ntz": _TIMESTAMP, "int": _WHOLE_NUMBER}
 
 def split_records(text: str) -> str:
     """The array of a file's records, header first, without a byte-order mark or empty lines."""
-    without_mark = f"if(startswith({text}, '﻿'), substr({text}, 2), {text})"
+    without_mark = f"if(startswith({text}, '{_BYTE_ORDER_MARK}'), substr({text}, 2), {text})"
     return f"regexp_extract_all({without_mark}, r'{_RECORD}', 0)"
 
 

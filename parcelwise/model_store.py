@@ -13,12 +13,7 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelwise.models.delivery_model import (
-    SERVING_PREFERENCE,
-    DeliveryModel,
-    ModelNotFoundError,
-    pick_model,
-)
+from parcelwise.models.delivery_model import SERVING_PREFERENCE, DeliveryModel, ModelNotFoundError, pick_model
 from parcelwise.operators.encoding import Vocabulary
 from parcelwise.operators.preparation import FeatureEncoder
 from parcelwise.sources.files import FileSystem

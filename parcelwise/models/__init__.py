@@ -1 +1 @@
-"""The delivery-time network with its distributed training and store, and two risk classifiers."""
+"""The delivery-time network: its arithmetic, its stored form and its use as Spark columns."""

@@ -1,6 +1,7 @@
 """Raw CSV exports, one whole file per row, turned into typed records with a verdict for each.
 
-Parsing is a chain of JVM expressions without a shuffle: each task handles the files it reads.
+Parsing is a chain of JVM expressions, and a task parses the files it reads. Only the records of
+unusually large files are shuffled, so that such a file does not hold up the whole job.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from parcelwise.sources.schemas import SCHEMAS
 EXPORT_SCHEMAS = {"orders": SCHEMAS["market_orders"], "reviews": SCHEMAS["order_reviews"]}
 # What can become of a record. The first that applies is its verdict.
 VERDICTS = ("refused", "bad_width", "no_key", "bad_value", "accepted")
+LARGE_FILE_BYTES = 8 * 2**20
 
 _PROVENANCE = ("file_id", "file_kind", "exported_at", "header_ok", "record_number", "record")
 
@@ -32,8 +34,7 @@ def _records_with_layout(exports: DataFrame, kind: str) -> DataFrame:
     header = f"transform({split_fields('get(records, 0)')}, name -> {unquote('name')})"
     places = array_of(f"int(array_position(header, '{column}'))" for column in EXPORT_SCHEMAS[kind])
     return (
-        exports.where(f"file_kind = '{kind}'")
-        .select("*", *named(records=split_records("csv_text")))
+        exports.select("*", *named(records=split_records("csv_text")))
         .select("*", *named(header=header))
         .select("*", *named(width="size(header)", places=places))
         .select("*", *named(header_ok="coalesce(array_min(places) > 0, false)"))
@@ -42,6 +43,13 @@ def _records_with_layout(exports: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def _balanced_records(exports: DataFrame, kind: str) -> DataFrame:
+    files = exports.where(f"file_kind = '{kind}'")
+    is_large = f"octet_length(csv_text) > {LARGE_FILE_BYTES}"
+    spread = _records_with_layout(files.where(is_large), kind).repartition("file_id", "record_number")
+    return _records_with_layout(files.where(f"NOT {is_large}"), kind).union(spread)
+
+
 def judge_records(exports: DataFrame, kind: str) -> DataFrame:
     """Every record of the files of one kind: its provenance, typed columns and ``verdict``.
 
@@ -53,7 +61,7 @@ def judge_records(exports: DataFrame, kind: str) -> DataFrame:
     schema = EXPORT_SCHEMAS[kind]
     bound = (f"get(fields, places[{index}] - 1) AS {column}" for index, column in enumerate(schema))
     texts = (
-        _records_with_layout(exports, kind)
+        _balanced_records(exports, kind)
         .select("*", *named(fields=split_fields("record")))
         .selectExpr(*_PROVENANCE, "size(fields) = width AS width_ok", *bound)
     )

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 
 from parcelwise.functions.numeric import clamp, ratio
-from parcelwise.functions.sql import array_of, named
+from parcelwise.functions.sql import array_of, double, named
 from parcelwise.models.delivery_model import DeliveryModel
 from parcelwise.models.inference import outputs_from_prepared
+from parcelwise.operators.quantiles import WHOLE_TABLE, exact_quantiles
 from parcelwise.operators.segments import by_dimension
+from parcelwise.operators.splitting import IS_TEST, IS_TRAIN, IS_VAL
+from parcelwise.sources.scratch import materialize
 
 # Each way of promising a delivery time, and the column that holds its promised days.
 PROMISES = {"platform": "estimated_days", "model": "predicted_days"}
@@ -76,3 +81,34 @@ def promise_backtest(comparison: DataFrame) -> DataFrame:
         for promise, days in PROMISES.items()
     )
     return comparison.agg(*named(outcomes=outcomes)).selectExpr("inline(outcomes)")
+
+
+def promise_margins(predictions: DataFrame, on_time_targets: Sequence[float]) -> DataFrame:
+    """Per target on-time rate: the days to add to a prediction to reach it, and how that fares in test.
+
+    The margin is the target's quantile of the validation orders' overruns, so the test orders give an
+    unbiased check of it. Without validation orders there are no rows.
+    """
+    overruns = predictions.where(f"NOT {IS_TRAIN}").selectExpr(
+        "split", "predicted_days", "estimated_days", "actual_days - predicted_days AS overrun"
+    )
+    held_out = materialize(overruns, "overruns")
+    found = exact_quantiles(held_out.where(IS_VAL), ["overrun"], on_time_targets)
+    margins = found[WHOLE_TABLE, "overrun"].values if found else [None] * len(on_time_targets)
+    choices = array_of(
+        f"struct({double(target)} AS target_on_time_rate, {double(margin)} AS margin_days)"
+        for target, margin in zip(on_time_targets, margins)
+    )
+    return (
+        held_out.selectExpr("*", f"inline({choices})")
+        .where(f"{IS_TEST} AND margin_days IS NOT NULL")
+        .groupBy("target_on_time_rate", "margin_days")
+        .agg(
+            *named(
+                n_orders="count(*)",
+                on_time_rate="avg(int(overrun <= margin_days))",
+                mean_promised_days="avg(predicted_days + margin_days)",
+                mean_days_saved="avg(estimated_days - predicted_days - margin_days)",
+            )
+        )
+    )

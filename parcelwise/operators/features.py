@@ -6,26 +6,25 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from parcelwise.functions.temporal import hours_between
+from parcelwise.feature_spec import CODE_SOURCES
+from parcelwise.functions.temporal import days_between, hours_between
 from parcelwise.operators.items import product_catalog, with_item_profile
 from parcelwise.operators.orders import (
     APPROVED,
+    ESTIMATE,
+    IS_MODELLED,
+    IS_OPEN,
     PURCHASED,
     model_cohort,
-    open_orders,
     with_customer_state,
 )
-from parcelwise.operators.seller_history import (
-    SELLER_FEATURES,
-    all_time_history,
-    history_at_approval,
-)
+from parcelwise.operators.seller_history import SELLER_FEATURES, all_time_history, history_at_approval
 
 History = Literal["all_time", "as_of"]
 
 _FEATURE_COLUMNS = (
     "order_id",
-    "estimated_days",
+    f"{days_between(APPROVED, ESTIMATE)} AS estimated_days",
     f"{hours_between(PURCHASED, APPROVED)} AS approval_delay_hours",
     f"weekday({PURCHASED}) AS purchase_weekday",
     f"hour({PURCHASED}) AS purchase_hour",
@@ -37,11 +36,11 @@ _FEATURE_COLUMNS = (
     "shipping_slack_days",
     "total_weight_g",
     *SELLER_FEATURES,
-    "if(customer_state = seller_state, 1, 0) AS same_state",
+    "if(customer_state = primary_seller_state, 1, 0) AS same_state",
     "category_mode",
     "customer_state",
     "primary_seller_id",
-    "seller_state AS primary_seller_state",
+    "primary_seller_state",
 )
 
 
@@ -63,8 +62,8 @@ def _profiled(orders: DataFrame, tables: FeatureTables) -> DataFrame:
 
 
 def _with_primary_seller(orders: DataFrame, sellers: DataFrame) -> DataFrame:
-    by_primary_seller = sellers.withColumnRenamed("seller_id", "primary_seller_id")
-    return orders.join(by_primary_seller, "primary_seller_id", "left")
+    names = {"seller_id": "primary_seller_id", "seller_state": "primary_seller_state"}
+    return orders.join(sellers.withColumnsRenamed(names), "primary_seller_id", "left")
 
 
 def _sellers_with_history(tables: FeatureTables) -> DataFrame:
@@ -95,9 +94,23 @@ def order_features(tables: FeatureTables, history: History = "all_time") -> Data
     return orders.selectExpr(*_FEATURE_COLUMNS, "delivery_days", "int(is_late) AS is_late")
 
 
-def open_order_features(tables: FeatureTables) -> DataFrame:
-    """The same features, and the approval time, for orders with items that are still on their way."""
-    orders = _profiled(open_orders(tables.market_orders), tables)
-    return _with_primary_seller(orders, _sellers_with_history(tables)).selectExpr(
-        *_FEATURE_COLUMNS, APPROVED
+def text_features(tables: FeatureTables) -> DataFrame:
+    """Only the category and both states of :func:`order_features`, which need no seller history."""
+    orders = _with_primary_seller(_profiled(model_cohort(tables.market_orders), tables), tables.sellers)
+    return orders.select("order_id", *CODE_SOURCES.values())
+
+
+def open_order_features(tables: FeatureTables, with_cohort: bool = False) -> DataFrame:
+    """The same features, and the approval time, for orders with items that are still on their way.
+
+    ``with_cohort`` builds the model cohort's rows in the same pass; ``is_open`` tells the two apart.
+    """
+    sellers = _sellers_with_history(tables)
+    if with_cohort:
+        orders = tables.market_orders.where(f"({IS_OPEN}) OR ({IS_MODELLED})")
+    else:
+        orders = tables.market_orders.where(IS_OPEN)
+        tables = tables._replace(order_items=tables.order_items.join(orders, "order_id", "left_semi"))
+    return _with_primary_seller(_profiled(orders, tables), sellers).selectExpr(
+        *_FEATURE_COLUMNS, APPROVED, f"{IS_OPEN} AS is_open"
     )

@@ -32,14 +32,14 @@ def merge_records(stored: DataFrame, latest: DataFrame) -> DataFrame:
     """The stored table after :func:`latest_records` are applied. A record replaces its row whole.
 
     ``change`` stays relative to the starting table: an order that was inserted once is 'inserted'
-    however often it is updated afterwards.
+    however often it is updated afterwards. ``latest`` is read several times and should be a stored
+    table. Spark then broadcasts it if it is small, and the order table is rewritten without a shuffle,
+    which a single full outer join would rule out.
     """
-    incoming = latest.selectExpr("order_id", "struct(*) AS incoming")
     wins = "incoming IS NOT NULL AND (source IS NULL OR incoming.source > source)"
-    change = """CASE WHEN change IS NULL THEN 'inserted'
-                     WHEN change = 'kept' AND incoming IS NOT NULL THEN 'updated'
-                     ELSE change END"""
     replaced = {name: f"if({wins}, incoming.{name}, {name})" for name in (*ORDER_COLUMNS[1:], "source")}
-    return stored.join(incoming, "order_id", "full").select(
-        "order_id", *named(**replaced, change=change)
-    )
+    change = "if(change = 'kept' AND incoming IS NOT NULL, 'updated', change)"
+    existing = stored.join(latest.selectExpr("order_id", "struct(*) AS incoming"), "order_id", "left")
+    matched = stored.select("order_id").join(latest, "order_id", "left_semi")
+    inserted = latest.join(matched, "order_id", "left_anti").select("*", *named(change="'inserted'"))
+    return existing.select("order_id", *named(**replaced, change=change)).unionByName(inserted)

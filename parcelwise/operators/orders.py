@@ -17,11 +17,14 @@ ESTIMATE = "order_estimated_delivery_date"
 HAS_DELIVERED_STATUS = "order_status = 'delivered'"
 IS_DELIVERED = f"{HAS_DELIVERED_STATUS} AND {DELIVERED} IS NOT NULL AND {ESTIMATE} IS NOT NULL"
 IS_APPROVED = f"{APPROVED} IS NOT NULL"
+IS_MODELLED = f"{IS_DELIVERED} AND {IS_APPROVED}"
 # Delay is measured between two durations that start at approval. An order without an approval time
 # has neither, so it counts as on time whenever it came.
 IS_LATE = f"{IS_APPROVED} AND {DELIVERED} > {ESTIMATE}"
 
 OPEN_STATUSES = ("invoiced", "processing", "shipped")
+IS_OPEN = f"{IS_APPROVED} AND {DELIVERED} IS NULL AND order_status IN {OPEN_STATUSES}"
+
 HIGHEST_BAD_SCORE = 2
 
 
@@ -47,14 +50,6 @@ def model_cohort(orders: DataFrame) -> DataFrame:
     return delivered_orders(orders.where(IS_APPROVED))
 
 
-def open_orders(orders: DataFrame) -> DataFrame:
-    """Approved orders that are still on their way, with ``estimated_days``."""
-    underway = f"{IS_APPROVED} AND {DELIVERED} IS NULL AND order_status IN {OPEN_STATUSES}"
-    return orders.where(underway).select(
-        "*", *named(estimated_days=days_between(APPROVED, ESTIMATE))
-    )
-
-
 def having_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The orders with at least one item row."""
     return orders.join(items.select("order_id").distinct(), "order_id", "left_semi")
@@ -147,15 +142,14 @@ def order_facts(
 def cohort_funnel(orders: DataFrame, items: DataFrame) -> DataFrame:
     """One row: how many orders pass each filter on the way to the feature table."""
     stocked = items.select("order_id").distinct().selectExpr("order_id", "true AS has_items")
-    modelled = f"{IS_DELIVERED} AND {IS_APPROVED}"
     counts = orders.join(stocked, "order_id", "left").agg(
         *named(
             n_orders="count(*)",
             n_delivered_status=f"count_if({HAS_DELIVERED_STATUS})",
             n_report_cohort=f"count_if({IS_DELIVERED})",
-            n_model_cohort=f"count_if({modelled})",
-            n_feature_rows=f"count_if({modelled} AND has_items)",
-            n_late=f"count_if({modelled} AND has_items AND {IS_LATE})",
+            n_model_cohort=f"count_if({IS_MODELLED})",
+            n_feature_rows=f"count_if({IS_MODELLED} AND has_items)",
+            n_late=f"count_if({IS_MODELLED} AND has_items AND {IS_LATE})",
         )
     )
     return counts.select("*", *named(late_rate=ratio("n_late", "n_feature_rows")))

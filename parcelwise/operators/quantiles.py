@@ -20,7 +20,7 @@ from parcelwise.sources.tables import small_table
 
 BUCKETS_PER_DOUBLING = 128
 BUCKETS_PER_REFINEMENT = 65_536
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 4_000
 
 WHOLE_TABLE = "all"
 

@@ -39,9 +39,10 @@ def check_requests(requests: DataFrame) -> DataFrame:
     parsed = requests.select("*", *named(features=json_numbers("request_body", FEATURES))).select(
         "*", *named(faults=f"if(features IS NULL, 'body:malformed', array_join({_FAULTS}, ','))")
     )
-    outcome = f"""struct(if(faults = '', NULL, request_body) AS request_body,
-                         if(faults = '', NULL, faults) AS violations,
-                         if(faults = '', features, array_repeat(double(NULL), {len(FEATURES)})) AS features)"""
+    outcome = f"""struct(
+        if(faults = '', NULL, request_body) AS request_body,
+        if(faults = '', NULL, faults) AS violations,
+        if(faults = '', features, array_repeat(double(NULL), {len(FEATURES)})) AS features)"""
     others = (column for column in requests.columns if column != "request_body")
     # Filters are not pushed through a generator, so selecting by outcome does not repeat the parsing.
     return parsed.selectExpr(*others, f"inline(array({outcome}))")

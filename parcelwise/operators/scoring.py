@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from parcelwise.feature_spec import FEATURES
 from parcelwise.functions.numeric import clamp
-from parcelwise.functions.sql import array_of, name_at, named
+from parcelwise.functions.sql import array_of, double, name_at, named
+from parcelwise.functions.temporal import period_start
 from parcelwise.models.delivery_model import DeliveryModel
 from parcelwise.models.inference import explanation
 from parcelwise.operators.requests import IS_VALID
 
 TOP_FEATURES = 5
 RESPONSE_PLACES = 4
+# A value more standard deviations than this from the training mean is outside the model's experience.
+UNUSUAL_DEVIATIONS = 3
 TOP_FEATURE_NAMES = "array_join(top_contributing_features.feature, ',')"
 
 
@@ -110,3 +113,26 @@ def attribution_summary(valid: DataFrame, model: DeliveryModel) -> DataFrame:
         )
         .drop("position")
     )
+
+
+def input_drift(valid: DataFrame, model: DeliveryModel) -> DataFrame:
+    """Per month and feature: the requests' values in units of the model's scaler.
+
+    On the data the scaler was fitted to, ``mean_shift`` is 0 and ``spread_ratio`` is 1.
+    """
+    mean, scale = (array_of(map(double, values)) for values in (model.scaler_mean, model.scaler_scale))
+    return (
+        valid.selectExpr("received_at", "posexplode(features) AS (position, value)")
+        .select("*", *named(scaled=f"(value - {mean}[position]) / {scale}[position]"))
+        .groupBy(*named(request_month=period_start("received_at", "month")), "position")
+        .agg(
+            *named(
+                feature=name_at(FEATURES, "position"),
+                n_requests="count(*)",
+                mean_shift="avg(scaled)",
+                spread_ratio="stddev_pop(scaled)",
+                n_unusual=f"count_if(abs(scaled) > {UNUSUAL_DEVIATIONS})",
+            )
+        )
+        .drop("position")
+    )

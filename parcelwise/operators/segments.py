@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
@@ -12,6 +12,8 @@ from parcelwise.functions.sql import double, named
 from parcelwise.operators.items import delivered_items, order_lines, with_product
 from parcelwise.operators.ranking import top_ranked
 
+RevenueBasis = Literal["order", "item"]
+
 BEST_SCORE = 5
 # 2**14 registers give a relative standard error of 0.8%; small segments are counted almost exactly.
 DISTINCT_SKETCH_BITS = 14
@@ -29,13 +31,13 @@ CATEGORY_WEIGHTS = FocusWeights(revenue=0.4, review=0.35, lateness=0.25)
 STATE_WEIGHTS = FocusWeights(revenue=0.4, review=0.3, lateness=0.3)
 
 
-def _segment_metrics(outcomes: DataFrame, segment: str, weight: str) -> DataFrame:
+def _segment_metrics(outcomes: DataFrame, segment: str, weight: str, revenue: str) -> DataFrame:
     return (
         outcomes.where(f"{segment} IS NOT NULL")
         .groupBy(segment)
         .agg(
             *named(
-                revenue=total(f"revenue * {weight}"),
+                revenue=total(revenue),
                 n_orders="count(*)",
                 late_rate=weighted_mean("int(is_late)", weight),
                 mean_review=weighted_mean("review_score", weight),
@@ -45,19 +47,22 @@ def _segment_metrics(outcomes: DataFrame, segment: str, weight: str) -> DataFram
     )
 
 
-def category_metrics(items: DataFrame, catalog: DataFrame, outcomes: DataFrame) -> DataFrame:
+def category_metrics(
+    items: DataFrame, catalog: DataFrame, outcomes: DataFrame, revenue_basis: RevenueBasis = "order"
+) -> DataFrame:
     """Per English category: revenue, distinct orders, lateness and reviews.
 
     Every item row carries its order's values, so rates weigh item rows and ``revenue`` counts a
-    whole order once per row. :func:`revenue_by_category` counts each price once instead.
+    whole order once per row. With ``revenue_basis="item"`` it counts each row's own price instead.
     """
-    lines = order_lines(with_product(items, catalog), "category")
-    return _segment_metrics(lines.join(outcomes, "order_id"), "category", weight="n_item_rows")
+    revenue = {"order": "revenue * n_item_rows", "item": "item_revenue"}[revenue_basis]
+    lines = order_lines(with_product(items, catalog), "category").join(outcomes, "order_id")
+    return _segment_metrics(lines, "category", weight="n_item_rows", revenue=revenue)
 
 
 def state_metrics(outcomes: DataFrame) -> DataFrame:
     """Per customer state: revenue, orders, lateness and reviews, each order counting once."""
-    return _segment_metrics(outcomes, "customer_state", weight="1")
+    return _segment_metrics(outcomes, "customer_state", weight="1", revenue="revenue")
 
 
 def revenue_by_category(orders: DataFrame, items: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from parcelwise.sources.scratch import materialize
 
 SPLITS = ("train", "val", "test")
 IS_TRAIN = "split = 'train'"
+IS_VAL = "split = 'val'"
 IS_TEST = "split = 'test'"
 DEFAULT_SEED = 42
 
@@ -60,28 +61,31 @@ def assign_split(
     seed: int = DEFAULT_SEED,
     train_pct: int = 60,
     val_pct: int = 20,
+    among: str = "true",
 ) -> DataFrame:
     """Store ``rows`` and add ``split``. Train and validation sizes are rounded down.
 
-    ``key`` must be unique and never null. The result reads the stored table, so it is cheap to scan
-    again for the statistics that preparation fits.
+    ``key`` must be unique and never null. Only rows that meet the condition ``among`` take part; the
+    split of the others is null. The result reads the stored table, so it is cheap to scan again for
+    the statistics that preparation fits.
     """
     if min(train_pct, val_pct) < 0 or train_pct + val_pct >= 100:
         raise ValueError("Split percentages must not be negative and must leave room for a test set")
     shuffle_key = named(shuffle_key=f"concat(md5(concat('{seed:d}:', {key})), {key})")
     keyed = materialize(rows.select("*", *shuffle_key), "split")
 
-    counts = _prefix_counts(keyed, [""], depth=0)
+    members = keyed.where(among)
+    counts = _prefix_counts(members, [""], depth=0)
     n_rows = sum(n for _, n in counts)
     n_train, n_val = n_rows * train_pct // 100, n_rows * val_pct // 100
     cuts = [_Cut("", rank).narrowed(counts) for rank in (n_train, n_train + n_val)]
     depth = DIGITS_PER_SCAN
     while unsettled := [cut.prefix for cut in cuts if cut.skip]:
-        counts = _prefix_counts(keyed, unsettled, depth)
+        counts = _prefix_counts(members, unsettled, depth)
         cuts = [cut.narrowed(counts) if cut.skip else cut for cut in cuts]
         depth += DIGITS_PER_SCAN
 
     position = F.col("shuffle_key")
     train, val, test = SPLITS
-    split = F.when(position < cuts[0].prefix, train).when(position < cuts[1].prefix, val)
-    return keyed.withColumn("split", split.otherwise(test)).drop("shuffle_key")
+    split = F.when(position < cuts[0].prefix, train).when(position < cuts[1].prefix, val).otherwise(test)
+    return keyed.withColumn("split", F.when(F.expr(among), split)).drop("shuffle_key")

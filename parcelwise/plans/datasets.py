@@ -9,13 +9,14 @@ from parcelwise.functions.numeric import Bounds, clamp
 from parcelwise.functions.sql import name_at
 from parcelwise.operators import preparation, scaling
 from parcelwise.operators.encoding import Vocabulary
+from parcelwise.operators.features import text_features
 from parcelwise.operators.imputation import fit_medians, imputation_report
 from parcelwise.operators.orders import having_items, model_cohort
 from parcelwise.operators.outliers import BoundsRule, CentralRange, QuartileFences, fit_bounds
 from parcelwise.operators.preparation import FeatureEncoder, Target, prepare_dataset
 from parcelwise.operators.quantiles import approximate_quantiles
 from parcelwise.operators.splitting import DEFAULT_SEED, IS_TRAIN, SPLITS, assign_split
-from parcelwise.plans.features import order_features
+from parcelwise.plans.features import order_features, read_feature_tables
 from parcelwise.sources.published import publish
 from parcelwise.sources.tables import read_tables, small_table
 
@@ -109,7 +110,7 @@ def ordinal_encode_fitted(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Category and state codes by vocabularies learnt from train, which are published for reuse."""
-    labelled = assign_split(order_features(spark, data_dir).select("order_id", *CODE_SOURCES.values()))
+    labelled = assign_split(text_features(read_feature_tables(spark, data_dir)))
     vocabulary = Vocabulary.fit(labelled.where(IS_TRAIN))
     publish(spark, output_dir, {"vocabulary": vocabulary.table})
     return vocabulary.encode(labelled).select("order_id", "split", *CODE_SOURCES)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.models.store import ModelStore, load_model, stored_runs
+from parcelwise.model_store import ModelStore, load_model, stored_runs
 from parcelwise.operators import evaluation, model_runs
 from parcelwise.operators.features import History
 from parcelwise.operators.preparation import prepare_dataset
@@ -71,6 +73,19 @@ def promise_date_backtest(
     return evaluation.promise_backtest(_test_predictions(spark, data_dir, model_dir, run_name))
 
 
+def promise_margins(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    run_name: str = EVALUATED_RUN,
+    on_time_targets: Sequence[float] = (0.8, 0.9, 0.95, 0.99),
+) -> DataFrame:
+    """The safety margin that a predicted date needs to be kept as often as each target demands."""
+    model = load_model(spark, data_dir, model_dir, run_name)
+    prepared = prepare_dataset(order_features(spark, data_dir), clip=None)
+    return evaluation.promise_margins(evaluation.predict_prepared(prepared.rows, model), on_time_targets)
+
+
 def regression_metrics(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every stored model's squared and absolute error on each split, as training measures them."""
     runs = stored_runs(spark, data_dir, model_dir)

@@ -13,7 +13,7 @@ from parcelwise.session import concurrently
 from parcelwise.sources.csv_tables import csv_path, read_csv
 from parcelwise.sources.published import OutputFolder, publish
 from parcelwise.sources.schemas import MARKETPLACE_SCHEMAS
-from parcelwise.sources.scratch import cached, scratch_folder
+from parcelwise.sources.scratch import cached, materialize, scratch_folder
 from parcelwise.sources.tables import read_table
 
 
@@ -34,7 +34,7 @@ def load_csv_sources(
     return profile_tables({name: published.read(name) for name in paths})
 
 
-def ingest_exports(
+def _ingest_exports(
     spark: SparkSession, data_dir: str, kind: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the ``accepted`` records and the ``quarantine`` of one kind of export; return the former."""
@@ -49,12 +49,12 @@ def ingest_exports(
 
 def order_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Order exports of any layout as typed rows, with bad records set aside."""
-    return ingest_exports(spark, data_dir, "orders", output_dir)
+    return _ingest_exports(spark, data_dir, "orders", output_dir)
 
 
 def review_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Review exports as typed rows with their free text intact, with bad records set aside."""
-    return ingest_exports(spark, data_dir, "reviews", output_dir)
+    return _ingest_exports(spark, data_dir, "reviews", output_dir)
 
 
 def csv_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def order_export_upsert(spark: SparkSession, data_dir: str, output_dir: str | No
         orders = read_table(spark, data_dir, "market_orders")
         table.publish({"market_orders": order_upsert.starting_table(orders)})
     judged = csv_exports.judge_records(read_table(spark, data_dir, "csv_exports"), "orders")
-    latest = order_upsert.latest_records(csv_exports.accepted_records(judged))
+    latest = materialize(order_upsert.latest_records(csv_exports.accepted_records(judged)), "records")
     table.publish({"market_orders": order_upsert.merge_records(table.read("market_orders"), latest)})
     return table.read("market_orders").selectExpr(
         *order_upsert.ORDER_COLUMNS, "source.file_id AS source_file_id", "change"

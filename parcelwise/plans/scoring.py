@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelwise.model_store import ModelStore, load_model, stored_runs
 from parcelwise.models.delivery_model import pick_model
-from parcelwise.models.store import ModelStore, load_model, stored_runs
 from parcelwise.operators import requests, scoring
-from parcelwise.operators.features import open_order_features, order_features
+from parcelwise.operators.features import open_order_features
 from parcelwise.operators.model_runs import swap_impact
 from parcelwise.operators.open_orders import forecast_orders, risk_by_segment
 from parcelwise.operators.preparation import FeatureEncoder
@@ -108,16 +108,22 @@ def model_swap_impact(spark: SparkSession, data_dir: str, model_dir: str | None
     return swap_impact(runs, _valid_requests(spark, data_dir), serving=pick_model(runs))
 
 
+def request_drift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """How far each feature of the requests has moved, month by month, from what the model was fitted on."""
+    return scoring.input_drift(_valid_requests(spark, data_dir), load_model(spark, data_dir, model_dir))
+
+
 def _forecasts(
     spark: SparkSession, data_dir: str, model_dir: str | None, run_name: str | None = None
 ) -> DataFrame:
     model = load_model(spark, data_dir, model_dir, run_name)
     tables = read_feature_tables(spark, data_dir)
     encoder = ModelStore(spark, model_dir).load_encoder(model.run_name) if model_dir else None
-    if encoder is None:
-        # A model that came without its codes and medians gets those of today's train split.
-        encoder = FeatureEncoder.fit(assign_split(order_features(tables)).where(IS_TRAIN))
-    return forecast_orders(open_order_features(tables), encoder, model)
+    if encoder is not None:
+        return forecast_orders(open_order_features(tables), encoder, model)
+    # A model that came without its codes and medians gets those of today's train split.
+    rows = assign_split(open_order_features(tables, with_cohort=True), among="NOT is_open")
+    return forecast_orders(rows.where("is_open"), FeatureEncoder.fit(rows.where(IS_TRAIN)), model)
 
 
 def score_open_orders(

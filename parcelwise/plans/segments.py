@@ -12,16 +12,17 @@ from parcelwise.operators.orders import (
     with_customer_state,
     with_item_totals,
 )
+from parcelwise.operators.segments import RevenueBasis
 from parcelwise.sources.scratch import materialize
 from parcelwise.sources.tables import read_tables
 
 
-def category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_metrics(spark: SparkSession, data_dir: str, revenue_basis: RevenueBasis = "order") -> DataFrame:
     """Revenue, volume, lateness and reviews per product category over delivered orders."""
     names = ("market_orders", "order_items", "order_reviews", "products", "category_translation")
     orders, items, reviews, products, translation = read_tables(spark, data_dir, *names)
     catalog = product_catalog(products, translation)
-    return segments.category_metrics(items, catalog, order_outcomes(orders, items, reviews))
+    return segments.category_metrics(items, catalog, order_outcomes(orders, items, reviews), revenue_basis)
 
 
 def state_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +38,10 @@ def worst_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.worst_categories(category_metrics(spark, data_dir))
 
 
-def focus_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def focus_categories(spark: SparkSession, data_dir: str, revenue_basis: RevenueBasis = "order") -> DataFrame:
     """The categories to fix first, by revenue, poor reviews and lateness combined."""
-    return segments.focus_categories(materialize(category_metrics(spark, data_dir), "categories"))
+    metrics = category_metrics(spark, data_dir, revenue_basis)
+    return segments.focus_categories(materialize(metrics, "categories"))
 
 
 def focus_category_panel(spark: SparkSession, data_dir: str) -> DataFrame:

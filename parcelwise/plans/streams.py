@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelwise.models.store import load_model, stored_runs
+from parcelwise.model_store import load_model, stored_runs
 from parcelwise.operators.scoring import TOP_FEATURE_NAMES
 from parcelwise.sources.scratch import scratch_folder
 from parcelwise.sources.tables import read_table, read_tables

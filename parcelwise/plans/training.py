@@ -12,30 +12,37 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelwise.functions.sql import double, named
-from parcelwise.models import classifiers
-from parcelwise.models.store import ModelStore
-from parcelwise.models.training import FOUR_LAYERS, TWO_LAYERS, TrainingConfig, TrainingData, train
-from parcelwise.models.training_report import history_table, publish_report
+from parcelwise.model_store import ModelStore
 from parcelwise.operators.evaluation import predict_prepared
 from parcelwise.operators.features import History
 from parcelwise.operators.imputation import fit_medians
-from parcelwise.operators.preparation import prepare_dataset
+from parcelwise.operators.preparation import PreparedDataset, prepare_dataset
 from parcelwise.operators.splitting import IS_TEST, IS_TRAIN
 from parcelwise.plans.features import order_features
 from parcelwise.session import concurrently
 from parcelwise.sources.published import Version
 from parcelwise.sources.scratch import scratch_folder
 from parcelwise.sources.tables import read_table
+from parcelwise.training import classifiers
+from parcelwise.training.report import history_table, publish_report
+from parcelwise.training.runs import (
+    FOUR_LAYERS,
+    TWO_LAYERS,
+    TrainingConfig,
+    TrainingData,
+    train,
+    training_data,
+)
 
 
 def _store(spark: SparkSession, model_dir: str | None) -> ModelStore:
     return ModelStore(spark, model_dir or scratch_folder(spark, "models"))
 
 
-def _training_data(
+def _prepared(
     spark: SparkSession, data_dir: str, seed: int, history: History = "all_time"
-) -> TrainingData:
-    return TrainingData.pack(prepare_dataset(order_features(spark, data_dir, history), seed=seed))
+) -> PreparedDataset:
+    return prepare_dataset(order_features(spark, data_dir, history), seed=seed)
 
 
 def _train_and_test(
@@ -53,9 +60,10 @@ def _saved_model_predictions(
     history: History,
     resume: bool,
 ) -> DataFrame:
-    data, store = _training_data(spark, data_dir, config.seed, history), _store(spark, model_dir)
-    _train_and_test(data, store, config, resume)
-    return predict_prepared(data.prepared.rows, store.load(config.run_name))
+    prepared, store = _prepared(spark, data_dir, config.seed, history), _store(spark, model_dir)
+    with training_data(prepared) as data:
+        _train_and_test(data, store, config, resume)
+    return predict_prepared(prepared.rows, store.load(config.run_name))
 
 
 def train_delivery_model(
@@ -92,8 +100,9 @@ def training_loss_history(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, config: TrainingConfig = TWO_LAYERS
 ) -> DataFrame:
     """Train and save the two-layer network, and return its losses for every epoch."""
-    data = _training_data(spark, data_dir, config.seed)
-    return _train_and_test(data, _store(spark, model_dir), config).read("loss_history").drop("attempt")
+    with training_data(_prepared(spark, data_dir, config.seed)) as data:
+        report = _train_and_test(data, _store(spark, model_dir), config)
+    return report.read("loss_history").drop("attempt")
 
 
 def train_resume_after_stop(
@@ -107,16 +116,17 @@ def train_resume_after_stop(
 
     The second attempt shares nothing with the first but the input tables and the model folder.
     """
-    data, store = _training_data(spark, data_dir, config.seed), _store(spark, model_dir)
+    folder = model_dir or scratch_folder(spark, "models")
 
-    def stop_and_resume() -> Version:
-        train(data, store, config, stop_after=stop_after)
-        rebuilt = _training_data(spark, data_dir, config.seed)
-        return _train_and_test(rebuilt, ModelStore(spark, store.root), config, resume=True)
+    def stop_and_resume(data: TrainingData) -> Version:
+        train(data, ModelStore(spark, folder), config, stop_after=stop_after)
+        with training_data(_prepared(spark, data_dir, config.seed)) as rebuilt:
+            return _train_and_test(rebuilt, ModelStore(spark, folder), config, resume=True)
 
-    resumed, unbroken = concurrently(
-        spark, stop_and_resume, partial(train, data, _store(spark, None), config)
-    )
+    with training_data(_prepared(spark, data_dir, config.seed)) as data:
+        resumed, unbroken = concurrently(
+            spark, partial(stop_and_resume, data), partial(train, data, _store(spark, None), config)
+        )
     control = spark.createDataFrame(history_table(config.run_name, unbroken))
     return (
         resumed.read("loss_history")
@@ -143,12 +153,13 @@ def compare_training_runs(
     """
     if len({config.run_name for config in configs}) < len(configs):
         raise ValueError("Each run needs a name of its own")
-    data, store = _training_data(spark, data_dir, configs[0].seed), _store(spark, model_dir)
-    baseline, *reports = concurrently(
-        spark,
-        partial(_median_baseline_error, data.prepared.rows),
-        *(partial(_train_and_test, data, store, config) for config in configs),
-    )
+    store = _store(spark, model_dir)
+    with training_data(_prepared(spark, data_dir, configs[0].seed)) as data:
+        baseline, *reports = concurrently(
+            spark,
+            partial(_median_baseline_error, data.prepared.rows),
+            *(partial(_train_and_test, data, store, config) for config in configs),
+        )
     summaries = (
         report.read("summary").select("*", *named(place=str(place)))
         for place, report in enumerate(reports)

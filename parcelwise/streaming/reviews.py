@@ -11,13 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelwise.functions.sql import named
-from parcelwise.operators.orders import (
-    HIGHEST_BAD_SCORE,
-    delivered_orders,
-    order_scores,
-    with_customer_state,
-)
-from parcelwise.sources.scratch import cached
+from parcelwise.operators.orders import HIGHEST_BAD_SCORE, delivered_orders, order_scores, with_customer_state
+from parcelwise.sources.scratch import cached, materialize
 from parcelwise.streaming.runner import start_query
 from parcelwise.streaming.sinks import add_totals, once_per_batch, stored_tables
 
@@ -25,12 +20,12 @@ _SCORE_SCHEMA = "order_id string, review_score int"
 _TOTALS_SCHEMA = "customer_state string, n_reviewed bigint, total_score bigint, n_bad bigint"
 
 
-def _raised_scores(batch: DataFrame, logged: DataFrame) -> DataFrame:
-    """The orders that ``batch`` scores higher than before, with the ``earlier`` score if any."""
-    earlier = order_scores(logged).withColumnRenamed("review_score", "earlier")
+def _raised_scores(scores: DataFrame, logged: DataFrame, order_states: DataFrame) -> DataFrame:
+    """The known orders that score higher than before, with their state and ``earlier`` score if any."""
+    earlier = order_scores(logged.join(scores, "order_id", "left_semi"))
     return (
-        order_scores(batch)
-        .join(earlier, "order_id", "left")
+        scores.join(order_states, "order_id")
+        .join(earlier.withColumnRenamed("review_score", "earlier"), "order_id", "left")
         .where("earlier IS NULL OR review_score > earlier")
     )
 
@@ -51,16 +46,14 @@ def start_state_reviews(
 ) -> StreamingQuery:
     """Apply each micro-batch of ``reviews`` of delivered orders to the stored totals per state."""
     output = stored_tables(reviews.sparkSession, folder)
-    order_states = (
-        with_customer_state(delivered_orders(orders), customers)
-        .where("customer_state IS NOT NULL")
-        .select("order_id", "customer_state")
-    )
+    located = with_customer_state(delivered_orders(orders), customers).where("customer_state IS NOT NULL")
+    order_states = materialize(located.select("order_id", "customer_state"), "states")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         logged = output.read_log("raised_scores", _SCORE_SCHEMA)
         stored = output.read_or_empty("state_totals", _TOTALS_SCHEMA)
-        with cached(_raised_scores(batch, logged).join(order_states, "order_id")) as raised:
+        # Spark knows the batch's size, so a small one is broadcast and neither large table is shuffled.
+        with cached(_raised_scores(order_scores(batch), logged, order_states)) as raised:
             tables = {
                 "raised_scores": raised.select("order_id", "review_score"),
                 "state_totals": add_totals(stored, _state_increments(raised), "customer_state"),

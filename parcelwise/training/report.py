@@ -7,9 +7,9 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 
+from parcelwise.model_store import ModelStore
 from parcelwise.models.inference import outputs_from_prepared
 from parcelwise.models.stopping import EPOCH_FIELDS, EpochLoss, best_epoch
-from parcelwise.models.store import ModelStore
 from parcelwise.operators.evaluation import regression_errors
 from parcelwise.operators.preparation import PreparedDataset
 from parcelwise.operators.splitting import IS_TEST

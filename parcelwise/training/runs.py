@@ -7,6 +7,7 @@ import logging
 import math
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from itertools import pairwise
 
@@ -14,23 +15,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from parcelwise.feature_spec import FEATURES
+from parcelwise.model_store import ModelStore
 from parcelwise.models.delivery_model import MAX_SHIPPED_PARAMETERS, DeliveryModel
 from parcelwise.models.network import layer_views
-from parcelwise.models.shards import Lesson, Sweep, pack_shards, shard_count, sweep
-from parcelwise.models.stopping import (
-    DEFAULT_PATIENCE,
-    EPOCH_FIELDS,
-    EpochLoss,
-    best_epoch,
-    is_overfitting,
-)
-from parcelwise.models.store import ModelStore
+from parcelwise.models.stopping import DEFAULT_PATIENCE, EPOCH_FIELDS, EpochLoss, best_epoch, is_overfitting
 from parcelwise.operators.preparation import PreparedDataset
 from parcelwise.operators.splitting import DEFAULT_SEED, IS_TRAIN
 from parcelwise.session import concurrently
 from parcelwise.sources.published import OutputFolder
-from parcelwise.sources.scratch import checkpointed
+from parcelwise.sources.scratch import cached, checkpointed
 from parcelwise.sources.tables import small_table
+from parcelwise.training.shards import Lesson, Sweep, pack_shards, shard_count, sweep
 
 log = logging.getLogger(__name__)
 
@@ -79,7 +74,7 @@ TWO_LAYERS = TrainingConfig("2layer", hidden_dim=32, num_hidden=2, learning_rate
 
 @dataclass(frozen=True)
 class TrainingData:
-    """A prepared data set packed into checkpointed shards, which any number of runs can share."""
+    """A prepared data set packed into shards, which any number of runs can share."""
 
     prepared: PreparedDataset
     shards: DataFrame
@@ -90,17 +85,20 @@ class TrainingData:
     def n_train(self) -> int:
         return self.prepared.scaler.n_rows
 
-    @classmethod
-    def pack(cls, prepared: PreparedDataset) -> TrainingData:
-        if not prepared.scaler.n_rows:
-            raise ValueError("There are no train rows to learn from")
-        n_shards = shard_count(prepared.scaler.n_rows)
-        shards, (mean_target,) = concurrently(
-            prepared.rows.sparkSession,
-            lambda: checkpointed(pack_shards(prepared.examples, n_shards)),
-            prepared.rows.where(IS_TRAIN).selectExpr("avg(target)").first,
-        )
-        return cls(prepared, shards, n_shards, mean_target)
+
+@contextmanager
+def training_data(prepared: PreparedDataset) -> Iterator[TrainingData]:
+    """Pack the shards and keep them on the executors. One that is lost is read from its checkpoint."""
+    if not prepared.scaler.n_rows:
+        raise ValueError("There are no train rows to learn from")
+    n_shards = shard_count(prepared.scaler.n_rows)
+    shards, (mean_target,) = concurrently(
+        prepared.rows.sparkSession,
+        lambda: checkpointed(pack_shards(prepared.examples, n_shards)),
+        prepared.rows.where(IS_TRAIN).selectExpr("avg(target)").first,
+    )
+    with cached(shards):
+        yield TrainingData(prepared, shards, n_shards, mean_target)
 
 
 def initial_state(config: TrainingConfig, mean_target: float) -> np.ndarray:

@@ -30,11 +30,13 @@ def frame(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str)
     return spark.createDataFrame(arrow_table(rows, columns), columns)
 
 
-def write_tables(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
+def write_tables(folder: Path, n_files: int = 1, **tables: Iterable[Sequence | Mapping]) -> str:
     """Write every input table into ``folder``; those that are not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
     for name, columns in SCHEMAS.items():
-        pq.write_table(arrow_table(tables.get(name, ()), ddl(columns)), table_path(folder, name))
+        rows, path = list(tables.get(name, ())), Path(table_path(folder, name))
+        path.mkdir(parents=True)
+        for part in range(n_files):
+            pq.write_table(arrow_table(rows[part::n_files], ddl(columns)), path / f"{part}.parquet")
     return str(folder)
 
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from parcelwise.models.classifiers import late_delivery_risk
 from parcelwise.plans import training
+from parcelwise.training.classifiers import late_delivery_risk
 from tests.support import assert_rows, assert_same_rows, expected, tuples
 
 

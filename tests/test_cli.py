@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from parcelwise.cli import available_jobs, main
-from parcelwise.models.store import ModelStore
+from parcelwise.model_store import ModelStore
 
 
 def test_every_job_has_help(capsys):

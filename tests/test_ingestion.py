@@ -62,7 +62,8 @@ def brute_force(export: dict) -> tuple[bool, list[tuple[str, tuple]]]:
 
 def random_texts(seed: int, n: int) -> list[str]:
     """Made-up comments full of the characters that CSV readers get wrong."""
-    pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "#", "'", "\0", "NA", "é", "📦", "\ufeff", "x"]
+    pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "#", "'", "\0"]
+    pieces += ["NA", "é", "📦", "\ufeff", "x"]
     chance = random.Random(seed)
     return ["".join(chance.choices(pieces, k=chance.randint(0, 5))) for _ in range(n)]
 
@@ -91,7 +92,9 @@ def awkward_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request):
+def data_dir(request, monkeypatch):
+    # Low enough that some files take the path for large ones.
+    monkeypatch.setattr("parcelwise.operators.csv_exports.LARGE_FILE_BYTES", 10_000)
     return request.getfixturevalue(request.param)
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from parcelwise.model_store import ModelStore
 from parcelwise.models import delivery_model
 from parcelwise.models.delivery_model import ModelNotFoundError, pick_model
-from parcelwise.models.store import ModelStore
 from parcelwise.plans import evaluation, scoring, streams
 from tests.support import assert_rows, assert_same_rows, expected, frame, stored_rows
 

@@ -5,7 +5,14 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from parcelwise.models.network import ADAM_BETA1, Layer, adam_pass, layer_views, outputs, outputs_and_gradients
+from parcelwise.models.network import (
+    ADAM_BETA1,
+    Layer,
+    adam_pass,
+    layer_views,
+    outputs,
+    outputs_and_gradients,
+)
 
 SIZES = (3, 5, 4, 1)
 N_PARAMETERS = 49
@@ -21,7 +28,8 @@ def test_input_gradients():
     random = np.random.default_rng(0)
     layers, inputs = layer_views(random.normal(size=N_PARAMETERS), SIZES), random.normal(size=(20, 3))
     _, gradients = outputs_and_gradients(layers, inputs)
-    np.testing.assert_allclose(gradients, central_differences(lambda x: outputs(layers, x), inputs), atol=1e-7)
+    differences = central_differences(lambda x: outputs(layers, x), inputs)
+    np.testing.assert_allclose(gradients, differences, atol=1e-7)
 
 
 def test_a_unit_at_exactly_zero_passes_no_gradient():

@@ -24,7 +24,7 @@ def test_a_missing_table_or_column_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         ops_report(spark, str(tmp_path))
     write_tables(tmp_path)
-    pq.write_table(arrow_table([], "customer_id string"), table_path(tmp_path, "customers"))
+    pq.write_table(arrow_table([], "customer_id string"), tmp_path / "customers.parquet" / "0.parquet")
     with pytest.raises(MissingColumnError, match="customer_state"):
         ops_report(spark, str(tmp_path))
 

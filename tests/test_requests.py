@@ -95,7 +95,7 @@ def test_each_kind_of_fault(spark):
     malformed = (
         *(None, "", "null", "7", '""', f"[{SOUND}]", SOUND[:-1], SOUND.replace('"', "'"), f"\ufeff{SOUND}"),
         *(SOUND + tail for tail in (" x", "}", "]", SOUND, f",{SOUND}", ',{"_seal":"0"}]', "\0")),
-        *(with_field("total_price", text) for text in ("NaN", "Infinity", "01", "1,", "True", "true1", "-true")),
+        *(with_field("n_items", text) for text in ("NaN", "Infinity", "01", "1,", "True", "true1", "-true")),
         with_extra('"note": "raw\ttab"'),
     )
     cases.update(dict.fromkeys(malformed, "body:malformed"))

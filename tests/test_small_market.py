@@ -76,6 +76,11 @@ def test_items_without_a_category_form_none(spark, small_dir):
     )
 
 
+def test_category_revenue_can_count_each_price_once(spark, small_dir):
+    metrics = segments.category_metrics(spark, small_dir, revenue_basis="item")
+    assert_rows(metrics.select("category", "revenue"), [("audio", 110), ("toys", 200)])
+
+
 def test_a_small_troubled_state_outranks_a_large_healthy_one(spark, small_dir):
     ranked = segments.focus_states(spark, small_dir).select("rank", "customer_state", "focus_score")
     assert_rows(ranked, [(1, "RJ", 0.4 * 100 / 280 + 0.3 * 0.8 + 0.3), (2, "SP", 0.4)])

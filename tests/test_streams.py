@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -9,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from parcelwise.feature_spec import FEATURES
 from parcelwise.operators import reloads
 from parcelwise.plans import streams
 from parcelwise.sources.schemas import SCHEMAS, ddl
@@ -88,16 +90,16 @@ def test_a_stream_can_start_before_its_first_file(spark, tiny_dir, tmp_path):
 
 
 def test_models_switch_while_the_query_keeps_running(spark, tiny_dir, tmp_path):
-    valid_ids = set(expected("request_features", tiny_dir)["request_id"].to_pylist())
-    body = next(r["request_body"] for r in stored_rows(tiny_dir, "scoring_requests") if r["request_id"] in valid_ids)
-    landing, folder = Landing(tmp_path / "in", tiny_dir, "scoring_requests", "model_reloads"), str(tmp_path / "out")
+    body = json.dumps(dict.fromkeys(FEATURES, 1))
+    landing = Landing(tmp_path / "in", tiny_dir, "scoring_requests", "model_reloads")
+    folder = str(tmp_path / "out")
     landing.deliver("model_reloads", [])
 
     def read_controls():
         return tuple(read_table(spark, landing.data_dir, name) for name in ("model_runs", "model_reloads"))
 
     arriving = stream_table(spark, landing.data_dir, "scoring_requests")
-    query = requests.start_answering_with_reloads(arriving, read_controls, "4layer", folder, "100 milliseconds")
+    query = requests.start_answering_with_reloads(arriving, read_controls, "4layer", folder, "0 seconds")
     try:
         for number, wanted_run in enumerate(["Wide", "wide", "gone"]):
             moment = at("01-01") + timedelta(days=number)
@@ -117,10 +119,10 @@ def test_models_switch_while_the_query_keeps_running(spark, tiny_dir, tmp_path):
 def test_the_reload_in_force_at_any_schedule_length(spark, settings, monkeypatch, short_schedule):
     monkeypatch.setattr(reloads, "SHORT_SCHEDULE", short_schedule)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    skipped_hour = at("03-11 02:30:00.000001")
-    commands = [(7, skipped_hour, "b"), (3, skipped_hour, "a"), (9, skipped_hour, "A"), (1, at("04-01"), None)]
+    switch = at("03-11 02:30:00.000001")
+    commands = [(7, switch, "b"), (3, switch, "a"), (9, switch, "A"), (1, at("04-01"), None)]
     runs = frame(spark, [("a",), ("b",), ("4layer",)], "run_name string")
-    times = [at("03-11 02:30"), skipped_hour, at("03-11 03:00"), at("04-01"), at("12-31")]
+    times = [at("03-11 02:30"), switch, at("03-11 03:00"), at("04-01"), at("12-31")]
     assigned = reloads.with_reload_in_force(
         frame(spark, enumerate(times), "request_id bigint, received_at timestamp_ntz"),
         reloads.successful_reloads(frame(spark, commands, "model_reloads"), runs),

@@ -9,15 +9,15 @@ import numpy as np
 import pytest
 
 from parcelwise.feature_spec import FEATURES
-from parcelwise.models import shards, training
+from parcelwise.model_store import ModelStore
 from parcelwise.models.network import outputs
 from parcelwise.models.stopping import EpochLoss, best_epoch, is_overfitting
-from parcelwise.models.store import ModelStore
-from parcelwise.models.training import FOUR_LAYERS, TWO_LAYERS, TrainingData, train
 from parcelwise.operators.model_runs import select_epochs
 from parcelwise.operators.preparation import prepare_dataset
 from parcelwise.plans import scoring
 from parcelwise.plans import training as jobs
+from parcelwise.training import shards
+from parcelwise.training.runs import FOUR_LAYERS, TWO_LAYERS, train, training_data
 from tests.support import assert_rows, assert_same_rows, expected, frame, tuples, write_tables
 
 SHORT = replace(FOUR_LAYERS, epochs=5, patience=None)
@@ -30,7 +30,8 @@ def feature_table(spark, tiny_dir):
 
 @pytest.fixture(scope="module")
 def data(feature_table):
-    return TrainingData.pack(prepare_dataset(feature_table))
+    with training_data(prepare_dataset(feature_table)) as packed:
+        yield packed
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +56,8 @@ def assert_beats_both_baselines(predictions) -> None:
 def test_default_run_learns_and_saves_a_complete_model(spark, sample_dir, tmp_path):
     predictions = jobs.train_delivery_model(spark, sample_dir, str(tmp_path)).toPandas()
     assert_beats_both_baselines(predictions)
-    assert sorted(zip(predictions.order_id, predictions.split)) == tuples(expected("split_dataset", sample_dir))
+    splits = tuples(expected("split_dataset", sample_dir))
+    assert sorted(zip(predictions.order_id, predictions.split)) == splits
 
     store = ModelStore(spark, str(tmp_path))
     model, report = store.load(), store.folder("4layer", "report")
@@ -75,20 +77,22 @@ def test_default_run_learns_and_saves_a_complete_model(spark, sample_dir, tmp_pa
 def test_leak_free_run_learns_from_history_at_approval(spark, sample_dir):
     predictions = jobs.train_leak_free_model(spark, sample_dir).toArrow()
     assert_beats_both_baselines(predictions.to_pandas())
-    history = ["order_id", "seller_mean_delivery_days"]
-    assert_same_rows(predictions.select(history), expected("seller_history_as_of", sample_dir).select(history))
+    known = ["order_id", "seller_mean_delivery_days"]
+    assert_same_rows(predictions.select(known), expected("seller_history_as_of", sample_dir).select(known))
 
 
 def test_runs_are_compared_on_the_same_data(spark, tiny_dir, tmp_path):
     configs = (SHORT, replace(TWO_LAYERS, epochs=4, patience=None))
-    runs = jobs.compare_training_runs(spark, tiny_dir, str(tmp_path), configs).toPandas().set_index("run_name")
+    runs = jobs.compare_training_runs(spark, tiny_dir, str(tmp_path), configs).toPandas()
+    runs = runs.set_index("run_name")
     assert runs.n_parameters.to_dict() == {"4layer": 521, "2layer": 1665}
     assert runs.epochs_run.to_dict() == {"4layer": 5, "2layer": 4}
     assert list(runs.index[runs.is_best]) == [runs.val_mse.idxmin()]
     assert (runs.test_mae**2 <= runs.test_mse).all()
 
     target = expected("prepare_delivery_dataset", tiny_dir).to_pandas().set_index("split").target
-    assert list(runs.baseline_mae) == pytest.approx([(target["test"] - target["train"].median()).abs().mean()] * 2)
+    baseline = (target["test"] - target["train"].median()).abs().mean()
+    assert list(runs.baseline_mae) == pytest.approx([baseline, baseline])
     assert ModelStore(spark, str(tmp_path)).run_names() == ["2layer", "4layer"]
 
 
@@ -104,7 +108,7 @@ def test_a_paused_run_ends_like_an_unbroken_one(spark, tiny_dir):
     assert list(epochs.val_loss) == pytest.approx(list(epochs.unbroken_val_loss), rel=1e-10)
 
 
-def test_a_crash_leaves_a_model_and_no_finished_epoch_is_repeated(spark, data, unbroken, tmp_path, monkeypatch):
+def test_a_crash_leaves_a_model_and_repeats_no_finished_epoch(spark, data, unbroken, tmp_path, monkeypatch):
     trained_epochs = []
 
     def crash_once(*arguments):
@@ -114,7 +118,7 @@ def test_a_crash_leaves_a_model_and_no_finished_epoch_is_repeated(spark, data, u
             raise ConnectionError("the cluster went away")
         return shards.sweep(*arguments)
 
-    monkeypatch.setattr(training, "sweep", crash_once)
+    monkeypatch.setattr("parcelwise.training.runs.sweep", crash_once)
     with pytest.raises(ConnectionError):
         train(data, ModelStore(spark, str(tmp_path)), SHORT)
     store = ModelStore(spark, str(tmp_path))
@@ -128,8 +132,8 @@ def test_a_crash_leaves_a_model_and_no_finished_epoch_is_repeated(spark, data, u
 
 def test_losses_ignore_partitioning_and_the_merge_tree(spark, feature_table, unbroken, tmp_path, monkeypatch):
     monkeypatch.setattr(shards, "MERGE_FAN_IN", 3)
-    reshuffled = TrainingData.pack(prepare_dataset(feature_table.repartition(7, "total_price")))
-    history = train(reshuffled, ModelStore(spark, str(tmp_path)), SHORT)
+    with training_data(prepare_dataset(feature_table.repartition(7, "total_price"))) as reshuffled:
+        history = train(reshuffled, ModelStore(spark, str(tmp_path)), SHORT)
     np.testing.assert_allclose(losses(history), losses(unbroken), rtol=1e-10)
 
 
@@ -138,11 +142,8 @@ def test_only_train_rows_move_the_weights(spark, data, unbroken, tmp_path):
     spoilt = rows.selectExpr(
         *("if(split = 'train', target, 99D) AS target" if c == "target" else c for c in rows.columns)
     )
-    history = train(
-        TrainingData.pack(replace(data.prepared, rows=spoilt)),
-        ModelStore(spark, str(tmp_path)),
-        replace(SHORT, patience=3),
-    )
+    with training_data(replace(data.prepared, rows=spoilt)) as misleading:
+        history = train(misleading, ModelStore(spark, str(tmp_path)), replace(SHORT, patience=3))
     np.testing.assert_allclose(losses(history)[:, 0], losses(unbroken)[:3, 0], rtol=1e-10)
 
 
