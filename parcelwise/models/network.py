@@ -6,7 +6,7 @@ The module is pickled by value, so executors need NumPy and PyArrow but not this
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -77,7 +77,7 @@ def outputs_and_gradients(layers: Sequence[Layer], inputs: np.ndarray) -> tuple[
 def adam_pass(
     state: np.ndarray,
     sizes: Sequence[int],
-    batches: Sequence[np.ndarray],
+    batches: Iterable[np.ndarray],
     steps_done: int,
     learning_rate: float,
     dropout: float,

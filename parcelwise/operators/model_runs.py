@@ -62,15 +62,17 @@ def split_errors(runs: DataFrame, examples: DataFrame) -> DataFrame:
 def swap_impact(runs: DataFrame, valid: DataFrame, serving: DeliveryModel) -> DataFrame:
     """Per run: its clamped predictions for the valid requests against those of the serving model."""
 
-    def measure(models: Sequence[DeliveryModel]) -> DataFrame:
+    def measure(group: Sequence[DeliveryModel]) -> DataFrame:
+        others = [model for model in group if model.run_name != serving.run_name]
+        models = [serving, *others]
         lows, highs = zip(*(model.clip or (None, None) for model in models))
         low, high = (f"{array_of(map(double, bounds))}[model]" for bounds in (lows, highs))
         per_model = (
-            valid.withColumn("outputs", outputs_from_raw([serving, *models], "features"))
-            .selectExpr(
-                f"{clamp('outputs[0]', serving.clip)} AS served",
-                f"posexplode(slice(outputs, 2, {len(models)})) AS (model, output)",
-            )
+            valid.withColumn("outputs", outputs_from_raw(models, "features"))
+            .select(*named(served=clamp("outputs[0]", serving.clip)), "outputs")
+            .selectExpr("served", "posexplode_outer(outputs) AS (model, output)")
+            # Every group needs the serving model's answers, but only its own group reports on it.
+            .where("true" if len(others) < len(group) else "model > 0")
             # least and greatest skip the null bounds of a model that has none.
             .select("*", *named(prediction=f"least(greatest(output, {low}), {high})"))
             .groupBy("model")

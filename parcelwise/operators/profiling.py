@@ -12,15 +12,18 @@ from parcelwise.functions.sql import array_of, named
 from parcelwise.sources.tables import small_table
 
 _COLUMN_SCHEMA = "column_id int, table_name string, column_name string, is_text boolean"
+_SLOTS = {"string": "text", "double": "number", "timestamp_ntz": "moment"}
+_IS_NULL = " AND ".join(f"{slot} IS NULL" for slot in _SLOTS.values())
 
 
 def _cells(rows: DataFrame, first_id: int) -> DataFrame:
-    # Adding zero turns -0.0 into 0.0, which are the same number but not the same text.
-    values = array_of(
-        f"string({name} + 0)" if kind == "double" else f"string({name})" for name, kind in rows.dtypes
-    )
-    cells = rows.selectExpr(f"posexplode({values}) AS (position, value)")
-    return cells.selectExpr(f"position + {first_id} AS column_id", "value")
+    """One row per value. Numbers and times keep their type, because formatting them would cost the most."""
+    cells = []
+    for column_id, (name, kind) in enumerate(rows.dtypes, first_id):
+        values = {**dict.fromkeys(_SLOTS, "NULL"), kind if kind in _SLOTS else "string": name}
+        slots = (f"CAST({value} AS {type_}) AS {_SLOTS[type_]}" for type_, value in values.items())
+        cells.append(f"struct({column_id} AS column_id, {', '.join(slots)})")
+    return rows.selectExpr(f"inline({array_of(cells)})")
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -37,15 +40,15 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         ]
     measured = (
         reduce(DataFrame.union, cells)
-        .groupBy("column_id", "value")
+        .groupBy("column_id", *_SLOTS.values())
         .agg(*named(n="count(*)"))
         .groupBy("column_id")
         .agg(
             *named(
                 n_rows="sum(n)",
-                n_null=total("if(value IS NULL, n, 0)"),
-                n_distinct="count(value)",
-                total_chars="sum(n * length(value))",
+                n_null=total(f"if({_IS_NULL}, n, 0)"),
+                n_distinct=f"count_if(NOT ({_IS_NULL}))",
+                total_chars="sum(n * length(text))",
             )
         )
     )

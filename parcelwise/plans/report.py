@@ -58,7 +58,7 @@ def report_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def _figures(table: DataFrame, section: str, label: str = "NULL", **aggregates: str) -> DataFrame:
-    """One headline row per aggregate over ``table``, also if the table is empty."""
+    """One headline row per aggregate over ``table``, which has a handful of rows or none."""
     rows = array_of(
         f"struct('{section}' AS section, '{metric}' AS metric,"
         f" string({label}) AS label, double({value}) AS value)"

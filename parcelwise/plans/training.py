@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelwise.functions.sql import double, named
 from parcelwise.model_store import ModelStore
 from parcelwise.operators.evaluation import predict_prepared
-from parcelwise.operators.features import History
+from parcelwise.operators.features import History, open_order_features
 from parcelwise.operators.imputation import fit_medians
 from parcelwise.operators.preparation import PreparedDataset, prepare_dataset
 from parcelwise.operators.splitting import IS_TEST, IS_TRAIN
-from parcelwise.plans.features import order_features
+from parcelwise.plans.features import order_features, read_feature_tables
 from parcelwise.session import concurrently
 from parcelwise.sources.published import Version
 from parcelwise.sources.scratch import scratch_folder
@@ -185,6 +185,12 @@ def late_delivery_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifiers.late_delivery_risk(features)
 
 
+def open_order_late_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That risk for each order that is still on its way, while there is time to step in."""
+    underway = open_order_features(read_feature_tables(spark, data_dir))
+    return classifiers.open_order_late_risk(order_features(spark, data_dir, history="as_of"), underway)
+
+
 def bad_review_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered order's risk of a bad review, so that support can reach the buyer first."""
     reviews = read_table(spark, data_dir, "order_reviews")

@@ -14,12 +14,15 @@ RECOMMENDED_SETTINGS = {
     # Lookups by seller, product or customer leave it to adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The request streams remember every id they have answered, which belongs off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles longer methods, so wide rows are better off without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One feature build alone generates about as many classes as the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording Python call sites costs several JVM calls for every column operation.

@@ -11,6 +11,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
@@ -29,12 +30,19 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_temporary_folder(self, folder: str) -> None:
-        """Make a new folder that is removed when the application ends."""
-        if self.exists(folder):
+    def create_folder(self, folder: str, temporary: bool = False) -> None:
+        """Make a new folder. A ``temporary`` one is removed when the application ends."""
+        path = self._path(folder)
+        if self._hadoop.exists(path):
             raise FileExistsError(folder)
-        self._hadoop.mkdirs(self._path(folder))
-        self._hadoop.deleteOnExit(self._path(folder))
-
-    def remove_folder(self, folder: str) -> None:
+        self._hadoop.mkdirs(path)
+        self._own_folders.add(folder)
+        if temporary:
+            self._hadoop.deleteOnExit(path)
+
+    def remove_own_folder(self, folder: str) -> None:
+        """Remove a folder that this object made. Any other is refused."""
+        if folder not in self._own_folders:
+            raise PermissionError(f"{folder} was not made by this run")
         self._hadoop.delete(self._path(folder), True)
+        self._own_folders.remove(folder)

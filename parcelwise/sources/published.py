@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import takewhile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -78,9 +79,10 @@ class OutputFolder:
         """Table ``name`` as last published, or without rows if nothing is published yet."""
         return self._read_versions(filter(None, [self.latest()]), name, schema)
 
-    def read_log(self, name: str, schema: str) -> DataFrame:
-        """The rows of table ``name`` in all versions, for output that each version adds to."""
-        return self._read_versions(self.versions(), name, schema)
+    def read_log(self, name: str, schema: str, since: int = 0) -> DataFrame:
+        """The rows of table ``name`` from version ``since`` on, for output that each version adds to."""
+        recent = takewhile(lambda version: version.number >= since, self.versions())
+        return self._read_versions(recent, name, schema)
 
     def publish(self, tables: Tables, number: int | None = None) -> Version:
         """Write ``tables`` side by side as the next version, or as version ``number``."""
@@ -89,6 +91,7 @@ class OutputFolder:
             number = latest.number + 1 if latest else 1
         # The random part keeps a retry clear of what a stopped attempt left behind.
         path = f"{self.folder}/v{number:010d}-{uuid.uuid4().hex[:8]}"
+        self._files.create_folder(path)
         writes = (partial(self._write, rows, table_path(path, name)) for name, rows in tables.items())
         concurrently(self.spark, *writes)
         self._files.create(f"{path}/{COMPLETE_MARKER}")
@@ -99,7 +102,7 @@ class OutputFolder:
     def drop_own_superseded(self, keep: int = VERSIONS_KEPT_FOR_READERS) -> None:
         """Remove the versions that this very object wrote, except for the newest ``keep``."""
         while len(self._written) > max(keep, 1):
-            self._files.remove_folder(self._written.pop(0).path)
+            self._files.remove_own_folder(self._written.pop(0).path)
 
     def _read_versions(self, versions: Iterable[Version], name: str, schema: str) -> DataFrame:
         paths = [table_path(version.path, name) for version in versions]

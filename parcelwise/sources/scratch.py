@@ -26,7 +26,7 @@ def _shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder inside ``spark.checkpoint.dir`` that lasts as long as the application."""
     folder = f"{_shared_root(spark)}/parcelwise-{label}-{uuid.uuid4().hex}"
-    FileSystem(spark, folder).create_temporary_folder(folder)
+    FileSystem(spark, folder).create_folder(folder, temporary=True)
     return folder
 
 

@@ -16,6 +16,9 @@ from parcelwise.sources.scratch import cached, materialize
 from parcelwise.streaming.runner import start_query
 from parcelwise.streaming.sinks import add_totals, once_per_batch, stored_tables
 
+# Every this many batches the log is rewritten as one table, so a batch never reads more versions.
+BATCHES_PER_SNAPSHOT = 25
+
 _SCORE_SCHEMA = "order_id string, review_score int"
 _TOTALS_SCHEMA = "customer_state string, n_reviewed bigint, total_score bigint, n_bad bigint"
 
@@ -50,15 +53,17 @@ def start_state_reviews(
     order_states = materialize(located.select("order_id", "customer_state"), "states")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        logged = output.read_log("raised_scores", _SCORE_SCHEMA)
+        last_snapshot = (batch_id - 1) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
+        logged = output.read_log("raised_scores", _SCORE_SCHEMA, since=last_snapshot)
         stored = output.read_or_empty("state_totals", _TOTALS_SCHEMA)
         # Spark knows the batch's size, so a small one is broadcast and neither large table is shuffled.
         with cached(_raised_scores(order_scores(batch), logged, order_states)) as raised:
-            tables = {
-                "raised_scores": raised.select("order_id", "review_score"),
-                "state_totals": add_totals(stored, _state_increments(raised), "customer_state"),
-            }
-            output.publish(tables, batch_id)
+            scores = raised.select("order_id", "review_score")
+            if batch_id % BATCHES_PER_SNAPSHOT == 0:
+                scores = order_scores(scores.union(logged))
+            totals = add_totals(stored, _state_increments(raised), "customer_state")
+            output.publish({"raised_scores": scores, "state_totals": totals}, batch_id)
+        output.drop_own_superseded(keep=BATCHES_PER_SNAPSHOT)
 
     writer = reviews.select("order_id", "review_score").writeStream
     return start_query(writer.foreachBatch(once_per_batch(output, apply)), folder, every)

@@ -8,75 +8,109 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.feature_spec import CODE_SOURCES, NUMERIC_FEATURES
-from parcelwise.functions.numeric import Bounds, clamp, finite_or_null, ratio
-from parcelwise.functions.sql import double, named
+from parcelwise.functions.numeric import is_finite
+from parcelwise.functions.sql import array_of, double, named
 from parcelwise.operators.orders import HIGHEST_BAD_SCORE, order_scores
+from parcelwise.operators.quantiles import stack_columns
 from parcelwise.operators.splitting import IS_TRAIN, assign_split
+from parcelwise.session import concurrently
 from parcelwise.sources.scratch import cached
 
-# These columns enter as indicators. They are hashed, so the model's size is fixed whatever they hold.
-INDICATOR_COLUMNS = (*CODE_SOURCES.values(), "purchase_month")
-HASHED_INDICATORS = 512
-# The ridge penalty, as a number of rows of evidence that an effect has to outweigh.
+# Each of these enters as the train rate of its value. Values are hashed into a fixed number of groups,
+# so the model's size is bounded whatever the columns hold.
+GROUPED_COLUMNS = (*CODE_SOURCES.values(), "purchase_month")
+GROUPS_PER_COLUMN = 1_024
+# Rates and weights are pulled towards no effect as if by this many rows of evidence.
 PRIOR_ROWS = 100
 # Prices, weights and basket sizes have long tails that would dominate a linear model.
-STANDARD_RANGE = Bounds(-4, 4)
-
-
-def _with_inputs(rows: DataFrame, numbers: Sequence[str], moments: Row) -> DataFrame:
-    """Add the vector ``inputs``. An unusable number counts as average, so no row is lost."""
-    scaled = {}
-    for name in numbers:
-        mean, deviation = map(double, moments[name])
-        standard = ratio(f"{finite_or_null(name)} - {mean}", deviation)
-        scaled[f"scaled_{name}"] = clamp(f"coalesce({standard}, 0)", STANDARD_RANGE)
-    hasher = FeatureHasher(
-        inputCols=INDICATOR_COLUMNS,
-        categoricalCols=INDICATOR_COLUMNS,
-        outputCol="indicators",
-        numFeatures=HASHED_INDICATORS,
+MAX_DEVIATIONS = 4
+
+
+def _numeric_inputs(examples: DataFrame, columns: Sequence[str]) -> list[str]:
+    """The standardised value of each column that varies. A missing value counts as average."""
+    moments = (
+        stack_columns(examples, columns)
+        .where(is_finite("value"))
+        .groupBy("position")
+        .agg(*named(mean="avg(value)", deviation="stddev_pop(value)", varies="min(value) < max(value)"))
+        .where("varies")
+    )
+    inputs = []
+    for position, mean, deviation, _ in sorted(moments.collect()):
+        standard = f"({columns[position]} - {double(mean)}) * {double(1 / deviation)}"
+        limited = f"least(greatest({standard}, -{MAX_DEVIATIONS}), {MAX_DEVIATIONS})"
+        inputs.append(f"if({columns[position]} IS NULL, 0, {limited})")
+    return inputs
+
+
+def _group_inputs(examples: DataFrame, label: str, rate: float) -> list[str]:
+    """For each grouped column that varies: about how far its value moves the log-odds from ``rate``."""
+    groups = [f"pmod(hash({column}), {GROUPS_PER_COLUMN})" for column in GROUPED_COLUMNS]
+    effect = f"sum({label} - {double(rate)}) / (count(*) + {PRIOR_ROWS}) / {double(rate * (1 - rate))}"
+    effects = sorted(
+        examples.selectExpr(label, f"posexplode({array_of(groups)}) AS (position, group)")
+        .groupBy("position", "group")
+        .agg(*named(effect=effect))
+        .collect()
     )
-    assembler = VectorAssembler(inputCols=[*scaled, "indicators"], outputCol="inputs")
-    return assembler.transform(hasher.transform(rows.select("*", *named(**scaled))))
+    inputs = []
+    for position, group in enumerate(groups):
+        entries = [f"{row.group}, {double(row.effect)}" for row in effects if row.position == position]
+        if len(entries) > 1:
+            inputs.append(f"coalesce(map({', '.join(entries)})[{group}], 0)")
+    return inputs
 
 
-def predict_risk(features: DataFrame, label: str, numbers: Sequence[str], result: str) -> DataFrame:
-    """Split the orders, fit on train rows whose 0 or 1 ``label`` is known, and score every row.
+def fit_probability(examples: DataFrame, label: str, numbers: Sequence[str]) -> str:
+    """Fit the 0 or 1 ``label`` of a stored table, and return the model as a SQL expression.
 
-    Returns ``order_id``, ``split``, the label and the probability under the name ``result``. If the
-    train labels are all alike, every row gets their rate by Laplace's rule of succession.
+    If labels or inputs are all alike, that is a constant: the rate by Laplace's rule of succession.
     """
-    rows = assign_split(features)
-    is_example = f"{IS_TRAIN} AND {label} IS NOT NULL"
-    usable = {name: finite_or_null(name) for name in numbers}
-    moments = {name: f"array(avg({value}), stddev_pop({value}))" for name, value in usable.items()}
-    counts = named(n_rows="count(*)", n_positive=f"count_if({label} = 1)")
-    fitted = rows.where(is_example).agg(*counts, *named(**moments)).first()
-
-    if 0 < fitted.n_positive < fitted.n_rows:
-        candidates = _with_inputs(rows, numbers, fitted)
-        # One constant input is enough to send MLlib from its exact solver to an approximate one.
-        varying = VarianceThresholdSelector(featuresCol="inputs", outputCol="features")
-        inputs = varying.fit(candidates.where(is_example)).transform(candidates)
-        regression = GeneralizedLinearRegression(
-            family="binomial", labelCol=label, predictionCol=result, regParam=PRIOR_ROWS / fitted.n_rows
+    n_rows, n_positive = examples.selectExpr("count(*)", f"count_if({label} = 1)").first()
+    inputs = []
+    if 0 < n_positive < n_rows:
+        # Constant inputs are left out: one is enough to send MLlib from its exact solver to a rough one.
+        numeric, grouped = concurrently(
+            examples.sparkSession,
+            lambda: _numeric_inputs(examples, numbers),
+            lambda: _group_inputs(examples, label, n_positive / n_rows),
         )
-        with cached(inputs.where(is_example).select(label, "features")) as examples:
-            scored = regression.fit(examples).transform(inputs)
-    else:
-        scored = rows.withColumn(result, F.lit((fitted.n_positive + 1) / (fitted.n_rows + 2)))
-    return scored.select("order_id", "split", label, result)
+        inputs = numeric + grouped
+    if not inputs:
+        return double((n_positive + 1) / (n_rows + 2))
+
+    regression = GeneralizedLinearRegression(family="binomial", labelCol=label, regParam=PRIOR_ROWS / n_rows)
+    vector = array_to_vector(F.expr(array_of(inputs)))
+    with cached(examples.select(label, vector.alias("features"))) as design:
+        model = regression.fit(design)
+    terms = (f"{value} * {double(weight)}" for value, weight in zip(inputs, model.coefficients))
+    return f"1 / (1 + exp(-({double(model.intercept)} + {' + '.join(terms)})))"
+
+
+def _split_and_fit(features: DataFrame, label: str, numbers: Sequence[str]) -> tuple[DataFrame, str]:
+    """The orders with their split, and the model fitted on the train rows whose ``label`` is known."""
+    rows = assign_split(features)
+    return rows, fit_probability(rows.where(f"{IS_TRAIN} AND {label} IS NOT NULL"), label, numbers)
 
 
 def late_delivery_risk(features: DataFrame) -> DataFrame:
     """Each order's ``late_probability``. The features should carry seller history as of approval."""
-    return predict_risk(features, "is_late", NUMERIC_FEATURES, "late_probability")
+    rows, probability = _split_and_fit(features, "is_late", NUMERIC_FEATURES)
+    return rows.select("order_id", "split", "is_late", *named(late_probability=probability))
+
+
+def open_order_late_risk(features: DataFrame, open_features: DataFrame) -> DataFrame:
+    """The model of :func:`late_delivery_risk` applied to orders that are still on their way."""
+    _, probability = _split_and_fit(features, "is_late", NUMERIC_FEATURES)
+    return open_features.select(
+        "order_id", "primary_seller_id", "customer_state", *named(late_probability=probability)
+    )
 
 
 def bad_review_risk(features: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -89,4 +123,5 @@ def bad_review_risk(features: DataFrame, reviews: DataFrame) -> DataFrame:
         ),
     )
     numbers = (*NUMERIC_FEATURES, "delivery_days", "is_late", "days_late")
-    return predict_risk(labelled, "bad_review", numbers, "bad_probability")
+    rows, probability = _split_and_fit(labelled, "bad_review", numbers)
+    return rows.select("order_id", "split", "bad_review", *named(bad_probability=probability))

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from parcelwise.feature_spec import FEATURES
 from parcelwise.functions.sql import array_of
@@ -26,13 +27,17 @@ from parcelwise.models.network import adam_pass, layer_views, outputs, to_matrix
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_SHARDS = 4
-# Bounds a task's memory: with its validation rows, such a shard is about 50 MB.
+# Bounds a task's memory: with its validation rows, such a shard is about 30 MB.
 TRAIN_ROWS_PER_SHARD = 250_000
 # At most this many shard results are added up in one place.
 MERGE_FAN_IN = 128
 
 _ROW_WIDTH = len(FEATURES) + 1
-_SUMS_SCHEMA = "shard int, sums binary"
+_ROWS_PER_BLOCK = 2_000
+# Single precision halves what every epoch has to read. Validation rows keep double precision, so that
+# the saved model reproduces their loss.
+_STORED_AS = {True: np.float32, False: np.float64}
+_SUMS_SCHEMA = StructType().add("shard", "integer").add("sums", "binary")
 
 
 class Lesson(NamedTuple):
@@ -54,12 +59,13 @@ class Sweep(NamedTuple):
 
 
 def shard_count(n_train: int) -> int:
-    """The number of shards depends on the data only, never on the cluster."""
-    return max(MIN_SHARDS, math.ceil(n_train / TRAIN_ROWS_PER_SHARD))
+    """A power of two, which fills whole waves of tasks. It depends on the data, never on the cluster."""
+    needed = max(MIN_SHARDS, math.ceil(n_train / TRAIN_ROWS_PER_SHARD))
+    return 1 << (needed - 1).bit_length()
 
 
 def pack_shards(examples: DataFrame, n_shards: int) -> DataFrame:
-    """One partition and one row per shard, holding its train and validation rows as dense blocks.
+    """One partition per shard, holding its train and validation rows as dense blocks.
 
     Order ids are unique and hashed, so shards are evenly sized whatever the skew in the raw tables.
     """
@@ -72,7 +78,7 @@ def pack_shards(examples: DataFrame, n_shards: int) -> DataFrame:
             f"{array_of([*FEATURES, 'double(target)'])} AS example",
         )
         .repartitionById(n_shards, "shard")
-        .mapInArrow(_pack, "shard int, train binary, val binary")
+        .mapInArrow(_pack, "shard int, is_train boolean, block binary")
     )
 
 
@@ -81,9 +87,17 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return
     rows = pa.Table.from_batches(received).sort_by("order_id")
     examples = to_matrix(rows["example"].combine_chunks(), _ROW_WIDTH)
-    is_train = rows["is_train"].to_numpy()
-    blocks = {"train": [examples[is_train].tobytes()], "val": [examples[~is_train].tobytes()]}
-    yield pa.record_batch({"shard": rows["shard"][:1].combine_chunks(), **blocks})
+    shard = rows["shard"][:1].combine_chunks()
+    for is_train, precision in _STORED_AS.items():
+        part = examples[rows["is_train"].to_numpy() == is_train].astype(precision)
+        for start in range(0, len(part), _ROWS_PER_BLOCK):
+            block = part[start : start + _ROWS_PER_BLOCK].tobytes()
+            yield pa.record_batch({"shard": shard, "is_train": [is_train], "block": [block]})
+
+
+def _unpack(blocks: Sequence[dict], is_train: bool) -> np.ndarray:
+    content = b"".join(row["block"] for row in blocks if row["is_train"] == is_train)
+    return np.frombuffer(content, _STORED_AS[is_train]).reshape(-1, _ROW_WIDTH)
 
 
 def sweep(
@@ -107,24 +121,25 @@ def sweep(
 def _visit(
     sizes: Sequence[int], state: np.ndarray, lesson: Lesson | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for shard in (row for batch in batches for row in batch.to_pylist()):
-        train, val = (np.frombuffer(shard[part]).reshape(-1, _ROW_WIDTH) for part in ("train", "val"))
-        val_errors = outputs(layer_views(state[0], sizes), val[:, :-1]) - val[:, -1]
-        trained, train_error = state.copy(), 0.0
-        if lesson:
-            random = np.random.default_rng([lesson.seed, lesson.epoch, shard["shard"]])
-            minibatches = np.array_split(random.permutation(train), lesson.steps)
-            train_error = adam_pass(
-                trained,
-                sizes,
-                [minibatch for minibatch in minibatches if len(minibatch)],
-                steps_done=(lesson.epoch - 1) * lesson.steps,
-                learning_rate=lesson.learning_rate,
-                dropout=lesson.dropout,
-                random=random,
-            )
-        losses = [len(val), val_errors @ val_errors, len(train), train_error]
-        yield _sums_row(shard["shard"], np.concatenate([losses, trained.ravel() * len(train)]))
+    if not (blocks := [row for batch in batches for row in batch.to_pylist()]):
+        return
+    shard, train, val = blocks[0]["shard"], _unpack(blocks, is_train=True), _unpack(blocks, is_train=False)
+    val_errors = outputs(layer_views(state[0], sizes), val[:, :-1]) - val[:, -1]
+    trained, train_error = state.copy(), 0.0
+    if lesson:
+        random = np.random.default_rng([lesson.seed, lesson.epoch, shard])
+        picks = np.array_split(random.permutation(len(train)), lesson.steps)
+        train_error = adam_pass(
+            trained,
+            sizes,
+            (train[picked].astype(np.float64) for picked in picks if len(picked)),
+            steps_done=(lesson.epoch - 1) * lesson.steps,
+            learning_rate=lesson.learning_rate,
+            dropout=lesson.dropout,
+            random=random,
+        )
+    losses = [len(val), val_errors @ val_errors, len(train), train_error]
+    yield _sums_row(shard, np.concatenate([losses, trained.ravel() * len(train)]))
 
 
 def _merge(children: pa.Table) -> pa.Table:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from parcelwise.plans import training
+from parcelwise.sources.schemas import MARKETPLACE_SCHEMAS
 from parcelwise.training.classifiers import late_delivery_risk
-from tests.support import assert_rows, assert_same_rows, expected, tuples
+from tests.support import assert_rows, assert_same_rows, expected, stored_rows, tuples, write_tables
 
 
 def area_under_roc(labels, probabilities) -> float:
@@ -35,6 +36,20 @@ def test_held_out_labels_do_not_shape_the_model(spark, tiny_dir):
     )
 
 
+def test_open_orders_are_ranked_by_how_they_later_turn_out(spark, sample_dir, tmp_path):
+    tables = {name: stored_rows(sample_dir, name) for name in MARKETPLACE_SCHEMAS}
+    outcomes = expected("prepare_late_dataset", sample_dir).to_pandas().query("split == 'test'")
+    hidden = set(outcomes.order_id)
+    for order in tables["market_orders"]:
+        if order["order_id"] in hidden:
+            order.update(order_status="shipped", order_delivered_customer_date=None)
+    risks = training.open_order_late_risk(spark, write_tables(tmp_path, **tables)).toPandas()
+    already_open = expected("score_open_orders", sample_dir)["order_id"].to_pylist()
+    assert set(risks.order_id) == hidden.union(already_open)
+    known = risks.merge(outcomes, on="order_id")
+    assert area_under_roc(known.target, known.late_probability) > 0.72
+
+
 def test_a_single_class_gives_every_order_the_same_risk(spark, small_dir):
     risks = training.bad_review_classifier(spark, small_dir)
     assert_rows(risks.selectExpr("count(*)", "count(DISTINCT bad_probability)"), [(2, 1)])

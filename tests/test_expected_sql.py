@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
+from itertools import product
 
 import pytest
 
@@ -70,20 +72,31 @@ def empty_dir(spark, tiny_dir, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), model_runs=stored_rows(tiny_dir, "model_runs"))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_generated_tables(spark, sample_dir, name):
-    wanted = expected(name, sample_dir)
-    assert len(wanted) > 0
-    assert_same_rows(JOBS[name](spark, sample_dir), wanted)
-
-
-@pytest.mark.parametrize("name", ON_ODD_ROWS)
-def test_odd_rows(spark, odd_dir, name):
-    wanted = expected(name, odd_dir)
-    assert len(wanted) > 0
-    assert_same_rows(JOBS[name](spark, odd_dir), wanted)
-
-
-@pytest.mark.parametrize("name", ON_NO_ROWS)
-def test_no_rows(spark, empty_dir, name):
-    assert_same_rows(JOBS[name](spark, empty_dir), expected(name, empty_dir))
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected queries, run a few at a time: on small tables they mostly wait for job scheduling."""
+
+    def run(name: str, data_dir: str):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = [(params["tables"], params["name"]) for params in selected]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            (tables, name): pool.submit(run, name, request.getfixturevalue(tables)) for tables, name in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(
+    ("tables", "name"),
+    [
+        *product(["sample_dir"], STATED),
+        *product(["odd_dir"], ON_ODD_ROWS),
+        *product(["empty_dir"], ON_NO_ROWS),
+    ],
+)
+def test_query_equals_its_statement(request, results, tables, name):
+    wanted = expected(name, request.getfixturevalue(tables))
+    assert len(wanted) > 0 or tables == "empty_dir"
+    assert_same_rows(results[tables, name].result(), wanted)

@@ -98,7 +98,8 @@ def test_row_level_work_stays_parallel_and_in_the_jvm(spark, tiny_dir, plan_of,
     "name",
     ["top_contributions", "feature_attribution", "attribution_summary", "response_json", "model_swap_impact"],
 )
-def test_requests_are_parsed_and_scored_once(spark, tiny_dir, plan_of, name):
-    plan = plan_of(JOBS[name](spark, tiny_dir))
-    assert plan.count("ArrowEvalPython") == 1
-    assert sum("from_json" in operator for operator in plan.splitlines()) == 1
+def test_requests_are_parsed_and_scored_once(spark, tiny_dir, capsys, name):
+    JOBS[name](spark, tiny_dir).explain("cost")
+    optimized, physical = capsys.readouterr().out.split("== Physical Plan ==")
+    assert sum("from_json" in operator for operator in optimized.splitlines()) == 1
+    assert physical.count("ArrowEvalPython") == 1

@@ -14,8 +14,8 @@ from parcelwise.feature_spec import FEATURES
 from parcelwise.operators import reloads
 from parcelwise.plans import streams
 from parcelwise.sources.schemas import SCHEMAS, ddl
-from parcelwise.sources.tables import read_table, table_path
-from parcelwise.streaming import requests
+from parcelwise.sources.tables import read_table, read_tables, table_path
+from parcelwise.streaming import requests, reviews
 from parcelwise.streaming.runner import stream_table
 from parcelwise.streaming.sinks import stored_tables
 from tests.small_market import at
@@ -83,6 +83,22 @@ def test_a_later_higher_score_replaces_a_bad_one(spark, small_dir, tmp_path):
         assert_rows(streams.stream_state_reviews(spark, landing.data_dir, str(tmp_path / "out")), [wanted])
 
 
+def test_compacting_the_score_log_loses_nothing(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(reviews, "BATCHES_PER_SNAPSHOT", 2)
+    landing, folder = Landing(tmp_path / "in", tiny_dir, "order_reviews"), str(tmp_path / "out")
+    chance, rows = random.Random(4), stored_rows(tiny_dir, "order_reviews")
+    for _ in range(6):
+        rescored = [{**row, "review_score": chance.randint(1, 5)} for row in chance.sample(rows, 300)]
+        landing.deliver("order_reviews", rescored)
+
+    arriving = stream_table(spark, landing.data_dir, "order_reviews", files_per_batch=1)
+    known = read_tables(spark, tiny_dir, "market_orders", "customers")
+    reviews.start_state_reviews(arriving, *known, folder).awaitTermination()
+    wanted = expected("stream_state_reviews", landing.data_dir)
+    assert_same_rows(reviews.read_state_reviews(spark, folder), wanted)
+    assert [version.number for version in stored_tables(spark, folder).versions()] == [5, 4]
+
+
 def test_a_stream_can_start_before_its_first_file(spark, tiny_dir, tmp_path):
     landing = Landing(tmp_path / "in", tiny_dir, "scoring_requests")
     assert_rows(streams.score_request_stream(spark, landing.data_dir), [])
