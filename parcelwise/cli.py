@@ -21,6 +21,7 @@ from parcelwise.functions.numeric import Bounds
 from parcelwise.operators.outliers import BoundsRule, CentralRange, QuartileFences
 from parcelwise.session import build_session
 from parcelwise.sources.csv_tables import write_csv
+from parcelwise.sources.published import OutputFolder
 
 Job = Callable[..., DataFrame]
 
@@ -70,6 +71,15 @@ _SPECIAL_OPTIONS = {
     "file_names": (_pairs, "TABLE=FILE,..."),
 }
 
+# What the options do that have no default to show.
+_UNSET_OPTIONS = {
+    "output_dir": "where this job publishes its tables; scratch space otherwise",
+    "model_dir": "the model store to save to or load from",
+    "run_name": "the model to use in place of the default one",
+    "every": "keep running and look for new files at this interval, such as '1 minute'",
+    "file_names": "the CSV files, without extension, that are not named after their table",
+}
+
 
 def _defaults(job: Job) -> dict[str, Any]:
     optional = list(inspect.signature(job).parameters.values())[2:]
@@ -79,7 +89,8 @@ def _defaults(job: Job) -> dict[str, Any]:
 def _add_options(parser: argparse.ArgumentParser, defaults: dict[str, Any]) -> None:
     for name, default in defaults.items():
         flag = f"--{name.replace('_', '-')}"
-        common = {"default": default, "help": f"default: {default}"}
+        about = _UNSET_OPTIONS[name] if default is None else f"default: {default}"
+        common = {"default": default, "help": about}
         if name == "config":
             _add_options(parser, dataclasses.asdict(default))
         elif name in _SPECIAL_OPTIONS:
@@ -120,9 +131,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("parcelwise").setLevel(logging.INFO)
 
-    job = jobs[options.job]
-    arguments = _job_arguments(job, vars(options))
-    result = job(build_session(), options.input, **arguments)
+    job, spark = jobs[options.job], build_session()
+    # Given the output folder of a load, read the tables it published last.
+    published = OutputFolder(spark, options.input).latest()
+    result = job(spark, published.path if published else options.input, **_job_arguments(job, vars(options)))
     if options.save is None:
         result.show(options.show, truncate=False)
     elif options.format == "csv":

@@ -54,7 +54,7 @@ def prepare_delivery_dataset(
 
 
 def prepare_late_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The same rows and features with the late flag as their target."""
+    """The split, encoded, imputed and standardised data for predicting late delivery."""
     return publish_dataset(spark, data_dir, output_dir, target="is_late")
 
 
@@ -75,7 +75,7 @@ def split_dataset(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
 
 
 def target_clip_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outlier bounds for delivery days from the train split, by each of the :data:`BOUNDS_RULES`."""
+    """Outlier bounds for delivery days from the train split, by central range and by quartile fences."""
     train = _split_delivery_days(spark, data_dir).where(IS_TRAIN)
     n_rows, fitted = fit_bounds(train, "delivery_days", *BOUNDS_RULES.values())
     rows = (
@@ -88,7 +88,7 @@ def target_clip_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_clip_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The train quantiles of delivery days behind those bounds, estimated in a single scan."""
+    """The train quantiles of delivery days behind the outlier bounds, estimated in a single scan."""
     train = _split_delivery_days(spark, data_dir).where(IS_TRAIN)
     return (
         approximate_quantiles(train, ["delivery_days"], list(BOUNDS_QUANTILES.values()))

@@ -85,7 +85,7 @@ def train_leak_free_model(
     config: TrainingConfig = replace(FOUR_LAYERS, run_name="as_of"),
     resume: bool = False,
 ) -> DataFrame:
-    """The same with seller features as known at approval, for an honest estimate of the error in use."""
+    """Train a network on seller features as known at approval, for an honest estimate of its error."""
     return _saved_model_predictions(spark, data_dir, model_dir, config, "as_of", resume).select(
         "order_id",
         "split",
@@ -186,7 +186,7 @@ def late_delivery_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_order_late_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That risk for each order that is still on its way, while there is time to step in."""
+    """The risk of arriving late for each order that is still on its way, while there is time to step in."""
     underway = open_order_features(read_feature_tables(spark, data_dir))
     return classifiers.open_order_late_risk(order_features(spark, data_dir, history="as_of"), underway)
 

@@ -38,16 +38,22 @@ def _line_options(spark: SparkSession, path: str) -> dict[str, object]:
     return {"multiLine": True, "lineSep": "\r\n" if header.endswith("\r") else "\n"}
 
 
+def _field_text(column: str, kind: str) -> str:
+    present = null_if_missing(column)
+    # Data-frame tools write a whole-number column that has gaps as 1.0, 2.0 and so on.
+    return rf"regexp_replace({present}, r'\.0+$', '')" if kind == "int" else present
+
+
 def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read table ``name`` under its declared types, binding columns by header name.
 
     Fields are read as text first, because a schema handed to the reader binds by position and knows
-    only one spelling of null. A missing file or column, files whose headers disagree, a record of the
-    wrong width and a value that does not fit its type are all errors.
+    only one spelling of null. A missing file or column, files whose headers disagree and a value that
+    does not fit its type are all errors.
     """
     options = {**_DIALECT, **_line_options(spark, path), "enforceSchema": False, "mode": "FAILFAST"}
     # By default this role falls to the NUL character, which then vanishes from quoted fields.
     text = spark.read.options(**options, charToEscapeQuoteEscaping='"').csv(path)
     require_columns(name, text.columns, path)
-    present = (f"{null_if_missing(column)} AS {column}" for column in SCHEMAS[name])
-    return conform(text.selectExpr(*present), name)
+    fields = (f"{_field_text(column, kind)} AS {column}" for column, kind in SCHEMAS[name].items())
+    return conform(text.selectExpr(*fields), name)

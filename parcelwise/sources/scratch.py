@@ -47,6 +47,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share ``rows`` between the actions of a block. Lost partitions are recomputed."""
     rows.persist()
     try:
+        # Actions that start side by side would otherwise each compute the same partitions.
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

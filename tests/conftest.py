@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from parcelwise.session import build_session
 from tests import small_market
-from tests.support import write_tables
+from tests.support import stored_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +46,19 @@ def small_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("small"), **small_market.PLAIN)
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tiny_dir, tmp_path_factory) -> str:
+    """Those orders and a dozen more that are full of missing, repeated and out-of-order values."""
+    models = stored_rows(tiny_dir, "model_runs")
+    return write_tables(tmp_path_factory.mktemp("odd"), **small_market.ODD, model_runs=models)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tiny_dir, tmp_path_factory) -> str:
+    """Stored models and no other rows at all."""
+    return write_tables(tmp_path_factory.mktemp("empty"), model_runs=stored_rows(tiny_dir, "model_runs"))
+
+
 @pytest.fixture
 def settings(spark) -> Iterator:
     """Change session settings for one test."""

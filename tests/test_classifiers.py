@@ -50,6 +50,14 @@ def test_open_orders_are_ranked_by_how_they_later_turn_out(spark, sample_dir, tm
     assert area_under_roc(known.target, known.late_probability) > 0.72
 
 
+@pytest.mark.parametrize(
+    "job", [training.late_delivery_classifier, training.bad_review_classifier, training.open_order_late_risk]
+)
+def test_odd_orders_get_a_probability_too(spark, odd_dir, job):
+    risks = tuples(job(spark, odd_dir))
+    assert risks and all(0 < probability < 1 for *_, probability in risks)
+
+
 def test_a_single_class_gives_every_order_the_same_risk(spark, small_dir):
     risks = training.bad_review_classifier(spark, small_dir)
     assert_rows(risks.selectExpr("count(*)", "count(DISTINCT bad_probability)"), [(2, 1)])

@@ -6,6 +6,8 @@ import pytest
 
 from parcelwise.cli import available_jobs, main
 from parcelwise.model_store import ModelStore
+from parcelwise.sources.published import publish
+from parcelwise.sources.tables import read_table
 
 
 def test_every_job_has_help(capsys):
@@ -27,6 +29,15 @@ def test_a_result_is_saved_as_csv(spark, small_dir, tmp_path):
     assert lines == {"order_status,n_orders", "delivered,4", "shipped,1"}
 
 
+def test_published_tables_serve_as_input(spark, small_dir, tmp_path, capsys):
+    orders = read_table(spark, small_dir, "market_orders")
+    publish(spark, str(tmp_path), {"market_orders": orders})
+    publish(spark, str(tmp_path), {"market_orders": orders.where("order_status = 'shipped'")})
+    main(["order_status_counts", str(tmp_path)])
+    printed = capsys.readouterr().out
+    assert "shipped" in printed and "delivered" not in printed
+
+
 def test_training_settings_reach_the_model(spark, small_dir, tmp_path):
     settings = ["--run-name", "slim", "--hidden-dim", "3", "--num-hidden", "1", "--epochs", "2"]
     main(["train_delivery_model", small_dir, "--model-dir", str(tmp_path), "--patience", "none", *settings])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
@@ -10,29 +11,34 @@ import pytest
 from parcelwise.feature_spec import FEATURES
 from parcelwise.operators import pca
 from parcelwise.plans import components
+from parcelwise.session import concurrently
 from parcelwise.sources.published import OutputFolder
-from tests.support import assert_rows, expected, frame, tuples
+from tests.support import assert_rows, assert_same_rows, expected, frame, tuples
 
 
-@pytest.fixture(scope="module")
-def svd(sample_dir):
-    table = expected("feature_matrix", sample_dir).to_pandas().sort_values("order_id")
+def decompose(data_dir: str) -> SimpleNamespace:
+    table = expected("feature_matrix", data_dir).to_pandas().sort_values("order_id")
     values = table[list(FEATURES)].to_numpy()
     standard = (values - values.mean(axis=0)) / values.std(axis=0)
     _, singular, axes = np.linalg.svd(standard, full_matrices=False)
-    axes = np.array([axis * np.sign(max(axis, key=abs)) for axis in axes[:15]])
+    axes = np.array([axis * np.sign(max(axis, key=abs)) for axis in axes[: min(15, len(table) - 1)]])
     scores = standard @ axes.T
     correlations = np.array([np.corrcoef(column, table.is_late)[0, 1] for column in scores.T])
     return SimpleNamespace(
         table=table,
         axes=axes,
         scores=scores,
-        shares=(singular**2 / (singular**2).sum())[:15],
+        shares=(singular**2 / (singular**2).sum())[: len(axes)],
         correlations=correlations,
         by_strength=np.argsort(-np.abs(correlations)),
     )
 
 
+@pytest.fixture(scope="module")
+def svd(sample_dir):
+    return decompose(sample_dir)
+
+
 @pytest.fixture(scope="module")
 def report(spark, sample_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("components"))
@@ -90,6 +96,24 @@ def test_importance(report, svd):
     assert_rows(report.read("pca_importance"), sorted(wanted))
 
 
+def test_fewer_orders_than_features(spark, odd_dir):
+    few = decompose(odd_dir)
+    unused = [None] * (15 - len(few.axes))
+    rows = zip(few.table.order_id, few.scores, few.table.is_late)
+    assert_rows(components.pca_scores(spark, odd_dir), [(key, *row, *unused, y) for key, row, y in rows])
+
+
+def test_each_query_equals_its_table_in_the_report(spark, sample_dir, report):
+    jobs = (
+        components.pca_scree,
+        components.pca_late_correlation,
+        components.pca_top_loadings,
+        components.pca_loading_panel,
+    )
+    for job, result in zip(jobs, concurrently(spark, *(partial(job, spark, sample_dir) for job in jobs))):
+        assert_same_rows(result, report.read(job.__name__))
+
+
 def fit(spark, rows):
     matrix = frame(spark, rows, "a double, b double, flat double, is_late int")
     return pca.fit_components(matrix, ["a", "b", "flat"]).table(spark)

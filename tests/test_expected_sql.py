@@ -9,8 +9,7 @@ from itertools import product
 import pytest
 
 from parcelwise.cli import available_jobs
-from tests import small_market
-from tests.support import assert_same_rows, expected, stored_rows, write_tables
+from tests.support import assert_same_rows, expected
 
 JOBS = available_jobs()
 STATED = [name for name in JOBS if files("parcelwise.plans.sql").joinpath(f"{name}.sql").is_file()]
@@ -61,17 +60,6 @@ ON_NO_ROWS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def odd_dir(spark, tiny_dir, tmp_path_factory):
-    models = stored_rows(tiny_dir, "model_runs")
-    return write_tables(tmp_path_factory.mktemp("odd"), **small_market.ODD, model_runs=models)
-
-
-@pytest.fixture(scope="module")
-def empty_dir(spark, tiny_dir, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), model_runs=stored_rows(tiny_dir, "model_runs"))
-
-
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The selected queries, run a few at a time: on small tables they mostly wait for job scheduling."""

@@ -11,7 +11,7 @@ from datetime import datetime
 from math import inf, nan
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 from parcelwise.operators.csv_exports import EXPORT_SCHEMAS, VERDICTS
 from parcelwise.plans import ingestion, orders
@@ -175,6 +175,15 @@ def test_columns_bind_by_header_name(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path / "sellers.csv"), "sellers"), [(" s1", None)])
 
 
+def test_whole_numbers_may_be_written_as_floats_but_not_be_fractional(spark, tmp_path):
+    header = "order_id,payment_sequential,payment_installments,payment_value"
+    (tmp_path / "whole.csv").write_text(f"{header}\no1,10.0,nan,inf\n")
+    assert_rows(read_csv(spark, str(tmp_path / "whole.csv"), "order_payments"), [("o1", 10, None, inf)])
+    (tmp_path / "fraction.csv").write_text(f"{header}\no1,1.5,1,1\n")
+    with pytest.raises(PySparkException, match="CAST_INVALID_INPUT"):
+        read_csv(spark, str(tmp_path / "fraction.csv"), "order_payments").collect()
+
+
 def test_a_missing_file_or_column_is_an_error(spark, tmp_path):
     (tmp_path / "sellers.csv").write_text("seller_id,Seller_State\ns1,SP\n")
     with pytest.raises(MissingColumnError, match="seller_state"):

@@ -13,7 +13,8 @@ from parcelwise.feature_spec import FEATURES, VALID_VALUES
 from parcelwise.operators.requests import check_requests
 from parcelwise.plans import scoring
 from parcelwise.sources.published import OutputFolder
-from tests.support import expected, frame, stored_rows, tuples
+from tests.small_market import at
+from tests.support import expected, frame, stored_rows, tuples, write_tables
 
 SOUND = json.dumps(dict.fromkeys(FEATURES, 1))
 
@@ -129,6 +130,22 @@ def test_rejected_requests_are_published_with_their_bodies(spark, tiny_dir, tmp_
     assert output.read("valid_requests").count() == len(bodies) - len(rejected)
 
 
+def test_an_extreme_request_is_answered_and_affects_no_other(spark, tiny_dir, tmp_path):
+    # Made-up requests: one ordinary, one valid but large enough to overflow, and two broken.
+    bodies = [SOUND, with_field("n_sellers", "1.7e308"), None, with_field("n_items", "1e999")]
+
+    def answers(folder: str, n_requests: int) -> list[dict]:
+        rows = [(key, at("01-01"), body) for key, body in enumerate(bodies[:n_requests])] * 2
+        models = stored_rows(tiny_dir, "model_runs")
+        data_dir = write_tables(tmp_path / folder, scoring_requests=rows, model_runs=models)
+        return [json.loads(body) for *_, body in tuples(scoring.response_json(spark, data_dir))]
+
+    ordinary, extreme, *rejected = answers("together", 4)
+    assert [ordinary] == answers("alone", 1)
+    assert math.isfinite(extreme["prediction_delivery_days"])
+    assert rejected == [{"detail": ["body:malformed"]}, {"detail": ["n_items:type"]}]
+
+
 def test_response_bodies(spark, sample_dir):
     wanted = {
         key: {"detail": violations.split(",")}

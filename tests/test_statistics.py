@@ -87,15 +87,20 @@ def test_running_aggregate_equals_a_plain_window(spark, settings, keys, aggregat
     assert_same_rows(running_aggregate(rows, keys, ["moment", "id"], ["amount"], aggregate), wanted)
 
 
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def assert_rank_error_is_small(estimate: float, values: np.ndarray, fraction: float) -> None:
     assert values.min() <= estimate <= values.max()
     assert (values < estimate).sum() <= (fraction + 0.001) * len(values) + 1
     assert (values <= estimate).sum() >= (fraction - 0.001) * len(values) - 1
 
 
-def test_approximate_medians(spark, sample_dir):
-    table = expected("order_features", sample_dir).to_pandas()
-    estimates = tuples(features.approx_feature_medians(spark, sample_dir))
+def test_approximate_medians(spark, data_dir):
+    table = expected("order_features", data_dir).to_pandas()
+    estimates = tuples(features.approx_feature_medians(spark, data_dir))
     assert [name for name, _, _ in estimates] == sorted(NUMERIC_FEATURES)
     for name, n_values, median in estimates:
         values = table[name].dropna().to_numpy()
@@ -103,9 +108,9 @@ def test_approximate_medians(spark, sample_dir):
         assert_rank_error_is_small(median, values, 0.5)
 
 
-def test_approximate_clip_quantiles(spark, sample_dir):
-    days = expected("winsorize_target", sample_dir).to_pandas().query("split == 'train'").delivery_days
-    estimates = tuples(datasets.approx_clip_bounds(spark, sample_dir))
+def test_approximate_clip_quantiles(spark, data_dir):
+    days = expected("winsorize_target", data_dir).to_pandas().query("split == 'train'").delivery_days
+    estimates = tuples(datasets.approx_clip_bounds(spark, data_dir))
     fractions = {"p12_5": 0.125, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p87_5": 0.875}
     assert [name for name, _, _ in estimates] == list(fractions)
     for name, n_rows, estimate in estimates:
@@ -113,12 +118,18 @@ def test_approximate_clip_quantiles(spark, sample_dir):
         assert_rank_error_is_small(estimate, days.to_numpy(), fractions[name])
 
 
-def test_approximate_order_counts(spark, sample_dir):
+def test_approximate_order_counts(spark, data_dir):
     exact = {
         (dimension, row[column]): row["n_orders"]
         for dimension, column in (("seller", "seller_id"), ("category", "category"))
-        for row in expected(f"{dimension}_metrics", sample_dir).to_pylist()
+        for row in expected(f"{dimension}_metrics", data_dir).to_pylist()
     }
-    estimates = {(d, s): n for d, s, n in tuples(segments.approx_segment_orders(spark, sample_dir))}
+    estimates = {(d, s): n for d, s, n in tuples(segments.approx_segment_orders(spark, data_dir))}
     assert estimates.keys() == exact.keys()
     assert all(abs(estimates[key] - n) <= max(0.05 * n, 3) and estimates[key] for key, n in exact.items())
+
+
+def test_approximate_quantiles_of_nothing(spark, empty_dir):
+    assert_rows(datasets.approx_clip_bounds(spark, empty_dir), [])
+    no_medians = [(name, 0, None) for name in sorted(NUMERIC_FEATURES)]
+    assert_rows(features.approx_feature_medians(spark, empty_dir), no_medians)

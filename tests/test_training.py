@@ -158,6 +158,13 @@ def test_a_trained_model_scores_open_orders_with_its_own_encoder(spark, data, ti
     assert data.prepared.clip.low <= days <= data.prepared.clip.high
 
 
+def test_odd_orders_too_few_to_fill_the_shards_are_all_predicted(spark, odd_dir):
+    predictions = jobs.train_delivery_model(spark, odd_dir, config=SHORT).toPandas()
+    prepared = expected("prepare_delivery_dataset", odd_dir).to_pandas()
+    assert sorted(predictions.order_id) == sorted(prepared.order_id)
+    assert predictions.predicted_days.between(prepared.target.min(), prepared.target.max()).all()
+
+
 def test_training_without_rows_is_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match="no train rows"):
         jobs.train_delivery_model(spark, write_tables(tmp_path))
