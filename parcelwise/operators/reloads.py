@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.functions.sql import named
-from parcelwise.models.delivery_model import SERVING_PREFERENCE, DeliveryModel
+from parcelwise.models.delivery_model import SERVING_PREFERENCE, DeliveryModel, pick_model
 from parcelwise.models.inference import output_of_named_run
 from parcelwise.operators.model_runs import across_models
 from parcelwise.operators.running import running_aggregate
@@ -77,10 +77,11 @@ def score_on_schedule(
     """Score each request with the model in force when it was received, ``first_run`` before any reload.
 
     The choice depends on the request's own time only, so it is the same however late it is processed.
+    It is an error if ``first_run`` is not among ``runs``.
     """
     successful = successful_reloads(reloads, runs)
     assigned = with_reload_in_force(valid, successful).withColumn(
-        "run_name", F.coalesce("run_name", F.lit(first_run))
+        "run_name", F.coalesce("run_name", F.lit(pick_model(runs, first_run).run_name))
     )
 
     def score(models: Sequence[DeliveryModel]) -> DataFrame:

@@ -40,14 +40,17 @@ def report_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     by_seller, by_category, by_state = concurrently(
         spark, *(partial(materialize, rows, "metrics") for rows in metrics)
     )
+    spread, histogram = concurrently(
+        spark, lambda: sellers.describe_sellers(by_seller), lambda: sellers.order_histogram(by_seller)
+    )
     focus_categories = segments.focus_categories(by_category)
     return {
         "margin_summary": margins.margin_summary(facts),
         "installment_distribution": margins.installment_distribution(payments),
         "seller_concentration": sellers.concentration(by_seller),
         "seller_risk_summary": sellers.risk_summary(sellers.risk_flags(by_seller)),
-        "seller_describe": sellers.describe_sellers(by_seller),
-        "seller_order_histogram": sellers.order_histogram(by_seller),
+        "seller_describe": spread,
+        "seller_order_histogram": histogram,
         "review_distribution": review_ops.score_distribution(reviews),
         "review_by_lateness": review_ops.by_lateness(facts),
         "worst_categories": segments.worst_categories(by_category),

@@ -9,36 +9,43 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings; speed and memory use do.
-RECOMMENDED_SETTINGS = {
+# Results never depend on any of these settings; speed and memory use do.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One feature build alone generates about as many classes as the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording Python call sites costs several JVM calls for every column operation.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+SQL_DEFAULTS = {
     # Lookups by seller, product or customer leave it to adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets small partitions merge before they are cached and written.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The request streams remember every id they have answered, which belongs off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles longer methods, so wide rows are better off without whole-stage code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # One feature build alone generates about as many classes as the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording Python call sites costs several JVM calls for every column operation.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the launcher's choice applies."""
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session. SQL settings given here or by the launcher beat the defaults."""
     builder = SparkSession.builder.appName("parcelwise")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = spark.conf.getAll
+    for key, value in SQL_DEFAULTS.items():
+        if key not in chosen:
+            spark.conf.set(key, value)
+    return spark
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

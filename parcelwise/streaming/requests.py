@@ -1,8 +1,7 @@
 """Answering a stream of prediction requests, each exactly once.
 
 A copy of a request may come any time later, so the ids are remembered without a watermark. That
-state holds nothing but the id and is spread evenly by it; see the recommended session settings for
-keeping it off the heap.
+state holds nothing but the id and is spread evenly by it; ``build_session`` keeps it off the heap.
 """
 
 from __future__ import annotations

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from parcelwise.plans.report import ops_report
+from parcelwise.session import build_session
 from parcelwise.sources.published import OutputFolder
 from parcelwise.sources.schemas import MissingColumnError
-from parcelwise.sources.scratch import materialize
+from parcelwise.sources.scratch import materialize, scratch_folder
 from parcelwise.sources.tables import read_table, table_path
 from tests.support import arrow_table, assert_rows, assert_same_rows, expected, write_tables
 
@@ -35,6 +37,19 @@ def test_numeric_keys_and_extra_columns_are_accepted(spark, tmp_path):
     assert_rows(read_table(spark, str(tmp_path), "sellers"), [("7", "SP")])
 
 
+def test_session_defaults_yield_to_chosen_settings(spark, settings):
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    settings({"spark.sql.codegen.hugeMethodLimit": "9000"})
+    assert build_session().conf.get("spark.sql.codegen.hugeMethodLimit") == "9000"
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "rows")
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -75,7 +75,8 @@ def test_default_run_learns_and_saves_a_complete_model(spark, sample_dir, tmp_pa
 
 
 def test_leak_free_run_learns_from_history_at_approval(spark, sample_dir):
-    predictions = jobs.train_leak_free_model(spark, sample_dir).toArrow()
+    # Three epochs is the earliest that the stopping rule can end a run, so they have to be enough.
+    predictions = jobs.train_leak_free_model(spark, sample_dir, config=replace(SHORT, epochs=3)).toArrow()
     assert_beats_both_baselines(predictions.to_pandas())
     known = ["order_id", "seller_mean_delivery_days"]
     assert_same_rows(predictions.select(known), expected("seller_history_as_of", sample_dir).select(known))
