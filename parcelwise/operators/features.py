@@ -110,7 +110,9 @@ def open_order_features(tables: FeatureTables, with_cohort: bool = False) -> Dat
         orders = tables.market_orders.where(f"({IS_OPEN}) OR ({IS_MODELLED})")
     else:
         orders = tables.market_orders.where(IS_OPEN)
-        tables = tables._replace(order_items=tables.order_items.join(orders, "order_id", "left_semi"))
+        # Few items are left. Shuffling them anyway leaves adaptive execution free to split the join.
+        items = tables.order_items.join(orders, "order_id", "left_semi").hint("rebalance")
+        tables = tables._replace(order_items=items)
     return _with_primary_seller(_profiled(orders, tables), sellers).selectExpr(
         *_FEATURE_COLUMNS, APPROVED, f"{IS_OPEN} AS is_open"
     )
