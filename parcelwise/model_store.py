@@ -8,14 +8,17 @@ model and a stop in mid-save leaves the previous one loadable. A version holds a
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 from urllib.parse import quote, unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelwise.models.delivery_model import SERVING_PREFERENCE, DeliveryModel, ModelNotFoundError, pick_model
 from parcelwise.operators.encoding import Vocabulary
 from parcelwise.operators.preparation import FeatureEncoder
+from parcelwise.session import concurrently
 from parcelwise.sources.files import FileSystem
 from parcelwise.sources.published import OutputFolder, Version
 from parcelwise.sources.schemas import SCHEMAS, ddl
@@ -33,7 +36,7 @@ class ModelStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._saved: dict[str, OutputFolder] = {}
+        self._writers: dict[str, OutputFolder] = {}
 
     def folder(self, run_name: str, part: str) -> OutputFolder:
         """Where one part of a run is published: its ``model``, or what training keeps beside it."""
@@ -41,16 +44,21 @@ class ModelStore:
 
     def save(self, run: Mapping[str, Any], encoder_version: int | None = None) -> None:
         """Save one row of ``model_runs`` as that run's model, tied to its :meth:`save_encoder` result."""
-        name = run["run_name"]
-        if name not in self._saved:
-            self._saved[name] = self.folder(name, "model")
         row = {**run, "encoder_version": encoder_version}
-        self._saved[name].publish({"model_runs": small_table([row], _SAVED_RUN_SCHEMA)})
+        self._publish_model(run["run_name"], small_table([row], _SAVED_RUN_SCHEMA))
 
     def save_all(self, runs: DataFrame) -> None:
-        """Save every row of a ``model_runs`` table, fetching a partition at a time."""
-        for row in runs.toLocalIterator():
-            self.save(row.asDict(recursive=True))
+        """Save every row of a ``model_runs`` table. Only the names are fetched; tasks copy the rest."""
+        rows = runs.selectExpr("*", "bigint(NULL) AS encoder_version")
+        names = (name for (name,) in runs.select("run_name").toLocalIterator())
+        saves = (partial(self._publish_model, name, rows.where(rows.run_name == name)) for name in names)
+        concurrently(self.spark, *saves)
+
+    def _publish_model(self, run_name: str, row: DataFrame | pa.Table) -> None:
+        # Training saves often, and a folder that has written before need not list its versions again.
+        if run_name not in self._writers:
+            self._writers[run_name] = self.folder(run_name, "model")
+        self._writers[run_name].publish({"model_runs": row})
 
     def run_names(self) -> list[str]:
         """The names that have a complete model, sorted."""
