@@ -15,12 +15,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelwise.functions.numeric import total
 from parcelwise.functions.sql import array_of, double, named
 from parcelwise.sources.tables import small_table
 
 BUCKETS_PER_DOUBLING = 128
 BUCKETS_PER_REFINEMENT = 65_536
-SKETCH_ACCURACY = 4_000
+# A KLL sketch of this size is off by less than 0.0002 in rank, with 99% confidence.
+SKETCH_SIZE = 16_384
+SKETCH_MERGERS = 256
 
 WHOLE_TABLE = "all"
 
@@ -148,20 +151,31 @@ def _wanted_ranks(bucket: _Bucket, fractions: Sequence[float]) -> set[int]:
 def approximate_quantiles(
     rows: DataFrame, columns: Sequence[str], fractions: Sequence[float]
 ) -> DataFrame:
-    """One scan with a mergeable sketch; ranks are off by about 1 / :data:`SKETCH_ACCURACY` at most.
+    """Estimate quantiles in a single pass, with a rank error well below 0.001.
 
     Returns one row per column: ``column_name``, the exact ``n_values`` and the array ``quantiles``,
-    which is null without values. Null and NaN are skipped and infinities count.
+    which is null without values. Null and NaN are skipped and infinities count. The tasks' sketches
+    are merged in two levels; ``percentile_approx`` would send them all to one task.
     """
     wanted = array_of(map(double, fractions))
-    summaries = []
+    sketches, summaries = {}, []
     for column in columns:
         value = f"nanvl(double({column}), NULL)"
+        sketches[f"n_{column}"] = f"count({value})"
+        sketches[f"sketch_{column}"] = f"kll_sketch_agg_double({value}, {SKETCH_SIZE})"
+        n_values = total(f"n_{column}")
+        merged = f"kll_merge_agg_double(sketch_{column}, {SKETCH_SIZE})"
         summaries.append(
-            f"struct('{column}' AS column_name, count({value}) AS n_values,"
-            f" percentile_approx({value}, {wanted}, {SKETCH_ACCURACY}) AS quantiles)"
+            f"struct('{column}' AS column_name, {n_values} AS n_values,"
+            f" if({n_values} > 0, kll_sketch_get_quantile_double({merged}, {wanted}), NULL) AS quantiles)"
         )
-    return rows.agg(*named(summaries=array_of(summaries))).selectExpr("inline(summaries)")
+    return (
+        rows.select(*columns, *named(merger=f"spark_partition_id() % {SKETCH_MERGERS}"))
+        .groupBy("merger")
+        .agg(*named(**sketches))
+        .agg(*named(summaries=array_of(summaries)))
+        .selectExpr("inline(summaries)")
+    )
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

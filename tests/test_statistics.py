@@ -98,6 +98,19 @@ def assert_rank_error_is_small(estimate: float, values: np.ndarray, fraction: fl
     assert (values <= estimate).sum() >= (fraction - 0.001) * len(values) - 1
 
 
+def test_sketches_hold_their_rank_error_once_they_have_to_compress(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "SKETCH_MERGERS", 3)
+    columns = awkward_columns(300_000)
+    columns["sorted"] = np.sort(columns["smooth"])
+    columns["often_infinite"] = np.where(columns["smooth"] > 0.5, math.inf, columns["smooth"])
+    rows = spark.createDataFrame(pa.table(columns))
+    estimates = tuples(quantiles.approximate_quantiles(rows, list(columns), FRACTIONS))
+    assert [row[:2] for row in estimates] == [(name, 300_000) for name in sorted(columns)]
+    for name, _, found in estimates:
+        for fraction, estimate in zip(FRACTIONS, found):
+            assert_rank_error_is_small(estimate, columns[name], fraction)
+
+
 def test_approximate_medians(spark, data_dir):
     table = expected("order_features", data_dir).to_pandas()
     estimates = tuples(features.approx_feature_medians(spark, data_dir))
