@@ -50,7 +50,7 @@ def _balanced_records(exports: DataFrame, kind: str) -> DataFrame:
     return _records_with_layout(files.where(f"NOT {is_large}"), kind).union(spread)
 
 
-def judge_records(exports: DataFrame, kind: str) -> DataFrame:
+def classify_records(exports: DataFrame, kind: str) -> DataFrame:
     """Every record of the files of one kind: its provenance, typed columns and ``verdict``.
 
     Columns bind by exact header name. ``refused``: the header lacks a declared column. ``bad_width``:
@@ -83,14 +83,14 @@ def judge_records(exports: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def accepted_records(judged: DataFrame) -> DataFrame:
+def accepted_records(classified: DataFrame) -> DataFrame:
     """The accepted records, with the file, export time and place that each came from."""
-    return judged.where("verdict = 'accepted'").drop("file_kind", "header_ok", "record", "verdict")
+    return classified.where("verdict = 'accepted'").drop("file_kind", "header_ok", "record", "verdict")
 
 
-def quarantined_records(judged: DataFrame) -> DataFrame:
+def quarantined_records(classified: DataFrame) -> DataFrame:
     """Every other record as it was written, with the ``reason``. An empty refused file has a row too."""
-    return judged.where("verdict != 'accepted' OR NOT header_ok").selectExpr(
+    return classified.where("verdict != 'accepted' OR NOT header_ok").selectExpr(
         "file_id", "file_kind", "record_number", "coalesce(verdict, 'refused') AS reason", "record"
     )
 
@@ -100,7 +100,7 @@ def audit_files(exports: DataFrame) -> DataFrame:
     verdicts = reduce(
         DataFrame.union,
         (
-            judge_records(exports, kind).select("file_id", "file_kind", "header_ok", "verdict")
+            classify_records(exports, kind).select("file_id", "file_kind", "header_ok", "verdict")
             for kind in EXPORT_SCHEMAS
         ),
     )

@@ -71,9 +71,7 @@ def with_reload_in_force(requests: DataFrame, successful: DataFrame) -> DataFram
     return in_force.select(*requests.columns, "reload.reload_id", "reload.run_name")
 
 
-def score_on_schedule(
-    valid: DataFrame, runs: DataFrame, reloads: DataFrame, first_run: str
-) -> DataFrame:
+def score_on_schedule(valid: DataFrame, runs: DataFrame, reloads: DataFrame, first_run: str) -> DataFrame:
     """Score each request with the model in force when it was received, ``first_run`` before any reload.
 
     The choice depends on the request's own time only, so it is the same however late it is processed.
@@ -98,3 +96,15 @@ def score_on_schedule(
         )
 
     return across_models(runs, score, STAMPED_SCHEMA)
+
+
+def reload_outcomes(requests: DataFrame, runs: DataFrame, reloads: DataFrame) -> DataFrame:
+    """Per command: whether it ``succeeded``, and the ``n_requests`` received while it was in force."""
+    successful = successful_reloads(reloads, runs)
+    assigned = with_reload_in_force(requests, successful)
+    served = assigned.groupBy("reload_id").agg(*named(n_requests="count(*)"))
+    return (
+        reloads.join(successful.selectExpr("reload_id", "true AS succeeded"), "reload_id", "left")
+        .join(served, "reload_id", "left")
+        .fillna({"succeeded": False, "n_requests": 0})
+    )

@@ -38,10 +38,10 @@ def _ingest_exports(
     spark: SparkSession, data_dir: str, kind: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the ``accepted`` records and the ``quarantine`` of one kind of export; return the former."""
-    with cached(csv_exports.judge_records(read_table(spark, data_dir, "csv_exports"), kind)) as judged:
+    with cached(csv_exports.classify_records(read_table(spark, data_dir, "csv_exports"), kind)) as classified:
         tables = {
-            "accepted": csv_exports.accepted_records(judged),
-            "quarantine": csv_exports.quarantined_records(judged),
+            "accepted": csv_exports.accepted_records(classified),
+            "quarantine": csv_exports.quarantined_records(classified),
         }
         published = publish(spark, output_dir, tables)
     return published.read("accepted").selectExpr("file_id", *csv_exports.EXPORT_SCHEMAS[kind])
@@ -72,8 +72,8 @@ def order_export_upsert(spark: SparkSession, data_dir: str, output_dir: str | No
     if table.latest() is None:
         orders = read_table(spark, data_dir, "market_orders")
         table.publish({"market_orders": order_upsert.starting_table(orders)})
-    judged = csv_exports.judge_records(read_table(spark, data_dir, "csv_exports"), "orders")
-    latest = materialize(order_upsert.latest_records(csv_exports.accepted_records(judged)), "records")
+    classified = csv_exports.classify_records(read_table(spark, data_dir, "csv_exports"), "orders")
+    latest = materialize(order_upsert.latest_records(csv_exports.accepted_records(classified)), "records")
     table.publish({"market_orders": order_upsert.merge_records(table.read("market_orders"), latest)})
     return table.read("market_orders").selectExpr(
         *order_upsert.ORDER_COLUMNS, "source.file_id AS source_file_id", "change"

@@ -16,11 +16,12 @@ from parcelwise.operators.features import open_order_features
 from parcelwise.operators.model_runs import swap_impact
 from parcelwise.operators.open_orders import forecast_orders, risk_by_segment
 from parcelwise.operators.preparation import FeatureEncoder
+from parcelwise.operators.reloads import reload_outcomes
 from parcelwise.operators.splitting import IS_TRAIN, assign_split
 from parcelwise.plans.features import read_feature_tables
 from parcelwise.sources.published import publish
 from parcelwise.sources.scratch import cached
-from parcelwise.sources.tables import read_table
+from parcelwise.sources.tables import read_table, read_tables
 
 
 def _checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +109,13 @@ def model_swap_impact(spark: SparkSession, data_dir: str, model_dir: str | None
     return swap_impact(runs, _valid_requests(spark, data_dir), serving=pick_model(runs))
 
 
+def reload_audit(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Which reload commands failed, and how many requests came in while each of the others was in force."""
+    received, reloads = read_tables(spark, data_dir, "scoring_requests", "model_reloads")
+    arrivals = requests.distinct_requests(received.drop("request_body"))
+    return reload_outcomes(arrivals, stored_runs(spark, data_dir, model_dir), reloads)
+
+
 def request_drift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """How far each feature of the requests has moved, month by month, from what the model was fitted on."""
     return scoring.input_drift(_valid_requests(spark, data_dir), load_model(spark, data_dir, model_dir))

@@ -48,7 +48,9 @@ ON_NO_ROWS = [
     "model_swap_impact",
     "ops_report",
     "promise_date_backtest",
+    "promise_margins",
     "regression_metrics",
+    "reload_audit",
     "score_open_orders",
     "score_request_stream",
     "score_requests",

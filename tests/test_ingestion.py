@@ -44,7 +44,7 @@ def brute_force(export: dict) -> tuple[bool, list[tuple[str, tuple]]]:
     header, *records = filter(None, csv.reader(text))
     header_ok = set(schema) <= set(header)
 
-    def judge(record: list[str]) -> tuple[str, tuple]:
+    def classify(record: list[str]) -> tuple[str, tuple]:
         fields = dict(zip(header, record))
         if not header_ok:
             return "refused", ()
@@ -57,7 +57,7 @@ def brute_force(export: dict) -> tuple[bool, list[tuple[str, tuple]]]:
         except ValueError:
             return "bad_value", ()
 
-    return header_ok, [judge(record) for record in records]
+    return header_ok, [classify(record) for record in records]
 
 
 def random_texts(seed: int, n: int) -> list[str]:
