@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,35 +28,45 @@ _INPUTS = (
 )
 
 
+def _seller_tables(items: DataFrame, facts: DataFrame) -> dict[str, DataFrame]:
+    measures = sellers.seller_metrics(items, facts).select("seller_id", *sellers.DESCRIBED_MEASURES)
+    metrics = materialize(measures, "sellers")
+    return {
+        "seller_concentration": sellers.concentration(metrics),
+        "seller_risk_summary": sellers.risk_summary(sellers.risk_flags(metrics)),
+        "seller_describe": sellers.describe_sellers(metrics),
+        "seller_order_histogram": sellers.order_histogram(metrics),
+    }
+
+
+def _category_tables(items: DataFrame, catalog: DataFrame, facts: DataFrame) -> dict[str, DataFrame]:
+    metrics = materialize(segments.category_metrics(items, catalog, facts), "categories")
+    focus = segments.focus_categories(metrics)
+    return {
+        "worst_categories": segments.worst_categories(metrics),
+        "focus_categories": focus,
+        "focus_category_panel": segments.focus_category_panel(focus),
+    }
+
+
 def report_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The report's tables by name. The order facts and each segment's metrics are computed once."""
     orders, items, payments, reviews, customers, *catalog = read_tables(spark, data_dir, *_INPUTS)
     facts = materialize(order_facts(orders, items, payments, reviews, customers), "facts")
-    metrics = (
-        sellers.seller_metrics(items, facts).select("seller_id", *sellers.DESCRIBED_MEASURES),
-        segments.category_metrics(items, product_catalog(*catalog), facts),
-        segments.state_metrics(facts),
-    )
-    by_seller, by_category, by_state = concurrently(
-        spark, *(partial(materialize, rows, "metrics") for rows in metrics)
-    )
-    spread, histogram = concurrently(
-        spark, lambda: sellers.describe_sellers(by_seller), lambda: sellers.order_histogram(by_seller)
+    seller_tables, category_tables, state_metrics = concurrently(
+        spark,
+        lambda: _seller_tables(items, facts),
+        lambda: _category_tables(items, product_catalog(*catalog), facts),
+        lambda: materialize(segments.state_metrics(facts), "states"),
     )
-    focus_categories = segments.focus_categories(by_category)
     return {
         "margin_summary": margins.margin_summary(facts),
         "installment_distribution": margins.installment_distribution(payments),
-        "seller_concentration": sellers.concentration(by_seller),
-        "seller_risk_summary": sellers.risk_summary(sellers.risk_flags(by_seller)),
-        "seller_describe": spread,
-        "seller_order_histogram": histogram,
+        **seller_tables,
         "review_distribution": review_ops.score_distribution(reviews),
         "review_by_lateness": review_ops.by_lateness(facts),
-        "worst_categories": segments.worst_categories(by_category),
-        "focus_categories": focus_categories,
-        "focus_category_panel": segments.focus_category_panel(focus_categories),
-        "focus_states": segments.focus_states(by_state),
+        **category_tables,
+        "focus_states": segments.focus_states(state_metrics),
     }
 
 
