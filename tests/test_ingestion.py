@@ -170,8 +170,10 @@ def test_numbers_survive_a_csv_round_trip(spark, tmp_path):
     assert tuples(loaded) == [*rows[:-1], ("005e1", "x", None)]
 
 
-def test_columns_bind_by_header_name(spark, tmp_path):
-    (tmp_path / "sellers.csv").write_bytes('\ufeffseller_state,city,seller_id\r\n"NA",x, s1\r\n'.encode())
+@pytest.mark.parametrize("city", ["x", '"two\nlines"'])
+def test_columns_bind_by_header_name(spark, tmp_path, city):
+    text = f'\ufeffseller_state,city,seller_id\r\n"NA",{city}, s1\r\n\r\n'
+    (tmp_path / "sellers.csv").write_bytes(text.encode())
     assert_rows(read_csv(spark, str(tmp_path / "sellers.csv"), "sellers"), [(" s1", None)])
 
 
@@ -184,6 +186,14 @@ def test_whole_numbers_may_be_written_as_floats_but_not_be_fractional(spark, tmp
         read_csv(spark, str(tmp_path / "fraction.csv"), "order_payments").collect()
 
 
+@pytest.mark.parametrize("state", ["SP", '"S\nP"'])
+def test_files_with_different_headers_are_refused_rather_than_misread(spark, tmp_path, state):
+    (tmp_path / "a.csv").write_text(f"seller_id,seller_state\ns1,{state}\n")
+    (tmp_path / "b.csv").write_text("seller_state,seller_id\nRJ,s2\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path), "sellers").collect()
+
+
 def test_a_missing_file_or_column_is_an_error(spark, tmp_path):
     (tmp_path / "sellers.csv").write_text("seller_id,Seller_State\ns1,SP\n")
     with pytest.raises(MissingColumnError, match="seller_state"):
