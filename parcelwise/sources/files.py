@@ -13,6 +13,11 @@ class FileSystem:
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own_folders: set[str] = set()
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether plain file operations reach this storage too."""
+        return self._hadoop.getUri().getScheme() == "file"
+
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
@@ -40,6 +45,13 @@ class FileSystem:
         if temporary:
             self._hadoop.deleteOnExit(path)
 
+    def rename_own_file(self, folder: str, name: str, new_name: str) -> None:
+        """Rename a file within a folder that this object made. Any other is refused."""
+        if folder not in self._own_folders:
+            raise PermissionError(f"{folder} was not made by this run")
+        if not self._hadoop.rename(self._path(f"{folder}/{name}"), self._path(f"{folder}/{new_name}")):
+            raise OSError(f"Could not rename {name} in {folder}")
+
     def remove_own_folder(self, folder: str) -> None:
         """Remove a folder that this object made. Any other is refused."""
         if folder not in self._own_folders:
