@@ -56,6 +56,20 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return heads
 
 
+def places_in_runs(heads: np.ndarray) -> np.ndarray:
+    """How many rows come before each row in its run."""
+    return ranges(0, np.diff(np.flatnonzero(heads), append=len(heads)))
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values, in about log2(width) passes."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open spans as sorted spans that neither overlap nor touch."""
     order = np.argsort(starts)
