@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.llm.decontamination import contamination_report
@@ -11,9 +11,13 @@ from parcelwise.llm.language_id import identify_language, learn_profiles
 from parcelwise.llm.license_scan import scan_licenses
 from parcelwise.llm.lm_scoring import score_by_entropy_difference
 from parcelwise.llm.near_dedup import near_duplicate_classes
+from parcelwise.llm.nearest_neighbours import build_index, search, usable_vectors
 from parcelwise.llm.piece_model import PieceModel
 from parcelwise.llm.substring_dedup import remove_repeated_windows
+from parcelwise.llm.suffix_dedup import remove_repeated_bytes
 from parcelwise.llm.tokenization import decode_pieces, encode_pieces
+from parcelwise.llm.warc import PAGE_ID_FIELD, assemble_captures, read_records, write_archives
+from parcelwise.sources.scratch import scratch_folder
 from parcelwise.sources.tables import table_path
 
 
@@ -50,6 +54,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumn("keep", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for each one whose id is divisible by 20."""
+    index = build_index(usable_vectors(_read(spark, data_dir, "embeddings", "vec_id", "embedding")))
+    return search(index, index.vectors.where(F.col("id") % 20 == 0), k=20)
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license phrases and notices in every document."""
     return scan_licenses(_texts(spark, data_dir))
@@ -63,6 +73,25 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_language(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Write all pages as WARC archives, with revisits for copies, and describe each as read back."""
+    pages = _read(spark, data_dir, "pages", "page_id", "url", "html")
+    archive_dir = archive_dir or f"{scratch_folder(spark, 'warc')}/archives"
+    write_archives(pages, archive_dir)
+
+    def page_id(metadata: str) -> Column:
+        return F.get(metadata, 0)["fields"][PAGE_ID_FIELD].cast(pages.schema["page_id"].dataType)
+
+    return assemble_captures(read_records(spark, archive_dir, with_payloads=False)).select(
+        page_id("metadata").alias("page_id"),
+        F.coalesce("original.payload_bytes", "response.payload_bytes").alias("payload_bytes"),
+        F.coalesce("original.payload_digest", "response.payload_digest").alias("payload_digest"),
+        "response.record_type",
+        page_id("original.metadata").alias("refers_to"),
+        F.col("request.start_line").alias("request_line"),
+    )
+
+
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether and how far it overlaps the benchmark."""
     return contamination_report(_texts(spark, data_dir), _read(spark, data_dir, "benchmark", "item_id", "text"))
@@ -74,3 +103,14 @@ def entropy_difference_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id", F.lit(True).alias("good"))
     docs = _texts(spark, data_dir).join(broadcast_if_small(good.distinct()), "doc_id", "left")
     return score_by_entropy_difference(docs, F.col("good")).drop("text", "good")
+
+
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the bytes that lie in a repeated 400-byte string, and a digest of the others."""
+    return remove_repeated_bytes(_texts(spark, data_dir), width=400).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
