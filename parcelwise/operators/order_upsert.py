@@ -9,15 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from parcelwise.functions.sql import named
-from parcelwise.sources.schemas import SCHEMAS
+from parcelwise.sources.schemas import SCHEMAS, ddl
 
 ORDER_COLUMNS = tuple(SCHEMAS["market_orders"])
+_SOURCE = "struct<exported_at: timestamp_ntz, file_id: bigint, record_number: int>"
+STORED_SCHEMA = f"{ddl(SCHEMAS['market_orders'])}, source {_SOURCE}, change string"
 
 
 def starting_table(orders: DataFrame) -> DataFrame:
     """A snapshot of orders in the stored layout: no ``source`` yet, and ``change`` is 'kept'."""
-    no_source = "CAST(NULL AS struct<exported_at: timestamp_ntz, file_id: bigint, record_number: int>)"
-    return orders.select(*ORDER_COLUMNS, *named(source=no_source, change="'kept'"))
+    return orders.select(*ORDER_COLUMNS, *named(source=f"CAST(NULL AS {_SOURCE})", change="'kept'"))
 
 
 def latest_records(accepted: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def score_on_schedule(valid: DataFrame, runs: DataFrame, reloads: DataFrame, fir
     """Score each request with the model in force when it was received, ``first_run`` before any reload.
 
     The choice depends on the request's own time only, so it is the same however late it is processed.
-    It is an error if ``first_run`` is not among ``runs``.
+    It is an error if ``first_run`` is not among ``runs``. Runs that no command names are not loaded.
     """
     successful = successful_reloads(reloads, runs)
     assigned = with_reload_in_force(valid, successful).withColumn(
@@ -95,7 +95,9 @@ def score_on_schedule(valid: DataFrame, runs: DataFrame, reloads: DataFrame, fir
             .select("request_id", "run_name", "reload_id", "prediction_delivery_days")
         )
 
-    return across_models(runs, score, STAMPED_SCHEMA)
+    is_first = F.col("run_name") == first_run
+    needed = runs.where(is_first).union(runs.where(~is_first).join(_with_named_run(reloads), "run_name", "left_semi"))
+    return across_models(needed.coalesce(1), score, STAMPED_SCHEMA)
 
 
 def reload_outcomes(requests: DataFrame, runs: DataFrame, reloads: DataFrame) -> DataFrame:

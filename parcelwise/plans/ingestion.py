@@ -11,10 +11,11 @@ from parcelwise.operators import csv_exports, order_upsert
 from parcelwise.operators.profiling import profile_tables
 from parcelwise.session import concurrently
 from parcelwise.sources.csv_tables import csv_path, read_csv
+from parcelwise.sources.keyed import KeyedTable, bucket_count
 from parcelwise.sources.published import OutputFolder, publish
 from parcelwise.sources.schemas import MARKETPLACE_SCHEMAS
 from parcelwise.sources.scratch import cached, materialize, scratch_folder
-from parcelwise.sources.tables import read_table
+from parcelwise.sources.tables import read_table, small_table
 
 
 def load_csv_sources(
@@ -65,16 +66,28 @@ def csv_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_export_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the order exports into the order table stored in ``output_dir``, and return that table.
 
-    The first run starts the table from ``market_orders``. Each merge is a new version, so a stopped
+    The first run starts the table from ``market_orders``. A run parses only the files that were not yet
+    applied and rewrites only the buckets of their orders. Both are committed as one version, so a stopped
     run leaves the table as it was and running it again gives the same result.
     """
-    table = OutputFolder(spark, output_dir or scratch_folder(spark, "orders"))
-    if table.latest() is None:
+    output = OutputFolder(spark, output_dir or scratch_folder(spark, "orders"))
+    layout = (output, "market_orders", order_upsert.STORED_SCHEMA, "order_id")
+    applied = output.read_or_empty("applied_files", "file_id bigint")
+    exports = read_table(spark, data_dir, "csv_exports").where("file_kind = 'orders'")
+    fresh = exports.join(applied, "file_id", "left_anti")
+
+    def stored_table() -> KeyedTable:
+        if output.latest():
+            return KeyedTable(*layout)
         orders = read_table(spark, data_dir, "market_orders")
-        table.publish({"market_orders": order_upsert.starting_table(orders)})
-    classified = csv_exports.classify_records(read_table(spark, data_dir, "csv_exports"), "orders")
-    latest = materialize(order_upsert.latest_records(csv_exports.accepted_records(classified)), "records")
-    table.publish({"market_orders": order_upsert.merge_records(table.read("market_orders"), latest)})
-    return table.read("market_orders").selectExpr(
-        *order_upsert.ORDER_COLUMNS, "source.file_id AS source_file_id", "change"
-    )
+        table = KeyedTable(*layout, bucket_count(orders.count()))
+        no_files = small_table([], "file_id bigint")
+        table.replace(range(table.n_buckets), order_upsert.starting_table(orders), applied_files=no_files)
+        return table
+
+    records = order_upsert.latest_records(csv_exports.accepted_records(csv_exports.classify_records(fresh, "orders")))
+    table, latest = concurrently(spark, stored_table, partial(materialize, records, "records"))
+    if touched := table.buckets_of(latest):
+        merged = order_upsert.merge_records(table.read(touched), latest)
+        table.replace(touched, merged, applied_files=applied.union(fresh.select("file_id")))
+    return table.read().selectExpr(*order_upsert.ORDER_COLUMNS, "source.file_id AS source_file_id", "change")

@@ -20,6 +20,13 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# The request streams remember every id they have answered, which belongs off the heap.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 SQL_DEFAULTS = {
     # Lookups by seller, product or customer leave it to adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
@@ -27,11 +34,7 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets small partitions merge before they are cached and written.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # The request streams remember every id they have answered, which belongs off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_STORE_DEFAULTS,
     # The JVM never compiles longer methods, so wide rows are better off without whole-stage code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
@@ -43,11 +46,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_defaults(spark, SQL_DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Make the SQL settings that nobody has chosen."""
     chosen = spark.conf.getAll
-    for key, value in SQL_DEFAULTS.items():
+    for key, value in defaults.items():
         if key not in chosen:
             spark.conf.set(key, value)
-    return spark
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -27,6 +27,14 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder))]
 
+    def read(self, path: str) -> bytes:
+        """The content of a small file."""
+        stream = self._hadoop.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def create(self, path: str, content: bytes = b"") -> None:
         """Write a new file. An existing file is an error, never overwritten."""
         stream = self._hadoop.create(self._path(path), False)
@@ -47,14 +55,18 @@ class FileSystem:
 
     def rename_own_file(self, folder: str, name: str, new_name: str) -> None:
         """Rename a file within a folder that this object made. Any other is refused."""
-        if folder not in self._own_folders:
+        if not self.made(folder):
             raise PermissionError(f"{folder} was not made by this run")
         if not self._hadoop.rename(self._path(f"{folder}/{name}"), self._path(f"{folder}/{new_name}")):
             raise OSError(f"Could not rename {name} in {folder}")
 
-    def remove_own_folder(self, folder: str) -> None:
-        """Remove a folder that this object made. Any other is refused."""
-        if folder not in self._own_folders:
+    def made(self, folder: str) -> bool:
+        return folder in self._own_folders
+
+    def remove_own_folder(self, folder: str, part: str | None = None) -> None:
+        """Remove a folder that this object made, or just a ``part`` of it. Any other is refused."""
+        if not self.made(folder):
             raise PermissionError(f"{folder} was not made by this run")
-        self._hadoop.delete(self._path(folder), True)
-        self._own_folders.remove(folder)
+        self._hadoop.delete(self._path(f"{folder}/{part}" if part else folder), True)
+        if not part:
+            self._own_folders.remove(folder)

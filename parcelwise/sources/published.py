@@ -9,10 +9,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import takewhile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -54,14 +53,15 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._files = FileSystem(spark, self.folder)
+        self.files = FileSystem(spark, self.folder)
         self._written: list[Version] = []
 
-    def versions(self) -> Iterator[Version]:
-        """The complete versions, newest first."""
-        for name in sorted(self._files.names_in(self.folder), reverse=True):
+    def versions(self, numbers: Collection[int] | None = None) -> Iterator[Version]:
+        """The complete versions, or those with the given ``numbers``, newest first."""
+        for name in sorted(self.files.names_in(self.folder), reverse=True):
             match = _VERSION_NAME.fullmatch(name)
-            if match and self._files.exists(f"{self.folder}/{name}/{COMPLETE_MARKER}"):
+            wanted = match and (numbers is None or int(match[1]) in numbers)
+            if wanted and self.files.exists(f"{self.folder}/{name}/{COMPLETE_MARKER}"):
                 yield Version(self.spark, int(match[1]), f"{self.folder}/{name}")
 
     def latest(self) -> Version | None:
@@ -79,30 +79,36 @@ class OutputFolder:
         """Table ``name`` as last published, or without rows if nothing is published yet."""
         return self._read_versions(filter(None, [self.latest()]), name, schema)
 
-    def read_log(self, name: str, schema: str, since: int = 0) -> DataFrame:
-        """The rows of table ``name`` from version ``since`` on, for output that each version adds to."""
-        recent = takewhile(lambda version: version.number >= since, self.versions())
-        return self._read_versions(recent, name, schema)
+    def read_log(self, name: str, schema: str, numbers: Collection[int] | None = None) -> DataFrame:
+        """The rows of table ``name`` in all or some versions, for output that each version adds to."""
+        return self._read_versions(self.versions(numbers), name, schema)
 
-    def publish(self, tables: Tables, number: int | None = None) -> Version:
-        """Write ``tables`` side by side as the next version, or as version ``number``."""
+    def publish(self, tables: Tables, number: int | None = None, *writers: Callable[[str], None]) -> Version:
+        """Write ``tables`` side by side as the next version, or as version ``number``.
+
+        Further ``writers`` are given the version's folder and finish before it is marked complete.
+        """
         if number is None:
             latest = self.latest()
             number = latest.number + 1 if latest else 1
         # The random part keeps a retry clear of what a stopped attempt left behind.
         path = f"{self.folder}/v{number:010d}-{uuid.uuid4().hex[:8]}"
-        self._files.create_folder(path)
+        self.files.create_folder(path)
         writes = (partial(self._write, rows, table_path(path, name)) for name, rows in tables.items())
-        concurrently(self.spark, *writes)
-        self._files.create(f"{path}/{COMPLETE_MARKER}")
+        concurrently(self.spark, *writes, *(partial(writer, path) for writer in writers))
+        self.files.create(f"{path}/{COMPLETE_MARKER}")
         schemas = {name: rows.schema for name, rows in tables.items() if isinstance(rows, DataFrame)}
         self._written.append(Version(self.spark, number, path, schemas))
         return self._written[-1]
 
-    def drop_own_superseded(self, keep: int = VERSIONS_KEPT_FOR_READERS) -> None:
-        """Remove the versions that this very object wrote, except for the newest ``keep``."""
-        while len(self._written) > max(keep, 1):
-            self._files.remove_own_folder(self._written.pop(0).path)
+    def drop_own_superseded(
+        self, keep: int = VERSIONS_KEPT_FOR_READERS, unless: Callable[[Version], bool] = lambda _: False
+    ) -> None:
+        """Remove the versions that this very object wrote, except for the newest ``keep`` and any still in use."""
+        for version in self._written[: -max(keep, 1)]:
+            if not unless(version):
+                self.files.remove_own_folder(version.path)
+                self._written.remove(version)
 
     def _read_versions(self, versions: Iterable[Version], name: str, schema: str) -> DataFrame:
         paths = [table_path(version.path, name) for version in versions]
@@ -114,7 +120,7 @@ class OutputFolder:
         else:
             content = pa.BufferOutputStream()
             pq.write_table(rows, content)
-            self._files.create(f"{path}/part-00000.parquet", content.getvalue().to_pybytes())
+            self.files.create(f"{path}/part-00000.parquet", content.getvalue().to_pybytes())
 
 
 def publish(spark: SparkSession, output_dir: str | None, tables: Tables) -> Version:

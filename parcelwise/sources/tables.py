@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 from functools import cache, partial
 from typing import Any
@@ -12,7 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from parcelwise.session import concurrently
-from parcelwise.sources.schemas import SCHEMAS, require_columns
+from parcelwise.sources.files import FileSystem
+from parcelwise.sources.schemas import SCHEMAS, ddl, require_columns
 
 
 def table_path(folder: str, name: str) -> str:
@@ -20,6 +22,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def bucket_index_path(folder: str, name: str) -> str:
+    """Where a table that is kept in buckets lists them, each by its path from the parent of ``folder``."""
+    return f"{str(folder).rstrip('/')}/{name}.buckets.json"
+
+
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """Keep the declared columns of table ``name`` under their declared types.
 
@@ -35,6 +42,11 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open one table, failing at once if it or one of its columns is missing."""
+    files, index = FileSystem(spark, str(data_dir)), bucket_index_path(data_dir, name)
+    if files.exists(index):
+        parent = index.rsplit("/", 2)[0]
+        buckets = [f"{parent}/{bucket}" for bucket in json.loads(files.read(index)) if bucket]
+        return conform(spark.read.schema(ddl(SCHEMAS[name])).parquet(*buckets), name)
     path = table_path(data_dir, name)
     stored = spark.read.parquet(path)
     require_columns(name, stored.columns, path)

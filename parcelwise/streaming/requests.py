@@ -1,16 +1,18 @@
 """Answering a stream of prediction requests, each exactly once.
 
 A copy of a request may come any time later, so the ids are remembered without a watermark. That
-state holds nothing but the id and is spread evenly by it; ``build_session`` keeps it off the heap.
+state holds nothing but the id and is spread evenly by it. It is kept off the heap, in RocksDB,
+unless the session names another state store.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelwise.functions.numeric import ratio
@@ -20,8 +22,9 @@ from parcelwise.models.inference import outputs_from_raw
 from parcelwise.operators.reloads import STAMPED_SCHEMA, failed_reloads, score_on_schedule
 from parcelwise.operators.requests import IS_VALID, check_requests, valid_requests
 from parcelwise.operators.scoring import answer, served_prediction
+from parcelwise.session import STATE_STORE_DEFAULTS, apply_defaults
 from parcelwise.streaming.runner import start_query
-from parcelwise.streaming.sinks import add_totals, once_per_batch, stored_tables
+from parcelwise.streaming.sinks import add_totals, append_to_log, once_per_batch, read_log, stored_tables
 
 _ANSWER_SCHEMA = """request_id bigint, received_at timestamp_ntz, prediction_delivery_days double,
     top_contributing_features array<struct<feature: string, contribution: double>>,
@@ -36,12 +39,14 @@ def first_arrivals(requests: DataFrame) -> DataFrame:
     one task. Copies that were read together are therefore dropped before the shuffle.
     """
 
-    def drop_neighbouring_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["request_id"].to_numpy(), return_index=True)
-            yield batch.take(firsts)
+    @F.arrow_udf("boolean")
+    def first_in_batch(ids: pa.Array) -> pa.Array:
+        first = np.zeros(len(ids), bool)
+        first[np.unique(ids.to_numpy(), return_index=True)[1]] = True
+        return pa.array(first)
 
-    return requests.mapInArrow(drop_neighbouring_copies, requests.schema).dropDuplicates(["request_id"])
+    apply_defaults(requests.sparkSession, STATE_STORE_DEFAULTS)
+    return requests.where(first_in_batch.asNondeterministic()("request_id")).dropDuplicates(["request_id"])
 
 
 def start_answering(
@@ -71,17 +76,14 @@ def start_answering_with_reloads(
 
     ``read_controls`` returns the stored runs and the reload commands. It is called for every
     micro-batch, so new models and commands take effect without a restart. ``first_run`` serves before
-    any reload. Each version holds the batch's ``responses`` and the ``failed_reloads`` known by then.
+    any reload. Each version adds to the log of ``responses`` and holds the ``failed_reloads`` known by then.
     """
     output = stored_tables(requests.sparkSession, folder)
 
     def apply(valid: DataFrame, batch_id: int) -> None:
         runs, reloads = read_controls()
-        tables = {
-            "responses": score_on_schedule(valid, runs, reloads, first_run),
-            "failed_reloads": failed_reloads(reloads, runs),
-        }
-        output.publish(tables, batch_id)
+        responses = score_on_schedule(valid, runs, reloads, first_run)
+        append_to_log(output, "responses", responses, batch_id, {"failed_reloads": failed_reloads(reloads, runs)})
 
     valid = valid_requests(check_requests(first_arrivals(requests)))
     return start_query(valid.writeStream.foreachBatch(once_per_batch(output, apply)), folder, every)
@@ -89,7 +91,7 @@ def start_answering_with_reloads(
 
 def read_stamped_responses(spark: SparkSession, folder: str) -> DataFrame:
     """What :func:`start_answering_with_reloads` has committed so far."""
-    return stored_tables(spark, folder).read_log("responses", STAMPED_SCHEMA)
+    return read_log(stored_tables(spark, folder), "responses", STAMPED_SCHEMA)
 
 
 def start_daily_counts(

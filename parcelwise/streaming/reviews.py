@@ -1,8 +1,8 @@
 """Keeping review quality per customer state current as reviews arrive.
 
 An order counts with its highest score, so a later and better review has to take back what the
-earlier one added. Each batch therefore logs the orders whose score it raised, and applies only the
-difference to the totals per state. Both tables are committed together.
+earlier one added. Each batch therefore rewrites the buckets of the orders whose score it raised, and
+applies only the difference to the totals per state. Both tables are committed together.
 """
 
 from __future__ import annotations
@@ -12,20 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parcelwise.functions.sql import named
 from parcelwise.operators.orders import HIGHEST_BAD_SCORE, delivered_orders, order_scores, with_customer_state
-from parcelwise.sources.scratch import cached, materialize
+from parcelwise.sources.keyed import KeyedTable
+from parcelwise.sources.scratch import cached
 from parcelwise.streaming.runner import start_query
 from parcelwise.streaming.sinks import add_totals, once_per_batch, stored_tables
 
-# Every this many batches the log is rewritten as one table, so a batch never reads more versions.
-BATCHES_PER_SNAPSHOT = 25
-
 _SCORE_SCHEMA = "order_id string, review_score int"
 _TOTALS_SCHEMA = "customer_state string, n_reviewed bigint, total_score bigint, n_bad bigint"
 
 
-def _raised_scores(scores: DataFrame, logged: DataFrame, order_states: DataFrame) -> DataFrame:
+def _raised_scores(scores: DataFrame, earlier: DataFrame, order_states: DataFrame) -> DataFrame:
     """The known orders that score higher than before, with their state and ``earlier`` score if any."""
-    earlier = order_scores(logged.join(scores, "order_id", "left_semi"))
     return (
         scores.join(order_states, "order_id")
         .join(earlier.withColumnRenamed("review_score", "earlier"), "order_id", "left")
@@ -50,20 +47,17 @@ def start_state_reviews(
     """Apply each micro-batch of ``reviews`` of delivered orders to the stored totals per state."""
     output = stored_tables(reviews.sparkSession, folder)
     located = with_customer_state(delivered_orders(orders), customers).where("customer_state IS NOT NULL")
-    order_states = materialize(located.select("order_id", "customer_state"), "states")
+    order_states = KeyedTable.lookup(located.select("order_id", "customer_state"), "order_id")
+    scores = KeyedTable(output, "order_scores", _SCORE_SCHEMA, "order_id", order_states.n_buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        last_snapshot = (batch_id - 1) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
-        logged = output.read_log("raised_scores", _SCORE_SCHEMA, since=last_snapshot)
-        stored = output.read_or_empty("state_totals", _TOTALS_SCHEMA)
-        # Spark knows the batch's size, so a small one is broadcast and neither large table is shuffled.
-        with cached(_raised_scores(order_scores(batch), logged, order_states)) as raised:
-            scores = raised.select("order_id", "review_score")
-            if batch_id % BATCHES_PER_SNAPSHOT == 0:
-                scores = order_scores(scores.union(logged))
+        earlier, states = (table.read(table.buckets_of(batch)) for table in (scores, order_states))
+        with cached(_raised_scores(order_scores(batch), earlier, states)) as raised:
+            touched = scores.buckets_of(raised)
+            highest = order_scores(scores.read(touched).union(raised.select("order_id", "review_score")))
+            stored = output.read_or_empty("state_totals", _TOTALS_SCHEMA)
             totals = add_totals(stored, _state_increments(raised), "customer_state")
-            output.publish({"raised_scores": scores, "state_totals": totals}, batch_id)
-        output.drop_own_superseded(keep=BATCHES_PER_SNAPSHOT)
+            scores.replace(touched, highest, batch_id, state_totals=totals)
 
     writer = reviews.select("order_id", "review_score").writeStream
     return start_query(writer.foreachBatch(once_per_batch(output, apply)), folder, every)

@@ -11,6 +11,8 @@ from parcelwise.sources.tables import conform, read_table, table_path
 
 # Keeps a backlog from becoming one giant micro-batch that a failure would have to repeat whole.
 FILES_PER_BATCH = 10_000
+# By default Spark silently skips files dated a week before the newest, as backfills and moved files are.
+_NEVER_TOO_OLD = "3650000d"
 
 
 def _check_files_so_far(spark: SparkSession, data_dir: str, name: str) -> None:
@@ -32,6 +34,7 @@ def stream_table(
     files = (
         spark.readStream.schema(ddl(SCHEMAS[name]))
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", _NEVER_TOO_OLD)
         .parquet(f"{folder}/{{{table}}}")
     )
     return conform(files, name)

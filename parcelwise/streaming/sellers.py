@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parcelwise.operators.orders import model_cohort
 from parcelwise.operators.seller_history import delivery_totals, record_from_totals
+from parcelwise.sources.keyed import KeyedTable
+from parcelwise.sources.scratch import cached
 from parcelwise.streaming.runner import start_query
 from parcelwise.streaming.sinks import add_totals, once_per_batch, stored_tables
 
@@ -19,16 +21,17 @@ def start_seller_history(
     """Add each micro-batch of ``items`` to a stored table of totals per seller.
 
     The stored table is the only state. The query itself is stateless, which lets adaptive execution
-    plan each batch's join, and the sums are those of the batch job.
+    plan each batch's join, and the sums are those of the batch job. A batch reads only the buckets of the
+    cohort that hold its orders, and rewrites only those of the totals that hold its sellers.
     """
     output = stored_tables(items.sparkSession, folder)
-    cohort = model_cohort(orders)
+    cohort = KeyedTable.lookup(model_cohort(orders).select("order_id", "delivery_days", "is_late"), "order_id")
+    totals = KeyedTable(output, "seller_totals", _TOTALS_SCHEMA, "seller_id", cohort.n_buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        stored = output.read_or_empty("seller_totals", _TOTALS_SCHEMA)
-        updated = add_totals(stored, delivery_totals(cohort, batch), "seller_id")
-        output.publish({"seller_totals": updated}, batch_id)
-        output.drop_own_superseded()
+        with cached(delivery_totals(cohort.read(cohort.buckets_of(batch)), batch)) as increments:
+            touched = totals.buckets_of(increments)
+            totals.replace(touched, add_totals(totals.read(touched), increments, "seller_id"), batch_id)
 
     writer = items.select("order_id", "seller_id").writeStream
     return start_query(writer.foreachBatch(once_per_batch(output, apply)), folder, every)
@@ -36,5 +39,5 @@ def start_seller_history(
 
 def read_seller_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per seller: its mean delivery time and late rate over the item rows so far."""
-    totals = stored_tables(spark, folder).read_or_empty("seller_totals", _TOTALS_SCHEMA)
+    totals = KeyedTable(stored_tables(spark, folder), "seller_totals", _TOTALS_SCHEMA, "seller_id").read()
     return record_from_totals(totals, "seller_id")

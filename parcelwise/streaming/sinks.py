@@ -7,10 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelwise.functions.sql import named
-from parcelwise.sources.published import OutputFolder
+from parcelwise.sources.published import VERSIONS_KEPT_FOR_READERS, OutputFolder, Tables
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# A log is merged every this many batches, and those merges in turn: at a batch a minute, 210 tables a year.
+LOG_SPANS = (2_500, 50)
+
 
 def stored_tables(spark: SparkSession, folder: str) -> OutputFolder:
     """The tables of the stream job that lives in ``folder``. A version's number is its batch id."""
@@ -37,6 +40,30 @@ def once_per_batch(output: OutputFolder, apply: BatchHandler) -> BatchHandler:
     return handle
 
 
+def _log_parts(batch_id: int) -> list[int]:
+    """The versions that together hold the log up to ``batch_id``, newest first."""
+    parts = []
+    while batch_id >= 0:
+        parts.append(batch_id)
+        batch_id -= next((span for span in LOG_SPANS if (batch_id + 1) % span == 0), 1)
+    return parts
+
+
+def append_to_log(output: OutputFolder, name: str, rows: DataFrame, batch_id: int, also: Tables) -> None:
+    """Publish a batch's ``rows``, together with the earlier parts of the log that are due to be merged."""
+    if merged := set(_log_parts(batch_id - 1)) - set(_log_parts(batch_id)):
+        rows = rows.union(output.read_log(name, rows.schema.toDDL(), merged)).hint("rebalance")
+    output.publish({name: rows, **also}, batch_id)
+    in_use = {part for age in range(VERSIONS_KEPT_FOR_READERS) for part in _log_parts(batch_id - age)}
+    output.drop_own_superseded(keep=1, unless=lambda version: version.number in in_use)
+
+
+def read_log(output: OutputFolder, name: str, schema: str) -> DataFrame:
+    """All rows that :func:`append_to_log` has committed."""
+    latest = output.latest()
+    return output.read_log(name, schema, set(_log_parts(latest.number if latest else -1)))
+
+
 def add_totals(stored: DataFrame, increments: DataFrame, key: str) -> DataFrame:
     """Upsert by ``key``: a new key is inserted, and a known one has the increments added to its sums."""
     sums = named(**{column: f"sum({column})" for column in stored.columns if column != key})

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import os
 import random
+import time
 from datetime import timedelta
 from pathlib import Path
 
@@ -13,9 +15,10 @@ import pytest
 from parcelwise.feature_spec import FEATURES
 from parcelwise.operators import reloads
 from parcelwise.plans import streams
+from parcelwise.sources import keyed
 from parcelwise.sources.schemas import SCHEMAS, ddl
 from parcelwise.sources.tables import read_table, read_tables, table_path
-from parcelwise.streaming import requests, reviews
+from parcelwise.streaming import requests, reviews, sinks
 from parcelwise.streaming.runner import stream_table
 from parcelwise.streaming.sinks import stored_tables
 from tests.small_market import at
@@ -35,10 +38,11 @@ class Landing:
             else:
                 table.symlink_to(table_path(source_dir, name))
 
-    def deliver(self, name: str, rows: list) -> None:
+    def deliver(self, name: str, rows: list, days_old: int = 0) -> None:
         table = Path(table_path(self.data_dir, name))
         staged = table / "_staged"
         pq.write_table(arrow_table(rows, ddl(SCHEMAS[name])), staged)
+        os.utime(staged, (time.time(), time.time() - days_old * 86_400))
         staged.rename(table / f"{len(list(table.iterdir()))}.parquet")
 
 
@@ -60,7 +64,7 @@ def forget_last_commit(output: Path) -> None:
         (streams.stream_state_reviews, "order_reviews", "stream_state_reviews"),
     ],
 )
-def test_result_ignores_arrival_order_restarts_and_replays(spark, tiny_dir, tmp_path, job, table, statement):
+def test_result_ignores_arrival_order_file_age_and_restarts(spark, tiny_dir, tmp_path, job, table, statement):
     rows = stored_rows(tiny_dir, table)
     rows += rows[:50]
     random.Random(3).shuffle(rows)
@@ -68,11 +72,11 @@ def test_result_ignores_arrival_order_restarts_and_replays(spark, tiny_dir, tmp_
 
     landing.deliver(table, rows[0::3])
     job(spark, landing.data_dir, str(output))
-    landing.deliver(table, rows[1::3])
+    landing.deliver(table, rows[1::3], days_old=30)
     assert_same_rows(job(spark, landing.data_dir, str(output)), expected(statement, landing.data_dir))
 
     forget_last_commit(output)
-    landing.deliver(table, rows[2::3])
+    landing.deliver(table, rows[2::3], days_old=15_000)
     assert_same_rows(job(spark, landing.data_dir, str(output)), expected(statement, landing.data_dir))
 
 
@@ -83,12 +87,55 @@ def test_a_later_higher_score_replaces_a_bad_one(spark, small_dir, tmp_path):
         assert_rows(streams.stream_state_reviews(spark, landing.data_dir, str(tmp_path / "out")), [wanted])
 
 
-def test_compacting_the_score_log_loses_nothing(spark, tiny_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(reviews, "BATCHES_PER_SNAPSHOT", 2)
+@pytest.mark.parametrize(
+    ("job", "table", "statement", "change"),
+    [
+        (streams.stream_seller_history, "order_items", "seller_history", {"order_item_id": 1, "seller_id": "new"}),
+        (streams.stream_state_reviews, "order_reviews", "stream_state_reviews", {"review_score": 6}),
+    ],
+)
+def test_a_one_row_batch_rewrites_one_bucket(spark, tiny_dir, tmp_path, job, table, statement, change):
+    landing, output = Landing(tmp_path / "in", tiny_dir, table), tmp_path / "out"
+    landing.deliver(table, stored_rows(tiny_dir, table))
+    job(spark, landing.data_dir, str(output))
+    before = {path: path.stat().st_mtime_ns for path in output.rglob("bucket=*")}
+
+    order_id = expected("order_features", tiny_dir).drop_null()["order_id"][0].as_py()
+    landing.deliver(table, [{"order_id": order_id, **change}])
+    assert_same_rows(job(spark, landing.data_dir, str(output)), expected(statement, landing.data_dir))
+    after = {path: path.stat().st_mtime_ns for path in output.rglob("bucket=*")}
+    assert len(before) == keyed.MIN_BUCKETS == len(after) - 1 and before.items() <= after.items()
+
+
+def test_merging_the_response_log_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "LOG_SPANS", (4, 2))
+    monkeypatch.setattr(sinks, "VERSIONS_KEPT_FOR_READERS", 1)
+    output = stored_tables(spark, str(tmp_path))
+    for batch_id in range(11):
+        sinks.append_to_log(output, "log", spark.range(batch_id, batch_id + 1, 1, 1), batch_id, {})
+    assert_rows(sinks.read_log(stored_tables(spark, str(tmp_path)), "log", "id bigint"), [(n,) for n in range(11)])
+    assert [version.number for version in output.versions()] == [10, 9, 7, 3]
+
+
+def test_request_ids_are_kept_off_the_heap_on_a_plain_session(spark, tiny_dir, tmp_path):
+    plain = spark.newSession()
+    assert "RocksDB" not in plain.conf.get("spark.sql.streaming.stateStore.providerClass")
+    streams.stream_daily_scoring(plain, tiny_dir, str(tmp_path))
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+
+
+def test_an_unusable_model_that_no_command_names_is_never_loaded(spark, tiny_dir, tmp_path):
+    landing, runs = Landing(tmp_path / "in", tiny_dir, "model_runs"), stored_rows(tiny_dir, "model_runs")
+    landing.deliver("model_runs", [*runs, {**runs[0], "run_name": "foreign", "feature_cols": ["shoe_size"]}])
+    assert_same_rows(streams.score_stream_reload(spark, landing.data_dir), expected("score_stream_reload", tiny_dir))
+
+
+def test_dropping_superseded_buckets_loses_nothing(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "VERSIONS_KEPT_FOR_READERS", 2)
     landing, folder = Landing(tmp_path / "in", tiny_dir, "order_reviews"), str(tmp_path / "out")
     chance, rows = random.Random(4), stored_rows(tiny_dir, "order_reviews")
-    for _ in range(6):
-        rescored = [{**row, "review_score": chance.randint(1, 5)} for row in chance.sample(rows, 300)]
+    for n_rows in (300, 300, 300, 1, 1, 1):
+        rescored = [{**row, "review_score": chance.randint(1, 5)} for row in chance.sample(rows, n_rows)]
         landing.deliver("order_reviews", rescored)
 
     arriving = stream_table(spark, landing.data_dir, "order_reviews", files_per_batch=1)
@@ -96,7 +143,7 @@ def test_compacting_the_score_log_loses_nothing(spark, tiny_dir, tmp_path, monke
     reviews.start_state_reviews(arriving, *known, folder).awaitTermination()
     wanted = expected("stream_state_reviews", landing.data_dir)
     assert_same_rows(reviews.read_state_reviews(spark, folder), wanted)
-    assert [version.number for version in stored_tables(spark, folder).versions()] == [5, 4]
+    assert min(version.number for version in stored_tables(spark, folder).versions()) == 2
 
 
 def test_a_stream_can_start_before_its_first_file(spark, tiny_dir, tmp_path):
