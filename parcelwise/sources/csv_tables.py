@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelwise.functions.csv_text import null_if_missing
+from parcelwise.functions.csv_text import null_if_missing, split_fields, unquote
+from parcelwise.functions.sql import named
 from parcelwise.sources.schemas import SCHEMAS, require_columns
+from parcelwise.sources.scratch import materialize
 from parcelwise.sources.tables import conform
 
 # Spark's defaults escape with a backslash and trim on writing; both would alter free text.
@@ -28,14 +30,77 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
 
-def _line_options(spark: SparkSession, path: str) -> dict[str, object]:
-    """Let Spark split large files unless a quoted field spans lines, which takes a task per file."""
-    has_open_quote = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-    if not spark.read.text(path).selectExpr(f"any({has_open_quote})").first()[0]:
-        return {}
-    # Left to detect the line ending itself, the reader would rewrite carriage returns inside fields.
-    header = spark.read.text(path, lineSep="\n").first().value
-    return {"multiLine": True, "lineSep": "\r\n" if header.endswith("\r") else "\n"}
+def _quotes(text: str) -> str:
+    return f"""(octet_length({text}) - octet_length(replace({text}, '"')))"""
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``record`` and whether it ``is_header``, for files in which quoted fields may span lines.
+
+    Spark's own reader would take one task per file. Here files are split by bytes like any text. A line
+    starts a record if an even number of quotes comes before it, counted within its split and carried in
+    from the splits before. Only the lines of longer records are then regrouped.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        "value",
+        *named(
+            file="_metadata.file_path",
+            split="_metadata.file_block_start",
+            line="monotonically_increasing_id()",
+            quotes=_quotes("value"),
+            filled=r"int(value NOT IN ('', '\r'))",
+        ),
+    )
+    counted = _with_sums_before(lines, "quotes", "filled")
+    marks = named(opens="int(quotes_before % 2 = 0)", closes="(quotes_before + quotes) % 2 = 0")
+    marked = counted.select("file", "split", "line", "value", *marks, *named(is_header="filled_before = 0"))
+    marked = materialize(marked, "csv-lines")
+
+    whole = "opens = 1 AND closes"
+    text = r"array_join(sort_array(collect_list(struct(split, line, value))).value, '\n')"
+    closed_text = f"if(any(closes), {text}, raise_error('Unclosed quote in ' || file))"
+    joined = (
+        _with_sums_before(marked.where(f"NOT ({whole})"), "opens")
+        .groupBy("file", *named(number="opens_before + opens"))
+        .agg(*named(value=closed_text, is_header="any(is_header)"))
+    )
+    records = marked.where(whole).select("value", "is_header").union(joined.select("value", "is_header"))
+    without_return = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
+    return records.select("is_header", *named(record=without_return)).where("record != ''")
+
+
+def _with_sums_before(lines: DataFrame, *columns: str) -> DataFrame:
+    """Add, as ``<column>_before``, each column's sum over the earlier lines of the same file."""
+
+    def before(column: str, within: str, order: str) -> str:
+        frame = f"PARTITION BY {within} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+        return f"sum({column}) OVER ({frame}) - {column}"
+
+    per_split = lines.groupBy("file", "split").agg(*named(**{column: f"sum({column})" for column in columns}))
+    carried = per_split.selectExpr("file", "split", *(f"{before(c, 'file', 'split')} AS carried_{c}" for c in columns))
+    sums = (f"carried_{c} + {before(c, 'file, split', 'line')} AS {c}_before" for c in columns)
+    return lines.join(carried, ["file", "split"]).selectExpr(*lines.columns, *sums)
+
+
+def _multi_line_text(spark: SparkSession, path: str, name: str) -> DataFrame:
+    records = _records(spark, path).select("is_header", *named(fields=split_fields("record")))
+    names = named(names=f"transform(fields, field -> {unquote('field')})")
+    header, *others = (row.names for row in records.where("is_header").select(*names).distinct().take(2))
+    if others:
+        raise ValueError(f"In {path}, a header does not conform to the others: {others[0]} and {header}")
+    require_columns(name, header, path)
+    refusal = f"raise_error('A record of {name} has ' || size(fields) || ' fields instead of {len(header)}')"
+    fields = named(fields=f"if(size(fields) = {len(header)}, fields, {refusal})")
+    checked = records.where("NOT is_header").select(*fields)
+    return checked.select(*named(**{column: unquote(f"fields[{header.index(column)}]") for column in SCHEMAS[name]}))
+
+
+def _single_line_text(spark: SparkSession, path: str, name: str) -> DataFrame:
+    # By default the last role falls to the NUL character, which then vanishes from quoted fields.
+    options = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
+    text = spark.read.options(**options).csv(path)
+    require_columns(name, text.columns, path)
+    return text
 
 
 def _field_text(column: str, kind: str) -> str:
@@ -49,11 +114,9 @@ def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
 
     Fields are read as text first, because a schema handed to the reader binds by position and knows
     only one spelling of null. A missing file or column, files whose headers disagree and a value that
-    does not fit its type are all errors.
+    does not fit its type are all errors. Each record may end in LF or CRLF, and large files are split.
     """
-    options = {**_DIALECT, **_line_options(spark, path), "enforceSchema": False, "mode": "FAILFAST"}
-    # By default this role falls to the NUL character, which then vanishes from quoted fields.
-    text = spark.read.options(**options, charToEscapeQuoteEscaping='"').csv(path)
-    require_columns(name, text.columns, path)
+    spans_lines = not spark.read.text(path).where(f"{_quotes('value')} % 2 = 1").isEmpty()
+    text = (_multi_line_text if spans_lines else _single_line_text)(spark, path, name)
     fields = (f"{_field_text(column, kind)} AS {column}" for column, kind in SCHEMAS[name].items())
     return conform(text.selectExpr(*fields), name)

@@ -18,6 +18,7 @@ from parcelwise.plans import ingestion, orders
 from parcelwise.sources.csv_tables import csv_path, read_csv, write_csv
 from parcelwise.sources.published import OutputFolder
 from parcelwise.sources.schemas import MARKETPLACE_SCHEMAS, MissingColumnError
+from parcelwise.sources.tables import read_table
 from tests import small_market
 from tests.small_market import at
 from tests.support import assert_rows, assert_same_rows, expected, frame, stored_rows, tuples, write_tables
@@ -152,6 +153,47 @@ def test_upsert_ignores_the_order_and_repetition_of_deliveries(spark, sample_dir
     assert_rows(table, replayed_orders(sample_dir))
 
 
+def test_upsert_skips_applied_files_and_untouched_buckets(spark, tiny_dir, tmp_path):
+    start, output = stored_rows(tiny_dir, "market_orders"), tmp_path / "orders"
+
+    def deliver(name: str, *order_ids: str) -> set[str]:
+        exports = [(n, "orders", at("01-01"), f"{ORDER_HEADER}\n{key},,,,,,,") for n, key in enumerate(order_ids)]
+        delivery = write_tables(tmp_path / name, market_orders=start, csv_exports=exports)
+        table = ingestion.order_export_upsert(spark, delivery, str(output))
+        return {row.order_id for row in table.where("change = 'inserted'").collect()}
+
+    assert deliver("first", "a") == {"a"}
+    n_buckets = len(list(output.rglob("bucket=*")))
+    assert deliver("second", "never parsed", "b") == deliver("third", "a", "b") == {"a", "b"}
+    assert len(list(output.rglob("bucket=*"))) == n_buckets + 1
+    as_input = OutputFolder(spark, str(output)).latest().path
+    assert read_table(spark, as_input, "market_orders").count() == len(start) + 2
+
+
+def test_one_file_with_line_breaks_and_mixed_endings_is_parsed_by_several_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    states = [*random_texts(3, 600), "RJ", "RJ", "NA", "NA", 'one "long"\r\n\nfield, ' * 400]
+    text = io.StringIO()
+    text.write("seller_id,seller_state\n")
+    for number, state in enumerate(states):
+        field = '"' + state.replace('"', '""') + '"' if re.search(r'[",\r\n]', state) else state
+        text.write(f"s{number},{field}" + ("\n", "\r\n")[number % 2])
+    (tmp_path / "a.csv").write_bytes(text.getvalue().encode())
+    (tmp_path / "b.csv").write_bytes(b'\r\nseller_id,"seller_state"\r\nlast,"S\nP"')
+    loaded = read_csv(spark, str(tmp_path), "sellers")
+    wanted = [(f"s{number}", None if state in MISSING else state) for number, state in enumerate(states)]
+    assert Counter(tuples(loaded)) == Counter([*wanted, ("last", "S\nP")])
+    assert len(loaded.inputFiles()) > 3
+
+
+@pytest.mark.parametrize(("rows", "complaint"), [('s1,"SP\ns2,RJ', "Unclosed quote"), ('s1,"S\nP",x', "3 fields")])
+def test_broken_multi_line_records_are_errors(spark, tmp_path, rows, complaint):
+    # Deliberately damaged for the test.
+    (tmp_path / "a.csv").write_text(f"seller_id,seller_state\n{rows}\n")
+    with pytest.raises(PySparkException, match=complaint):
+        read_csv(spark, str(tmp_path), "sellers").collect()
+
+
 def test_free_text_survives_a_csv_round_trip(spark, tmp_path):
     texts = [*random_texts(2, 1_000), "long " * 20_000]
     moment = datetime(2018, 3, 11, 2, 30, 0, 1)
