@@ -4,11 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parcelwise.functions.oversized_json import NUMBER, read_numbers
 from parcelwise.functions.sql import array_of
 
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                  'columnNameOfCorruptRecord', 'broken')"""
-_JSON_NUMBER = r"\A-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+\z"
+_JSON_NUMBER = rf"\A{NUMBER}\z"
+# Spark's parser refuses more levels of nesting than this, more digits, and names that are longer still.
+_PARSER_LIMIT = 1_000
+
+
+def with_json_numbers(rows: DataFrame, text: str, names: Sequence[str], result: str) -> DataFrame:
+    """Add :func:`json_numbers` of the column ``text`` as ``result``, also beyond the limits of Spark's parser.
+
+    Only a text that it refused and that is long enough to have met a limit is sent to Python for a second look.
+    """
+
+    @F.arrow_udf("array<double>")
+    def read_oversized(texts: pa.Array) -> pa.Array:
+        return pa.array([body and read_numbers(body, names) for body in texts.to_pylist()], pa.list_(pa.float64()))
+
+    # The generator keeps the optimizer from parsing the text again for each use of the result.
+    parsed = rows.selectExpr("*", f"explode(array({json_numbers(text, names)})) AS {result}")
+    doubtful = f"if({result} IS NULL AND octet_length({text}) > {_PARSER_LIMIT}, make_valid_utf8({text}), NULL)"
+    return parsed.withColumn(result, F.coalesce(result, read_oversized(F.expr(doubtful))))
 
 
 def json_numbers(text: str, names: Sequence[str]) -> str:

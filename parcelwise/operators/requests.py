@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from parcelwise.feature_spec import FEATURES, VALID_VALUES
-from parcelwise.functions.json_text import json_numbers
+from parcelwise.functions.json_text import with_json_numbers
 from parcelwise.functions.numeric import is_finite
 from parcelwise.functions.sql import array_of, double, named
 
@@ -36,7 +36,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     commas. ``features`` is the array of values in that order, all null for a rejected request.
     Only rejected requests keep their body.
     """
-    parsed = requests.select("*", *named(features=json_numbers("request_body", FEATURES))).select(
+    parsed = with_json_numbers(requests, "request_body", FEATURES, "features").select(
         "*", *named(faults=f"if(features IS NULL, 'body:malformed', array_join({_FAULTS}, ','))")
     )
     outcome = f"""struct(
