@@ -12,6 +12,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -58,6 +59,14 @@ def _count_or_none(text: str) -> int | None:
     return None if text == "none" else int(text)
 
 
+def _names(text: str) -> tuple[str, ...]:
+    return tuple(text.split(","))
+
+
+def _dates(text: str) -> list[date]:
+    return [date.fromisoformat(day) for day in _names(text)]
+
+
 def _pairs(text: str) -> dict[str, str]:
     return dict(pair.split("=", 1) for pair in text.split(","))
 
@@ -69,6 +78,9 @@ _SPECIAL_OPTIONS = {
     "on_time_targets": (_numbers, "RATE,..."),
     "patience": (_count_or_none, "EPOCHS|none"),
     "file_names": (_pairs, "TABLE=FILE,..."),
+    "feature_cols": (_names, "FEATURE,..."),
+    "as_of": (datetime.fromisoformat, "TIME"),
+    "cutoffs": (_dates, "DATE,..."),
 }
 
 # What the options do that have no default to show.
@@ -78,6 +90,8 @@ _UNSET_OPTIONS = {
     "run_name": "the model to use in place of the default one",
     "every": "keep running and look for new files at this interval, such as '1 minute'",
     "file_names": "the CSV files, without extension, that are not named after their table",
+    "patience": "stop after this many overfitting epochs in a row; never otherwise",
+    "as_of": "the moment to look ahead from; the last event in the order table otherwise",
 }
 
 

@@ -2,7 +2,21 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Sequence
+from typing import Literal, NamedTuple
+
+DEFAULT_SEED = 42
+
+Target = Literal["delivery_days", "delay_days", "is_late"]
+History = Literal["all_time", "as_of"]
+
+
+class DataRecipe(NamedTuple):
+    """What it takes to rebuild a model's data: its target, its split's seed and its kind of seller history."""
+
+    target: Target = "delivery_days"
+    seed: int = DEFAULT_SEED
+    history: History = "all_time"
 
 
 class ValidValues(NamedTuple):
@@ -43,3 +57,15 @@ CODE_SOURCES = {
 
 FEATURES = tuple(VALID_VALUES)
 NUMERIC_FEATURES = tuple(name for name in FEATURES if name not in CODE_SOURCES)
+
+
+def checked_features(names: Sequence[str]) -> tuple[str, ...]:
+    """``names``, if they are one or more of the features in any order, each once."""
+    if not names or len(set(names)) < len(names) or not set(names) <= set(FEATURES):
+        raise ValueError(f"Expected distinct names from {FEATURES}, not {names}")
+    return tuple(names)
+
+
+def numeric_among(names: Sequence[str]) -> tuple[str, ...]:
+    """Those of the features ``names`` that are not codes, and so can have gaps."""
+    return tuple(name for name in NUMERIC_FEATURES if name in names)

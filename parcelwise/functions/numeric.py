@@ -45,8 +45,9 @@ def finite_or_null(value: str) -> str:
 
 
 def clamp(value: str, bounds: Bounds | None) -> str:
-    """``value`` moved into ``bounds``. Null stays null, and without bounds nothing changes."""
+    """``value`` moved into ``bounds``. Null and NaN stay, and without bounds nothing changes."""
     if bounds is None:
         return value
     low, high = map(double, bounds)
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    too_high = f"{value} > {high} AND NOT isnan({value})"
+    return f"CASE WHEN {value} < {low} THEN {low} WHEN {too_high} THEN {high} ELSE {value} END"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ def text(value: str) -> str:
     return f"string(X'{value.encode().hex()}')"
 
 
+def timestamp(moment: date) -> str:
+    """A wall-clock literal for a time, or for the start of a day."""
+    return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
+
+
 def array_of(expressions: Iterable[str]) -> str:
     """An array of the given expressions."""
     return f"array({', '.join(expressions)})"

@@ -3,11 +3,14 @@
 Each run has a folder of its own with published versions, so saving a name again replaces only that
 model and a stop in mid-save leaves the previous one loadable. A version holds a one-row
 ``model_runs`` table, which is the layout that every scoring job reads.
+
+A promoted model is copied into a folder of its own. It then serves by default, whatever is later saved
+under its name.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 from typing import Any
 from urllib.parse import quote, unquote
@@ -15,6 +18,7 @@ from urllib.parse import quote, unquote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelwise.feature_spec import DataRecipe, numeric_among
 from parcelwise.models.delivery_model import SERVING_PREFERENCE, DeliveryModel, ModelNotFoundError, pick_model
 from parcelwise.operators.encoding import Vocabulary
 from parcelwise.operators.preparation import FeatureEncoder
@@ -22,10 +26,11 @@ from parcelwise.session import concurrently
 from parcelwise.sources.files import FileSystem
 from parcelwise.sources.published import OutputFolder, Version
 from parcelwise.sources.schemas import SCHEMAS, ddl
+from parcelwise.sources.scratch import scratch_folder
 from parcelwise.sources.tables import read_table, small_table, table_path
 
-RUN_SCHEMA = ddl(SCHEMAS["model_runs"])
-_SAVED_RUN_SCHEMA = f"{RUN_SCHEMA}, encoder_version bigint"
+_ADDED_COLUMNS = {"recipe": "struct<target: string, seed: bigint, history: string>", "encoder_version": "bigint"}
+_SAVED_RUN_SCHEMA = ddl(SCHEMAS["model_runs"] | _ADDED_COLUMNS)
 _MEDIAN_SCHEMA = "feature string, median_value double"
 _RUN_PREFIX = "run-"
 
@@ -42,14 +47,13 @@ class ModelStore:
         """Where one part of a run is published: its ``model``, or what training keeps beside it."""
         return OutputFolder(self.spark, f"{self.root}/{_RUN_PREFIX}{quote(run_name, safe='')}/{part}")
 
-    def save(self, run: Mapping[str, Any], encoder_version: int | None = None) -> None:
-        """Save one row of ``model_runs`` as that run's model, tied to its :meth:`save_encoder` result."""
-        row = {**run, "encoder_version": encoder_version}
-        self._publish_model(run["run_name"], small_table([row], _SAVED_RUN_SCHEMA))
+    def save(self, run: Mapping[str, Any]) -> None:
+        """Save one row of ``model_runs`` as that run's model."""
+        self._publish_model(run["run_name"], small_table([run], _SAVED_RUN_SCHEMA))
 
     def save_all(self, runs: DataFrame) -> None:
         """Save every row of a ``model_runs`` table. Only the names are fetched; tasks copy the rest."""
-        rows = runs.selectExpr("*", "bigint(NULL) AS encoder_version")
+        rows = _as_imported(runs)
         names = (name for (name,) in runs.select("run_name").toLocalIterator())
         saves = (partial(self._publish_model, name, rows.where(rows.run_name == name)) for name in names)
         concurrently(self.spark, *saves)
@@ -66,8 +70,25 @@ class ModelStore:
         names = (unquote(f.removeprefix(_RUN_PREFIX)) for f in folders if f.startswith(_RUN_PREFIX))
         return sorted(name for name in names if self.folder(name, "model").latest())
 
+    def promote(self, model: DeliveryModel, replaced: DeliveryModel) -> None:
+        """Let ``model`` serve in place of ``replaced``, in one step that a stop cannot leave half done."""
+        rows = {"model_runs": model.to_row(), "replaced": replaced.to_row()}
+        self._promotions().publish({name: small_table([row], _SAVED_RUN_SCHEMA) for name, row in rows.items()})
+
+    def last_promotion(self) -> tuple[DeliveryModel, DeliveryModel] | None:
+        """The promoted model and the one that it replaced."""
+        latest = self._promotions().latest()
+        if latest is None:
+            return None
+        return tuple(DeliveryModel.from_row(latest.read(name).first()) for name in ("model_runs", "replaced"))
+
+    def _promotions(self) -> OutputFolder:
+        return OutputFolder(self.spark, f"{self.root}/serving")
+
     def default_name(self) -> str | None:
-        """The run that serves when none is named."""
+        """The run that serves when none is named: the promoted one, or else the most preferred."""
+        if promotion := self.last_promotion():
+            return promotion[0].run_name
         return next((name for name in SERVING_PREFERENCE if self.folder(name, "model").latest()), None)
 
     def version(self, run_name: str) -> Version:
@@ -77,15 +98,23 @@ class ModelStore:
             raise ModelNotFoundError(f"No model named {run_name!r} in {self.root}")
         return latest
 
-    def runs(self, names: Sequence[str] | None = None) -> DataFrame:
-        """The named models, or all of them, as a ``model_runs`` table."""
-        versions = map(self.version, self.run_names() if names is None else names)
+    def runs(self) -> DataFrame:
+        """All models as a ``model_runs`` table. A promoted model stands for its name."""
+        current = {name: self.version(name) for name in self.run_names()}
+        if promoted := self._promotions().latest():
+            current[promoted.read("model_runs").select("run_name").first()[0]] = promoted
+        return self._read(*current.values())
+
+    def _read(self, *versions: Version) -> DataFrame:
         paths = [table_path(version.path, "model_runs") for version in versions]
-        return self.spark.read.schema(RUN_SCHEMA).parquet(*paths)
+        return self.spark.read.schema(_SAVED_RUN_SCHEMA).parquet(*paths)
 
     def load(self, run_name: str | None = None) -> DeliveryModel:
-        """The named model, or the one that serves by default."""
-        return pick_model(self.runs(None if run_name is None else [run_name]), run_name)
+        """The model last saved under a name, or the one that serves by default."""
+        if run_name is not None:
+            return pick_model(self._read(self.version(run_name)), run_name)
+        promotion = self.last_promotion()
+        return promotion[0] if promotion else pick_model(self.runs())
 
     def save_encoder(self, run_name: str, encoder: FeatureEncoder) -> int:
         """Save the vocabulary and medians that a run is trained with, and return their version."""
@@ -93,23 +122,51 @@ class ModelStore:
         tables = {"vocabulary": encoder.vocabulary.table, "medians": small_table(medians, _MEDIAN_SCHEMA)}
         return self.folder(run_name, "encoder").publish(tables).number
 
-    def load_encoder(self, run_name: str) -> FeatureEncoder | None:
-        """The encoder that the run's current model was trained with; None for an imported model."""
-        wanted = self.version(run_name).read("model_runs").first().encoder_version
-        for version in self.folder(run_name, "encoder").versions():
-            if version.number == wanted:
-                medians = dict(version.read("medians").collect())
-                return FeatureEncoder(Vocabulary.from_table(version.read("vocabulary")), medians)
+    def load_encoder(self, model: DeliveryModel) -> FeatureEncoder | None:
+        """The encoder that a loaded model was trained with; None for an imported model."""
+        for version in self.folder(model.run_name, "encoder").versions():
+            if version.number == model.encoder_version:
+                vocabulary, medians = Vocabulary.from_table(version.read("vocabulary")), version.read("medians")
+                return FeatureEncoder(vocabulary, dict(medians.collect()), numeric_among(model.feature_cols))
         return None
 
 
+def store_or_scratch(spark: SparkSession, model_dir: str | None = None) -> ModelStore:
+    """The store at ``model_dir``, or a new one in scratch space."""
+    return ModelStore(spark, model_dir or scratch_folder(spark, "models"))
+
+
+def _as_imported(runs: DataFrame) -> DataFrame:
+    return runs.selectExpr("*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in _ADDED_COLUMNS.items()))
+
+
 def stored_runs(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The models in the store at ``model_dir``, or without one the ``model_runs`` input table."""
-    return ModelStore(spark, model_dir).runs() if model_dir else read_table(spark, data_dir, "model_runs")
+    if model_dir:
+        return ModelStore(spark, model_dir).runs()
+    return _as_imported(read_table(spark, data_dir, "model_runs"))
+
+
+def servable_runs(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Those of :func:`stored_runs` that predict delivery days."""
+    return stored_runs(spark, data_dir, model_dir).where("recipe IS NULL OR recipe.target = 'delivery_days'")
+
+
+def runs_by_recipe(runs: DataFrame) -> dict[DataRecipe, DataFrame]:
+    """:func:`stored_runs`, divided by the data that they learnt from."""
+    names: dict[DataRecipe, list[str]] = {}
+    for run_name, recipe in runs.select("run_name", "recipe").toLocalIterator():
+        names.setdefault(DataRecipe(*recipe or ()), []).append(run_name)
+    return {recipe: runs.where(runs.run_name.isin(own)) for recipe, own in names.items()} or {DataRecipe(): runs}
 
 
 def load_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, run_name: str | None = None
 ) -> DeliveryModel:
-    """One stored model. Its absence is an error."""
-    return pick_model(stored_runs(spark, data_dir, model_dir), run_name)
+    """One stored model of delivery days. Its absence is an error, and so is a model of another target."""
+    if not model_dir:
+        return pick_model(read_table(spark, data_dir, "model_runs"), run_name)
+    model = ModelStore(spark, model_dir).load(run_name)
+    if model.recipe.target != "delivery_days":
+        raise ValueError(f"Run {model.run_name!r} predicts {model.recipe.target}, not delivery days")
+    return model

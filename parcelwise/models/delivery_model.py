@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from parcelwise.feature_spec import FEATURES
+from parcelwise.feature_spec import FEATURES, DataRecipe, checked_features
 from parcelwise.functions.numeric import Bounds
 from parcelwise.models.network import Layer
 
@@ -27,7 +27,11 @@ class ModelNotFoundError(LookupError):
 
 @dataclass(frozen=True, eq=False)
 class DeliveryModel:
-    """A network with the scaler it expects and the range its predictions are clamped to."""
+    """A network with the scaler it expects and the range its predictions are clamped to.
+
+    ``recipe`` rebuilds the data it learnt from, and ``encoder_version`` finds its codes and medians in a
+    model store. A row of ``model_runs`` has neither, and gets the default recipe.
+    """
 
     run_name: str
     layers: Sequence[Layer]
@@ -36,6 +40,9 @@ class DeliveryModel:
     clip: Bounds | None = None
     train_losses: Sequence[float] = ()
     val_losses: Sequence[float] = ()
+    feature_cols: tuple[str, ...] = FEATURES
+    recipe: DataRecipe = DataRecipe()
+    encoder_version: int | None = None
 
     @property
     def n_parameters(self) -> int:
@@ -44,8 +51,6 @@ class DeliveryModel:
     @classmethod
     def from_row(cls, row: Row) -> DeliveryModel:
         """Build from a row of ``model_runs``. Predictions are clamped only if it has both bounds."""
-        if tuple(row.feature_cols) != FEATURES:
-            raise ValueError(f"Run {row.run_name!r} takes other features than this library builds")
         bounds = (row.clip_low, row.clip_high)
         has_bounds = all(bound is not None and not math.isnan(bound) for bound in bounds)
         model = cls(
@@ -56,19 +61,22 @@ class DeliveryModel:
             Bounds(*bounds) if has_bounds else None,
             row.train_losses,
             row.val_losses,
+            checked_features(row.feature_cols),
+            DataRecipe(*row.asDict().get("recipe") or ()),
+            row.asDict().get("encoder_version"),
         )
         if model.n_parameters > MAX_SHIPPED_PARAMETERS:
             raise ValueError(f"Run {row.run_name!r} is too large to send to every task")
         return model
 
     def to_row(self) -> dict[str, Any]:
-        """The model as a row of ``model_runs``."""
+        """The model as a row of ``model_runs``, with its recipe and encoder version."""
         clip_low, clip_high = self.clip or (None, None)
         return {
             "run_name": self.run_name,
             "hidden_dim": len(self.layers[0].bias),
             "num_hidden": len(self.layers) - 1,
-            "feature_cols": list(FEATURES),
+            "feature_cols": list(self.feature_cols),
             "scaler_mean": list(self.scaler_mean),
             "scaler_scale": list(self.scaler_scale),
             "layers": [{"weight": weight.tolist(), "bias": bias.tolist()} for weight, bias in self.layers],
@@ -76,6 +84,8 @@ class DeliveryModel:
             "clip_high": clip_high,
             "train_losses": list(self.train_losses),
             "val_losses": list(self.val_losses),
+            "recipe": self.recipe._asdict(),
+            "encoder_version": self.encoder_version,
         }
 
 

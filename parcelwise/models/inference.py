@@ -1,6 +1,6 @@
 """The network as Spark columns.
 
-These Arrow UDFs are the only Python that scoring runs. Just the feature array crosses over to the
+These Arrow UDFs are all the Python that a prediction takes. Just the feature array crosses over to the
 worker, where a batch costs a few matrix products; clamping, rounding and naming stay in the JVM.
 Unpack their arrays with ``posexplode_outer``: for a plain explode the optimizer adds an emptiness
 filter, which runs the network a second time.
@@ -19,28 +19,34 @@ from pyspark.sql import functions as F
 from parcelwise.feature_spec import FEATURES
 from parcelwise.functions.sql import array_of
 from parcelwise.models.delivery_model import DeliveryModel
-from parcelwise.models.network import outputs, outputs_and_gradients, to_lists, to_matrix
+from parcelwise.models.network import Inputs, Layer, outputs, outputs_and_gradients, to_lists, to_matrix
 
 N_FEATURES = len(FEATURES)
 
 _EXPLANATION = "output double, scaled array<double>, gradient array<double>, leaders array<int>"
 
 
-def _parts(models: Sequence[DeliveryModel]) -> list[tuple]:
-    """What a task needs of each model, as plain arrays."""
-    return [(m.layers, np.array(m.scaler_mean), np.array(m.scaler_scale)) for m in models]
+def _parts(models: Sequence[DeliveryModel], given: Sequence[str] = FEATURES) -> list[tuple[Sequence[Layer], Inputs]]:
+    """What a task needs of each model, as plain arrays, if it is ``given`` these features."""
+
+    def inputs(model: DeliveryModel) -> Inputs:
+        columns = [given.index(name) for name in model.feature_cols]
+        return Inputs(*map(np.array, (columns, model.scaler_mean, model.scaler_scale)))
+
+    return [(model.layers, inputs(model)) for model in models]
 
 
 def outputs_from_prepared(models: Sequence[DeliveryModel]) -> Column:
     """The array of each model's unclamped output for feature columns that are already standardised."""
-    networks = [model.layers for model in models]
+    used = [name for name in FEATURES if any(name in model.feature_cols for model in models)]
+    parts = _parts(models, used)
 
     @F.arrow_udf("array<double>")
     def network_outputs(features: pa.Array) -> pa.Array:
-        inputs = to_matrix(features, N_FEATURES)
-        return to_lists(np.column_stack([outputs(layers, inputs) for layers in networks]))
+        scaled = to_matrix(features, len(used))
+        return to_lists(np.column_stack([outputs(layers, scaled[:, inputs.columns]) for layers, inputs in parts]))
 
-    return network_outputs(F.expr(array_of(FEATURES)))
+    return network_outputs(F.expr(array_of(used)))
 
 
 def outputs_from_raw(models: Sequence[DeliveryModel], features: str) -> Column:
@@ -50,8 +56,7 @@ def outputs_from_raw(models: Sequence[DeliveryModel], features: str) -> Column:
     @F.arrow_udf("array<double>")
     def network_outputs(features: pa.Array) -> pa.Array:
         raw = to_matrix(features, N_FEATURES)
-        results = [outputs(layers, (raw - mean) / scale) for layers, mean, scale in parts]
-        return to_lists(np.column_stack(results))
+        return to_lists(np.column_stack([outputs(layers, inputs.of(raw)) for layers, inputs in parts]))
 
     return network_outputs(features)
 
@@ -64,9 +69,9 @@ def output_of_named_run(models: Sequence[DeliveryModel], run_name: str, features
     def network_output(names: pa.Array, features: pa.Array) -> pa.Array:
         raw, result = to_matrix(features, N_FEATURES), np.empty(len(names))
         for name in names.unique():
-            layers, mean, scale = parts[name.as_py()]
+            layers, inputs = parts[name.as_py()]
             chosen = pc.equal(names, name).to_numpy(zero_copy_only=False)
-            result[chosen] = outputs(layers, (raw[chosen] - mean) / scale)
+            result[chosen] = outputs(layers, inputs.of(raw[chosen]))
         return pa.array(result)
 
     return network_output(run_name, features)
@@ -78,12 +83,13 @@ def explanation(model: DeliveryModel, features: str, n_leaders: int) -> Column:
     It holds the unclamped ``output``, the ``scaled`` inputs, the output's ``gradient`` by them, and
     ``leaders``: the indexes of the largest absolute products of the two, ties in feature order.
     """
-    ((layers, mean, scale),) = _parts([model])
+    ((layers, inputs),) = _parts([model])
 
     @F.arrow_udf(_EXPLANATION)
     def explain_network(features: pa.Array) -> pa.Array:
-        scaled = (to_matrix(features, N_FEATURES) - mean) / scale
+        scaled = inputs.of(to_matrix(features, N_FEATURES))
         output, gradient = outputs_and_gradients(layers, scaled)
+        scaled, gradient = (inputs.spread(values, N_FEATURES) for values in (scaled, gradient))
         leaders = np.argsort(-np.abs(scaled * gradient), kind="stable")[:, :n_leaders]
         return pa.StructArray.from_arrays(
             [pa.array(output), to_lists(scaled), to_lists(gradient), to_lists(leaders.astype("int32"))],

@@ -18,6 +18,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The customary decay rates and stabiliser of Adam (Kingma and Ba, 2015).
 ADAM_BETA1, ADAM_BETA2, ADAM_EPSILON = 0.9, 0.999, 1e-8
+# Leaves room to standardise and weigh an input without overflow.
+LARGEST_INPUT = 1e290
 
 
 class Layer(NamedTuple):
@@ -27,6 +29,26 @@ class Layer(NamedTuple):
     bias: np.ndarray
 
 
+class Inputs(NamedTuple):
+    """Which ``columns`` of the raw features a network takes, and how they are standardised."""
+
+    columns: np.ndarray
+    mean: np.ndarray
+    scale: np.ndarray
+
+    def of(self, raw: np.ndarray) -> np.ndarray:
+        """The network's inputs. A row that would overflow into NaN is shrunk, keeping its direction."""
+        chosen = raw[:, self.columns]
+        excess = np.maximum(np.abs(chosen).max(axis=1, keepdims=True) / LARGEST_INPUT, 1)
+        return (chosen / excess - self.mean) / self.scale
+
+    def spread(self, values: np.ndarray, width: int) -> np.ndarray:
+        """One value per input as one per raw feature, with 0 for those that the network does not take."""
+        widened = np.zeros((len(values), width))
+        widened[:, self.columns] = values
+        return widened
+
+
 def layer_views(parameters: np.ndarray, sizes: Sequence[int]) -> list[Layer]:
     """Layers between the given numbers of units that share memory with the flat ``parameters``."""
     layers, start = [], 0

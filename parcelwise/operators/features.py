@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-from typing import Literal, NamedTuple
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from parcelwise.feature_spec import CODE_SOURCES
+from parcelwise.feature_spec import CODE_SOURCES, History
 from parcelwise.functions.temporal import days_between, hours_between
-from parcelwise.operators.items import product_catalog, with_item_profile
+from parcelwise.operators.items import item_lines, product_catalog, with_item_profile
 from parcelwise.operators.orders import (
     APPROVED,
+    DELIVERED,
     ESTIMATE,
+    IS_LATE,
     IS_MODELLED,
     IS_OPEN,
     PURCHASED,
     model_cohort,
     with_customer_state,
 )
-from parcelwise.operators.seller_history import SELLER_FEATURES, all_time_history, history_at_approval
-
-History = Literal["all_time", "as_of"]
+from parcelwise.operators.seller_history import SELLER_FEATURES, all_time_history, with_history_at_approval
 
 _FEATURE_COLUMNS = (
     "order_id",
@@ -42,6 +43,7 @@ _FEATURE_COLUMNS = (
     "primary_seller_id",
     "primary_seller_state",
 )
+_OUTCOME_COLUMNS = (f"{days_between(APPROVED, DELIVERED)} AS delivery_days", f"int({IS_LATE}) AS is_late")
 
 
 class FeatureTables(NamedTuple):
@@ -55,10 +57,12 @@ class FeatureTables(NamedTuple):
     category_translation: DataFrame
 
 
-def _profiled(orders: DataFrame, tables: FeatureTables) -> DataFrame:
-    catalog = product_catalog(tables.products, tables.category_translation)
-    located = with_customer_state(orders, tables.customers)
-    return with_item_profile(located, tables.order_items, catalog)
+def _lines(tables: FeatureTables) -> DataFrame:
+    return item_lines(tables.order_items, product_catalog(tables.products, tables.category_translation))
+
+
+def _profiled(tables: FeatureTables, which: str, lines: DataFrame) -> DataFrame:
+    return with_item_profile(with_customer_state(tables.market_orders.where(which), tables.customers), lines)
 
 
 def _with_primary_seller(orders: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -66,53 +70,54 @@ def _with_primary_seller(orders: DataFrame, sellers: DataFrame) -> DataFrame:
     return orders.join(sellers.withColumnsRenamed(names), "primary_seller_id", "left")
 
 
-def _sellers_with_history(tables: FeatureTables) -> DataFrame:
+def _sellers_with_history(tables: FeatureTables, items: DataFrame) -> DataFrame:
     """State and record in one table, so that orders are matched to sellers only once.
 
     The outer join also makes this side of that match arrive through a shuffle of its own, which
     adaptive execution needs in order to split the orders of a dominant seller.
     """
-    history = all_time_history(model_cohort(tables.market_orders), tables.order_items)
+    history = all_time_history(model_cohort(tables.market_orders), items)
     return history.join(tables.sellers, "seller_id", "full")
 
 
-def order_features(tables: FeatureTables, history: History = "all_time") -> DataFrame:
+def _described(tables: FeatureTables, which: str, history: History) -> DataFrame:
+    """The orders that meet the condition ``which``, with their items' summary and their seller's record."""
+    lines = _lines(tables)
+    orders = _profiled(tables, which, lines)
+    if history == "all_time":
+        return _with_primary_seller(orders, _sellers_with_history(tables, lines))
+    if history == "as_of":
+        informed = with_history_at_approval(orders, model_cohort(tables.market_orders), lines)
+        return _with_primary_seller(informed, tables.sellers)
+    raise ValueError(f"history must be 'all_time' or 'as_of', not {history!r}")
+
+
+def order_features(tables: FeatureTables, history: History = "all_time", also: Sequence[str] = ()) -> DataFrame:
     """One row per model-cohort order with items: features, ``delivery_days`` and ``is_late``.
 
     Nothing is imputed or encoded yet. With ``history="as_of"`` the two seller features use only
     deliveries made before the order's approval, so they reveal nothing about its own outcome.
+    ``also`` names further columns of the order table to keep.
     """
-    cohort = model_cohort(tables.market_orders)
-    orders = _profiled(cohort, tables)
-    if history == "all_time":
-        orders = _with_primary_seller(orders, _sellers_with_history(tables))
-    elif history == "as_of":
-        known = history_at_approval(cohort, tables.order_items).select("order_id", *SELLER_FEATURES)
-        orders = _with_primary_seller(orders.join(known, "order_id"), tables.sellers)
-    else:
-        raise ValueError(f"history must be 'all_time' or 'as_of', not {history!r}")
-    return orders.selectExpr(*_FEATURE_COLUMNS, "delivery_days", "int(is_late) AS is_late")
+    return _described(tables, IS_MODELLED, history).selectExpr(*_FEATURE_COLUMNS, *_OUTCOME_COLUMNS, *also)
 
 
 def text_features(tables: FeatureTables) -> DataFrame:
     """Only the category and both states of :func:`order_features`, which need no seller history."""
-    orders = _with_primary_seller(_profiled(model_cohort(tables.market_orders), tables), tables.sellers)
+    orders = _with_primary_seller(_profiled(tables, IS_MODELLED, _lines(tables)), tables.sellers)
     return orders.select("order_id", *CODE_SOURCES.values())
 
 
-def open_order_features(tables: FeatureTables, with_cohort: bool = False) -> DataFrame:
-    """The same features, and the approval time, for orders with items that are still on their way.
+def open_order_features(tables: FeatureTables) -> DataFrame:
+    """The same features, and the approval time, for orders with items that are still on their way."""
+    # Few items are left. Shuffling them anyway leaves adaptive execution free to split the join.
+    items = tables.order_items.join(tables.market_orders.where(IS_OPEN), "order_id", "left_semi").hint("rebalance")
+    orders = _profiled(tables, IS_OPEN, _lines(tables._replace(order_items=items)))
+    sellers = _sellers_with_history(tables, tables.order_items)
+    return _with_primary_seller(orders, sellers).selectExpr(*_FEATURE_COLUMNS, APPROVED)
 
-    ``with_cohort`` builds the model cohort's rows in the same pass; ``is_open`` tells the two apart.
-    """
-    sellers = _sellers_with_history(tables)
-    if with_cohort:
-        orders = tables.market_orders.where(f"({IS_OPEN}) OR ({IS_MODELLED})")
-    else:
-        orders = tables.market_orders.where(IS_OPEN)
-        # Few items are left. Shuffling them anyway leaves adaptive execution free to split the join.
-        items = tables.order_items.join(orders, "order_id", "left_semi").hint("rebalance")
-        tables = tables._replace(order_items=items)
-    return _with_primary_seller(_profiled(orders, tables), sellers).selectExpr(
-        *_FEATURE_COLUMNS, APPROVED, f"{IS_OPEN} AS is_open"
-    )
+
+def cohort_and_open_features(tables: FeatureTables, history: History = "all_time") -> DataFrame:
+    """The rows of :func:`order_features` and :func:`open_order_features` in one pass, told by ``is_open``."""
+    orders = _described(tables, f"({IS_OPEN}) OR ({IS_MODELLED})", history)
+    return orders.selectExpr(*_FEATURE_COLUMNS, *_OUTCOME_COLUMNS, APPROVED, f"{IS_OPEN} AS is_open")

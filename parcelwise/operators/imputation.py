@@ -25,7 +25,8 @@ def fit_medians(
     Null and NaN are skipped while infinities count. A median that is not finite is left out.
     """
     medians: dict[str, dict[str, float]] = {}
-    for (part, column), (_, (median,)) in exact_quantiles(rows, columns, [0.5], by).items():
+    found = exact_quantiles(rows, columns, [0.5], by) if columns else {}
+    for (part, column), (_, (median,)) in found.items():
         if math.isfinite(median):
             medians.setdefault(part, {})[column] = median
     return medians

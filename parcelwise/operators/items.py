@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from parcelwise.functions.numeric import total
 from parcelwise.functions.sql import named
 from parcelwise.functions.temporal import days_between
-from parcelwise.operators.orders import APPROVED, IS_DELIVERED
+from parcelwise.operators.orders import APPROVED, IS_DELIVERED, item_rows
 
 UNKNOWN_CATEGORY = "unknown"
 
@@ -70,7 +70,7 @@ def order_lines(items: DataFrame, segment: str) -> DataFrame:
     return (
         items.where(f"{segment} IS NOT NULL")
         .groupBy("order_id", segment)
-        .agg(*named(n_item_rows="count(*)", item_revenue=total("price")))
+        .agg(*named(n_item_rows=f"sum({item_rows(items)})", item_revenue=total("price")))
     )
 
 
@@ -79,14 +79,47 @@ def primary_sellers(items: DataFrame) -> DataFrame:
     return items.groupBy("order_id").agg(*named(primary_seller_id=_PRIMARY_SELLER))
 
 
-def _basket_totals(items: DataFrame) -> DataFrame:
-    per_seller = items.groupBy("order_id", "seller_id").agg(
-        *named(
-            price="sum(price)",
-            freight="sum(freight_value)",
-            n_item_rows="count(*)",
-            order_item_id="min(order_item_id)",
-            deadline="min(shipping_limit_date)",
+def item_lines(items: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The items merged per order, seller and category, with all that features and reports need of them.
+
+    Amounts and weights are summed, positions and deadlines are the lowest, and ``listed`` tells known
+    products. Lines can stand in for item rows, and all their uses in one query share one read of the items.
+    """
+    lines = (
+        with_product(items, catalog.selectExpr("*", "true AS listed"))
+        .groupBy("order_id", "seller_id", "category", "listed")
+        .agg(
+            *named(
+                n_item_rows="count(*)",
+                price="sum(price)",
+                freight_value="sum(freight_value)",
+                product_weight_g="sum(product_weight_g)",
+                order_item_id="min(order_item_id)",
+                shipping_limit_date="min(shipping_limit_date)",
+            )
+        )
+    )
+    # Nothing is pruned or pushed through a generator, so every use plans the same shuffle and reuses it.
+    return lines.selectExpr("inline(array(struct(*)))")
+
+
+def _baskets(lines: DataFrame) -> DataFrame:
+    # A listed product without a translation votes for 'unknown'; an unlisted one does not vote.
+    per_seller = (
+        lines.repartition("order_id")
+        .select("*", *named(vote=f"if(listed, coalesce(category, '{UNKNOWN_CATEGORY}'), NULL)"))
+        .select("*", *named(votes="sum(if(listed, n_item_rows, 0)) OVER (PARTITION BY order_id, vote)"))
+        .groupBy("order_id", "seller_id")
+        .agg(
+            *named(
+                price="sum(price)",
+                freight="sum(freight_value)",
+                weight="sum(product_weight_g)",
+                n_item_rows="sum(n_item_rows)",
+                order_item_id="min(order_item_id)",
+                deadline="min(shipping_limit_date)",
+                favourite="min(struct(-votes, vote))",
+            )
         )
     )
     return per_seller.groupBy("order_id").agg(
@@ -97,37 +130,23 @@ def _basket_totals(items: DataFrame) -> DataFrame:
             n_sellers="count(seller_id)",
             primary_seller_id=_PRIMARY_SELLER,
             first_deadline="min(deadline)",
-        )
-    )
-
-
-def _basket_contents(items: DataFrame, catalog: DataFrame) -> DataFrame:
-    # A listed product without a translation votes for 'unknown'; an unlisted one does not vote.
-    per_category = (
-        with_product(items, catalog.fillna({"category": UNKNOWN_CATEGORY}))
-        .groupBy("order_id", "category")
-        .agg(*named(votes="count(category)", weight="sum(product_weight_g)"))
-    )
-    return per_category.groupBy("order_id").agg(
-        *named(
             total_weight_g=total("weight"),
-            category_mode=f"coalesce(min(struct(-votes, category)).category, '{UNKNOWN_CATEGORY}')",
+            category_mode=f"coalesce(min(favourite).vote, '{UNKNOWN_CATEGORY}')",
         )
     )
 
 
-def with_item_profile(orders: DataFrame, items: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Keep the orders that have items and add a summary of those.
+def with_item_profile(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Keep the orders that have :func:`item_lines` and add a summary of those.
 
     The columns are ``total_price``, ``total_freight``, ``n_items``, ``n_sellers``,
     ``primary_seller_id``, ``total_weight_g``, ``category_mode`` (the commonest category, ties to the
     first in code-point order) and ``shipping_slack_days`` (from approval to the earliest deadline).
-    Distinct sellers and category votes are counted in two steps with fixed-size buffers, so no task
+    Distinct sellers and category votes are counted in steps with fixed-size buffers, so no task
     holds the item list of an order.
     """
     return (
-        orders.join(_basket_totals(items), "order_id")
-        .join(_basket_contents(items, catalog), "order_id")
+        orders.join(_baskets(lines), "order_id")
         .select("*", *named(shipping_slack_days=days_between(APPROVED, "first_deadline")))
         .drop("first_deadline")
     )

@@ -15,6 +15,16 @@ from parcelwise.operators.preparation import FeatureEncoder
 from parcelwise.operators.segments import by_dimension
 
 
+def with_prediction(features: DataFrame, encoder: FeatureEncoder, model: DeliveryModel, name: str) -> DataFrame:
+    """Add the model's clamped prediction as ``name``. Gaps are filled for the model only."""
+    return (
+        encoder.transform(features.selectExpr("*", "struct(*) AS given"))
+        .select("given", *named(features=array_of(f"double({feature})" for feature in FEATURES)))
+        .withColumn("outputs", outputs_from_raw([model], "features"))
+        .selectExpr("given.*", f"{clamp('outputs[0]', model.clip)} AS {name}")
+    )
+
+
 def forecast_orders(features: DataFrame, encoder: FeatureEncoder, model: DeliveryModel) -> DataFrame:
     """Per open order: ``predicted_days``, the date it is ``expected_by`` and whether it is ``at_risk``.
 
@@ -22,21 +32,15 @@ def forecast_orders(features: DataFrame, encoder: FeatureEncoder, model: Deliver
     filled for the model only: it is reported as null and puts the order at no risk. The order's
     category, state and seller are kept for :func:`risk_by_segment`.
     """
-    complete = encoder.transform(features.selectExpr("*", "estimated_days AS promised_days"))
-    return (
-        complete.select("*", *named(features=array_of(f"double({name})" for name in FEATURES)))
-        .withColumn("outputs", outputs_from_raw([model], "features"))
-        .select("*", *named(predicted_days=clamp("outputs[0]", model.clip)))
-        .selectExpr(
-            "order_id",
-            "predicted_days",
-            f"{date_after(APPROVED, 'predicted_days')} AS expected_by",
-            "promised_days AS estimated_days",
-            "coalesce(predicted_days > promised_days, false) AS at_risk",
-            "category_mode",
-            "customer_state",
-            "primary_seller_id",
-        )
+    return with_prediction(features, encoder, model, "predicted_days").selectExpr(
+        "order_id",
+        "predicted_days",
+        f"{date_after(APPROVED, 'predicted_days')} AS expected_by",
+        "estimated_days",
+        "coalesce(predicted_days > estimated_days, false) AS at_risk",
+        "category_mode",
+        "customer_state",
+        "primary_seller_id",
     )
 
 

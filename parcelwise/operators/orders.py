@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parcelwise.functions.numeric import percent, ratio, total
-from parcelwise.functions.sql import named
+from parcelwise.functions.sql import named, timestamp
 from parcelwise.functions.temporal import MICROS_PER_DAY, days_between, micros_between, period_start
 from parcelwise.operators.histogram import equal_width_histogram
 
 PURCHASED = "order_purchase_timestamp"
 APPROVED = "order_approved_at"
+HANDOVER = "order_delivered_carrier_date"
 DELIVERED = "order_delivered_customer_date"
 ESTIMATE = "order_estimated_delivery_date"
 
@@ -50,6 +54,22 @@ def model_cohort(orders: DataFrame) -> DataFrame:
     return delivered_orders(orders.where(IS_APPROVED))
 
 
+def latest_event(orders: DataFrame) -> datetime | None:
+    """The last purchase, approval or delivery that ``orders`` knows of."""
+    return orders.selectExpr(f"max(greatest({PURCHASED}, {APPROVED}, {DELIVERED}))").first()[0]
+
+
+def orders_as_of(orders: DataFrame, moment: datetime) -> DataFrame:
+    """The orders approved by ``moment``, as they stood then: one delivered later is still shipped."""
+    underway = F.expr(f"{DELIVERED} > {timestamp(moment)}")
+    return orders.where(f"{APPROVED} <= {timestamp(moment)}").withColumns(
+        {
+            "order_status": F.when(underway & F.expr(HAS_DELIVERED_STATUS), "shipped").otherwise(orders.order_status),
+            DELIVERED: F.when(~underway, orders[DELIVERED]),
+        }
+    )
+
+
 def having_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The orders with at least one item row."""
     return orders.join(items.select("order_id").distinct(), "order_id", "left_semi")
@@ -64,10 +84,15 @@ def with_customer_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return orders.join(customers.select("customer_id", "customer_state"), "customer_id", "left")
 
 
+def item_rows(items: DataFrame) -> str:
+    """How many item rows a row of ``items`` stands for: one, unless they were merged into lines."""
+    return "n_item_rows" if "n_item_rows" in items.columns else "1L"
+
+
 def item_totals(items: DataFrame) -> DataFrame:
     """Per order: ``revenue``, ``freight`` and ``n_items``. Missing amounts add nothing."""
     return items.groupBy("order_id").agg(
-        *named(revenue=total("price"), freight=total("freight_value"), n_items="count(*)")
+        *named(revenue=total("price"), freight=total("freight_value"), n_items=f"sum({item_rows(items)})")
     )
 
 

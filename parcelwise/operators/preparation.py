@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal
+from functools import partial
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 
-from parcelwise.feature_spec import FEATURES
+from parcelwise.feature_spec import FEATURES, NUMERIC_FEATURES, DataRecipe, Target, checked_features, numeric_among
 from parcelwise.functions.numeric import Bounds, clamp
 from parcelwise.functions.sql import array_of, double, named
 from parcelwise.operators.encoding import Vocabulary
@@ -15,19 +17,29 @@ from parcelwise.operators.imputation import Medians, fit_medians, impute, impute
 from parcelwise.operators.outliers import BoundsRule, CentralRange, fit_bounds
 from parcelwise.operators.quantiles import WHOLE_TABLE
 from parcelwise.operators.scaling import Scaler, fit_scaler, standardize
-from parcelwise.operators.splitting import DEFAULT_SEED, IS_TRAIN, SPLITS, assign_split
+from parcelwise.operators.splitting import IS_TRAIN, SPLITS, assign_split
 from parcelwise.session import concurrently
 from parcelwise.sources.scratch import materialize
 
-Target = Literal["delivery_days", "is_late"]
+FillFrom = Literal["own_split", "train", "train_or_zero"]
+
+_TARGET_VALUES = {
+    "delivery_days": "delivery_days",
+    "delay_days": "delivery_days - estimated_days",
+    "is_late": "is_late",
+}
 
 
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """What turns rows of the feature table into complete numbers: a vocabulary and fill values."""
+    """What turns rows of the feature table into complete numbers: a vocabulary and fill values.
+
+    Only the numeric features in ``filled`` have their gaps filled.
+    """
 
     vocabulary: Vocabulary
     medians: Medians
+    filled: tuple[str, ...] = NUMERIC_FEATURES
 
     @classmethod
     def fit(cls, features: DataFrame) -> FeatureEncoder:
@@ -39,7 +51,7 @@ class FeatureEncoder:
 
     def transform(self, features: DataFrame) -> DataFrame:
         """Add the codes and fill the gaps. A row that needs a median that is missing drops."""
-        return impute(self.vocabulary.encode(features), self.medians)
+        return impute(self.vocabulary.encode(features), self.medians, self.filled)
 
 
 @dataclass(frozen=True)
@@ -55,6 +67,11 @@ class PreparedDataset:
     encoder: FeatureEncoder
     scaler: Scaler
     clip: Bounds | None
+    recipe: DataRecipe
+
+    @property
+    def feature_cols(self) -> tuple[str, ...]:
+        return self.scaler.columns
 
     @property
     def examples(self) -> DataFrame:
@@ -64,45 +81,62 @@ class PreparedDataset:
 
 def prepare_dataset(
     features: DataFrame,
-    target: Target = "delivery_days",
-    seed: int = DEFAULT_SEED,
+    recipe: DataRecipe = DataRecipe(),
+    feature_cols: Sequence[str] = FEATURES,
     clip: Bounds | BoundsRule | None = CentralRange(),
-    fill_from: Literal["own_split", "train"] = "own_split",
+    fill_from: FillFrom = "own_split",
 ) -> PreparedDataset:
-    """Prepare the feature table for predicting ``target``.
+    """Prepare the feature table, built with the recipe's history, for predicting the recipe's target.
 
-    ``clip`` clamps ``delivery_days`` in all splits, to given bounds or to those a rule finds in
-    train; a late flag is never clamped. Codes and scaling are learnt from train. Gaps take the median
-    of the row's own split, or with ``fill_from="train"`` the one that scoring will use.
+    Only ``feature_cols`` are kept, in that order; the other features have no effect, not even on which
+    rows drop. ``clip`` clamps ``delivery_days`` in all splits, to given bounds or to those a rule finds
+    in train; other targets are never clamped. Codes and scaling are learnt from train. Gaps take the
+    median of the row's own split, or with ``fill_from="train"`` the one that scoring will use. A row
+    drops if there is no such median, unless "train_or_zero" fills in 0.
     """
-    if target not in ("delivery_days", "is_late"):
-        raise ValueError(f"target must be 'delivery_days' or 'is_late', not {target!r}")
-    if fill_from not in ("own_split", "train"):
-        raise ValueError(f"fill_from must be 'own_split' or 'train', not {fill_from!r}")
-    labelled = assign_split(features, seed=seed)
+    labelled = assign_split(features, seed=recipe.seed)
+    return prepare_variants(labelled, recipe, [feature_cols], clip, fill_from)[0]
+
+
+def prepare_variants(
+    labelled: DataFrame,
+    recipe: DataRecipe,
+    feature_lists: Sequence[Sequence[str]],
+    clip: Bounds | BoundsRule | None = CentralRange(),
+    fill_from: FillFrom = "own_split",
+) -> list[PreparedDataset]:
+    """As :func:`prepare_dataset` for each list of features, sharing one split and the statistics of it."""
+    if recipe.target not in _TARGET_VALUES:
+        raise ValueError(f"target must be one of {tuple(_TARGET_VALUES)}, not {recipe.target!r}")
+    if fill_from not in get_args(FillFrom):
+        raise ValueError(f"fill_from must be one of {get_args(FillFrom)}, not {fill_from!r}")
+    numeric = numeric_among([name for names in feature_lists for name in checked_features(names)])
     train = labelled.where(IS_TRAIN)
     vocabulary, medians, bounds = concurrently(
-        features.sparkSession,
+        labelled.sparkSession,
         lambda: Vocabulary.fit(train),
-        lambda: fit_medians(labelled if fill_from == "own_split" else train, by="split"),
-        lambda: _target_bounds(train, target, clip),
+        lambda: fit_medians(labelled if fill_from == "own_split" else train, numeric, by="split"),
+        lambda: _target_bounds(train, recipe.target, clip),
     )
-    encoder = FeatureEncoder(vocabulary, medians.get("train", {}))
+    fills = dict.fromkeys(numeric if fill_from == "train_or_zero" else (), 0.0) | medians.get("train", {})
+    raw = ", ".join(name for name in labelled.columns if name != "split")
+    rows = labelled.select("*", *named(target=clamp(_TARGET_VALUES[recipe.target], bounds), raw=f"struct({raw})"))
 
-    rows = labelled.selectExpr(
-        "*", f"{clamp(target, bounds)} AS target", f"struct({', '.join(features.columns)}) AS raw"
-    )
-    scaler = fit_scaler(encoder.transform(train))
-    if fill_from == "train":
-        complete = encoder.transform(rows)
-    else:
-        complete = impute_by_split(vocabulary.encode(rows), medians)
-    ready = standardize(complete.selectExpr("order_id", "split", *FEATURES, "target", "raw"), scaler)
-    return PreparedDataset(ready, encoder, scaler, bounds)
+    def prepare(feature_cols: Sequence[str]) -> PreparedDataset:
+        encoder = FeatureEncoder(vocabulary, fills, numeric_among(feature_cols))
+        scaler = fit_scaler(encoder.transform(train), feature_cols)
+        if fill_from == "own_split":
+            complete = impute_by_split(vocabulary.encode(rows), medians, encoder.filled)
+        else:
+            complete = encoder.transform(rows)
+        ready = standardize(complete.selectExpr("order_id", "split", *feature_cols, "target", "raw"), scaler)
+        return PreparedDataset(ready, encoder, scaler, bounds, recipe)
+
+    return concurrently(labelled.sparkSession, *(partial(prepare, names) for names in feature_lists))
 
 
 def _target_bounds(train: DataFrame, target: Target, clip: Bounds | BoundsRule | None) -> Bounds | None:
-    if target == "is_late" or clip is None:
+    if target != "delivery_days" or clip is None:
         return None
     if isinstance(clip, tuple):
         return Bounds(*clip)
@@ -116,7 +150,7 @@ def dataset_summary(prepared: PreparedDataset) -> DataFrame:
     return prepared.rows.groupBy("split").agg(
         *named(
             n_rows="count(*)",
-            n_features=str(len(FEATURES)),
+            n_features=str(len(prepared.feature_cols)),
             clip_low=double(low),
             clip_high=double(high),
             target_min="double(min(target))",
@@ -133,10 +167,10 @@ def manifest(prepared: PreparedDataset) -> DataFrame:
         *named(
             n_total="count(*)",
             **{f"n_{split}": f"count_if(split = '{split}')" for split in SPLITS},
-            feature_cols=array_of(map(repr, FEATURES)),
+            feature_cols=array_of(map(repr, prepared.feature_cols)),
             scaler_mean=array_of(map(double, prepared.scaler.mean)),
             scaler_scale=array_of(map(double, prepared.scaler.scale)),
-            train_medians=array_of(double(prepared.encoder.medians.get(name)) for name in FEATURES),
+            train_medians=array_of(map(double, map(prepared.encoder.medians.get, prepared.feature_cols))),
             clip_low=double(low),
             clip_high=double(high),
         )

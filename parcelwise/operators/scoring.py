@@ -121,13 +121,14 @@ def input_drift(valid: DataFrame, model: DeliveryModel) -> DataFrame:
     On the data the scaler was fitted to, ``mean_shift`` is 0 and ``spread_ratio`` is 1.
     """
     mean, scale = (array_of(map(double, values)) for values in (model.scaler_mean, model.scaler_scale))
+    taken = array_of(f"features[{FEATURES.index(name)}]" for name in model.feature_cols)
     return (
-        valid.selectExpr("received_at", "posexplode(features) AS (position, value)")
+        valid.selectExpr("received_at", f"posexplode({taken}) AS (position, value)")
         .select("*", *named(scaled=f"(value - {mean}[position]) / {scale}[position]"))
         .groupBy(*named(request_month=period_start("received_at", "month")), "position")
         .agg(
             *named(
-                feature=name_at(FEATURES, "position"),
+                feature=name_at(model.feature_cols, "position"),
                 n_requests="count(*)",
                 mean_shift="avg(scaled)",
                 spread_ratio="stddev_pop(scaled)",

@@ -47,16 +47,14 @@ def _segment_metrics(outcomes: DataFrame, segment: str, weight: str, revenue: st
     )
 
 
-def category_metrics(
-    items: DataFrame, catalog: DataFrame, outcomes: DataFrame, revenue_basis: RevenueBasis = "order"
-) -> DataFrame:
-    """Per English category: revenue, distinct orders, lateness and reviews.
+def category_metrics(items: DataFrame, outcomes: DataFrame, revenue_basis: RevenueBasis = "order") -> DataFrame:
+    """Per English ``category``, which ``items`` must carry: revenue, distinct orders, lateness and reviews.
 
     Every item row carries its order's values, so rates weigh item rows and ``revenue`` counts a
     whole order once per row. With ``revenue_basis="item"`` it counts each row's own price instead.
     """
     revenue = {"order": "revenue * n_item_rows", "item": "item_revenue"}[revenue_basis]
-    lines = order_lines(with_product(items, catalog), "category").join(outcomes, "order_id")
+    lines = order_lines(items, "category").join(outcomes, "order_id")
     return _segment_metrics(lines, "category", weight="n_item_rows", revenue=revenue)
 
 

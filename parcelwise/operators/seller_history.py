@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from parcelwise.functions.numeric import ratio
 from parcelwise.functions.sql import named
 from parcelwise.operators.items import order_lines, primary_sellers
-from parcelwise.operators.orders import APPROVED, DELIVERED
+from parcelwise.operators.orders import APPROVED, DELIVERED, item_rows
 from parcelwise.operators.running import running_aggregate
 
 SELLER_FEATURES = ("seller_mean_delivery_days", "seller_late_rate")
@@ -15,15 +15,16 @@ SELLER_FEATURES = ("seller_mean_delivery_days", "seller_late_rate")
 
 def delivery_totals(cohort: DataFrame, items: DataFrame) -> DataFrame:
     """Per seller: the sums behind its record. Totals of disjoint sets of items can be added up."""
+    n_rows = item_rows(items)
     return (
         items.where("seller_id IS NOT NULL")
         .join(cohort, "order_id")
         .groupBy("seller_id")
         .agg(
             *named(
-                n_item_rows="count(*)",
-                total_delivery_days="sum(delivery_days)",
-                n_late_rows="count_if(is_late)",
+                n_item_rows=f"sum({n_rows})",
+                total_delivery_days=f"sum({n_rows} * delivery_days)",
+                n_late_rows=f"sum({n_rows} * int(is_late))",
             )
         )
     )
@@ -50,13 +51,19 @@ def all_time_history(cohort: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def history_at_approval(cohort: DataFrame, items: DataFrame) -> DataFrame:
-    """Per cohort order with items: its primary seller's record from deliveries before its approval.
+    """Per cohort order with items: its primary seller's record from deliveries before its approval."""
+    orders = cohort.join(primary_sellers(items), "order_id").select("order_id", "primary_seller_id", APPROVED)
+    return with_history_at_approval(orders, cohort, items).drop(APPROVED)
+
+
+def with_history_at_approval(orders: DataFrame, cohort: DataFrame, items: DataFrame) -> DataFrame:
+    """Add to ``orders`` the record of their primary seller from the cohort's deliveries before approval.
 
     Approvals and deliveries are laid on one timeline per seller and summed along it, so no order is
     ever paired with the deliveries before it and a dominant seller is spread over many tasks.
     """
-    approvals = cohort.join(primary_sellers(items), "order_id").selectExpr(
-        "primary_seller_id", f"{APPROVED} AS moment", "false AS is_delivery", "order_id"
+    approvals = orders.selectExpr(
+        "primary_seller_id", f"{APPROVED} AS moment", "false AS is_delivery", "order_id", "struct(*) AS approved"
     )
     deliveries = cohort.join(order_lines(items, "seller_id"), "order_id").selectExpr(
         "seller_id AS primary_seller_id",
@@ -74,4 +81,4 @@ def history_at_approval(cohort: DataFrame, items: DataFrame) -> DataFrame:
         order=["moment", "is_delivery", "order_id"],
         columns=["n_item_rows", "total_delivery_days", "n_late_rows"],
     )
-    return record_from_totals(timeline.where("NOT is_delivery"), "order_id", "primary_seller_id")
+    return record_from_totals(timeline.where("NOT is_delivery"), "approved.*")

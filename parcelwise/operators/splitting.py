@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelwise.feature_spec import DEFAULT_SEED
 from parcelwise.functions.sql import named
 from parcelwise.sources.scratch import materialize
 
@@ -20,7 +21,6 @@ SPLITS = ("train", "val", "test")
 IS_TRAIN = "split = 'train'"
 IS_VAL = "split = 'val'"
 IS_TEST = "split = 'test'"
-DEFAULT_SEED = 42
 
 # Each scan reads this many more hex digits, which narrows the search 4096-fold.
 DIGITS_PER_SCAN = 3

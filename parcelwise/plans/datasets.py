@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelwise.feature_spec import CODE_SOURCES
+from parcelwise.feature_spec import CODE_SOURCES, DEFAULT_SEED, FEATURES, DataRecipe, History, Target
 from parcelwise.functions.numeric import Bounds, clamp
 from parcelwise.functions.sql import name_at
 from parcelwise.operators import preparation, scaling
@@ -13,9 +15,9 @@ from parcelwise.operators.features import text_features
 from parcelwise.operators.imputation import fit_medians, imputation_report
 from parcelwise.operators.orders import having_items, model_cohort
 from parcelwise.operators.outliers import BoundsRule, CentralRange, QuartileFences, fit_bounds
-from parcelwise.operators.preparation import FeatureEncoder, Target, prepare_dataset
+from parcelwise.operators.preparation import FeatureEncoder, prepare_dataset
 from parcelwise.operators.quantiles import approximate_quantiles
-from parcelwise.operators.splitting import DEFAULT_SEED, IS_TRAIN, SPLITS, assign_split
+from parcelwise.operators.splitting import IS_TRAIN, SPLITS, assign_split
 from parcelwise.plans.features import order_features, read_feature_tables
 from parcelwise.sources.published import publish
 from parcelwise.sources.tables import read_tables, small_table
@@ -32,13 +34,16 @@ def publish_dataset(
     target: Target = "delivery_days",
     seed: int = DEFAULT_SEED,
     clip: Bounds | BoundsRule | None = CentralRange(),
+    history: History = "all_time",
+    feature_cols: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Prepare the data set for ``target``, publish it and return its rows.
 
     The tables are ``train``, ``val`` and ``test``; ``manifest``, with the row counts, feature order,
     scaler, fill values and clamp bounds; and ``vocabulary``.
     """
-    prepared = prepare_dataset(order_features(spark, data_dir), target, seed, clip)
+    recipe = DataRecipe(target, seed, history)
+    prepared = prepare_dataset(order_features(spark, data_dir, history), recipe, feature_cols, clip)
     tables = {split: prepared.examples.where(f"split = '{split}'") for split in SPLITS}
     tables["manifest"] = preparation.manifest(prepared)
     tables["vocabulary"] = prepared.encoder.vocabulary.table

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.model_store import ModelStore, load_model, stored_runs
+from parcelwise.feature_spec import DataRecipe
+from parcelwise.model_store import ModelStore, load_model, runs_by_recipe, stored_runs
 from parcelwise.operators import evaluation, model_runs
-from parcelwise.operators.features import History
 from parcelwise.operators.preparation import prepare_dataset
-from parcelwise.operators.splitting import DEFAULT_SEED, IS_TEST
+from parcelwise.operators.splitting import IS_TEST
 from parcelwise.plans.features import order_features
 from parcelwise.sources.published import publish
 from parcelwise.sources.scratch import scratch_folder
@@ -20,17 +21,16 @@ from parcelwise.sources.tables import read_table
 EVALUATED_RUN = "2layer"
 
 
-def _test_predictions(
-    spark: SparkSession,
-    data_dir: str,
-    model_dir: str | None,
-    run_name: str,
-    seed: int = DEFAULT_SEED,
-    history: History = "all_time",
-) -> DataFrame:
+def _predictions(spark: SparkSession, data_dir: str, model_dir: str | None, run_name: str) -> DataFrame:
+    """A model's predictions on the split, seller history and features that it was trained with."""
     model = load_model(spark, data_dir, model_dir, run_name)
-    prepared = prepare_dataset(order_features(spark, data_dir, history), seed=seed, clip=None)
-    return evaluation.predict_prepared(prepared.rows.where(IS_TEST), model).drop("split")
+    features = order_features(spark, data_dir, model.recipe.history)
+    prepared = prepare_dataset(features, model.recipe, model.feature_cols, clip=None)
+    return evaluation.predict_prepared(prepared.rows, model)
+
+
+def _test_predictions(spark: SparkSession, data_dir: str, model_dir: str | None, run_name: str) -> DataFrame:
+    return _predictions(spark, data_dir, model_dir, run_name).where(IS_TEST).drop("split")
 
 
 def evaluate_saved_model(
@@ -39,14 +39,12 @@ def evaluate_saved_model(
     output_dir: str | None = None,
     model_dir: str | None = None,
     run_name: str = EVALUATED_RUN,
-    seed: int = DEFAULT_SEED,
-    history: History = "all_time",
 ) -> DataFrame:
     """Publish a model's ``prediction_comparison``; return its test error beside the estimate's.
 
-    ``seed`` and ``history`` must be those it was trained with, to rebuild the same test split.
+    The test split and the features are rebuilt as the model was trained, from what is saved with it.
     """
-    predictions = _test_predictions(spark, data_dir, model_dir, run_name, seed, history)
+    predictions = _test_predictions(spark, data_dir, model_dir, run_name)
     published = publish(spark, output_dir, {"prediction_comparison": predictions.drop("raw")})
     errors = evaluation.errors_against_estimate(published.read("prediction_comparison"))
     return errors.select(F.lit(run_name).alias("run_name"), "*")
@@ -81,15 +79,18 @@ def promise_margins(
     on_time_targets: Sequence[float] = (0.8, 0.9, 0.95, 0.99),
 ) -> DataFrame:
     """The safety margin that a predicted date needs to be kept as often as each target demands."""
-    model = load_model(spark, data_dir, model_dir, run_name)
-    prepared = prepare_dataset(order_features(spark, data_dir), clip=None)
-    return evaluation.promise_margins(evaluation.predict_prepared(prepared.rows, model), on_time_targets)
+    return evaluation.promise_margins(_predictions(spark, data_dir, model_dir, run_name), on_time_targets)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Every stored model's squared and absolute error on each split, as training measures them."""
-    runs = stored_runs(spark, data_dir, model_dir)
-    return model_runs.split_errors(runs, prepare_dataset(order_features(spark, data_dir)).examples)
+    """Every stored model's squared and absolute error on each of its own splits, as training measures them."""
+
+    def errors(recipe: DataRecipe, runs: DataFrame) -> DataFrame:
+        prepared = prepare_dataset(order_features(spark, data_dir, recipe.history), recipe)
+        return model_runs.split_errors(runs, prepared.examples)
+
+    groups = runs_by_recipe(stored_runs(spark, data_dir, model_dir))
+    return reduce(DataFrame.union, (errors(recipe, runs) for recipe, runs in groups.items()))
 
 
 def select_epoch(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelwise.feature_spec import NUMERIC_FEATURES
+from parcelwise.feature_spec import NUMERIC_FEATURES, History
 from parcelwise.operators import features, preparation
-from parcelwise.operators.features import FeatureTables, History
-from parcelwise.operators.items import product_catalog, with_item_profile
+from parcelwise.operators.features import FeatureTables
+from parcelwise.operators.items import item_lines, product_catalog, with_item_profile
 from parcelwise.operators.orders import model_cohort
 from parcelwise.operators.quantiles import approximate_quantiles
 from parcelwise.operators.seller_history import all_time_history, history_at_approval
@@ -28,7 +28,7 @@ def order_item_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each modelled order's totals, primary seller, shipping slack, weight and main category."""
     names = ("market_orders", "order_items", "products", "category_translation")
     orders, items, *catalog = read_tables(spark, data_dir, *names)
-    return with_item_profile(model_cohort(orders), items, product_catalog(*catalog)).selectExpr(
+    return with_item_profile(model_cohort(orders), item_lines(items, product_catalog(*catalog))).selectExpr(
         "order_id",
         "total_price",
         "total_freight",

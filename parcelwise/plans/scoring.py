@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.model_store import ModelStore, load_model, stored_runs
-from parcelwise.models.delivery_model import pick_model
+from parcelwise.model_store import ModelStore, load_model, servable_runs
 from parcelwise.operators import requests, scoring
-from parcelwise.operators.features import open_order_features
+from parcelwise.operators.features import cohort_and_open_features, open_order_features
 from parcelwise.operators.model_runs import swap_impact
 from parcelwise.operators.open_orders import forecast_orders, risk_by_segment
 from parcelwise.operators.preparation import FeatureEncoder
@@ -105,15 +104,15 @@ def attribution_summary(spark: SparkSession, data_dir: str, model_dir: str | Non
 
 def model_swap_impact(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """How far the answers would move if each stored model replaced the serving one."""
-    runs = stored_runs(spark, data_dir, model_dir)
-    return swap_impact(runs, _valid_requests(spark, data_dir), serving=pick_model(runs))
+    runs = servable_runs(spark, data_dir, model_dir)
+    return swap_impact(runs, _valid_requests(spark, data_dir), serving=load_model(spark, data_dir, model_dir))
 
 
 def reload_audit(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Which reload commands failed, and how many requests came in while each of the others was in force."""
     received, reloads = read_tables(spark, data_dir, "scoring_requests", "model_reloads")
     arrivals = requests.distinct_requests(received.drop("request_body"))
-    return reload_outcomes(arrivals, stored_runs(spark, data_dir, model_dir), reloads)
+    return reload_outcomes(arrivals, servable_runs(spark, data_dir, model_dir), reloads)
 
 
 def request_drift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -126,12 +125,14 @@ def _forecasts(
 ) -> DataFrame:
     model = load_model(spark, data_dir, model_dir, run_name)
     tables = read_feature_tables(spark, data_dir)
-    encoder = ModelStore(spark, model_dir).load_encoder(model.run_name) if model_dir else None
-    if encoder is not None:
-        return forecast_orders(open_order_features(tables), encoder, model)
-    # A model that came without its codes and medians gets those of today's train split.
-    rows = assign_split(open_order_features(tables, with_cohort=True), among="NOT is_open")
-    return forecast_orders(rows.where("is_open"), FeatureEncoder.fit(rows.where(IS_TRAIN)), model)
+    encoder = ModelStore(spark, model_dir).load_encoder(model) if model_dir else None
+    if encoder is None:
+        # A model that came without its codes and medians gets those of today's train split.
+        rows = assign_split(cohort_and_open_features(tables), among="NOT is_open")
+        return forecast_orders(rows.where("is_open"), FeatureEncoder.fit(rows.where(IS_TRAIN)), model)
+    if model.recipe.history == "as_of":
+        return forecast_orders(cohort_and_open_features(tables, "as_of").where("is_open"), encoder, model)
+    return forecast_orders(open_order_features(tables), encoder, model)
 
 
 def score_open_orders(

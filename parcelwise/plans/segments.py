@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelwise.operators import segments
-from parcelwise.operators.items import product_catalog
+from parcelwise.operators.items import product_catalog, with_product
 from parcelwise.operators.orders import (
     delivered_orders,
     order_outcomes,
@@ -21,8 +21,8 @@ def category_metrics(spark: SparkSession, data_dir: str, revenue_basis: RevenueB
     """Revenue, volume, lateness and reviews per product category over delivered orders."""
     names = ("market_orders", "order_items", "order_reviews", "products", "category_translation")
     orders, items, reviews, products, translation = read_tables(spark, data_dir, *names)
-    catalog = product_catalog(products, translation)
-    return segments.category_metrics(items, catalog, order_outcomes(orders, items, reviews), revenue_basis)
+    categorized = with_product(items, product_catalog(products, translation))
+    return segments.category_metrics(categorized, order_outcomes(orders, items, reviews), revenue_basis)
 
 
 def state_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelwise.model_store import load_model, stored_runs
+from parcelwise.model_store import load_model, servable_runs
 from parcelwise.operators.scoring import TOP_FEATURE_NAMES
 from parcelwise.sources.scratch import scratch_folder
 from parcelwise.sources.tables import read_table, read_tables
@@ -49,7 +49,7 @@ def score_stream_reload(
     """Score requests while reload commands switch the serving model without a restart."""
 
     def read_controls() -> tuple[DataFrame, DataFrame]:
-        return stored_runs(spark, data_dir, model_dir), read_table(spark, data_dir, "model_reloads")
+        return servable_runs(spark, data_dir, model_dir), read_table(spark, data_dir, "model_reloads")
 
     default = load_model(spark, data_dir, model_dir).run_name
     folder = output_dir or scratch_folder(spark, "stream")

@@ -5,64 +5,55 @@ Networks are saved in the model store at ``model_dir``, or in scratch space if n
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from parcelwise.feature_spec import FEATURES
 from parcelwise.functions.sql import double, named
-from parcelwise.model_store import ModelStore
+from parcelwise.model_store import ModelStore, store_or_scratch
 from parcelwise.operators.evaluation import predict_prepared
-from parcelwise.operators.features import History, open_order_features
+from parcelwise.operators.features import cohort_and_open_features
 from parcelwise.operators.imputation import fit_medians
-from parcelwise.operators.preparation import PreparedDataset, prepare_dataset
-from parcelwise.operators.splitting import IS_TEST, IS_TRAIN
+from parcelwise.operators.orders import latest_event, orders_as_of
+from parcelwise.operators.preparation import PreparedDataset, prepare_dataset, prepare_variants
+from parcelwise.operators.seller_history import SELLER_FEATURES
+from parcelwise.operators.splitting import IS_TEST, IS_TRAIN, assign_split
 from parcelwise.plans.features import order_features, read_feature_tables
 from parcelwise.session import concurrently
 from parcelwise.sources.published import Version
 from parcelwise.sources.scratch import scratch_folder
 from parcelwise.sources.tables import read_table
 from parcelwise.training import classifiers
-from parcelwise.training.report import history_table, publish_report
-from parcelwise.training.runs import (
-    FOUR_LAYERS,
-    TWO_LAYERS,
-    TrainingConfig,
-    TrainingData,
-    train,
-    training_data,
-)
+from parcelwise.training.report import history_table, publish_report, train_and_report
+from parcelwise.training.runs import FOUR_LAYERS, TWO_LAYERS, TrainingConfig, TrainingData, train, training_data
 
+# The runs of an ablation, by the features that each may use.
+ABLATIONS = {
+    "all_features": FEATURES,
+    "no_seller_history": tuple(name for name in FEATURES if name not in SELLER_FEATURES),
+    "no_estimate": tuple(name for name in FEATURES if name != "estimated_days"),
+    "estimate_only": ("estimated_days",),
+}
+# Unclamped delays have a long tail, so which split has the higher loss is luck and no reason to stop.
+DELAY = TrainingConfig("delay", target="delay_days", history="as_of", epochs=30, patience=None)
 
-def _store(spark: SparkSession, model_dir: str | None) -> ModelStore:
-    return ModelStore(spark, model_dir or scratch_folder(spark, "models"))
 
-
-def _prepared(
-    spark: SparkSession, data_dir: str, seed: int, history: History = "all_time"
-) -> PreparedDataset:
-    return prepare_dataset(order_features(spark, data_dir, history), seed=seed)
-
-
-def _train_and_test(
-    data: TrainingData, store: ModelStore, config: TrainingConfig, resume: bool = False
-) -> Version:
-    history = train(data, store, config, resume)
-    return publish_report(store, config.run_name, history, data.prepared)
+def _prepared(spark: SparkSession, data_dir: str, config: TrainingConfig) -> PreparedDataset:
+    return prepare_dataset(order_features(spark, data_dir, config.history), config.recipe, config.feature_cols)
 
 
 def _saved_model_predictions(
-    spark: SparkSession,
-    data_dir: str,
-    model_dir: str | None,
-    config: TrainingConfig,
-    history: History,
-    resume: bool,
+    spark: SparkSession, data_dir: str, model_dir: str | None, config: TrainingConfig, resume: bool, target: str
 ) -> DataFrame:
-    prepared, store = _prepared(spark, data_dir, config.seed, history), _store(spark, model_dir)
-    with training_data(prepared) as data:
-        _train_and_test(data, store, config, resume)
+    if config.target != target:
+        raise ValueError(f"This job predicts {target}, not {config.target}")
+    prepared, store = _prepared(spark, data_dir, config), store_or_scratch(spark, model_dir)
+    train_and_report(prepared, store, config, resume)
     return predict_prepared(prepared.rows, store.load(config.run_name))
 
 
@@ -74,7 +65,7 @@ def train_delivery_model(
     resume: bool = False,
 ) -> DataFrame:
     """Train, save and test a delivery-time network, and return its prediction for every order."""
-    predictions = _saved_model_predictions(spark, data_dir, model_dir, config, "all_time", resume)
+    predictions = _saved_model_predictions(spark, data_dir, model_dir, config, resume, "delivery_days")
     return predictions.select("order_id", "split", "actual_days", "estimated_days", "predicted_days")
 
 
@@ -82,11 +73,11 @@ def train_leak_free_model(
     spark: SparkSession,
     data_dir: str,
     model_dir: str | None = None,
-    config: TrainingConfig = replace(FOUR_LAYERS, run_name="as_of"),
+    config: TrainingConfig = replace(FOUR_LAYERS, run_name="as_of", history="as_of"),
     resume: bool = False,
 ) -> DataFrame:
     """Train a network on seller features as known at approval, for an honest estimate of its error."""
-    return _saved_model_predictions(spark, data_dir, model_dir, config, "as_of", resume).select(
+    return _saved_model_predictions(spark, data_dir, model_dir, config, resume, "delivery_days").select(
         "order_id",
         "split",
         "raw.seller_mean_delivery_days",
@@ -96,12 +87,53 @@ def train_leak_free_model(
     )
 
 
+def train_delay_model(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    config: TrainingConfig = DELAY,
+    resume: bool = False,
+) -> DataFrame:
+    """Learn, from what is known at approval, by how many days each order will miss or beat its estimate."""
+    return _saved_model_predictions(spark, data_dir, model_dir, config, resume, "delay_days").selectExpr(
+        "order_id", "split", "actual_days - estimated_days AS delay_days", "predicted_days AS predicted_delay_days"
+    )
+
+
+def feature_ablation(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    config: TrainingConfig = FOUR_LAYERS,
+    runs: Mapping[str, Sequence[str]] = ABLATIONS,
+) -> DataFrame:
+    """Train a network per list of features on one split, to show what the model owes to which of them.
+
+    Returns each saved run's prediction for every test order.
+    """
+    store = store_or_scratch(spark, model_dir)
+    labelled = assign_split(order_features(spark, data_dir, config.history), seed=config.seed)
+
+    def train_and_predict(run_name: str, prepared: PreparedDataset) -> DataFrame:
+        train_and_report(prepared, store, replace(config, run_name=run_name, feature_cols=prepared.feature_cols))
+        model = store.load(run_name)
+        return predict_prepared(prepared.rows.where(IS_TEST), model).select(
+            F.lit(run_name).alias("run_name"),
+            "order_id",
+            F.lit(len(model.feature_cols)).alias("n_features"),
+            "actual_days",
+            "predicted_days",
+        )
+
+    variants = zip(runs, prepare_variants(labelled, config.recipe, list(runs.values())))
+    return reduce(DataFrame.union, concurrently(spark, *(partial(train_and_predict, *run) for run in variants)))
+
+
 def training_loss_history(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, config: TrainingConfig = TWO_LAYERS
 ) -> DataFrame:
     """Train and save the two-layer network, and return its losses for every epoch."""
-    with training_data(_prepared(spark, data_dir, config.seed)) as data:
-        report = _train_and_test(data, _store(spark, model_dir), config)
+    report = train_and_report(_prepared(spark, data_dir, config), store_or_scratch(spark, model_dir), config)
     return report.read("loss_history").drop("attempt")
 
 
@@ -120,12 +152,11 @@ def train_resume_after_stop(
 
     def stop_and_resume(data: TrainingData) -> Version:
         train(data, ModelStore(spark, folder), config, stop_after=stop_after)
-        with training_data(_prepared(spark, data_dir, config.seed)) as rebuilt:
-            return _train_and_test(rebuilt, ModelStore(spark, folder), config, resume=True)
+        return train_and_report(_prepared(spark, data_dir, config), ModelStore(spark, folder), config, resume=True)
 
-    with training_data(_prepared(spark, data_dir, config.seed)) as data:
+    with training_data(_prepared(spark, data_dir, config), config) as data:
         resumed, unbroken = concurrently(
-            spark, partial(stop_and_resume, data), partial(train, data, _store(spark, None), config)
+            spark, partial(stop_and_resume, data), partial(train, data, store_or_scratch(spark), config)
         )
     control = spark.createDataFrame(history_table(config.run_name, unbroken))
     return (
@@ -147,18 +178,22 @@ def compare_training_runs(
     model_dir: str | None = None,
     configs: Sequence[TrainingConfig] = (FOUR_LAYERS, TWO_LAYERS),
 ) -> DataFrame:
-    """Train several networks side by side on the first one's split, and compare their errors.
+    """Train several networks side by side on the same data, and compare their errors.
 
     ``is_best`` marks the lowest validation loss; a tie goes to the earlier of ``configs``.
     """
     if len({config.run_name for config in configs}) < len(configs):
         raise ValueError("Each run needs a name of its own")
-    store = _store(spark, model_dir)
-    with training_data(_prepared(spark, data_dir, configs[0].seed)) as data:
+    store = store_or_scratch(spark, model_dir)
+
+    def train_and_test(data: TrainingData, config: TrainingConfig) -> Version:
+        return publish_report(store, config.run_name, train(data, store, config), data.prepared)
+
+    with training_data(_prepared(spark, data_dir, configs[0]), configs[0]) as data:
         baseline, *reports = concurrently(
             spark,
             partial(_median_baseline_error, data.prepared.rows),
-            *(partial(_train_and_test, data, store, config) for config in configs),
+            *(partial(train_and_test, data, config) for config in configs),
         )
     summaries = (
         report.read("summary").select("*", *named(place=str(place)))
@@ -185,13 +220,25 @@ def late_delivery_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifiers.late_delivery_risk(features)
 
 
-def open_order_late_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk of arriving late for each order that is still on its way, while there is time to step in."""
-    underway = open_order_features(read_feature_tables(spark, data_dir))
-    return classifiers.open_order_late_risk(order_features(spark, data_dir, history="as_of"), underway)
+def open_order_late_risk(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """The risk of arriving late for each order that is on its way, and whether it is overdue already.
+
+    Logistics can still act on the others. Nothing that happened after ``as_of``, by default the last event
+    in the order table, is used; each order's seller history is that of its own approval, as in training.
+    """
+    tables = read_feature_tables(spark, data_dir)
+    as_of = as_of or latest_event(tables.market_orders) or datetime.min
+    then = tables._replace(market_orders=orders_as_of(tables.market_orders, as_of))
+    return classifiers.open_order_late_risk(cohort_and_open_features(then, "as_of"), as_of)
 
 
 def bad_review_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered order's risk of a bad review, so that support can reach the buyer first."""
     reviews = read_table(spark, data_dir, "order_reviews")
     return classifiers.bad_review_risk(order_features(spark, data_dir), reviews)
+
+
+def review_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review score, 1 to 5, to expect for each delivered order, before the review is written."""
+    reviews = read_table(spark, data_dir, "order_reviews")
+    return classifiers.expected_review_scores(order_features(spark, data_dir), reviews)

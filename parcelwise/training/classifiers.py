@@ -1,4 +1,4 @@
-"""Order risk models: logistic regressions fitted by MLlib.
+"""Order risk and review models: logistic regressions fitted by MLlib.
 
 They are fitted by iteratively reweighted least squares, which needs only a handful of passes over
 the data and converges tightly enough that a rerun gives the same probabilities.
@@ -7,6 +7,8 @@ the data and converges tightly enough that a rerun gives the same probabilities.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -15,22 +17,56 @@ from pyspark.sql import functions as F
 
 from parcelwise.feature_spec import CODE_SOURCES, NUMERIC_FEATURES
 from parcelwise.functions.numeric import is_finite
-from parcelwise.functions.sql import array_of, double, named
-from parcelwise.operators.orders import HIGHEST_BAD_SCORE, order_scores
+from parcelwise.functions.sql import array_of, double, named, timestamp
+from parcelwise.functions.temporal import days_between
+from parcelwise.operators.orders import APPROVED, HIGHEST_BAD_SCORE, order_scores
 from parcelwise.operators.quantiles import stack_columns
+from parcelwise.operators.segments import BEST_SCORE
 from parcelwise.operators.splitting import IS_TRAIN, assign_split
 from parcelwise.session import concurrently
-from parcelwise.sources.scratch import cached
+from parcelwise.sources.scratch import cached, materialize
 
-# Each of these enters as the train rate of its value. Values are hashed into a fixed number of groups,
-# so the model's size is bounded whatever the columns hold.
+# Each of these enters as the train rate of its exact value, null being a value too.
 GROUPED_COLUMNS = (*CODE_SOURCES.values(), "purchase_month")
-GROUPS_PER_COLUMN = 1_024
 # Rates and weights are pulled towards no effect as if by this many rows of evidence.
 PRIOR_ROWS = 100
 # Prices, weights and basket sizes have long tails that would dominate a linear model.
 MAX_DEVIATIONS = 4
 
+_AT_DELIVERY = (*NUMERIC_FEATURES, "delivery_days", "is_late", "days_late")
+
+
+@dataclass(frozen=True)
+class ValueEffects:
+    """A stored ``table`` of each value's effect, and the positions of the grouped columns where it varies."""
+
+    table: DataFrame | None = None
+    positions: Sequence[int] = ()
+
+    @property
+    def inputs(self) -> list[str]:
+        """The effects as SQL over :meth:`joined` rows. An unseen value has none."""
+        return [f"coalesce(effect_{position}, 0)" for position in self.positions]
+
+    def joined(self, rows: DataFrame) -> DataFrame:
+        """Spark knows the stored table's size, and broadcasts it only if that allows."""
+        for position in self.positions:
+            effects = self.table.where(f"position = {position}").selectExpr("value", f"effect AS effect_{position}")
+            rows = rows.join(effects, F.expr(f"value <=> string({GROUPED_COLUMNS[position]})"), "left").drop("value")
+        return rows
+
+
+@dataclass(frozen=True)
+class LogisticModel:
+    """A fitted model: SQL for its ``probability`` over rows that are joined to its ``effects``."""
+
+    probability: str
+    effects: ValueEffects = ValueEffects()
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their ``probability``."""
+        return self.effects.joined(rows).select(*rows.columns, *named(probability=self.probability))
+
 
 def _numeric_inputs(examples: DataFrame, columns: Sequence[str]) -> list[str]:
     """The standardised value of each column that varies. A missing value counts as average."""
@@ -49,79 +85,89 @@ def _numeric_inputs(examples: DataFrame, columns: Sequence[str]) -> list[str]:
     return inputs
 
 
-def _group_inputs(examples: DataFrame, label: str, rate: float) -> list[str]:
-    """For each grouped column that varies: about how far its value moves the log-odds from ``rate``."""
-    groups = [f"pmod(hash({column}), {GROUPS_PER_COLUMN})" for column in GROUPED_COLUMNS]
-    effect = f"sum({label} - {double(rate)}) / (count(*) + {PRIOR_ROWS}) / {double(rate * (1 - rate))}"
-    effects = sorted(
-        examples.selectExpr(label, f"posexplode({array_of(groups)}) AS (position, group)")
-        .groupBy("position", "group")
-        .agg(*named(effect=effect))
-        .collect()
+def fit_effects(examples: DataFrame, label: str, rate: float) -> ValueEffects:
+    """For each value of the grouped columns: about how far it moves the log-odds from ``rate``."""
+    values = array_of(f"string({column})" for column in GROUPED_COLUMNS)
+    surplus = f"(sum({label}) - count(*) * {double(rate)})"
+    effects = (
+        examples.selectExpr(label, f"posexplode({values}) AS (position, value)")
+        .groupBy("position", "value")
+        .agg(*named(effect=f"{surplus} / (count(*) + {PRIOR_ROWS}) / {double(rate * (1 - rate))}"))
     )
-    inputs = []
-    for position, group in enumerate(groups):
-        entries = [f"{row.group}, {double(row.effect)}" for row in effects if row.position == position]
-        if len(entries) > 1:
-            inputs.append(f"coalesce(map({', '.join(entries)})[{group}], 0)")
-    return inputs
+    table = materialize(effects, "effects")
+    varying = table.groupBy("position").agg(*named(varies="min(effect) < max(effect)")).where("varies")
+    return ValueEffects(table, sorted(row.position for row in varying.collect()))
 
 
-def fit_probability(examples: DataFrame, label: str, numbers: Sequence[str]) -> str:
-    """Fit the 0 or 1 ``label`` of a stored table, and return the model as a SQL expression.
+def fit_logistic(examples: DataFrame, label: str, numbers: Sequence[str]) -> LogisticModel:
+    """Fit the mean of a stored table's ``label``, which is a flag or a share from 0 to 1.
 
     If labels or inputs are all alike, that is a constant: the rate by Laplace's rule of succession.
     """
-    n_rows, n_positive = examples.selectExpr("count(*)", f"count_if({label} = 1)").first()
+    n_rows, label_sum = examples.selectExpr("count(*)", f"coalesce(sum({label}), 0)").first()
     inputs = []
-    if 0 < n_positive < n_rows:
+    if 0 < label_sum < n_rows:
         # Constant inputs are left out: one is enough to send MLlib from its exact solver to a rough one.
-        numeric, grouped = concurrently(
+        numeric, effects = concurrently(
             examples.sparkSession,
             lambda: _numeric_inputs(examples, numbers),
-            lambda: _group_inputs(examples, label, n_positive / n_rows),
+            lambda: fit_effects(examples, label, label_sum / n_rows),
         )
-        inputs = numeric + grouped
+        inputs = numeric + effects.inputs
     if not inputs:
-        return double((n_positive + 1) / (n_rows + 2))
+        return LogisticModel(double((label_sum + 1) / (n_rows + 2)))
 
     regression = GeneralizedLinearRegression(family="binomial", labelCol=label, regParam=PRIOR_ROWS / n_rows)
     vector = array_to_vector(F.expr(array_of(inputs)))
-    with cached(examples.select(label, vector.alias("features"))) as design:
+    with cached(effects.joined(examples).select(label, vector.alias("features"))) as design:
         model = regression.fit(design)
     terms = (f"{value} * {double(weight)}" for value, weight in zip(inputs, model.coefficients))
-    return f"1 / (1 + exp(-({double(model.intercept)} + {' + '.join(terms)})))"
+    return LogisticModel(f"1 / (1 + exp(-({double(model.intercept)} + {' + '.join(terms)})))", effects)
 
 
-def _split_and_fit(features: DataFrame, label: str, numbers: Sequence[str]) -> tuple[DataFrame, str]:
-    """The orders with their split, and the model fitted on the train rows whose ``label`` is known."""
-    rows = assign_split(features)
-    return rows, fit_probability(rows.where(f"{IS_TRAIN} AND {label} IS NOT NULL"), label, numbers)
+def _fit_on_train(rows: DataFrame, label: str, numbers: Sequence[str]) -> LogisticModel:
+    return fit_logistic(rows.where(f"{IS_TRAIN} AND {label} IS NOT NULL"), label, numbers)
 
 
 def late_delivery_risk(features: DataFrame) -> DataFrame:
     """Each order's ``late_probability``. The features should carry seller history as of approval."""
-    rows, probability = _split_and_fit(features, "is_late", NUMERIC_FEATURES)
-    return rows.select("order_id", "split", "is_late", *named(late_probability=probability))
+    rows = assign_split(features)
+    scored = _fit_on_train(rows, "is_late", NUMERIC_FEATURES).apply(rows)
+    return scored.selectExpr("order_id", "split", "is_late", "probability AS late_probability")
 
 
-def open_order_late_risk(features: DataFrame, open_features: DataFrame) -> DataFrame:
-    """The model of :func:`late_delivery_risk` applied to orders that are still on their way."""
-    _, probability = _split_and_fit(features, "is_late", NUMERIC_FEATURES)
-    return open_features.select(
-        "order_id", "primary_seller_id", "customer_state", *named(late_probability=probability)
-    )
+def open_order_late_risk(cohort_and_open: DataFrame, as_of: datetime) -> DataFrame:
+    """The model of :func:`late_delivery_risk` applied to the orders that are on their way at ``as_of``.
+
+    An order whose estimate has been reached by then is ``overdue`` and certain to be late.
+    """
+    rows = assign_split(cohort_and_open, among="NOT is_open")
+    overdue = f"coalesce(estimated_days <= {days_between(APPROVED, timestamp(as_of))}, false)"
+    scored = _fit_on_train(rows, "is_late", NUMERIC_FEATURES).apply(rows.where("is_open"))
+    risk = named(overdue=overdue, late_probability=f"if({overdue}, 1D, probability)")
+    return scored.select("order_id", "primary_seller_id", "customer_state", *risk)
+
+
+def _predict_reviews(features: DataFrame, reviews: DataFrame, label: str) -> DataFrame:
+    """The orders with ``label``, which is SQL over their ``review_score``, and its fitted ``probability``."""
+    reviewed = features.join(order_scores(reviews), "order_id", "left")
+    known = named(label=label, days_late="greatest(delivery_days - estimated_days, 0)")
+    rows = assign_split(reviewed.select("*", *known))
+    return _fit_on_train(rows, "label", _AT_DELIVERY).apply(rows)
 
 
 def bad_review_risk(features: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each order's ``bad_probability``, from its features and from how its delivery went."""
-    labelled = features.join(order_scores(reviews), "order_id", "left").select(
-        *features.columns,
-        *named(
-            bad_review=f"int(review_score <= {HIGHEST_BAD_SCORE})",
-            days_late="greatest(delivery_days - estimated_days, 0)",
-        ),
-    )
-    numbers = (*NUMERIC_FEATURES, "delivery_days", "is_late", "days_late")
-    rows, probability = _split_and_fit(labelled, "bad_review", numbers)
-    return rows.select("order_id", "split", "bad_review", *named(bad_probability=probability))
+    scored = _predict_reviews(features, reviews, f"int(review_score <= {HIGHEST_BAD_SCORE})")
+    return scored.selectExpr("order_id", "split", "label AS bad_review", "probability AS bad_probability")
+
+
+def expected_review_scores(features: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each order's ``predicted_score``, fitted as its share of the way from the worst score to the best.
+
+    That keeps predictions on the scale. Scores outside it are reported but not learnt from.
+    """
+    steps = BEST_SCORE - 1
+    share = f"if(review_score BETWEEN 1 AND {BEST_SCORE}, (review_score - 1) / {steps}, NULL)"
+    scored = _predict_reviews(features, reviews, share)
+    return scored.selectExpr("order_id", "split", "review_score", f"1 + {steps} * probability AS predicted_score")

@@ -15,6 +15,7 @@ from parcelwise.operators.preparation import PreparedDataset
 from parcelwise.operators.splitting import IS_TEST
 from parcelwise.sources.published import Version
 from parcelwise.sources.tables import small_table
+from parcelwise.training.runs import TrainingConfig, train, training_data
 
 log = logging.getLogger(__name__)
 
@@ -58,3 +59,12 @@ def publish_report(
         "summary": small_table([summary], _SUMMARY_SCHEMA),
     }
     return store.folder(run_name, "report").publish(tables)
+
+
+def train_and_report(
+    prepared: PreparedDataset, store: ModelStore, config: TrainingConfig, resume: bool = False
+) -> Version:
+    """Train a run into ``store`` and publish its report."""
+    with training_data(prepared, config) as data:
+        history = train(data, store, config, resume)
+    return publish_report(store, config.run_name, history, prepared)

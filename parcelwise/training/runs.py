@@ -5,63 +5,81 @@ from __future__ import annotations
 import json
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from parcelwise.feature_spec import FEATURES
+from parcelwise.feature_spec import DEFAULT_SEED, FEATURES, DataRecipe, History, Target, checked_features
 from parcelwise.model_store import ModelStore
 from parcelwise.models.delivery_model import MAX_SHIPPED_PARAMETERS, DeliveryModel
 from parcelwise.models.network import layer_views
 from parcelwise.models.stopping import DEFAULT_PATIENCE, EPOCH_FIELDS, EpochLoss, best_epoch, is_overfitting
 from parcelwise.operators.preparation import PreparedDataset
-from parcelwise.operators.splitting import DEFAULT_SEED, IS_TRAIN
+from parcelwise.operators.splitting import IS_TRAIN
 from parcelwise.session import concurrently
 from parcelwise.sources.published import OutputFolder
 from parcelwise.sources.scratch import cached, checkpointed
 from parcelwise.sources.tables import small_table
-from parcelwise.training.shards import Lesson, Sweep, pack_shards, shard_count, sweep
+from parcelwise.training.shards import Lesson, Sweep, pack_shards, sweep
 
 log = logging.getLogger(__name__)
 
-# Past this many steps an epoch uses larger batches instead, which keeps tasks in matrix products.
-MAX_STEPS_PER_EPOCH = 256
-
-_PROGRESS_SCHEMA = f"recipe string, state binary, history array<struct<{EPOCH_FIELDS}>>"
+_PROGRESS_SCHEMA = f"settings string, fitted array<double>, state binary, history array<struct<{EPOCH_FIELDS}>>"
+# Sums over the cluster differ in their last digits from one run to the next.
+_SAME_DATA_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
 class TrainingConfig:
-    """A run's settings. ``batch_size`` counts rows over all shards; ``patience=None`` never stops early."""
+    """A run's settings. ``patience=None`` never stops early.
+
+    The train rows are dealt into shards of at most about ``shard_rows``, and at least ``min_shards``. In every
+    epoch each shard takes one step per ``batch_size`` of its own rows, whatever the size of the data, so
+    four shards of 16 see 64 rows per step. Smaller shards use more of a cluster but average more models.
+    """
 
     run_name: str = "4layer"
     hidden_dim: int = 10
     num_hidden: int = 4
     learning_rate: float = 1e-3
     epochs: int = 150
-    batch_size: int = 64
+    batch_size: int = 16
+    shard_rows: int = 50_000
+    min_shards: int = 4
     dropout: float = 0.0
     patience: int | None = DEFAULT_PATIENCE
     seed: int = DEFAULT_SEED
+    target: Target = "delivery_days"
+    history: History = "all_time"
+    feature_cols: Sequence[str] = FEATURES
 
     def __post_init__(self) -> None:
-        counts = (self.hidden_dim, self.num_hidden, self.epochs, self.batch_size)
+        checked_features(self.feature_cols)
+        counts = (self.hidden_dim, self.num_hidden, self.epochs, self.batch_size, self.shard_rows, self.min_shards)
         if min(counts) < 1 or (self.patience is not None and self.patience < 1):
-            raise ValueError("Layer sizes, epochs, batch size and patience must be at least 1")
+            raise ValueError("Layer sizes, epochs, batch and shard sizes and patience must be at least 1")
         if self.learning_rate <= 0 or not 0 <= self.dropout < 1:
             raise ValueError("The learning rate must be positive and dropout from 0 to below 1")
         if self.n_parameters > MAX_SHIPPED_PARAMETERS:
             raise ValueError("The network is too large to send to every task")
 
+    @property
+    def recipe(self) -> DataRecipe:
+        return DataRecipe(self.target, self.seed, self.history)
+
+    def shard_count(self, n_train: int) -> int:
+        """It depends on the data and these settings, never on the cluster."""
+        return max(self.min_shards, math.ceil(n_train / self.shard_rows))
+
     @property
     def sizes(self) -> tuple[int, ...]:
         """The number of units from the inputs to the output."""
-        return len(FEATURES), *[self.hidden_dim] * self.num_hidden, 1
+        return len(self.feature_cols), *[self.hidden_dim] * self.num_hidden, 1
 
     @property
     def n_parameters(self) -> int:
@@ -87,14 +105,14 @@ class TrainingData:
 
 
 @contextmanager
-def training_data(prepared: PreparedDataset) -> Iterator[TrainingData]:
+def training_data(prepared: PreparedDataset, config: TrainingConfig = FOUR_LAYERS) -> Iterator[TrainingData]:
     """Pack the shards and keep them on the executors. One that is lost is read from its checkpoint."""
     if not prepared.scaler.n_rows:
         raise ValueError("There are no train rows to learn from")
-    n_shards = shard_count(prepared.scaler.n_rows)
+    n_shards = config.shard_count(prepared.scaler.n_rows)
     shards, (mean_target,) = concurrently(
         prepared.rows.sparkSession,
-        lambda: checkpointed(pack_shards(prepared.examples, n_shards)),
+        lambda: checkpointed(pack_shards(prepared.examples, prepared.feature_cols, n_shards)),
         prepared.rows.where(IS_TRAIN).selectExpr("avg(target)").first,
     )
     with cached(shards):
@@ -111,7 +129,7 @@ def initial_state(config: TrainingConfig, mean_target: float) -> np.ndarray:
     random = np.random.default_rng(config.seed)
     state = np.zeros((3, config.n_parameters))
     first, *middle, last = layer_views(state[0], config.sizes)
-    first.weight[:] = random.normal(0, 0.1 / math.sqrt(len(FEATURES)), first.weight.shape)
+    first.weight[:] = random.normal(0, 0.1 / math.sqrt(config.sizes[0]), first.weight.shape)
     first.bias[:] = 0.1
     for layer in middle:
         layer.weight[:] = np.eye(config.hidden_dim) + random.normal(0, 0.01, layer.weight.shape)
@@ -122,34 +140,37 @@ def initial_state(config: TrainingConfig, mean_target: float) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Progress:
-    """All that a run needs in order to go on. ``recipe`` identifies its settings and its data."""
+    """All that a run needs in order to go on. ``settings`` and the ``fitted`` numbers identify the run."""
 
-    recipe: str
+    settings: str
+    fitted: tuple[float, ...]
     state: np.ndarray
     history: tuple[EpochLoss, ...] = ()
 
     @classmethod
     def start(cls, data: TrainingData, config: TrainingConfig) -> _Progress:
         # When to stop may change between attempts; nothing else may.
-        settings = {**asdict(config), "epochs": None, "patience": None}
-        recipe = json.dumps({**settings, "n_train": data.n_train, "clip": data.prepared.clip})
-        return cls(recipe, initial_state(config, data.mean_target))
+        settings = json.dumps({**asdict(config), "epochs": None, "patience": None, "n_train": data.n_train})
+        scaler = data.prepared.scaler
+        fitted = (*scaler.mean, *scaler.scale, data.mean_target, *(data.prepared.clip or (-math.inf, math.inf)))
+        return cls(settings, fitted, initial_state(config, data.mean_target))
 
     def restored_from(self, folder: OutputFolder) -> _Progress:
         if folder.latest() is None:
             return self
         saved = folder.read("progress").first()
-        if saved.recipe != self.recipe:
-            raise ValueError(f"{folder.folder} holds a run with other settings or data: {saved.recipe}")
+        tolerance = _SAME_DATA_TOLERANCE
+        if saved.settings != self.settings or not np.allclose(saved.fitted, self.fitted, tolerance, tolerance):
+            raise ValueError(f"{folder.folder} holds a run with other settings or data: {saved.settings}")
         state = np.frombuffer(saved.state).reshape(self.state.shape)
-        return _Progress(self.recipe, state, tuple(EpochLoss(*entry) for entry in saved.history))
+        return replace(self, state=state, history=tuple(EpochLoss(*entry) for entry in saved.history))
 
     def save(self, folder: OutputFolder) -> None:
-        row = {"recipe": self.recipe, "state": self.state.tobytes(), "history": self.history}
+        row = {**vars(self), "state": self.state.tobytes()}
         folder.publish({"progress": small_table([row], _PROGRESS_SCHEMA)})
         folder.drop_own_superseded(keep=1)
 
-    def model(self, prepared: PreparedDataset, config: TrainingConfig) -> DeliveryModel:
+    def model(self, prepared: PreparedDataset, config: TrainingConfig, encoder_version: int) -> DeliveryModel:
         return DeliveryModel(
             config.run_name,
             layer_views(self.state[0], config.sizes),
@@ -158,6 +179,9 @@ class _Progress:
             prepared.clip,
             train_losses=[entry.train_loss for entry in self.history],
             val_losses=[entry.val_loss for entry in self.history],
+            feature_cols=prepared.feature_cols,
+            recipe=prepared.recipe,
+            encoder_version=encoder_version,
         )
 
 
@@ -171,10 +195,9 @@ def _run_epochs(
     """
     epochs = range(len(progress.history) + 1, last_epoch + 1)
     attempt = progress.history[-1].attempt + 1 if progress.history else 1
-    steps = min(math.ceil(data.n_train / config.batch_size), MAX_STEPS_PER_EPOCH)
 
     def advance(state: np.ndarray, epoch: int) -> Sweep:
-        lesson = Lesson(epoch, steps, config.learning_rate, config.dropout, config.seed)
+        lesson = Lesson(epoch, config.batch_size, config.learning_rate, config.dropout, config.seed)
         return sweep(data.shards, data.n_shards, config.sizes, state, lesson if epoch in epochs else None)
 
     following = None
@@ -185,7 +208,7 @@ def _run_epochs(
         following = advance(trained.state, epoch + 1)
         losses = EpochLoss(epoch, attempt, trained.train_loss, following.val_loss)
         log.info("%s: %s", config.run_name, losses)
-        progress = _Progress(progress.recipe, trained.state, (*progress.history, losses))
+        progress = replace(progress, state=trained.state, history=(*progress.history, losses))
         yield progress
 
 
@@ -202,6 +225,9 @@ def train(
     order, so a stop at any moment leaves the best model so far loadable. ``resume`` goes on from the
     saved progress and ends exactly as an unbroken run would. ``stop_after`` pauses at that epoch.
     """
+    wanted = (config.recipe, tuple(config.feature_cols), config.shard_count(data.n_train))
+    if wanted != (data.prepared.recipe, data.prepared.feature_cols, data.n_shards):
+        raise ValueError(f"The data were not prepared and packed by the settings of run {config.run_name!r}")
     folder = store.folder(config.run_name, "progress")
     progress = _Progress.start(data, config)
     if resume:
@@ -210,7 +236,7 @@ def train(
 
     def save(reached: _Progress) -> None:
         if best_epoch(reached.history) == len(reached.history):
-            store.save(reached.model(data.prepared, config).to_row(), encoder_version)
+            store.save(reached.model(data.prepared, config, encoder_version).to_row())
         reached.save(folder)
 
     last_epoch = config.epochs if stop_after is None else min(stop_after, config.epochs)

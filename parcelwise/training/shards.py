@@ -20,19 +20,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from parcelwise.feature_spec import FEATURES
 from parcelwise.functions.sql import array_of
 from parcelwise.models.network import adam_pass, layer_views, outputs, to_matrix
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MIN_SHARDS = 4
-# Bounds a task's memory: with its validation rows, such a shard is about 30 MB.
-TRAIN_ROWS_PER_SHARD = 250_000
 # At most this many shard results are added up in one place.
 MERGE_FAN_IN = 128
 
-_ROW_WIDTH = len(FEATURES) + 1
 _ROWS_PER_BLOCK = 2_000
 # Single precision halves what every epoch has to read. Validation rows keep double precision, so that
 # the saved model reproduces their loss.
@@ -44,7 +39,7 @@ class Lesson(NamedTuple):
     """How every shard is to train during one epoch, numbered from 1."""
 
     epoch: int
-    steps: int
+    batch_size: int
     learning_rate: float
     dropout: float
     seed: int
@@ -58,13 +53,7 @@ class Sweep(NamedTuple):
     state: np.ndarray
 
 
-def shard_count(n_train: int) -> int:
-    """A power of two, which fills whole waves of tasks. It depends on the data, never on the cluster."""
-    needed = max(MIN_SHARDS, math.ceil(n_train / TRAIN_ROWS_PER_SHARD))
-    return 1 << (needed - 1).bit_length()
-
-
-def pack_shards(examples: DataFrame, n_shards: int) -> DataFrame:
+def pack_shards(examples: DataFrame, feature_cols: Sequence[str], n_shards: int) -> DataFrame:
     """One partition per shard, holding its train and validation rows as dense blocks.
 
     Order ids are unique and hashed, so shards are evenly sized whatever the skew in the raw tables.
@@ -75,7 +64,7 @@ def pack_shards(examples: DataFrame, n_shards: int) -> DataFrame:
             f"int(pmod(xxhash64(order_id), {n_shards})) AS shard",
             "order_id",
             "split = 'train' AS is_train",
-            f"{array_of([*FEATURES, 'double(target)'])} AS example",
+            f"{array_of([*feature_cols, 'double(target)'])} AS example",
         )
         .repartitionById(n_shards, "shard")
         .mapInArrow(_pack, "shard int, is_train boolean, block binary")
@@ -86,7 +75,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not (received := list(batches)):
         return
     rows = pa.Table.from_batches(received).sort_by("order_id")
-    examples = to_matrix(rows["example"].combine_chunks(), _ROW_WIDTH)
+    examples = to_matrix(rows["example"].combine_chunks(), len(rows["example"][0]))
     shard = rows["shard"][:1].combine_chunks()
     for is_train, precision in _STORED_AS.items():
         part = examples[rows["is_train"].to_numpy() == is_train].astype(precision)
@@ -95,9 +84,9 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"shard": shard, "is_train": [is_train], "block": [block]})
 
 
-def _unpack(blocks: Sequence[dict], is_train: bool) -> np.ndarray:
+def _unpack(blocks: Sequence[dict], is_train: bool, width: int) -> np.ndarray:
     content = b"".join(row["block"] for row in blocks if row["is_train"] == is_train)
-    return np.frombuffer(content, _STORED_AS[is_train]).reshape(-1, _ROW_WIDTH)
+    return np.frombuffer(content, _STORED_AS[is_train]).reshape(-1, width)
 
 
 def sweep(
@@ -123,17 +112,19 @@ def _visit(
 ) -> Iterator[pa.RecordBatch]:
     if not (blocks := [row for batch in batches for row in batch.to_pylist()]):
         return
-    shard, train, val = blocks[0]["shard"], _unpack(blocks, is_train=True), _unpack(blocks, is_train=False)
+    shard = blocks[0]["shard"]
+    train, val = (_unpack(blocks, is_train, width=sizes[0] + 1) for is_train in (True, False))
     val_errors = outputs(layer_views(state[0], sizes), val[:, :-1]) - val[:, -1]
     trained, train_error = state.copy(), 0.0
     if lesson:
         random = np.random.default_rng([lesson.seed, lesson.epoch, shard])
-        picks = np.array_split(random.permutation(len(train)), lesson.steps)
+        shuffled = train[random.permutation(len(train))].astype(np.float64)
+        starts = range(0, len(train), lesson.batch_size)
         train_error = adam_pass(
             trained,
             sizes,
-            (train[picked].astype(np.float64) for picked in picks if len(picked)),
-            steps_done=(lesson.epoch - 1) * lesson.steps,
+            (shuffled[start : start + lesson.batch_size] for start in starts),
+            steps_done=(lesson.epoch - 1) * len(starts),
             learning_rate=lesson.learning_rate,
             dropout=lesson.dropout,
             random=random,

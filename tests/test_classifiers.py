@@ -1,13 +1,18 @@
-"""The two risk models on held-out orders."""
+"""The risk and review models on held-out orders."""
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+from functools import partial, reduce
+
 import pytest
+from pyspark.sql import DataFrame
 
 from parcelwise.plans import training
+from parcelwise.session import concurrently
 from parcelwise.sources.schemas import MARKETPLACE_SCHEMAS
-from parcelwise.training.classifiers import late_delivery_risk
-from tests.support import assert_rows, assert_same_rows, expected, stored_rows, tuples, write_tables
+from parcelwise.training.classifiers import GROUPED_COLUMNS, fit_effects, late_delivery_risk
+from tests.support import assert_rows, assert_same_rows, expected, frame, stored_rows, tuples, write_tables
 
 
 def area_under_roc(labels, probabilities) -> float:
@@ -36,23 +41,49 @@ def test_held_out_labels_do_not_shape_the_model(spark, tiny_dir):
     )
 
 
-def test_open_orders_are_ranked_by_how_they_later_turn_out(spark, sample_dir, tmp_path):
+def test_every_value_has_an_effect_of_its_own(spark):
+    labels = {"shoe_care": 1, "map_cases": 0, None: 1} | {f"category_{n}": n % 2 for n in range(3_001)}
+    examples = frame(spark, labels.items(), "category_mode string, label int")
+    examples = examples.selectExpr("*", *(f"'same' AS {column}" for column in GROUPED_COLUMNS[1:]))
+    effects = fit_effects(examples, "label", rate=0.5)
+    (effect,) = effects.inputs
+    assert dict(effects.joined(examples).selectExpr("category_mode", f"int({effect} > 0)").collect()) == labels
+
+
+def test_open_orders_are_ranked_from_what_was_known_at_the_time(spark, sample_dir, tmp_path):
+    # Only some 200 orders are open at a time, so it takes several moments to measure the ranking.
+    moments = [datetime(2023, month, 1) for month in (3, 6, 9, 12)]
+    runs = concurrently(spark, *(partial(training.open_order_late_risk, spark, sample_dir, each) for each in moments))
+    moment, risks = moments[-1], runs[-1]
+    outcomes = expected("order_features", sample_dir).select(["order_id", "is_late"]).to_pandas()
+    known = reduce(DataFrame.union, runs).toPandas().merge(outcomes, on="order_id")
+    overdue, pending = known[known.overdue], known[~known.overdue]
+    assert len(overdue) and (overdue.is_late == 1).all() and (overdue.late_probability == 1).all()
+    assert area_under_roc(known.is_late, known.late_probability) > 0.72 and pending.late_probability.max() < 1
+
     tables = {name: stored_rows(sample_dir, name) for name in MARKETPLACE_SCHEMAS}
-    outcomes = expected("prepare_late_dataset", sample_dir).to_pandas().query("split == 'test'")
-    hidden = set(outcomes.order_id)
     for order in tables["market_orders"]:
-        if order["order_id"] in hidden:
-            order.update(order_status="shipped", order_delivered_customer_date=None)
-    risks = training.open_order_late_risk(spark, write_tables(tmp_path, **tables)).toPandas()
-    already_open = expected("score_open_orders", sample_dir)["order_id"].to_pylist()
-    assert set(risks.order_id) == hidden.union(already_open)
-    known = risks.merge(outcomes, on="order_id")
-    assert area_under_roc(known.target, known.late_probability) > 0.72
-
-
-@pytest.mark.parametrize(
-    "job", [training.late_delivery_classifier, training.bad_review_classifier, training.open_order_late_risk]
-)
+        if (order["order_delivered_customer_date"] or moment) > moment:
+            order["order_delivered_customer_date"] += timedelta(days=90)
+    assert_same_rows(training.open_order_late_risk(spark, write_tables(tmp_path, **tables), moment), risks)
+
+
+def test_expected_review_scores_beat_the_mean(spark, sample_dir):
+    scored = training.review_score_model(spark, sample_dir).toPandas()
+    assert sorted(zip(scored.order_id, scored.split)) == tuples(expected("split_dataset", sample_dir))
+    assert scored.predicted_score.between(1, 5).all()
+    test, mean = scored.query("split == 'test'").dropna(), scored.query("split == 'train'").review_score.mean()
+    errors = test.predicted_score - test.review_score
+    assert (errors**2).mean() < 0.9 * ((mean - test.review_score) ** 2).mean() and abs(errors.mean()) < 0.15
+
+
+def test_odd_open_orders_are_overdue_only_if_they_have_an_estimate(spark, odd_dir):
+    risks = training.open_order_late_risk(spark, odd_dir)
+    certain = risks.selectExpr("order_id", "overdue", "late_probability = 1 AS certain").where("late_probability > 0")
+    assert_rows(certain, [("o5", True, True), ("u1", False, False), ("u2", True, True)])
+
+
+@pytest.mark.parametrize("job", [training.late_delivery_classifier, training.bad_review_classifier])
 def test_odd_orders_get_a_probability_too(spark, odd_dir, job):
     risks = tuples(job(spark, odd_dir))
     assert risks and all(0 < probability < 1 for *_, probability in risks)

@@ -30,7 +30,7 @@ def described(run: dict) -> tuple:
 def test_a_round_trip_changes_no_number(spark, tiny_dir, runs, tmp_path):
     summary = evaluation.import_models(spark, tiny_dir, str(tmp_path))
     assert_rows(summary, [(*described(runs[name]), name == "4layer") for name in sorted(runs)])
-    loaded = ModelStore(spark, str(tmp_path)).runs().toArrow().to_pylist()
+    loaded = ModelStore(spark, str(tmp_path)).runs().drop("recipe", "encoder_version").toArrow().to_pylist()
     np.testing.assert_equal({row["run_name"]: row for row in loaded}, runs)
 
 

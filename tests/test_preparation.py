@@ -7,7 +7,7 @@ from math import inf, nan
 
 import pytest
 
-from parcelwise.feature_spec import FEATURES
+from parcelwise.feature_spec import FEATURES, DataRecipe
 from parcelwise.functions.numeric import Bounds, clamp
 from parcelwise.operators import encoding, splitting
 from parcelwise.operators.encoding import Vocabulary
@@ -75,7 +75,8 @@ def test_outlier_bounds(spark):
     assert fit_bounds(rows, "x", CentralRange(), QuartileFences()) == (4, [(1.375, 7.375), (0, 9.25)])
 
 
-def test_clamping_keeps_null(spark):
+def test_clamping_keeps_null_and_nan(spark):
+    assert_rows(frame(spark, [(nan,)], "x double").selectExpr(f"isnan({clamp('x', Bounds(1, 3))})"), [(True,)])
     rows = frame(spark, [(-inf,), (2,), (9,), (None,)], "x double")
     assert_rows(rows.selectExpr(clamp("x", Bounds(1, 3))), [(1,), (2,), (3,), (None,)])
 
@@ -95,6 +96,17 @@ def test_given_bounds_and_train_medians(spark, tiny_dir):
     assert_rows(gaps, [("test", fill), ("train", fill), ("val", fill)])
 
 
+def test_a_feature_that_is_left_out_drops_no_row(spark, tiny_dir):
+    table = spark.createDataFrame(expected("order_features", tiny_dir))
+    no_prices = table.selectExpr("* EXCEPT (total_price)", "double(NULL) AS total_price")
+    for feature_cols in (["seller_state_code"], ["n_items", "estimated_days"]):
+        prepared = prepare_dataset(no_prices, DataRecipe(target="delay_days"), feature_cols)
+        assert prepared.examples.columns == ["order_id", "split", *feature_cols, "target"]
+        assert prepared.rows.where("target = raw.delivery_days - raw.estimated_days").count() == table.count()
+    with pytest.raises(ValueError, match="distinct names"):
+        prepare_dataset(table, feature_cols=[])
+
+
 def test_published_dataset_carries_what_was_fitted(spark, tiny_dir, tmp_path):
     rows = publish_dataset(spark, tiny_dir, str(tmp_path), seed=3).toPandas()
     assert sorted(zip(rows.order_id, rows.split)) == sorted_split(list(rows.order_id), seed=3)

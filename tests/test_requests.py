@@ -103,7 +103,18 @@ def test_each_kind_of_fault(spark):
     assert dict(zip(cases, (violations for violations, _ in check(spark, cases)))) == cases
 
 
-def test_randomly_damaged_requests(spark):
+def test_sound_requests_beyond_the_limits_of_a_json_parser(spark):
+    # Made-up requests.
+    deep = with_extra('"deep": ' + '[{"a": ' * 30_000 + "0" + "}]" * 30_000)
+    sound = [deep, with_extra('"n": ' + "7" * 1_200), with_extra(f'"{"n" * 60_000}": 0')]
+    sound += [with_extra('"deep": ' + "[" * 1_100 + "]" * 1_100), with_field("total_price", "1." + "0" * 1_200)]
+    assert check(spark, sound) == [(None, [1] * 17)] * len(sound)
+    faulty = [deep.replace("}]", "]}", 1), deep[:-1], deep + "{}", with_field("n_items", "9" * 1_200)]
+    assert [violations for violations, _ in check(spark, faulty)] == ["body:malformed"] * 3 + ["n_items:type"]
+
+
+@pytest.mark.parametrize("long_number", [False, True])
+def test_randomly_damaged_requests(spark, long_number):
     # Made-up requests with random splices of JSON syntax.
     pieces = [*'{}[]",:\\ \n.-+e019', "true", "false", "null", '"1"', "NaN", "\\u0031", "é", ""]
     chance = random.Random(5)
@@ -115,7 +126,7 @@ def test_randomly_damaged_requests(spark):
             spot = chance.choice(spots)
             splice = "".join(chance.choices(pieces, k=chance.randint(1, 2)))
             body = body[:spot] + splice + body[spot + chance.randint(0, 1) :]
-        bodies.append(body)
+        bodies.append(body.replace("{", f'{{"n": {"7" * 1_200}, ', 1) if long_number else body)
     wanted = [brute_force(body) for body in bodies]
     assert len({violations for violations, _ in wanted}) > 30
     assert dict(zip(bodies, check(spark, bodies))) == dict(zip(bodies, wanted))
@@ -131,8 +142,9 @@ def test_rejected_requests_are_published_with_their_bodies(spark, tiny_dir, tmp_
 
 
 def test_an_extreme_request_is_answered_and_affects_no_other(spark, tiny_dir, tmp_path):
-    # Made-up requests: one ordinary, one valid but large enough to overflow, and two broken.
-    bodies = [SOUND, with_field("n_sellers", "1.7e308"), None, with_field("n_items", "1e999")]
+    # Made-up requests: one ordinary, two valid but huge, the second enough to overflow, and two broken.
+    huge = [with_field("n_sellers", size) for size in ("1e100", "1.7e308")]
+    bodies = [SOUND, *huge, None, with_field("n_items", "1e999")]
 
     def answers(folder: str, n_requests: int) -> list[dict]:
         rows = [(key, at("01-01"), body) for key, body in enumerate(bodies[:n_requests])] * 2
@@ -140,9 +152,9 @@ def test_an_extreme_request_is_answered_and_affects_no_other(spark, tiny_dir, tm
         data_dir = write_tables(tmp_path / folder, scoring_requests=rows, model_runs=models)
         return [json.loads(body) for *_, body in tuples(scoring.response_json(spark, data_dir))]
 
-    ordinary, extreme, *rejected = answers("together", 4)
+    ordinary, large, extreme, *rejected = answers("together", 5)
     assert [ordinary] == answers("alone", 1)
-    assert math.isfinite(extreme["prediction_delivery_days"])
+    assert extreme["prediction_delivery_days"] == large["prediction_delivery_days"] == 5.962
     assert rejected == [{"detail": ["body:malformed"]}, {"detail": ["n_items:type"]}]
 
 

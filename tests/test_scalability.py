@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from parcelwise.cli import available_jobs
-from parcelwise.plans import features, orders
+from parcelwise.plans import features, orders, report
 from parcelwise.sources.schemas import MARKETPLACE_SCHEMAS
+from parcelwise.sources.scratch import materialize
 from tests.support import assert_same_rows, expected, stored_rows, write_tables
 
 JOBS = available_jobs()
@@ -50,6 +51,9 @@ def skewed_dir(spark, sample_dir, tmp_path_factory):
     ):
         for row in rows:
             row[column] = hot
+    # With a seller per row, the bulk order stays hot even after its rows are merged by seller.
+    for number, row in enumerate(items[0::3]):
+        row["seller_id"] = f"supplier{number}"
     return write_tables(tmp_path_factory.mktemp("skewed"), n_files=8, **tables)
 
 
@@ -86,9 +90,34 @@ def test_filters_and_projections_reach_the_scan(spark, tiny_dir, plan_of):
     assert "customer_id" not in plan
 
 
-@pytest.mark.parametrize(
-    "name", ["order_facts", "order_features", "seller_metrics", "request_features", "csv_ingest_audit"]
-)
+def test_features_read_the_items_once(spark, skewed_dir, settings, plan_of):
+    settings(AS_IF_HUGE)
+    result = features.order_features(spark, skewed_dir)
+    result.collect()
+    assert len(re.findall(r"FileScan .*order_items", plan_of(result))) == 1
+
+
+def test_the_report_reads_the_items_once(spark, tiny_dir, plan_of, monkeypatch):
+    plans = []
+
+    def record_and_store(rows: DataFrame, label: str) -> DataFrame:
+        plans.append(plan_of(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(report, "materialize", record_and_store)
+    monkeypatch.setattr(report, "concurrently", lambda _, *actions: [action() for action in actions])
+    final_plans = [plan_of(table) for table in report.report_tables(spark, tiny_dir).values()]
+    assert len(re.findall(r"FileScan .*order_items", "".join(plans + final_plans))) == 1
+
+
+def test_only_long_refused_requests_go_to_python(spark, tiny_dir, plan_of):
+    plan = plan_of(JOBS["request_features"](spark, tiny_dir))
+    (python,) = re.findall(r".*(?:Python|InArrow).*", plan)
+    assert re.search(r"read_oversized\(if \(\(isnull\(features#\d+\) AND \(octet_length", python)
+    assert not re.search("SinglePartition|Cartesian|NestedLoop|collect_", plan)
+
+
+@pytest.mark.parametrize("name", ["order_facts", "order_features", "seller_metrics", "csv_ingest_audit"])
 def test_row_level_work_stays_parallel_and_in_the_jvm(spark, tiny_dir, plan_of, name):
     plan = plan_of(JOBS[name](spark, tiny_dir))
     assert not re.search("Python|InArrow|SinglePartition|Cartesian|NestedLoop|collect_", plan)
@@ -102,4 +131,4 @@ def test_requests_are_parsed_and_scored_once(spark, tiny_dir, capsys, name):
     JOBS[name](spark, tiny_dir).explain("cost")
     optimized, physical = capsys.readouterr().out.split("== Physical Plan ==")
     assert sum("from_json" in operator for operator in optimized.splitlines()) == 1
-    assert physical.count("ArrowEvalPython") == 1
+    assert len(re.findall(r"ArrowEvalPython \[\w*network", physical)) == physical.count("read_oversized") == 1

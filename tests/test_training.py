@@ -10,14 +10,14 @@ import pytest
 
 from parcelwise.feature_spec import FEATURES
 from parcelwise.model_store import ModelStore
-from parcelwise.models.network import outputs
+from parcelwise.models.network import adam_pass, outputs
 from parcelwise.models.stopping import EpochLoss, best_epoch, is_overfitting
 from parcelwise.operators.model_runs import select_epochs
 from parcelwise.operators.preparation import prepare_dataset
-from parcelwise.plans import scoring
+from parcelwise.plans import evaluation, scoring
 from parcelwise.plans import training as jobs
 from parcelwise.training import shards
-from parcelwise.training.runs import FOUR_LAYERS, TWO_LAYERS, train, training_data
+from parcelwise.training.runs import FOUR_LAYERS, TWO_LAYERS, initial_state, train, training_data
 from tests.support import assert_rows, assert_same_rows, expected, frame, tuples, write_tables
 
 SHORT = replace(FOUR_LAYERS, epochs=5, patience=None)
@@ -76,7 +76,8 @@ def test_default_run_learns_and_saves_a_complete_model(spark, sample_dir, tmp_pa
 
 def test_leak_free_run_learns_from_history_at_approval(spark, sample_dir):
     # Three epochs is the earliest that the stopping rule can end a run, so they have to be enough.
-    predictions = jobs.train_leak_free_model(spark, sample_dir, config=replace(SHORT, epochs=3)).toArrow()
+    config = replace(SHORT, epochs=3, history="as_of")
+    predictions = jobs.train_leak_free_model(spark, sample_dir, config=config).toArrow()
     assert_beats_both_baselines(predictions.to_pandas())
     known = ["order_id", "seller_mean_delivery_days"]
     assert_same_rows(predictions.select(known), expected("seller_history_as_of", sample_dir).select(known))
@@ -131,6 +132,65 @@ def test_a_crash_leaves_a_model_and_repeats_no_finished_epoch(spark, data, unbro
     assert trained_epochs[4:] == [3, 4, 5, None]
 
 
+def test_resuming_on_other_features_is_refused(spark, data, feature_table, tmp_path):
+    store = ModelStore(spark, str(tmp_path))
+    train(data, store, SHORT, stop_after=1)
+    other = feature_table.withColumn("seller_late_rate", feature_table.seller_late_rate / 2)
+    with training_data(prepare_dataset(other)) as changed, pytest.raises(ValueError, match="other settings or data"):
+        train(changed, store, SHORT, resume=True)
+    with pytest.raises(ValueError, match="not prepared"):
+        train(data, store, replace(SHORT, history="as_of"), resume=True)
+
+
+def test_the_number_of_steps_follows_the_batch_size_on_many_rows(spark, data, tmp_path):
+    # All rows are equal, so a shard's epoch is just its number of steps on that one row.
+    n_rows, example = 20_000, np.append(np.ones(len(FEATURES)), 9)
+    values = (f"1D AS {name}" for name in FEATURES)
+    rows = spark.range(n_rows).selectExpr("string(id) AS order_id", "'train' AS split", *values, "9D AS target")
+    prepared = replace(data.prepared, rows=rows, scaler=data.prepared.scaler._replace(n_rows=n_rows))
+    slow = replace(SHORT, epochs=1, learning_rate=1e-7, min_shards=1)
+    assert replace(slow, shard_rows=3_000).shard_count(n_rows) == 7
+    with training_data(prepared, slow) as many:
+        for batch_size, n_steps in [(16, 1_250), (64, 313)]:
+            store, state = ModelStore(spark, str(tmp_path / str(batch_size))), initial_state(slow, 9)
+            train(many, store, replace(slow, batch_size=batch_size))
+            adam_pass(state, slow.sizes, [example[None]] * n_steps, 0, slow.learning_rate, 0, None)
+            moved = store.load("4layer").layers[-1].bias[0] - 9
+            assert moved == pytest.approx(state[0, -1] - 9) and abs(moved) > 0.9 * n_steps * slow.learning_rate
+
+
+def test_a_model_is_evaluated_on_its_own_split_history_and_features(spark, tiny_dir, tmp_path):
+    feature_cols = ("seller_mean_delivery_days", "estimated_days")
+    config = replace(SHORT, run_name="own", epochs=2, seed=7, history="as_of", feature_cols=feature_cols)
+    trained = jobs.train_delivery_model(spark, tiny_dir, str(tmp_path), config).where("split = 'test'")
+    compared = evaluation.prediction_comparison(spark, tiny_dir, str(tmp_path), "own")
+    assert_same_rows(compared, trained.select(*compared.columns))
+
+    summary = ModelStore(spark, str(tmp_path)).folder("own", "report").read("summary")
+    metrics = evaluation.regression_metrics(spark, tiny_dir, str(tmp_path)).where("split = 'test'")
+    assert_rows(metrics.select("mse", "mae"), tuples(summary.select("test_mse", "test_mae")))
+    answers = scoring.score_requests(spark, tiny_dir, model_dir=str(tmp_path), run_name="own").collect()
+    assert {row.top_features.split(",")[0] for row in answers} == set(feature_cols)
+
+
+def test_delays_are_learnt_unclamped_and_never_served_as_delivery_days(spark, sample_dir, tmp_path):
+    delays = jobs.train_delay_model(spark, sample_dir, str(tmp_path), replace(jobs.DELAY, epochs=5)).toPandas()
+    test, mean = delays.query("split == 'test'"), delays.query("split == 'train'").delay_days.mean()
+    model, *constants = (((test.delay_days - guess) ** 2).mean() for guess in (test.predicted_delay_days, mean, 0))
+    assert model < 0.9 * min(constants) and test.predicted_delay_days.min() < 0
+    with pytest.raises(ValueError, match="predicts delay_days"):
+        scoring.score_requests(spark, sample_dir, model_dir=str(tmp_path), run_name="delay")
+
+
+def test_an_ablation_shows_what_the_other_features_add_to_the_estimate(spark, sample_dir, tmp_path):
+    rows = jobs.feature_ablation(spark, sample_dir, str(tmp_path), replace(SHORT, epochs=3)).toPandas()
+    errors = (rows.predicted_days - rows.actual_days).abs().groupby(rows.run_name).mean()
+    assert dict(zip(rows.run_name, rows.n_features)) == {name: len(used) for name, used in jobs.ABLATIONS.items()}
+    constant = (rows.actual_days - rows.actual_days.median()).abs().mean()
+    assert errors.all_features < errors.estimate_only < 0.95 * constant
+    assert ModelStore(spark, str(tmp_path)).load("estimate_only").feature_cols == ("estimated_days",)
+
+
 def test_losses_ignore_partitioning_and_the_merge_tree(spark, feature_table, unbroken, tmp_path, monkeypatch):
     monkeypatch.setattr(shards, "MERGE_FAN_IN", 3)
     with training_data(prepare_dataset(feature_table.repartition(7, "total_price"))) as reshuffled:
@@ -151,7 +211,7 @@ def test_only_train_rows_move_the_weights(spark, data, unbroken, tmp_path):
 def test_a_trained_model_scores_open_orders_with_its_own_encoder(spark, data, tiny_dir, small_dir, tmp_path):
     store = ModelStore(spark, str(tmp_path))
     train(data, store, replace(SHORT, epochs=1))
-    encoder = store.load_encoder("4layer")
+    encoder = store.load_encoder(store.load("4layer"))
     assert encoder.medians == data.prepared.encoder.medians
     assert_same_rows(encoder.vocabulary.table, data.prepared.encoder.vocabulary.table)
     ((order_id, days, *_),) = tuples(scoring.score_open_orders(spark, small_dir, model_dir=str(tmp_path)))
