@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from parcelwise.functions.numeric import percent, total
+from parcelwise.functions.numeric import finite_or_null, percent, total
 from parcelwise.functions.sql import named
-from parcelwise.operators.orders import payment_totals
+from parcelwise.functions.temporal import period_start
+from parcelwise.operators.orders import APPROVED, IS_MODELLED, payment_totals
 
 
 def margin_summary(facts: DataFrame) -> DataFrame:
@@ -31,3 +32,26 @@ def installment_distribution(payments: DataFrame, n_plans: int = 12) -> DataFram
         .orderBy("max_installments")
         .limit(n_plans)
     )
+
+
+def cash_flow(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per month: the payments ``booked``, the instalments ``due``, and what is ``outstanding`` after it.
+
+    A payment for a delivered order is booked in the month of approval and falls due in equal monthly parts
+    from then on, at least one. Payments are first summed by month and plan, so only those sums are spread.
+    """
+    plan = named(booking_month=period_start(APPROVED, "month"), n_parts="greatest(payment_installments, 1)")
+    return (
+        payments.join(orders.where(IS_MODELLED), "order_id")
+        .groupBy(*plan)
+        .agg(*named(value=total(finite_or_null("payment_value"))))
+        .selectExpr("*", "explode(sequence(1, n_parts)) AS part")
+        .groupBy(*named(cash_month="add_months(booking_month, part - 1)"))
+        .agg(
+            *named(
+                booked="sum(if(part = 1, value, 0))",
+                due="sum(value / n_parts)",
+                outstanding="sum(value / n_parts * (n_parts - part))",
+            )
+        )
+    )

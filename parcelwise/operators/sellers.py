@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from parcelwise.functions.numeric import percent, total, weighted_mean
 from parcelwise.functions.sql import double, named
+from parcelwise.functions.temporal import days_between
 from parcelwise.operators.histogram import equal_width_histogram
 from parcelwise.operators.items import delivered_items, order_lines
+from parcelwise.operators.orders import APPROVED, DELIVERED, HANDOVER, model_cohort
 from parcelwise.operators.quantiles import describe
 from parcelwise.operators.ranking import top_ranked
 
@@ -47,6 +49,32 @@ def seller_metrics(items: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def late_blame(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller: its late orders by whether they reached the carrier after the seller's own deadline.
+
+    An order counts once for each of its sellers, whose deadline is the earliest on their rows of it. The
+    mean days before and after the handover are over all of the seller's orders that have one.
+    """
+    deadlines = items.where("seller_id IS NOT NULL").groupBy("order_id", "seller_id")
+    missed = f"({HANDOVER} > deadline)"
+    return (
+        deadlines.agg(*named(deadline="min(shipping_limit_date)"))
+        .join(model_cohort(orders), "order_id")
+        .groupBy("seller_id")
+        .agg(
+            *named(
+                n_orders="count(*)",
+                n_late="count_if(is_late)",
+                n_late_missed_deadline=f"count_if(is_late AND {missed})",
+                n_late_met_deadline=f"count_if(is_late AND NOT {missed})",
+                n_late_unknown=f"count_if(is_late AND {missed} IS NULL)",
+                mean_handling_days=f"avg({days_between(APPROVED, HANDOVER)})",
+                mean_transit_days=f"avg({days_between(HANDOVER, DELIVERED)})",
+            )
+        )
+    )
+
+
 def top_sellers(volumes: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` sellers with the most orders."""
     return top_ranked(volumes.select("seller_id", "n_orders"), "n_orders", "seller_id", k)

@@ -80,6 +80,11 @@ def installment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return margins.installment_distribution(read_table(spark, data_dir, "order_payments"))
 
 
+def installment_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How instalment plans delay cash: per month, what is booked, what falls due and what is outstanding."""
+    return margins.cash_flow(*read_tables(spark, data_dir, "market_orders", "order_payments"))
+
+
 def review_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reviews counted by score."""
     return review_ops.score_distribution(read_table(spark, data_dir, "order_reviews"))

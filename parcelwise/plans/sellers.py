@@ -50,3 +50,8 @@ def seller_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """How order count, late rate and mean review are spread across sellers."""
     measures = seller_metrics(spark, data_dir).select(*sellers.DESCRIBED_MEASURES)
     return sellers.describe_sellers(materialize(measures, "sellers"))
+
+
+def seller_late_blame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each seller's late orders reached the carrier late or lost their time afterwards."""
+    return sellers.late_blame(*read_tables(spark, data_dir, "market_orders", "order_items"))

@@ -9,7 +9,8 @@ import pytest
 from parcelwise.operators import segments as segment_ops
 from parcelwise.operators import sellers as seller_ops
 from parcelwise.plans import features, orders, segments, sellers
-from tests.support import assert_rows, frame
+from tests.small_market import at
+from tests.support import assert_rows, frame, write_tables
 
 METRICS = """category string, revenue double, n_orders bigint, late_rate double, mean_review double,
              bad_review_rate double"""
@@ -105,6 +106,63 @@ def test_features_as_of_approval_see_only_earlier_deliveries(spark, small_dir):
     )
 
 
+def test_a_shared_order_counts_for_each_of_its_sellers(spark, small_dir):
+    assert_rows(sellers.seller_concentration(spark, small_dir, k=1), [(2, 5, 3, 60)])
+
+
+def test_sellers_are_described_by_sample_deviation_and_interpolated_quartiles(spark, small_dir):
+    assert_rows(
+        sellers.seller_describe(spark, small_dir),
+        [
+            ("late_rate", 2, 1 / 3, 0, *[1 / 3] * 5),
+            ("mean_review", 2, 10 / 3, 2**0.5 / 3, 3, 19 / 6, 10 / 3, 3.5, 11 / 3),
+            ("n_orders", 2, 2.5, 0.5**0.5, 2, 2.25, 2.5, 2.75, 3),
+        ],
+    )
+
+
+def test_unscored_reviews_stay_in_the_denominator_of_the_distribution(spark, tmp_path):
+    reviews = [{"order_id": "o1", "review_score": score} for score in (5, 5, 1, None)]
+    distribution = orders.review_distribution(spark, write_tables(tmp_path, order_reviews=reviews))
+    assert_rows(distribution, [(1, 1, 25), (5, 2, 50)])
+
+
+def test_a_delivery_exactly_at_the_estimate_is_in_the_early_bucket(spark, small_dir):
+    buckets = orders.review_by_delay_bucket(spark, small_dir)
+    assert_rows(buckets.select("n_orders", "mean_review"), [(1, 1), (2, 4.5)])
+
+
+def test_revenue_shares_are_of_the_segments_that_are_known(spark, small_dir):
+    assert_rows(segments.revenue_by_state(spark, small_dir), [("RJ", 100, 1000 / 38), ("SP", 280, 2800 / 38)])
+    assert_rows(segments.revenue_by_category(spark, small_dir), [("audio", 110, 2), ("toys", 200, 2)])
+
+
+def test_worst_categories_need_a_hundred_orders_and_tie_by_name(spark):
+    rates = [("tiny", 99, 0.9), ("b", 100, 0.2), ("a", 500, 0.2), ("c", 100, 0.3)]
+    metrics = frame(spark, [(name, 1, n_orders, 0, 4, rate) for name, n_orders, rate in rates], METRICS)
+    assert_rows(segment_ops.worst_categories(metrics).select("rank", "category"), [(1, "c"), (2, "a"), (3, "b")])
+
+
+def test_each_seller_is_blamed_by_its_own_earliest_deadline(spark, tmp_path):
+    def delivered(order_id, handover, delivery):
+        return order_id, "c", "delivered", None, at("01-01"), handover and at(handover), at(delivery), at("01-10")
+
+    market = [delivered("late", "01-04", "01-12"), delivered("lost", None, "01-12")]
+    market += [delivered("fine", "01-06", "01-10")]
+    lines = [("late", "slow", "01-03"), ("late", "slow", "01-09"), ("late", "just", "01-04")]
+    lines += [("lost", "just", "01-04"), ("fine", "slow", "01-02")]
+    items = [(order_id, 1, "p", seller, at(deadline), 1, 1) for order_id, seller, deadline in lines]
+    blame = sellers.seller_late_blame(spark, write_tables(tmp_path, market_orders=market, order_items=items))
+    assert_rows(blame, [("just", 2, 2, 0, 1, 1, 3, 8), ("slow", 2, 1, 1, 0, 0, 4, 6)])
+
+
+def test_instalments_fall_due_from_the_month_of_approval(spark, small_dir):
+    first_quarter = [(395, 87 + 200 / 3, 108 + 400 / 3), (0, 12 + 200 / 3, 96 + 200 / 3), (0, 12 + 200 / 3, 84)]
+    months = first_quarter + [(0, 12, left) for left in range(72, -1, -12)]
+    wanted = [(date(2018, month, 1), *amounts) for month, amounts in enumerate(months, 1)]
+    assert_rows(orders.installment_cash_flow(spark, small_dir), wanted)
+
+
 def test_focus_scale_comes_from_all_categories_and_null_scores_rank_last(spark):
     metrics = frame(
         spark,
