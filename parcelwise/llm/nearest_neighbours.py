@@ -118,7 +118,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int, ratio: float | None =
     """
     ratio = calibrate(index, queries, k) if ratio is None else ratio
     route = partial(_route, index.graph, index.list_offsets, index.home_sizes, index.rows_per_task, k, ratio)
-    visits = materialize(queries.mapInArrow(route, f"{queries.schema.toDDL()}, shard long, lists array<long>"), "visits")
+    routed = queries.mapInArrow(route, f"{queries.schema.toDDL()}, shard long, lists array<long>")
+    visits = materialize(routed, "visits")
 
     n_groups = F.ceil(F.count("*") / index.rows_per_task).alias("n_groups")
     asking = with_group_values(visits, "shard", n_groups).withColumn("group", F.pmod(F.xxhash64("id"), "n_groups"))
@@ -257,7 +258,8 @@ def _scan_lists(asked: pa.Table, posted: pa.Table, dimension: int, k: int) -> It
     ids, vectors = posted["id"].to_numpy(), _matrix(posted["vector"], dimension)
     lists, firsts = np.unique(posted["list"].to_numpy(), return_index=True)
     for number, first, last in zip(lists, firsts, [*firsts[1:], len(ids)]):
-        yield from _compare(query_ids, queries, ids[first:last], vectors[first:last], k, visitors[visited == number], floors)
+        chosen = visitors[visited == number]
+        yield from _compare(query_ids, queries, ids[first:last], vectors[first:last], k, chosen, floors)
 
 
 def _compare(

@@ -80,7 +80,7 @@ def write_archives(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     members = (
         captures.join(broadcast_if_small(materialize(originals, "originals")), "content", "left")
-        .select("id", F.col("url").cast("binary"), "payload", "capture", F.nullif("original", "capture").alias("original"))
+        .selectExpr("id", "binary(url) AS url", "payload", "capture", "nullif(original, capture) AS original")
         .mapInArrow(partial(_compress_transactions, date), "members binary")
     )
 

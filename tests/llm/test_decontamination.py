@@ -42,7 +42,8 @@ def test_some_mask_survives_any_allowed_substitutions(rule):
 def test_every_placement_of_substitutions(spark):
     items = [(1, prose(1, 13)), (2, prose(2, 40)), (3, None), (4, "")]
     texts = [edited(items[0][1], places) for count in range(4) for places in combinations(range(13), count)]
-    texts += [f"{prose(5, 50_000)} {edited(items[1][1], range(0, 40, 7))}. {items[0][1].upper()}!", prose(2, 12), *ODD_TEXTS]
+    texts += [f"{prose(5, 50_000)} {edited(items[1][1], range(0, 40, 7))}. {items[0][1].upper()}!"]
+    texts += [prose(2, 12), *ODD_TEXTS]
     report = contamination_report(documents(spark, texts), frame(spark, items, ITEMS))
     assert [tuple(row)[1:] for row in by_id(report)] == list(brute_force(texts, items))
     assert not runs_python(report)

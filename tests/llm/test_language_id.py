@@ -12,7 +12,12 @@ from tests.llm.corpus import by_id, documents, keeps_clashing_columns, prose, wi
 from tests.support import frame, stored_rows
 
 LABELLED = "text string, lang string"
-SYLLABLES = {"aa": "ka lo mi ren tu", "bb": "sch ung ei ße ka", "cc": "да не по ро ст", "dd": " ".join(map(chr, range(0x4E00, 0x5800)))}
+SYLLABLES = {
+    "aa": "ka lo mi ren tu",
+    "bb": "sch ung ei ße ka",
+    "cc": "да не по ро ст",
+    "dd": " ".join(map(chr, range(0x4E00, 0x5800))),
+}
 
 
 def ranked(texts, size):

@@ -45,13 +45,14 @@ def test_the_filters_lose_no_match(spark, threshold):
 
 
 def test_notices_and_odd_rows(spark):
+    wrapped = "Licensed under the GNU Lesser General\nPublic License, version 3.\r\nALL RIGHTS RESERVED"
     labelled = {
         None: "",
         "": "",
         "CC-BY-NC, cc by nc\n\ncc by ncé": "cc-by-nc",
         "Found under the.\nMIT license": "mit",
         "under the MİT license": "",
-        "Licensed under the GNU Lesser General\nPublic License, version 3.\r\nALL RIGHTS RESERVED": "all-rights-reserved,lgpl-3",
+        wrapped: "all-rights-reserved,lgpl-3",
         "This is offered under version 3 of the GNU General Public License": "gpl-3",
         "All of it.\nThe rights\n\nare reserved.": "",
         prose(0, 200_000) + " Apache License, Version 2": "apache-2",

@@ -76,4 +76,5 @@ def test_an_empty_table(spark):
 def test_the_sample_documents(spark, sample_dir):
     texts = [row["text"] for row in sorted(stored_rows(sample_dir, "documents"), key=lambda row: row["doc_id"])]
     rows = by_id(queries.near_duplicates(spark, sample_dir))
-    assert [(row.class_id, row.keep) for row in rows] == [(label, label == at) for at, label in enumerate(brute_force(texts))]
+    wanted = [(label, label == at) for at, label in enumerate(brute_force(texts))]
+    assert [(row.class_id, row.keep) for row in rows] == wanted

@@ -44,7 +44,8 @@ def test_many_blocks_agree_with_brute_force_even_if_the_sketch_is_saturated(spar
 def test_a_cut_keeps_the_layout_around_it_and_other_columns(spark):
     docs = with_clashing_columns(documents(spark, ["a b c", " x\na  b\tc\ny\n", "c x"])).selectExpr("*", "0 n_words")
     rows = by_id(remove_repeated_windows(docs, 3))
-    assert [(row.text, row.n_words, row.n_removed) for row in rows] == [("a b c", 3, 0), (" x\ny\n", 5, 3), ("c x", 2, 0)]
+    wanted = [("a b c", 3, 0), (" x\ny\n", 5, 3), ("c x", 2, 0)]
+    assert [(row.text, row.n_words, row.n_removed) for row in rows] == wanted
     assert keeps_clashing_columns(rows)
 
 

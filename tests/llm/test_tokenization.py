@@ -38,7 +38,9 @@ def model_file(pieces, model_type, trims_spaces=False):
     def nested(number, body):
         return bytes([number << 3 | 2, len(body)]) + body
 
-    entries = [nested(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for piece, score, kind in pieces]
+    entries = [
+        nested(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for piece, score, kind in pieces
+    ]
     settings = nested(2, bytes([0x18, model_type])) + nested(3, bytes([0x20, trims_spaces]))
     return b"".join(nested(1, entry) for entry in entries) + settings
 
