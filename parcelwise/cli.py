@@ -13,6 +13,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -27,16 +28,21 @@ from parcelwise.sources.published import OutputFolder
 Job = Callable[..., DataFrame]
 
 
-def available_jobs() -> dict[str, Job]:
-    """The public functions of the plan modules that turn a session and a folder into a DataFrame."""
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The module's public functions that turn a session and a folder into a DataFrame."""
     jobs = {}
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            signature = inspect.signature(function)
-            is_own = function.__module__ == found.name and not name.startswith("_")
-            if is_own and "spark" in signature.parameters and signature.return_annotation == "DataFrame":
-                jobs[name] = function
-    return dict(sorted(jobs.items()))
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        signature = inspect.signature(function)
+        is_own = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_own and "spark" in signature.parameters and signature.return_annotation == "DataFrame":
+            jobs[name] = function
+    return jobs
+
+
+def available_jobs() -> dict[str, Job]:
+    """The jobs of all plan modules."""
+    names = (found.name for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."))
+    return dict(sorted(job for name in names for job in jobs_in(importlib.import_module(name)).items()))
 
 
 def _numbers(text: str) -> list[float]:
@@ -103,7 +109,7 @@ def _defaults(job: Job) -> dict[str, Any]:
 def _add_options(parser: argparse.ArgumentParser, defaults: dict[str, Any]) -> None:
     for name, default in defaults.items():
         flag = f"--{name.replace('_', '-')}"
-        about = _UNSET_OPTIONS[name] if default is None else f"default: {default}"
+        about = _UNSET_OPTIONS.get(name) if default is None else f"default: {default}"
         common = {"default": default, "help": about}
         if name == "config":
             _add_options(parser, dataclasses.asdict(default))
@@ -138,9 +144,9 @@ def _job_arguments(job: Job, options: dict[str, Any]) -> dict[str, Any]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run one job, and print or save what it returns."""
-    jobs = available_jobs()
+    jobs = jobs or available_jobs()
     options = _parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("parcelwise").setLevel(logging.INFO)
