@@ -7,10 +7,12 @@ a result column is replaced by it; every other column passes through untouched.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Tables of a few fixed-width columns are broadcast up to this many rows, which is some 30 MB.
 MAX_BROADCAST_ROWS = 500_000
@@ -43,6 +45,31 @@ def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFr
     return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
+def with_streamed_fields(
+    rows: DataFrame,
+    name: str,
+    slices: Callable[[pa.Array], Iterator[slice]],
+    new_kernel: Callable[[], Callable[[pa.Array], list[pa.Array]]],
+    fields: StructType,
+) -> DataFrame:
+    """``rows`` with the ``fields`` that a kernel, made once per task, computes from the column ``name``.
+
+    Unlike a UDF, which must answer a whole Arrow batch at once, this hands back each of the ``slices``
+    as soon as it is done. That matters when the results are larger than the input.
+    """
+    position, numbered = rows.columns.index(name), rows.toDF(*(f"c{at}" for at in range(len(rows.columns))))
+    kept = [at for at, own in enumerate(rows.columns) if own.lower() not in map(str.lower, fields.names)]
+    schema = StructType([*(numbered.schema[at] for at in kept), *fields])
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kernel = new_kernel()
+        for batch in batches:
+            for some in slices(batch[position]):
+                yield pa.record_batch([*batch[some].select(kept).columns, *kernel(batch[position][some])], schema.names)
+
+    return numbered.mapInArrow(extend, schema).toDF(*(rows.columns[at] for at in kept), *fields.names)
+
+
 def row_key(id_col: str, text_col: str) -> Column:
     """A join key that is never null and tells documents apart even if ids are null or repeated."""
     return F.struct(column(id_col).alias("id"), F.xxhash64(text_column(text_col)).alias("text_hash"))

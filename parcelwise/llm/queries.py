@@ -15,7 +15,7 @@ from parcelwise.llm.nearest_neighbours import build_index, search, usable_vector
 from parcelwise.llm.piece_model import PieceModel
 from parcelwise.llm.substring_dedup import remove_repeated_windows
 from parcelwise.llm.suffix_dedup import remove_repeated_bytes
-from parcelwise.llm.tokenization import decode_pieces, encode_pieces
+from parcelwise.llm.tokenization import encode_pieces
 from parcelwise.llm.warc import PAGE_ID_FIELD, assemble_captures, read_records, write_archives
 from parcelwise.sources.scratch import scratch_folder
 from parcelwise.sources.tables import table_path
@@ -31,14 +31,8 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
-    model = PieceModel.load(model_path)
-    both = decode_pieces(encode_pieces(_texts(spark, data_dir), model), model, text_col="decoded")
-    return both.select(
-        "doc_id",
-        F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
-        "token_ids",
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    encoded = encode_pieces(_texts(spark, data_dir), PieceModel.load(model_path), verify=True)
+    return encoded.selectExpr("doc_id", "coalesce(array_size(token_ids), 0L) AS n_tokens", "token_ids", "round_trip")
 
 
 def repeated_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from parcelwise.llm.arrays import bounded_slices, offsets_of
-from parcelwise.llm.frames import column
+from parcelwise.llm.frames import with_streamed_fields
 from parcelwise.llm.piece_model import BYTE, CONTROL, SPACE_MARK, UNKNOWN, PieceModel
 from parcelwise.llm.piece_viterbi import ViterbiEncoder
 from parcelwise.llm.texts import bounded_batches, from_bytes, to_bytes, to_strings
@@ -22,21 +23,19 @@ _BATCH_IDS = 1 << 20
 
 
 def encode_pieces(
-    docs: DataFrame, model: PieceModel, *, text_col: str = "text", ids_col: str = "token_ids"
+    docs: DataFrame, model: PieceModel, verify: bool = False, *, text_col: str = "text", ids_col: str = "token_ids"
 ) -> DataFrame:
     """``docs`` with the ids of each whole text, as SentencePiece gives them, without start or end ids.
 
     An empty text has no ids and a null text has null. Characters outside the vocabulary become byte
-    pieces if the model has them, and the unknown piece if not.
+    pieces if the model has them, and the unknown piece if not. With ``verify`` the ids are decoded again
+    on the spot, and ``round_trip`` says whether that gave the text back.
     """
-
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = ViterbiEncoder(model)
-        for texts in batches:
-            yield pa.concat_arrays([_encode(encoder, texts[rows]) for rows in bounded_batches(texts, _BATCH_BYTES)])
-
-    return docs.withColumn(ids_col, encode(column(text_col).cast("string")))
+    fields = StructType().add(ids_col, ArrayType(IntegerType()))
+    if verify:
+        fields.add("round_trip", "boolean")
+    slices = partial(bounded_batches, max_bytes=_BATCH_BYTES)
+    return with_streamed_fields(docs, text_col, slices, partial(_Encoder, model, verify), fields)
 
 
 def decode_pieces(
@@ -49,19 +48,27 @@ def decode_pieces(
     rewriting, decoding undoes encoding, except that U+2581 in a text comes back as a space.
     """
 
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = _Decoder(model)
-        for lists in batches:
-            sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-            yield pa.concat_arrays([decoder.decode(lists[rows]) for rows in bounded_slices(sizes, _BATCH_IDS)])
+    def slices(lists: pa.Array) -> Iterator[slice]:
+        return bounded_slices(_lengths(lists), _BATCH_IDS)
+
+    return with_streamed_fields(docs, ids_col, slices, partial(_Decoder, model), StructType().add(text_col, "string"))
+
+
+def _lengths(lists: pa.Array) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
 
-    return docs.withColumn(text_col, decode(column(ids_col)))
 
+class _Encoder:
+    def __init__(self, model: PieceModel, verify: bool):
+        self._search = ViterbiEncoder(model)
+        self._decoder = _Decoder(model) if verify else None
 
-def _encode(encoder: ViterbiEncoder, texts: pa.Array) -> pa.Array:
-    ids, offsets = encoder.encode(to_strings(texts))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids), mask=texts.is_null())
+    def __call__(self, texts: pa.Array) -> list[pa.Array]:
+        ids, offsets = self._search.encode(to_strings(texts))
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids), mask=texts.is_null())
+        if not self._decoder:
+            return [lists]
+        return [lists, pc.equal(*self._decoder(lists), texts).fill_null(True)]
 
 
 class _Decoder:
@@ -73,8 +80,8 @@ class _Decoder:
         both = zip([*model.pieces, *opening], model.types * 2)
         self._surfaces = pa.array([_surface(piece, kind, model) for piece, kind in both], pa.large_binary())
 
-    def decode(self, lists: pa.Array) -> pa.Array:
-        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+    def __call__(self, lists: pa.Array) -> list[pa.Array]:
+        offsets = offsets_of(_lengths(lists))
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < self._size), ids, self._unknown)
         spelling = np.append(np.flatnonzero(self._spells[ids]), len(ids))
@@ -86,7 +93,7 @@ class _Decoder:
             texts = spelled.cast(pa.string())
         except pa.ArrowInvalid:
             texts = pa.array(to_strings(spelled), pa.string())
-        return pc.if_else(lists.is_valid(), texts, None)
+        return [pc.if_else(lists.is_valid(), texts, None)]
 
 
 def _surface(piece: str, kind: int, model: PieceModel) -> bytes:
