@@ -16,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelwise.llm.arrays import derive, mix, offsets_of, owners
+from parcelwise.llm.arrays import derive, mix, offsets_of, owners, run_heads
 from parcelwise.llm.blocks import BLOCK_BYTES, Blocks, Inbox, at_shards, id_order, parcel_schema, post, shard_of
 from parcelwise.llm.texts import Words
 
 _START, _END, _UNKNOWN, _ALL_TOKENS, _ALL_WORDS = mix(np.arange(5))
 # What a shard tells a block about a word. Of the blocks with a known word, one counts it as a type.
 _RARE, _KNOWN, _KNOWN_AND_OWNED = range(3)
+_COUNTED_KEYS = parcel_schema("low", "step", "count")
 _SCORES = "n_tokens long, target_entropy double, background_entropy double, score double"
 
 
@@ -62,26 +63,34 @@ def score_by_entropy_difference(
     document both models are uniform and the score is 0.
     """
     blocks = Blocks.of(docs, text_col, id_order(id_col), block_bytes, target=F.coalesce(is_target, F.lit(False)))
-    words = blocks.send(partial(_count_words, blocks.count), parcel_schema("low", "high", "count"))
+    words = blocks.send(partial(_count_words, blocks.count), _COUNTED_KEYS)
     vocabulary = at_shards(words, partial(_choose_vocabulary, model.min_count), parcel_schema("status"))
-    grams = blocks.receive(
-        vocabulary,
-        partial(_count_grams, model.order, blocks.count),
-        parcel_schema("low", "high", "target", "background"),
-    )
+    grams = blocks.receive(vocabulary, partial(_count_grams, model.order, blocks.count), _COUNTED_KEYS)
     counts = at_shards(grams, _add_up_counts, parcel_schema("target", "background"))
     answers = vocabulary.unionByName(counts, allowMissingColumns=True)
     return blocks.finish(answers, partial(_score_block, model), _SCORES)
 
 
-def _post_keys(block: int, n_shards: int, keys: np.ndarray, **counts: np.ndarray) -> pa.Table:
-    """Within its shard, whose size is bounded, the low 48 bits are enough to tell a key."""
-    low, high = keys.astype(np.uint32), (keys >> 32).astype(np.uint16)
-    return post(block, shard_of(keys, n_shards), low=low, high=high, **counts)
+def _post_keys(block: int, n_shards: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """Within its shard, whose size is bounded, 48 bits are enough to tell a key.
+
+    The keys are sorted, so the 16 bits that follow those of the shard travel as small steps.
+    """
+    shards = shard_of(keys, n_shards)
+    high = ((keys >> 32) * np.uint64(n_shards) >> 16 & 0xFFFF).view(np.int64)
+    steps = np.where(run_heads(shards), high, np.diff(high, prepend=0))
+    return post(block, shards, low=keys.astype(np.uint32), step=steps, count=counts)
 
 
 def _received_keys(inbox: Inbox) -> np.ndarray:
-    return inbox.read("high", np.uint16).astype(np.uint64) << 32 | inbox.read("low", np.uint32)
+    climbed, heads = offsets_of(inbox.read("step")), run_heads(inbox.senders)
+    high = climbed[1:] - np.maximum.accumulate(np.where(heads, climbed[:-1], 0))
+    return high << 32 | inbox.read("low", np.uint32)
+
+
+def _triangle(counts: np.ndarray) -> np.ndarray:
+    """Adding a count of at most n to the n-th triangular number makes one small number of the two."""
+    return counts * (counts + 1) >> 1
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +102,7 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_words(n_shards: int, block: int, docs: pa.Table) -> pa.Table:
     keys, counts = np.unique(Words.of(docs["text"]).hashes(), return_counts=True)
-    return _post_keys(block, n_shards, keys, count=counts)
+    return _post_keys(block, n_shards, keys, counts)
 
 
 def _choose_vocabulary(min_count: int, inbox: Inbox) -> pa.Table:
@@ -132,13 +141,15 @@ def _count_grams(order: int, n_shards: int, docs: pa.Table, inbox: Inbox) -> pa.
     background = np.bincount(grams.ending_at.ravel(), minlength=len(grams.keys))
     target[grams.all_tokens], background[grams.all_tokens] = grams.in_target.sum(), len(grams.doc)
     background[grams.all_words] = np.sum(status == _KNOWN_AND_OWNED)
-    return _post_keys(inbox.recipient, n_shards, grams.keys, target=target, background=background)
+    return _post_keys(inbox.recipient, n_shards, grams.keys, _triangle(background) + target)
 
 
 def _add_up_counts(inbox: Inbox) -> pa.Table:
     groups = pa.array(_received_keys(inbox)).dictionary_encode().indices.to_numpy()
-    totals = {name: np.bincount(groups, inbox.read(name)).astype(np.int64) for name in ("target", "background")}
-    return inbox.answer(**{name: total[groups] for name, total in totals.items()})
+    both = inbox.read("count")
+    background = (np.sqrt(8 * both + 1).astype(np.int64) - 1) >> 1
+    sent = {"target": both - _triangle(background), "background": background}
+    return inbox.answer(**{name: np.bincount(groups, own).astype(np.int64)[groups] for name, own in sent.items()})
 
 
 def _score_block(model: NgramModel, docs: pa.Table, inbox: Inbox) -> dict:
