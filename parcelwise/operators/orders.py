@@ -198,6 +198,32 @@ def on_time_share(delivered: DataFrame) -> DataFrame:
     return two_rows.select("*", *named(order_pct=percent("n_orders", "sum(n_orders) OVER ()")))
 
 
+def repeat_purchases(orders: DataFrame, within_days: int = 180) -> DataFrame:
+    """For customers whose first delivery was late, and for the others: how many bought again in time.
+
+    A purchase of any status counts if it came after that delivery and within ``within_days`` of it.
+    Customers who have not yet had that long, by the last purchase in the table, are left out.
+    """
+    first = named(first=f"min(struct({DELIVERED} AS delivered, order_id, is_late))")
+    horizon = f"first.delivered + make_dt_interval({within_days:d})"
+    observed = (
+        model_cohort(orders.where("customer_id IS NOT NULL"))
+        .groupBy("customer_id")
+        .agg(*first)
+        .where(F.expr(horizon) <= orders.agg(F.max(PURCHASED)).scalar())
+        # A key made anew gets a shuffle of its own, which lets adaptive execution split a frequent customer.
+        .selectExpr("first", "explode(array(customer_id)) AS customer_id")
+    )
+    in_time = f"order_id != first.order_id AND {PURCHASED} > first.delivered AND {PURCHASED} <= {horizon}"
+    return (
+        observed.join(orders.select("customer_id", "order_id", PURCHASED), "customer_id")
+        .groupBy("customer_id", *named(first_was_late="first.is_late"))
+        .agg(*named(returned=f"count_if({in_time}) > 0"))
+        .groupBy("first_was_late")
+        .agg(*named(n_customers="count(*)", n_returned="count_if(returned)", return_rate="avg(int(returned))"))
+    )
+
+
 def delay_histogram(orders: DataFrame, bins: int = 50) -> DataFrame:
     """The distribution of days from estimate to delivery over the model cohort."""
     delays = model_cohort(orders).select(*named(delay=micros_between(ESTIMATE, DELIVERED)))

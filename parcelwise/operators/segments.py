@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 
 from parcelwise.functions.numeric import finite_or_null, percent, ratio, total, weighted_mean
 from parcelwise.functions.sql import double, named
+from parcelwise.functions.temporal import days_between
 from parcelwise.operators.items import delivered_items, order_lines, with_product
+from parcelwise.operators.orders import DELIVERED, HANDOVER
 from parcelwise.operators.ranking import top_ranked
 
 RevenueBasis = Literal["order", "item"]
@@ -63,6 +65,33 @@ def state_metrics(outcomes: DataFrame) -> DataFrame:
     return _segment_metrics(outcomes, "customer_state", weight="1", revenue="revenue")
 
 
+def lane_metrics(cohort: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per lane from a seller's state to a customer's: orders, lateness, transit time and freight.
+
+    ``cohort`` must carry ``customer_state``. An order counts once on each lane that it uses, with the
+    freight of the items sent along it. Orders of which either state is unknown are left out.
+    """
+    per_seller = items.groupBy("order_id", "seller_id").agg(*named(freight="sum(freight_value)"))
+    shipments = (
+        per_seller.join(sellers.where("seller_state IS NOT NULL"), "seller_id")
+        .groupBy("order_id", "seller_state")
+        .agg(*named(freight=total("freight")))
+    )
+    return (
+        shipments.join(cohort.where("customer_state IS NOT NULL"), "order_id")
+        .groupBy("seller_state", "customer_state")
+        .agg(
+            *named(
+                n_orders="count(*)",
+                late_rate="avg(int(is_late))",
+                mean_transit_days=f"avg({days_between(HANDOVER, DELIVERED)})",
+                mean_delay_days="avg(delay_days)",
+                mean_freight="avg(freight)",
+            )
+        )
+    )
+
+
 def revenue_by_category(orders: DataFrame, items: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per English category: the summed prices of its delivered items."""
     per_product = (

@@ -62,6 +62,11 @@ def on_time_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_ops.on_time_share(delivered)
 
 
+def repeat_purchase_by_lateness(spark: SparkSession, data_dir: str, within_days: int = 180) -> DataFrame:
+    """Whether a late first delivery costs repeat business: how many customers buy again after one."""
+    return order_ops.repeat_purchases(read_table(spark, data_dir, "market_orders"), within_days)
+
+
 def delay_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """How far deliveries fall before or after their estimate, in equal bins of days."""
     return order_ops.delay_histogram(read_table(spark, data_dir, "market_orders"), bins)

@@ -8,6 +8,7 @@ from parcelwise.operators import segments
 from parcelwise.operators.items import product_catalog, with_product
 from parcelwise.operators.orders import (
     delivered_orders,
+    model_cohort,
     order_outcomes,
     with_customer_state,
     with_item_totals,
@@ -33,6 +34,13 @@ def state_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.state_metrics(order_outcomes(located, items, reviews))
 
 
+def lane_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lateness, transit time and freight from each seller state to each customer state, to find weak lanes."""
+    names = ("market_orders", "order_items", "sellers", "customers")
+    orders, items, sellers, customers = read_tables(spark, data_dir, *names)
+    return segments.lane_metrics(with_customer_state(model_cohort(orders), customers), items, sellers)
+
+
 def worst_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizeable categories with the highest share of bad reviews."""
     return segments.worst_categories(category_metrics(spark, data_dir))

@@ -24,18 +24,22 @@ ON_ODD_ROWS = [
     "feature_matrix",
     "focus_states",
     "impute_medians",
+    "installment_cash_flow",
     "installment_distribution",
     "item_outcomes",
+    "lane_delivery_times",
     "order_facts",
     "order_features",
     "orders_over_time",
     "prepare_delivery_dataset",
+    "repeat_purchase_by_lateness",
     "revenue_by_category",
     "review_by_delay_bucket",
     "review_distribution",
     "score_open_orders",
     "seller_describe",
     "seller_history_as_of",
+    "seller_late_blame",
     "seller_metrics",
 ]
 

@@ -9,7 +9,7 @@ import pytest
 from parcelwise.operators import segments as segment_ops
 from parcelwise.operators import sellers as seller_ops
 from parcelwise.plans import features, orders, segments, sellers
-from tests.small_market import at
+from tests.small_market import at, order
 from tests.support import assert_rows, frame, write_tables
 
 METRICS = """category string, revenue double, n_orders bigint, late_rate double, mean_review double,
@@ -163,6 +163,27 @@ def test_instalments_fall_due_from_the_month_of_approval(spark, small_dir):
     assert_rows(orders.installment_cash_flow(spark, small_dir), wanted)
 
 
+def test_an_order_counts_once_on_each_lane_with_that_lanes_freight(spark, small_dir):
+    assert_rows(
+        segments.lane_delivery_times(spark, small_dir).drop("mean_transit_days"),
+        [
+            ("MG", "RJ", 1, 1, 0.5, 12),
+            ("MG", "SP", 1, 0, -4.5, 5),
+            ("SP", "RJ", 1, 1, 0.5, 8),
+            ("SP", "SP", 1, 0, -4.5, 20),
+        ],
+    )
+
+
+def test_only_purchases_after_the_first_delivery_and_in_time_are_returns(spark, tmp_path):
+    firsts = [("loyal", "01-05"), ("eager", "01-05"), ("slow", "01-20"), ("recent", "03-01")]
+    market = [order(name, name, "delivered", "01-01", "01-01", delivery, "01-10") for name, delivery in firsts]
+    seconds = [("loyal", "02-04"), ("eager", "01-03"), ("slow", "02-20"), ("recent", "03-02")]
+    market += [order(f"{name}2", name, "created", bought, None, None, None) for name, bought in seconds]
+    returns = orders.repeat_purchase_by_lateness(spark, write_tables(tmp_path, market_orders=market), within_days=30)
+    assert_rows(returns, [(False, 2, 1, 0.5), (True, 1, 0, 0)])
+
+
 def test_focus_scale_comes_from_all_categories_and_null_scores_rank_last(spark):
     metrics = frame(
         spark,
