@@ -70,7 +70,7 @@ class Inbox:
         self._parcels = parcels.sort_by("sender")
         self.senders = np.repeat(self._parcels["sender"].to_numpy(), self._parcels["size"].to_numpy())
 
-    def read(self, field: str, dtype: type = np.int64) -> np.ndarray:
+    def read(self, field: str, dtype: type | str = np.int64) -> np.ndarray:
         data, _ = to_bytes(self._parcels[field])
         return _from_varints(data) if dtype == np.int64 else data.view(dtype)
 
@@ -148,6 +148,15 @@ class Blocks:
         block = F.shiftright(F.shiftright("spread", 32) * count, 31).cast("int")
         return cls(spread.withColumn("block", block).repartition("block"), count, docs.columns, text_col)
 
+    def address(self, orders: DataFrame, field: str) -> DataFrame:
+        """Parcels that tell each block, as big-endian ``field``, which of its ``order`` values are in ``orders``.
+
+        This marks documents by id without shuffling their text again and without a broadcast.
+        """
+        return self.rows.join(orders.toDF("order"), "order", "left_semi").selectExpr(
+            "block AS recipient", "0 AS sender", "1 AS size", f"unhex(lpad(hex(order), 16, '0')) AS {field}"
+        )
+
     def send(self, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Run ``work(block number, documents)`` on every block."""
 

@@ -13,8 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from parcelwise.llm.arrays import derive, mix, offsets_of, owners, run_heads
 from parcelwise.llm.blocks import BLOCK_BYTES, Blocks, Inbox, at_shards, id_order, parcel_schema, post, shard_of
@@ -47,7 +46,7 @@ class NgramModel:
 
 def score_by_entropy_difference(
     docs: DataFrame,
-    is_target: Column,
+    target_ids: DataFrame,
     model: NgramModel = NgramModel(),
     *,
     id_col: str = "doc_id",
@@ -56,18 +55,20 @@ def score_by_entropy_difference(
 ) -> DataFrame:
     """``docs`` with ``n_tokens``, both models' bits per token, and their difference as ``score``.
 
-    The score is ``target_entropy`` less ``background_entropy``: the lower, the more like the target.
-    Tokens are the words between ASCII white space and one end token, which is all that a null or empty
-    text has. A document's own counts are left out when it is scored, so being in the target earns it
-    nothing. Repeated rows count each time, a null ``is_target`` is false, and without any other target
-    document both models are uniform and the score is 0.
+    The target is the documents whose id is in the one column of ``target_ids``. The score is
+    ``target_entropy`` less ``background_entropy``: the lower, the more like the target. Tokens are the words
+    between ASCII white space and one end token, which is all that a null or empty text has. A document's
+    own counts are left out when it is scored, so being in the target earns it nothing. Repeated rows count
+    each time, a null id is never in the target, and without any other target document both models are
+    uniform and the score is 0.
     """
-    blocks = Blocks.of(docs, text_col, id_order(id_col), block_bytes, target=F.coalesce(is_target, F.lit(False)))
+    blocks = Blocks.of(docs, text_col, id_order(id_col), block_bytes)
     words = blocks.send(partial(_count_words, blocks.count), _COUNTED_KEYS)
     vocabulary = at_shards(words, partial(_choose_vocabulary, model.min_count), parcel_schema("status"))
-    grams = blocks.receive(vocabulary, partial(_count_grams, model.order, blocks.count), _COUNTED_KEYS)
+    briefing = vocabulary.unionByName(blocks.address(target_ids, "target_id"), allowMissingColumns=True)
+    grams = blocks.receive(briefing, partial(_count_grams, model.order, blocks.count), _COUNTED_KEYS)
     counts = at_shards(grams, _add_up_counts, parcel_schema("target", "background"))
-    answers = vocabulary.unionByName(counts, allowMissingColumns=True)
+    answers = briefing.unionByName(counts, allowMissingColumns=True)
     return blocks.finish(answers, partial(_score_block, model), _SCORES)
 
 
@@ -116,13 +117,14 @@ def _choose_vocabulary(min_count: int, inbox: Inbox) -> pa.Table:
 class _BlockGrams:
     """The n-grams of a block: their sorted ``keys``, and per order the one that ends at each token."""
 
-    def __init__(self, docs: pa.Table, status: np.ndarray, order: int):
-        words = Words.of(docs["text"])
+    def __init__(self, docs: pa.Table, inbox: Inbox, order: int):
+        words, status = Words.of(docs["text"]), inbox.read("status", np.uint8)
+        self.n_owned_words = np.sum(status == _KNOWN_AND_OWNED)
         distinct, places = _distinct(words.hashes())
         tokens = np.insert(np.where(status == _RARE, _UNKNOWN, distinct)[places], words.word_offsets[1:], _END)
         self.n_tokens = words.counts + 1
         self.doc, self.firsts = owners(self.n_tokens), offsets_of(self.n_tokens)[:-1]
-        self.in_target = docs["target"].to_numpy()[self.doc]
+        self.in_target = np.isin(docs["order"].to_numpy(), inbox.read("target_id", ">i8"))[self.doc]
 
         grams = [tokens]
         while len(grams) < order:
@@ -135,12 +137,11 @@ class _BlockGrams:
 
 
 def _count_grams(order: int, n_shards: int, docs: pa.Table, inbox: Inbox) -> pa.Table:
-    status = inbox.read("status", np.uint8)
-    grams = _BlockGrams(docs, status, order)
+    grams = _BlockGrams(docs, inbox, order)
     target = np.bincount(grams.ending_at[:, grams.in_target].ravel(), minlength=len(grams.keys))
     background = np.bincount(grams.ending_at.ravel(), minlength=len(grams.keys))
     target[grams.all_tokens], background[grams.all_tokens] = grams.in_target.sum(), len(grams.doc)
-    background[grams.all_words] = np.sum(status == _KNOWN_AND_OWNED)
+    background[grams.all_words] = grams.n_owned_words
     return _post_keys(inbox.recipient, n_shards, grams.keys, _triangle(background) + target)
 
 
@@ -153,7 +154,7 @@ def _add_up_counts(inbox: Inbox) -> pa.Table:
 
 
 def _score_block(model: NgramModel, docs: pa.Table, inbox: Inbox) -> dict:
-    grams = _BlockGrams(docs, inbox.read("status", np.uint8), model.order)
+    grams = _BlockGrams(docs, inbox, model.order)
     target, background = inbox.read("target"), inbox.read("background")
     own = [_times_in_document(ending, grams.doc) for ending in grams.ending_at]
     vocabulary_size = background[grams.all_words] + len((_END, _UNKNOWN))

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.llm.decontamination import contamination_report
-from parcelwise.llm.frames import broadcast_if_small
 from parcelwise.llm.language_id import identify_language, learn_profiles
 from parcelwise.llm.license_scan import scan_licenses
 from parcelwise.llm.lm_scoring import score_by_entropy_difference
@@ -94,9 +93,8 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def entropy_difference_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more every document resembles those labelled good and not toxic than the corpus at large."""
     labels = _read(spark, data_dir, "labels", "doc_id", "quality", "toxic")
-    good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id", F.lit(True).alias("good"))
-    docs = _texts(spark, data_dir).join(broadcast_if_small(good.distinct()), "doc_id", "left")
-    return score_by_entropy_difference(docs, F.col("good")).drop("text", "good")
+    good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
+    return score_by_entropy_difference(_texts(spark, data_dir), good).drop("text")
 
 
 def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ import math
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from parcelwise.llm import queries
 from parcelwise.llm.lm_scoring import NgramModel, score_by_entropy_difference
@@ -44,7 +43,7 @@ def test_many_blocks_agree_with_brute_force(spark, order):
     texts = [prose(seed, 60, "a b c" if seed % 3 == 0 else "a b c d") for seed in range(24)]
     texts += [*ODD_TEXTS, texts[0], prose(99, 3_000)]
     model, docs = NgramModel(order, history_prior=5), with_clashing_columns(documents(spark, texts))
-    rows = by_id(score_by_entropy_difference(docs, F.col("doc_id") % 3 == 0, model, block_bytes=4_000))
+    rows = by_id(score_by_entropy_difference(docs, spark.range(-3, 99, 3), model, block_bytes=4_000))
     for row, (target, background) in zip(rows, brute_force(texts, range(0, len(texts), 3), model), strict=True):
         assert tuple(row)[-3:] == pytest.approx((target, background, target - background))
     assert [row.text for row in rows] == texts and keeps_clashing_columns(rows)
@@ -53,7 +52,8 @@ def test_many_blocks_agree_with_brute_force(spark, order):
 @pytest.mark.parametrize("texts", [[], [None], ["a b", "a b", "c " * 300_000]])
 def test_without_a_target_every_score_is_zero(spark, texts):
     docs = documents(spark, texts, ids=[None] * len(texts)).selectExpr("*", "'old' AS score")
-    assert [row.score for row in score_by_entropy_difference(docs, F.col("doc_id") > 0).collect()] == [0] * len(texts)
+    scored = score_by_entropy_difference(docs, docs.select("doc_id"))
+    assert [row.score for row in scored.collect()] == [0] * len(texts)
 
 
 def test_good_sample_documents_score_below_junk(spark, sample_dir):
