@@ -126,6 +126,7 @@ class Blocks:
 
     rows: DataFrame
     count: int
+    mean_bytes: int
     columns: list[str]
     text_col: str
 
@@ -146,7 +147,8 @@ class Blocks:
         count = max(-(-n_bytes // block_bytes), at_least, 1)
         spread = rows.withColumn("spread", F.shiftrightunsigned(F.xxhash64("order", "text"), 1))
         block = F.shiftright(F.shiftright("spread", 32) * count, 31).cast("int")
-        return cls(spread.withColumn("block", block).repartition("block"), count, docs.columns, text_col)
+        shuffled = spread.withColumn("block", block).repartition("block")
+        return cls(shuffled, count, n_bytes // count, docs.columns, text_col)
 
     def address(self, orders: DataFrame, field: str) -> DataFrame:
         """Parcels that tell each block, as big-endian ``field``, which of its ``order`` values are in ``orders``.

@@ -34,6 +34,9 @@ from parcelwise.sources.scratch import scratch_folder
 
 # What becomes of a segment: nothing, the suffix array, removal as a surplus copy, or fingerprints.
 _UNIQUE, _SORTED, _SURPLUS, _CROWDED = range(4)
+# A block that sees an anchor in more contexts than this declares it crowded without listing them all.
+_MAX_CONTEXTS_IN_BLOCK = 64
+_FINGERPRINT_BYTES = 16
 _SCAN_BYTES = 1 << 17
 _SEGMENTS_AT_ONCE = 1 << 10
 _RESULT = "n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept binary"
@@ -45,7 +48,7 @@ def remove_repeated_bytes(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
-    max_contexts: int = 4_096,
+    max_contexts: int | None = None,
     workspace: Workspace | None = None,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
@@ -57,13 +60,15 @@ def remove_repeated_bytes(
     text is empty. Ids only spread the rows and may be null; repeated rows repeat each other.
 
     Shards are sorted in the shared checkpoint folder if executors have it mounted, and otherwise in memory
-    unless a ``workspace`` names a mounted folder. Neither that nor ``max_contexts``, the number of different
-    segments from which an anchor is dealt out, changes the result.
+    unless a ``workspace`` names a mounted folder. An anchor is dealt out if it has more than ``max_contexts``
+    different segments, by default enough to fill about a third of a block. Neither changes the result.
     """
     if width < 1:
         raise ValueError("width must be positive")
     workspace = workspace or Workspace(_mounted_scratch(docs.sparkSession))
     blocks = Blocks.of(docs, text_col, id_order(id_col), block_bytes)
+    if max_contexts is None:
+        max_contexts = max(blocks.mean_bytes // (4 * width), _MAX_CONTEXTS_IN_BLOCK)
     listed = blocks.send(
         partial(_list_segments, width, max_contexts, blocks.count),
         parcel_schema("fate", "start", "length", "anchor", "fingerprint"),
@@ -142,7 +147,8 @@ def _list_segments(width: int, max_contexts: int, n_shards: int, block: int, doc
         stretch = data[starts[first] : starts[some][-1] + lengths[some][-1]]
         fingerprints[some] = span_hashes(stretch, local, local + lengths[some])
 
-    fates = _fates(anchors, fingerprints, np.where(periodic, _SORTED, _UNIQUE), max(max_contexts // 64, 1))
+    alone = np.where(periodic, _SORTED, _UNIQUE)
+    fates = _fates(anchors, fingerprints, alone, min(max_contexts, _MAX_CONTEXTS_IN_BLOCK))
     known = fates >= _SURPLUS
     crowded = np.flatnonzero(fates == _CROWDED)
     known[crowded[np.unique(anchors[crowded], return_index=True)[1]]] = False
@@ -167,38 +173,43 @@ def _gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nda
     return np.concatenate([data[:0], *(data[start:end] for start, end in zip(starts, starts + lengths))])
 
 
+def _have_equals(*sorted_columns: np.ndarray) -> np.ndarray:
+    firsts = run_heads(*sorted_columns)
+    return ~(firsts & np.roll(firsts, -1))
+
+
 def _ship(width: int, n_shards: int, docs: pa.Table, inbox: Inbox) -> pa.Table:
-    """The bytes of the segments to be sorted, and fingerprints of the strings in crowded ones."""
+    """The bytes of the segments to be sorted, fingerprints of the strings in crowded ones, and settled spans."""
     data, _ = to_bytes(docs["text"])
     fates, starts, lengths = inbox.read("fate", np.uint8), inbox.read("start"), inbox.read("length")
+    crowded, to_sort, surplus = fates == _CROWDED, fates == _SORTED, fates == _SURPLUS
+    consign = partial(_consign, inbox.recipient)
 
-    def parcels(fate, shards, starts, lengths, content, content_sizes) -> pa.Table:
-        sent = post(inbox.recipient, shards, fate=np.full(len(starts), fate, np.uint8), start=starts, length=lengths)
-        bounds = offsets_of(np.broadcast_to(content_sizes, len(starts)))[offsets_of(sent["size"].to_numpy())]
-        return sent.append_column("content", from_bytes(content, bounds, pa.binary()))
+    segments = starts[to_sort], lengths[to_sort]
+    for_sorting = consign(_SORTED, inbox.senders[to_sort], *segments, _gather(data, *segments))
 
-    crowded, to_sort, surplus = fates == _CROWDED, fates == _SORTED, fates == _SURPLUS
     strings, prints = _fingerprint_strings(data, starts[crowded], lengths[crowded], width)
-    firsts = run_heads(*prints.T)
-    repeats = strings[~(firsts & np.roll(firsts, -1))]
-    settled, settled_ends = merge_spans(
-        np.append(starts[surplus], repeats), np.append((starts + lengths)[surplus], repeats + width)
-    )
-    segments = _gather(data, starts[to_sort], lengths[to_sort])
-    return pa.concat_tables(
-        [
-            parcels(_SORTED, inbox.senders[to_sort], starts[to_sort], lengths[to_sort], segments, lengths[to_sort]),
-            parcels(
-                _CROWDED,
-                shard_of(prints[firsts, 0], n_shards),
-                strings[firsts],
-                np.full(firsts.sum(), width),
-                prints[firsts],
-                2 * prints.itemsize,
-            ),
-            parcels(_SURPLUS, np.full(len(settled), inbox.recipient), settled, settled_ends - settled, data[:0], 0),
-        ]
-    )
+    firsts = np.flatnonzero(run_heads(*prints.T))
+    shards = shard_of(prints[firsts, 0], n_shards)
+    dealt = consign(_CROWDED, shards, strings[firsts], np.full(len(firsts), width), prints[firsts])
+
+    repeats = strings[_have_equals(*prints.T)]
+    known, ends = merge_spans(np.r_[starts[surplus], repeats], np.r_[(starts + lengths)[surplus], repeats + width])
+    settled = consign(_SURPLUS, np.full(len(known), inbox.recipient), known, ends - known, data[:0])
+    return pa.concat_tables([for_sorting, dealt, settled])
+
+
+def _content_sizes(fates: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.select([fates == _SORTED, fates == _CROWDED], [lengths, _FINGERPRINT_BYTES])
+
+
+def _consign(
+    block: int, fate: int, shards: np.ndarray, starts: np.ndarray, lengths: np.ndarray, content: np.ndarray
+) -> pa.Table:
+    fates = np.full(len(starts), fate, np.uint8)
+    parcels = post(block, shards, fate=fates, start=starts, length=lengths)
+    bounds = offsets_of(_content_sizes(fates, lengths))[offsets_of(parcels["size"].to_numpy())]
+    return parcels.append_column("content", from_bytes(content, bounds, pa.binary()))
 
 
 def _fingerprint_strings(
@@ -224,7 +235,7 @@ def _find_repeats(inboxes: Iterable[Inbox], width: int, workspace: Workspace) ->
         crowded, to_sort, surplus = fates == _CROWDED, fates == _SORTED, fates == _SURPLUS
         yield inbox.senders[surplus], starts[surplus], (starts + lengths)[surplus]
         content = inbox.read("content", np.uint8)
-        is_text = np.repeat(to_sort, np.select([to_sort, crowded], [lengths, 16]))
+        is_text = np.repeat(to_sort, _content_sizes(fates, lengths))
         prints = content[~is_text].view(np.int64).reshape(-1, 2)
         strings.append(np.column_stack([prints, inbox.senders[crowded], starts[crowded]]))
         bounds = len(text) + offsets_of(lengths[to_sort])
@@ -234,8 +245,7 @@ def _find_repeats(inboxes: Iterable[Inbox], width: int, workspace: Workspace) ->
 
     dealt = strings.finish().reshape(-1, 4)
     high, low, blocks, starts = dealt[np.lexsort((dealt[:, 1], dealt[:, 0]))].T
-    firsts = run_heads(high, low)
-    repeated = ~(firsts & np.roll(firsts, -1))
+    repeated = _have_equals(high, low)
     yield blocks[repeated], starts[repeated], starts[repeated] + width
 
     if len(text):
