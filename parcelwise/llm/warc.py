@@ -17,7 +17,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -123,7 +123,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """
     records = materialize(records, "warc-records")
     captures = records.where(F.col("record_type").isin("response", "revisit", "resource"))
-    companions = materialize(_companions(records), "warc-companions")
+    companions = materialize(_companions(records, captures), "warc-companions")
     attached = captures.join(companions, "record_id", "left").withColumn("metadata", F.coalesce("metadata", F.array()))
     summary = F.struct("record_id", "target_uri", "date", "payload_bytes", "payload_digest", "metadata")
     originals = (
@@ -142,25 +142,32 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     )
 
 
-def _companions(records: DataFrame) -> DataFrame:
-    """The ``request`` and ``metadata`` that are tied to each ``record_id``."""
-    named = records.select("record_id", "record_type", F.explode("concurrent_to").alias("other"))
-    ties = named.selectExpr("stack(2, record_id, other, other, record_id) AS (record_id, owner)")
-    parts = records.where(F.col("record_type").isin("request", "metadata")).select(
-        "record_id", "record_type", "start_line", F.map_entries("fields").alias("fields")
+def _companions(records: DataFrame, captures: DataFrame) -> DataFrame:
+    """The ``request`` and ``metadata`` that are tied to the ``record_id`` of each capture."""
+    described = ("record_id", "record_type", "start_line", "fields")
+    # Copies of a record go first, or they would multiply in every join.
+    parts = (
+        records.where(F.col("record_type").isin("request", "metadata"))
+        .withColumn("fields", F.map_entries("fields"))
+        .select(*described, F.explode_outer("concurrent_to").alias("owner"))
+        .distinct()
     )
-    direct = parts.join(ties, "record_id")
+    named_by_capture = captures.selectExpr("record_id AS owner", "explode(concurrent_to) AS record_id").distinct()
+    direct = parts.where("owner IS NOT NULL").unionByName(parts.drop("owner").join(named_by_capture, "record_id"))
+    direct = materialize(direct, "warc-ties")
     requests = direct.where("record_type = 'request'").selectExpr("record_id AS request_id", "owner")
     by_request = direct.where("record_type = 'metadata'").withColumnRenamed("owner", "request_id")
     tied = direct.unionByName(by_request.join(requests, "request_id").drop("request_id"))
+    # Many records may name one that is no capture, such as the archive's own description.
+    tied = tied.join(captures.selectExpr("record_id AS owner"), "owner", "left_semi")
 
-    def of_type(record_type: str):
+    def of_type(record_type: str) -> Column:
         chosen = F.filter("parts", lambda part: part["record_type"] == record_type)
         return F.transform(
             chosen, lambda part: part.dropFields("record_type").withField("fields", F.map_from_entries(part["fields"]))
         )
 
-    gathered = tied.groupBy("owner").agg(F.array_sort(F.collect_set(F.struct(*parts.columns))).alias("parts"))
+    gathered = tied.groupBy("owner").agg(F.array_sort(F.collect_set(F.struct(*described))).alias("parts"))
     return gathered.select(
         F.col("owner").alias("record_id"),
         F.get(of_type("request"), 0).alias("request"),
