@@ -33,15 +33,16 @@ Candidates = tuple[np.ndarray, np.ndarray, np.ndarray]
 class IndexSettings:
     """How the index is built.
 
-    The centroids are fitted on a sample of at most ``max_sample_values`` numbers and hold at most an eighth
-    as many; they are all that every task receives. Lists hold about ``list_size`` vectors until that bound is
-    reached, and grow from there.
+    The centroids are fitted on a sample of at most ``max_sample_rows`` vectors and ``max_sample_values``
+    numbers. There are at most an eighth as many of them, and they are all that every task receives. Lists
+    hold about ``list_size`` vectors until that bound is reached, and grow from there.
     """
 
     list_size: int = 128
     max_replicas: int = 4
     replica_ratio: float = 1.2
-    max_sample_values: int = 1 << 21
+    max_sample_rows: int = 1 << 15
+    max_sample_values: int = 1 << 23
     calibration_queries: int = 200
     target_recall: float = 0.97
     values_per_task: int = 1 << 20
@@ -90,7 +91,8 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
     count, dimension, radius = vectors.agg(F.count("*"), F.max(F.size("vector")), F.sqrt(F.max(squared_norm))).first()
     dimension, radius = dimension or 1, radius or 1.0
-    sample = _lift(_sample(vectors, count, settings.max_sample_values // dimension, dimension)[1], radius)
+    sample_size = min(settings.max_sample_rows, settings.max_sample_values // dimension)
+    sample = _lift(_sample(vectors, count, sample_size, dimension)[1], radius)
     n_lists = max(min(count // settings.list_size, len(sample) // 8), 1)
     centroids = balanced_centroids(sample, n_lists) if len(sample) else np.zeros((1, dimension + 1))
     graph = CentroidGraph.of(centroids)

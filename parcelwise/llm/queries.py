@@ -19,6 +19,28 @@ from parcelwise.llm.warc import PAGE_ID_FIELD, assemble_captures, read_records,
 from parcelwise.sources.scratch import scratch_folder
 from parcelwise.sources.tables import table_path
 
+# What :func:`repeated_word_windows` must return, as DuckDB SQL.
+REPEATED_WORD_WINDOWS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), words AS (
+    SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS word FROM texts
+), windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER twenty AS phrase FROM words
+    WINDOW twenty AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+    QUALIFY count(*) OVER twenty = 20
+), removed AS (
+    SELECT doc_id, unnest(range(place, place + 20)) AS place
+    FROM (FROM windows QUALIFY row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1)
+), kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS kept_text
+    FROM words ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(kept_text, '')) AS kept_sha256
+FROM texts LEFT JOIN kept USING (doc_id)
+"""
+
 
 def _read(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name)).select(*columns)

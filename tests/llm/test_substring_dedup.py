@@ -3,13 +3,14 @@
 import hashlib
 import re
 
+import duckdb
 import numpy as np
 import pytest
 
 from parcelwise.llm import queries
 from parcelwise.llm.substring_dedup import count_min_estimates, remove_repeated_windows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, keeps_clashing_columns, prose, with_clashing_columns
-from tests.support import stored_rows
+from tests.support import assert_same_rows, stored_rows
 
 
 def words_of(text):
@@ -75,3 +76,10 @@ def test_digests_of_the_sample_documents(spark, sample_dir):
         for n_words, kept in brute_force(texts, 20)
     ]
     assert [tuple(row)[1:] for row in by_id(queries.repeated_word_windows(spark, sample_dir))] == wanted
+
+
+def test_the_query_equals_its_sql(spark, tiny_dir):
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM read_parquet('{tiny_dir}/documents.parquet')")
+        wanted = connection.sql(queries.REPEATED_WORD_WINDOWS_SQL).to_arrow_table()
+    assert_same_rows(queries.repeated_word_windows(spark, tiny_dir), wanted)
