@@ -48,10 +48,9 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the input tables in ``data_dir`` as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
