@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from parcelwise.session import apply_defaults
+
 # Tables of a few fixed-width columns are broadcast up to this many rows, which is some 30 MB.
 MAX_BROADCAST_ROWS = 500_000
 
@@ -57,6 +59,7 @@ def with_streamed_fields(
     Unlike a UDF, which must answer a whole Arrow batch at once, this hands back each of the ``slices``
     as soon as it is done. That matters when the results are larger than the input.
     """
+    limit_arrow_batches(rows.sparkSession)
     position, numbered = rows.columns.index(name), rows.toDF(*(f"c{at}" for at in range(len(rows.columns))))
     kept = [at for at, own in enumerate(rows.columns) if own.lower() not in map(str.lower, fields.names)]
     schema = StructType([*(numbered.schema[at] for at in kept), *fields])
@@ -92,3 +95,11 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand texts to Python 8 MB at a time.
+
+    Spark's default is eight times that, and both the JVM and the worker keep several copies of a batch.
+    """
+    apply_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "8000k"})

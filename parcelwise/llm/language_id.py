@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelwise.llm.arrays import find, ranges
-from parcelwise.llm.frames import column, text_column, with_fields
+from parcelwise.llm.frames import column, limit_arrow_batches, text_column, with_fields
 from parcelwise.llm.texts import bounded_batches, to_code_points, to_strings
 
 UNDETERMINED = "und"
@@ -48,6 +48,7 @@ def learn_profiles(
     Rows without a label or without letters teach nothing, repeated rows count each time, and equal
     counts rank in code point order.
     """
+    limit_arrow_batches(docs.sparkSession)
     labelled = docs.select(text_column(text_col).alias("text"), column(lang_col).cast("string").alias("lang"))
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     profiles = (
@@ -81,6 +82,7 @@ def identify_language(
         batches = bounded_batches(texts, _BATCH_BYTES, _BATCH_ROWS)
         return pa.concat_arrays([_nearest_profile(texts[rows], profiles, document_size) for rows in batches])
 
+    limit_arrow_batches(docs.sparkSession)
     return with_fields(docs, nearest(text_column(text_col)), ["lang_pred", "score"])
 
 

@@ -24,7 +24,15 @@ from parcelwise.llm.arrays import derive, offsets_of, owners
 from parcelwise.llm.blocks import Blocks, Inbox, at_shards, id_order, parcel_schema, post, shard_of
 from parcelwise.llm.components import connected_components
 from parcelwise.llm.dart_minhash import WeightedSets, signatures
-from parcelwise.llm.frames import broadcast_if_small, column, once, text_column, unused_name, with_group_values
+from parcelwise.llm.frames import (
+    broadcast_if_small,
+    column,
+    limit_arrow_batches,
+    once,
+    text_column,
+    unused_name,
+    with_group_values,
+)
 from parcelwise.llm.texts import bounded_batches, to_strings
 from parcelwise.sources.scratch import materialize
 
@@ -94,6 +102,7 @@ def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _members(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
     """Per row its ``id``, the ``node`` of its text and the ``root`` of its class."""
+    limit_arrow_batches(docs.sparkSession)
     rows = docs.select(
         column(id_col).alias("id"), text_column(text_col).alias("text"), once(_node(text_col)).alias("node")
     )

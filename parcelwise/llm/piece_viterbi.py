@@ -22,7 +22,7 @@ from parcelwise.llm.texts import from_bytes, to_bytes, to_code_points
 _UNKNOWN_PENALTY = 10.0
 _USER_DEFINED_PENALTY = 0.1
 _TABLE_BITS = 20
-_LATTICE_CHARACTERS = 1 << 18
+_CHARACTERS_AT_ONCE = 1 << 16
 
 
 class PieceTable:
@@ -46,6 +46,8 @@ class PieceTable:
         ids = np.flatnonzero(matchable)
         ids = ids[np.argsort(hashes[ids])]
         self._keys, self._ids = hashes[ids], np.append(ids, -1).astype(np.int32)
+        self._key_begins = np.zeros(1 << _TABLE_BITS, bool)
+        self._key_begins[_top_bits(self._keys)] = True
 
         self.scores = np.array([*model.scores, -np.inf], np.float32)
         normal, fixed = self.scores[types == NORMAL], types == USER_DEFINED
@@ -53,8 +55,10 @@ class PieceTable:
         self.scores[self.unknown] = normal.min() - _UNKNOWN_PENALTY
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """The id of the piece with each hash, or -1."""
-        return self._ids[find(self._keys, hashes)]
+        """The id of the piece with each hash, or -1. Their first bits spare most misses the search."""
+        ids, possible = np.full(hashes.shape, -1, np.int32), self._key_begins[_top_bits(hashes)]
+        ids[possible] = self._ids[find(self._keys, hashes[possible])]
+        return ids
 
 
 class MergeRules:
@@ -77,7 +81,7 @@ class MergeRules:
 
     @staticmethod
     def _slots(pairs: np.ndarray) -> np.ndarray:
-        return (pairs.view(np.uint64) * GOLDEN >> 64 - _TABLE_BITS).view(np.int64)
+        return _top_bits(pairs.view(np.uint64) * GOLDEN)
 
     def _survive_merging(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging the characters of two pieces, best merge first, ends in those two pieces.
@@ -128,27 +132,31 @@ class ViterbiEncoder:
 
     def encode(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and each string's offset among them."""
-        points, text_offsets = to_code_points(self._model.normalize(strings))
+        words, first_words = self._cut_into_words(*to_code_points(self._model.normalize(strings)))
+        spellings, byte_offsets = to_bytes(words.dictionary)
+        points = spellings.view(np.uint32)
+        word_ids, word_offsets = self._encode_words(points, byte_offsets // points.itemsize)
+        spelt = pa.ListArray.from_arrays(pa.array(word_offsets, pa.int32()), word_ids).take(words.indices)
+        ids, offsets = spelt.flatten().to_numpy(), spelt.offsets.to_numpy()[first_words]
+        return (ids, offsets) if len(self._byte_ids) else self._fuse_unknowns(ids, offsets)
+
+    def _cut_into_words(self, points: np.ndarray, text_offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """All words, each as a reference to its distinct spelling, and each text's offset among them."""
         cuts = np.ones(len(points) + 1, bool)
-        cuts[1:-1] = ~self._spanned[_neighbour_slots(points)]
+        for first in range(0, len(points), _CHARACTERS_AT_ONCE):
+            some = points[first : first + _CHARACTERS_AT_ONCE + 1]
+            cuts[first + 1 : first + len(some)] = ~self._spanned[_neighbour_slots(some)]
         cuts[text_offsets] = True
         bounds = np.flatnonzero(cuts)
-        words = from_bytes(points, bounds * points.itemsize, pa.binary()).dictionary_encode()
-        spellings, byte_offsets = to_bytes(words.dictionary)
-        word_ids, word_offsets = self._encode_words(spellings.view(np.uint32), byte_offsets // points.itemsize)
-
-        used = words.indices.to_numpy()
-        counts = np.diff(word_offsets)[used]
-        ids = word_ids[ranges(word_offsets[used], counts)]
-        offsets = offsets_of(counts)[np.searchsorted(bounds, text_offsets)]
-        return (ids, offsets) if len(self._byte_ids) else self._fuse_unknowns(ids, offsets)
+        words = from_bytes(points, bounds * points.itemsize, pa.binary())
+        return words.dictionary_encode(), np.searchsorted(bounds, text_offsets)
 
     def _encode_words(self, points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         ending_here = np.empty(len(points), np.int32)
         lengths = np.diff(offsets)
         for length in np.unique(lengths):
             starts = offsets[:-1][lengths == length]
-            step = max(_LATTICE_CHARACTERS // length, 1)
+            step = max(_CHARACTERS_AT_ONCE // length, 1)
             for first in range(0, len(starts), step):
                 cells = starts[first : first + step] + np.arange(length)[:, None]
                 ending_here[cells] = self._best_paths(self._lattice(points[cells]))
@@ -216,6 +224,10 @@ class ViterbiEncoder:
         return ids[stays[:-1]], offsets_of(stays)[offsets]
 
 
+def _top_bits(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> 64 - _TABLE_BITS).view(np.int64)
+
+
 def _neighbour_slots(points: np.ndarray) -> np.ndarray:
     multiplier = np.uint32(GOLDEN >> 32)
     return (points[:-1] * multiplier + points[1:]) * multiplier >> 32 - _TABLE_BITS
