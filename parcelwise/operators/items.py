@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from parcelwise.functions.numeric import total
 from parcelwise.functions.sql import named
 from parcelwise.functions.temporal import days_between
-from parcelwise.operators.orders import APPROVED, IS_DELIVERED, item_rows
+from parcelwise.operators.orders import APPROVED, IS_DELIVERED
 
 UNKNOWN_CATEGORY = "unknown"
 
@@ -61,6 +61,11 @@ def item_outcomes(items: DataFrame, catalog: DataFrame, outcomes: DataFrame) ->
     )
 
 
+def item_rows(items: DataFrame) -> str:
+    """How many item rows a row of ``items`` stands for: one, unless they are :func:`item_lines`."""
+    return "n_item_rows" if "n_item_rows" in items.columns else "1L"
+
+
 def order_lines(items: DataFrame, segment: str) -> DataFrame:
     """One row per order and non-null ``segment``: its ``n_item_rows`` and their ``item_revenue``.
 
@@ -80,7 +85,7 @@ def primary_sellers(items: DataFrame) -> DataFrame:
 
 
 def item_lines(items: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The items merged per order, seller and category, with all that features and reports need of them.
+    """The items merged per order, seller and category, with all that the features need of them.
 
     Amounts and weights are summed, positions and deadlines are the lowest, and ``listed`` tells known
     products. Lines can stand in for item rows, and all their uses in one query share one read of the items.

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from parcelwise.functions.numeric import ratio
 from parcelwise.functions.sql import named
-from parcelwise.operators.items import order_lines, primary_sellers
-from parcelwise.operators.orders import APPROVED, DELIVERED, item_rows
+from parcelwise.operators.items import item_rows, order_lines, primary_sellers
+from parcelwise.operators.orders import APPROVED, DELIVERED
 from parcelwise.operators.running import running_aggregate
 
 SELLER_FEATURES = ("seller_mean_delivery_days", "seller_late_rate")

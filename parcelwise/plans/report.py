@@ -10,7 +10,7 @@ from parcelwise.functions.numeric import weighted_mean
 from parcelwise.functions.sql import array_of, named
 from parcelwise.operators import margins, segments, sellers
 from parcelwise.operators import reviews as review_ops
-from parcelwise.operators.items import item_lines, product_catalog
+from parcelwise.operators.items import product_catalog, with_product
 from parcelwise.operators.orders import order_facts
 from parcelwise.session import concurrently
 from parcelwise.sources.published import Version, publish
@@ -28,8 +28,8 @@ _INPUTS = (
 )
 
 
-def _seller_tables(lines: DataFrame, facts: DataFrame) -> dict[str, DataFrame]:
-    measures = sellers.seller_metrics(lines, facts).select("seller_id", *sellers.DESCRIBED_MEASURES)
+def _seller_tables(items: DataFrame, facts: DataFrame) -> dict[str, DataFrame]:
+    measures = sellers.seller_metrics(items, facts).select("seller_id", *sellers.DESCRIBED_MEASURES)
     metrics = materialize(measures, "sellers")
     return {
         "seller_concentration": sellers.concentration(metrics),
@@ -39,8 +39,8 @@ def _seller_tables(lines: DataFrame, facts: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _category_tables(lines: DataFrame, facts: DataFrame) -> dict[str, DataFrame]:
-    metrics = materialize(segments.category_metrics(lines, facts), "categories")
+def _category_tables(items: DataFrame, facts: DataFrame) -> dict[str, DataFrame]:
+    metrics = materialize(segments.category_metrics(items, facts), "categories")
     focus = segments.focus_categories(metrics)
     return {
         "worst_categories": segments.worst_categories(metrics),
@@ -50,16 +50,15 @@ def _category_tables(lines: DataFrame, facts: DataFrame) -> dict[str, DataFrame]
 
 
 def report_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The report's tables by name. Item lines, order facts and segment metrics are each computed once."""
+    """The report's tables by name. Categorized items, order facts and segment metrics are each computed once."""
     orders, items, payments, reviews, customers, *catalog = read_tables(spark, data_dir, *_INPUTS)
-    lines = item_lines(items, product_catalog(*catalog))
-    needed = ("order_id", "seller_id", "category", "n_item_rows", "price", "freight_value")
-    lines = materialize(lines.select(*needed), "lines")
-    facts = materialize(order_facts(orders, lines, payments, reviews, customers), "facts")
+    needed = ("order_id", "seller_id", "category", "price", "freight_value")
+    items = materialize(with_product(items, product_catalog(*catalog)).select(*needed), "items")
+    facts = materialize(order_facts(orders, items, payments, reviews, customers), "facts")
     seller_tables, category_tables, state_metrics = concurrently(
         spark,
-        lambda: _seller_tables(lines, facts),
-        lambda: _category_tables(lines, facts),
+        lambda: _seller_tables(items, facts),
+        lambda: _category_tables(items, facts),
         lambda: materialize(segments.state_metrics(facts), "states"),
     )
     return {
