@@ -93,6 +93,8 @@ def data_dir(request):
 
 
 def assert_rank_error_is_small(estimate: float, values: np.ndarray, fraction: float) -> None:
+    # Two engines add up a mean in different orders, so the same value can differ in its last bit.
+    values = np.where(np.isclose(values, estimate, rtol=1e-14, atol=0), estimate, values)
     assert values.min() <= estimate <= values.max()
     assert (values < estimate).sum() <= (fraction + 0.001) * len(values) + 1
     assert (values <= estimate).sum() >= (fraction - 0.001) * len(values) - 1
