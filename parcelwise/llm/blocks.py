@@ -14,12 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelwise.llm.arrays import offsets_of, run_heads
-from parcelwise.llm.frames import column, shuffle_partitions
+from parcelwise.llm.frames import bytes_per_task, column, shuffle_partitions
 from parcelwise.llm.texts import from_bytes, to_bytes
 
 BLOCK_BYTES = 4 << 20
@@ -102,15 +102,6 @@ def _from_varints(data: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
-def at_shards(parcels: DataFrame, work: Callable[[Inbox], pa.Table], schema: str) -> DataFrame:
-    """Run ``work`` on the inbox of every shard."""
-
-    def open_inbox(key, rows):
-        return work(Inbox(key[0].as_py(), rows))
-
-    return parcels.groupBy("recipient").applyInArrow(open_inbox, schema)
-
-
 def _in_order(rows: pa.Table) -> pa.Table:
     """Every pass, and every retry of one, must see a block's texts in the same order."""
     return rows.sort_by([("order", "ascending"), ("spread", "ascending")])
@@ -127,6 +118,7 @@ class Blocks:
     rows: DataFrame
     count: int
     mean_bytes: int
+    n_tasks: int
     columns: list[str]
     text_col: str
 
@@ -143,12 +135,15 @@ class Blocks:
         )
         n_bytes = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
         # A corpus of under a block per shuffle partition still spreads, down to 1/64 of a block.
-        at_least = min(shuffle_partitions(docs.sparkSession), n_bytes * 64 // block_bytes)
-        count = max(-(-n_bytes // block_bytes), at_least, 1)
+        at_least = max(min(shuffle_partitions(docs.sparkSession), n_bytes * 64 // block_bytes), 1)
+        count = max(-(-n_bytes // block_bytes), at_least)
+        blocks_per_task = max(bytes_per_task(docs.sparkSession) // block_bytes, 1)
+        n_tasks = max(-(-count // blocks_per_task), at_least)
         spread = rows.withColumn("spread", F.shiftrightunsigned(F.xxhash64("order", "text"), 1))
         block = F.shiftright(F.shiftright("spread", 32) * count, 31).cast("int")
-        shuffled = spread.withColumn("block", block).repartition("block")
-        return cls(shuffled, count, n_bytes // count, docs.columns, text_col)
+        # Dealt in turn, not by hash, which would give some tasks several times their share of so few groups.
+        shuffled = spread.withColumn("block", block).repartitionById(n_tasks, "block")
+        return cls(shuffled, count, n_bytes // count, n_tasks, docs.columns, text_col)
 
     def address(self, orders: DataFrame, field: str) -> DataFrame:
         """Parcels that tell each block, as big-endian ``field``, which of its ``order`` values are in ``orders``.
@@ -167,6 +162,17 @@ class Blocks:
 
         return self.rows.groupBy("block").applyInArrow(open_block, schema)
 
+    def at_shards(self, parcels: DataFrame, work: Callable[[Inbox], pa.Table], schema: str) -> DataFrame:
+        """Run ``work`` on the inbox of every shard. There are as many shards as blocks."""
+
+        def open_inbox(key, rows):
+            return work(Inbox(key[0].as_py(), rows))
+
+        return self.by_recipient(parcels).applyInArrow(open_inbox, schema)
+
+    def by_recipient(self, parcels: DataFrame) -> GroupedData:
+        return parcels.repartitionById(self.n_tasks, "recipient").groupBy("recipient")
+
     def receive(
         self, parcels: DataFrame, work: Callable[[pa.Table, Inbox], pa.Table], schema: str | StructType
     ) -> DataFrame:
@@ -175,7 +181,7 @@ class Blocks:
         def open_both(key, rows, received):
             return work(_in_order(rows), Inbox(key[0].as_py(), received))
 
-        return self.rows.groupBy("block").cogroup(parcels.groupBy("recipient")).applyInArrow(open_both, schema)
+        return self.rows.groupBy("block").cogroup(self.by_recipient(parcels)).applyInArrow(open_both, schema)
 
     def finish(self, parcels: DataFrame, work: Callable[[pa.Table, Inbox], dict], schema: str) -> DataFrame:
         """The documents with the columns that ``work`` gives for each; ``text`` replaces the text."""

@@ -97,6 +97,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bytes_per_task(spark: SparkSession) -> int:
+    """How much of a file the session lets one task read."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Unless the session says otherwise, hand texts to Python 8 MB at a time.
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from parcelwise.llm.arrays import derive, mix, offsets_of, owners, run_heads
-from parcelwise.llm.blocks import BLOCK_BYTES, Blocks, Inbox, at_shards, id_order, parcel_schema, post, shard_of
+from parcelwise.llm.blocks import BLOCK_BYTES, Blocks, Inbox, id_order, parcel_schema, post, shard_of
 from parcelwise.llm.texts import Words
 
 _START, _END, _UNKNOWN, _ALL_TOKENS, _ALL_WORDS = mix(np.arange(5))
@@ -64,10 +64,10 @@ def score_by_entropy_difference(
     """
     blocks = Blocks.of(docs, text_col, id_order(id_col), block_bytes)
     words = blocks.send(partial(_count_words, blocks.count), _COUNTED_KEYS)
-    vocabulary = at_shards(words, partial(_choose_vocabulary, model.min_count), parcel_schema("status"))
+    vocabulary = blocks.at_shards(words, partial(_choose_vocabulary, model.min_count), parcel_schema("status"))
     briefing = vocabulary.unionByName(blocks.address(target_ids, "target_id"), allowMissingColumns=True)
     grams = blocks.receive(briefing, partial(_count_grams, model.order, blocks.count), _COUNTED_KEYS)
-    counts = at_shards(grams, _add_up_counts, parcel_schema("target", "background"))
+    counts = blocks.at_shards(grams, _add_up_counts, parcel_schema("target", "background"))
     answers = briefing.unionByName(counts, allowMissingColumns=True)
     return blocks.finish(answers, partial(_score_block, model), _SCORES)
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.llm.arrays import derive, offsets_of, owners
-from parcelwise.llm.blocks import Blocks, Inbox, at_shards, id_order, parcel_schema, post, shard_of
+from parcelwise.llm.blocks import Blocks, Inbox, id_order, parcel_schema, post, shard_of
 from parcelwise.llm.components import connected_components
 from parcelwise.llm.dart_minhash import WeightedSets, signatures
 from parcelwise.llm.frames import (
@@ -180,7 +180,7 @@ def _prefix_postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """
     blocks = Blocks.of(texts.select("text", "node"), "text", F.lit(0), node=F.col("node"))
     shingles = blocks.send(partial(_list_shingles, similarity, blocks.count), parcel_schema("key", "count"))
-    frequencies = at_shards(shingles, _add_up_frequencies, parcel_schema("count"))
+    frequencies = blocks.at_shards(shingles, _add_up_frequencies, parcel_schema("count"))
     schema = "node binary, shingle long, weight double, reach double"
     return blocks.receive(frequencies, partial(_cut_prefixes, similarity), schema)
 

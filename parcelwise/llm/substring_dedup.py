@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from parcelwise.llm.arrays import derive, mix, run_heads, span_mask
-from parcelwise.llm.blocks import BLOCK_BYTES, Blocks, Inbox, at_shards, id_order, parcel_schema, post, shard_of
+from parcelwise.llm.blocks import BLOCK_BYTES, Blocks, Inbox, id_order, parcel_schema, post, shard_of
 from parcelwise.llm.texts import Words, from_bytes, rolling_hashes, without_spans
 
 
@@ -47,13 +47,13 @@ def remove_repeated_windows(
     blocks = Blocks.of(docs, text_col, id_order(id_col), block_bytes)
     sketches = blocks.send(partial(_sketch_block, width, blocks.count), parcel_schema("key", "count"))
     estimate = partial(_merge_sketches, sketch_depth, counters_per_window)
-    estimates = at_shards(sketches, estimate, parcel_schema("repeated"))
+    estimates = blocks.at_shards(sketches, estimate, parcel_schema("repeated"))
     suspects = blocks.receive(
         estimates,
         partial(_fingerprint_suspects, width, blocks.count),
         parcel_schema("settled", "key", "fingerprint", "doc_order", "word"),
     )
-    repeats = at_shards(suspects, _later_occurrences, parcel_schema("word"))
+    repeats = blocks.at_shards(suspects, _later_occurrences, parcel_schema("word"))
     return blocks.finish(repeats, partial(_cut_windows, width), "text string, n_words long, n_removed long")
 
 

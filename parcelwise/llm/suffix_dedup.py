@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelwise.llm.arrays import merge_spans, mix, offsets_of, places_in_runs, ranges, run_heads, sliding_minimum
-from parcelwise.llm.blocks import BLOCK_BYTES, Blocks, Inbox, at_shards, id_order, parcel_schema, post, shard_of
+from parcelwise.llm.blocks import BLOCK_BYTES, Blocks, Inbox, id_order, parcel_schema, post, shard_of
 from parcelwise.llm.external import GrowingArray, Workspace
 from parcelwise.llm.suffix_repeats import PADDING, repeated_starts
 from parcelwise.llm.texts import from_bytes, rolling_hashes, span_hashes, to_bytes, without_spans
@@ -73,7 +73,7 @@ def remove_repeated_bytes(
         partial(_list_segments, width, max_contexts, blocks.count),
         parcel_schema("fate", "start", "length", "anchor", "fingerprint"),
     )
-    fates = at_shards(listed, partial(_take_census, max_contexts), parcel_schema("fate", "start", "length"))
+    fates = blocks.at_shards(listed, partial(_take_census, max_contexts), parcel_schema("fate", "start", "length"))
     shipped = blocks.receive(
         fates, partial(_ship, width, blocks.count), parcel_schema("fate", "start", "length", "content")
     )
@@ -83,7 +83,7 @@ def remove_repeated_bytes(
         for blocks_hit, starts, ends in _find_repeats(inboxes, width, workspace):
             yield from _post_spans(key[0].as_py(), blocks_hit, starts, ends).to_batches()
 
-    spans = shipped.groupBy("recipient").applyInArrow(search_shard, parcel_schema("start", "length"))
+    spans = blocks.by_recipient(shipped).applyInArrow(search_shard, parcel_schema("start", "length"))
     return blocks.finish(spans, _cut_spans, _RESULT)
 
 
