@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelwise.llm.arrays import offsets_of, run_heads
-from parcelwise.llm.frames import bytes_per_task, column, shuffle_partitions
+from parcelwise.llm.frames import broadcast_if_small, bytes_per_task, column, shuffle_partitions, stored_name
 from parcelwise.llm.texts import from_bytes, to_bytes
+from parcelwise.sources.scratch import materialize
 
 BLOCK_BYTES = 4 << 20
 # What a row weighs besides its text, so that many empty texts also spread over blocks.
 _ROW_BYTES = 64
 _LAST_ID = 2**63 - 1
+# Rows that agree in these have the same id and text.
+_SAME_ROW = ["order", "spread"]
 
 
 def id_order(id_col: str) -> Column:
@@ -104,7 +107,21 @@ def _from_varints(data: np.ndarray) -> np.ndarray:
 
 def _in_order(rows: pa.Table) -> pa.Table:
     """Every pass, and every retry of one, must see a block's texts in the same order."""
-    return rows.sort_by([("order", "ascending"), ("spread", "ascending")])
+    return rows.sort_by([(name, "ascending") for name in (*_SAME_ROW, "copy")])
+
+
+def _number_copies(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    """``rows`` in which all rows but one of each crowd have a ``copy`` number of their own.
+
+    Only their place in the input tells equal rows apart, and a retried task may see other places. So the
+    numbers are stored before anything depends on them.
+    """
+    crowds = broadcast_if_small(materialize(crowds.select(*_SAME_ROW), "crowds"))
+    members = rows.join(crowds, _SAME_ROW, "left_semi")
+    numbered = materialize(members.withColumn("copy", F.monotonically_increasing_id()), "copies")
+    firsts = materialize(numbered.groupBy(*_SAME_ROW).agg(F.min("copy").alias("first")), "crowds")
+    copies = numbered.join(broadcast_if_small(firsts), _SAME_ROW).withColumn("copy", F.col("copy") - F.col("first"))
+    return rows.join(crowds, _SAME_ROW, "left_anti").unionByName(copies.drop("first"))
 
 
 @dataclass(frozen=True)
@@ -113,6 +130,9 @@ class Blocks:
 
     Tasks see a block as a table with the columns ``text``, ``order`` and any ``more``, sorted by
     ``order``. Ties fall by a hash of the text, and between blocks that is the order of their numbers.
+
+    Rows that are equal in ``order`` and text share a block, unless they are a *crowd* whose repeats would
+    fill a quarter of it. Then one stays, and the others get a ``copy`` above 0 and go to any block.
     """
 
     rows: DataFrame
@@ -126,23 +146,30 @@ class Blocks:
     def of(
         cls, docs: DataFrame, text_col: str, order: Column, block_bytes: int = BLOCK_BYTES, **more: Column
     ) -> Blocks:
+        text_col = stored_name(docs, text_col)
         others = [column(name).alias(f"c{at}") for at, name in enumerate(docs.columns) if name != text_col]
         rows = docs.select(
             column(text_col).cast("string").alias("text"),
             order.alias("order"),
             F.struct(*others or [F.lit(0)]).alias("others"),
+            F.lit(0).cast("long").alias("copy"),
             *(value.alias(name) for name, value in more.items()),
-        )
-        n_bytes = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
+        ).withColumn("spread", F.shiftrightunsigned(F.xxhash64("order", "text"), 1))
+        weight = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+        equals = rows.groupBy(*_SAME_ROW).agg(F.count("*").alias("n"), F.max(weight).alias("weight"))
+        is_crowd = (F.col("n") - 1) * F.col("weight") > block_bytes // 4
+        n_bytes, n_crowds = equals.agg(F.expr("coalesce(sum(n * weight), 0)"), F.count_if(is_crowd)).first()
+        if n_crowds:
+            rows = _number_copies(rows, equals.where(is_crowd))
         # A corpus of under a block per shuffle partition still spreads, down to 1/64 of a block.
         at_least = max(min(shuffle_partitions(docs.sparkSession), n_bytes * 64 // block_bytes), 1)
         count = max(-(-n_bytes // block_bytes), at_least)
         blocks_per_task = max(bytes_per_task(docs.sparkSession) // block_bytes, 1)
         n_tasks = max(-(-count // blocks_per_task), at_least)
-        spread = rows.withColumn("spread", F.shiftrightunsigned(F.xxhash64("order", "text"), 1))
-        block = F.shiftright(F.shiftright("spread", 32) * count, 31).cast("int")
+        lot = F.expr("if(copy = 0, spread, shiftrightunsigned(xxhash64(spread, copy), 1))")
+        block = F.shiftright(F.shiftright(lot, 32) * count, 31).cast("int")
         # Dealt in turn, not by hash, which would give some tasks several times their share of so few groups.
-        shuffled = spread.withColumn("block", block).repartitionById(n_tasks, "block")
+        shuffled = rows.withColumn("block", block).repartitionById(n_tasks, "block")
         return cls(shuffled, count, n_bytes // count, n_tasks, docs.columns, text_col)
 
     def address(self, orders: DataFrame, field: str) -> DataFrame:

@@ -25,6 +25,11 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def stored_name(rows: DataFrame, name: str) -> str:
+    """``name`` as ``rows`` spells it, since Spark finds a column in any case."""
+    return name if name in rows.columns else next((own for own in rows.columns if own.lower() == name.lower()), name)
+
+
 def text_column(name: str) -> Column:
     """A text column, with null read as the empty text."""
     return F.coalesce(column(name).cast("string"), F.lit(""))
@@ -60,7 +65,8 @@ def with_streamed_fields(
     as soon as it is done. That matters when the results are larger than the input.
     """
     limit_arrow_batches(rows.sparkSession)
-    position, numbered = rows.columns.index(name), rows.toDF(*(f"c{at}" for at in range(len(rows.columns))))
+    position = rows.columns.index(stored_name(rows, name))
+    numbered = rows.toDF(*(f"c{at}" for at in range(len(rows.columns))))
     kept = [at for at, own in enumerate(rows.columns) if own.lower() not in map(str.lower, fields.names)]
     schema = StructType([*(numbered.schema[at] for at in kept), *fields])
 

@@ -91,16 +91,17 @@ def _merge_sketches(depth: int, counters_per_window: float, inbox: Inbox) -> pa.
 def _fingerprint_suspects(width: int, n_shards: int, docs: pa.Table, inbox: Inbox) -> pa.Table:
     """The windows estimated repeated, each known within its shard by 96 bits.
 
-    A window that the block itself holds earlier is settled. It only needs a way back to the block,
-    and takes one that does not depend on its words, so a hot window burdens no shard.
+    A window that the block itself holds earlier is settled, and so is every window of a numbered copy.
+    It only needs a way back to the block, and takes one that does not depend on its words, so a hot
+    window burdens no shard.
     """
     words = Words.of(docs["text"])
     starts = words.window_starts(width)
     hashes = _window_hashes(words, starts, width)
     suspect = inbox.read("repeated", bool)[np.unique(hashes, return_inverse=True)[1]]
     starts, hashes = starts[suspect], hashes[suspect]
-    fingerprints = _window_hashes(words, starts, width, seed=1)
-    settled = _all_but_first(hashes, fingerprints, starts)
+    fingerprints, texts = _window_hashes(words, starts, width, seed=1), words.text_of(starts)
+    settled = _all_but_first(hashes, fingerprints, starts) | (docs["copy"].to_numpy() > 0)[texts]
     shards = np.where(settled, inbox.recipient, shard_of(hashes, n_shards))
     hashes[settled] = fingerprints[settled] = 0
     order = np.argsort(shards, kind="stable")
@@ -110,7 +111,7 @@ def _fingerprint_suspects(width: int, n_shards: int, docs: pa.Table, inbox: Inbo
         settled=settled[order],
         key=hashes[order].astype(np.uint32),
         fingerprint=fingerprints[order],
-        doc_order=docs["order"].to_numpy()[words.text_of(starts)][order],
+        doc_order=docs["order"].to_numpy()[texts[order]],
         word=starts[order],
     )
 

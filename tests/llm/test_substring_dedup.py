@@ -50,6 +50,11 @@ def test_a_cut_keeps_the_layout_around_it_and_other_columns(spark):
     assert keeps_clashing_columns(rows)
 
 
+def test_the_text_column_is_found_in_any_case(spark):
+    docs = documents(spark, ["a b", "a b c"]).toDF("doc_id", "Text")
+    assert [row.Text for row in by_id(remove_repeated_windows(docs, 2))] == ["a b", "c"]
+
+
 def test_one_of_repeated_rows_keeps_its_words_and_a_null_id_comes_last(spark):
     docs = documents(spark, ["a b", "a b", "a b", "c d", "c d"], ids=[None, 5, 5, None, None])
     rows = remove_repeated_windows(docs, 2).collect()
