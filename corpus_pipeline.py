@@ -50,8 +50,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``, which are null and 0 for a null text."""
-    encoded = encode_pieces(docs, PieceModel.load())
+    """Add ``token_ids``, ``n_tokens`` and ``round_trip``, which says whether the ids decode to the text.
+
+    A null text has null ids and no tokens, and counts as decoded.
+    """
+    encoded = encode_pieces(docs, PieceModel.load(), verify=True)
     return encoded.withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long"))
 
 

@@ -43,7 +43,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir, tmp_
     kept = by_id(docs)
     assert [row.text for row in kept] == [texts[1], prose(6, 90) + "\n", texts[9], texts[None]]
     assert all(row.n_chars == len(row.text) and row.n_tokens == len(row.token_ids) > 0 for row in kept)
-    assert keeps_clashing_columns(kept)
+    assert all(row.round_trip for row in kept) and keeps_clashing_columns(kept)
 
 
 def test_an_empty_corpus(spark, data_dir):
