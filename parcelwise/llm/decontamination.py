@@ -14,7 +14,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelwise.llm.frames import broadcast_if_small, column, once, row_key, text_column, unused_name
+from parcelwise.llm.frames import broadcast_if_small, column, once, rekeyed, row_key, text_column, unused_name
 from parcelwise.sources.scratch import materialize
 
 # The Bloom filter has at most 2^20 rows of two longs, whatever the size of the benchmark.
@@ -75,7 +75,7 @@ def contamination_report(
     )
     return (
         docs.select(row_key(id_col, text_col).alias("key"))
-        .join(overlaps, "key", "left")
+        .join(rekeyed(overlaps, "key"), "key", "left")
         .select(
             F.col("key.id").alias(id_col),
             F.col("n_overlap_words").isNotNull().alias("contaminated"),

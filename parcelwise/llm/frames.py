@@ -84,14 +84,18 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.struct(column(id_col).alias("id"), F.xxhash64(text_column(text_col)).alias("text_hash"))
 
 
-def with_group_values(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """``rows`` with aggregates of their group, like a window that a hot group cannot overload.
+def rekeyed(groups: DataFrame, key: str) -> DataFrame:
+    """``groups`` with their ``key`` made anew, for a join with rows among which one key may be hot.
 
-    Groups are reduced before the shuffle. Their key is then made anew, so that both sides of the
-    join are plain shuffles, which adaptive execution can split.
+    Adaptive execution splits a join only if both sides are plain shuffles, and not if one of them keeps
+    the partitions of an aggregation.
     """
-    groups = rows.groupBy(key).agg(*aggregates)
-    return rows.join(groups.withColumn(key, once(F.col(key))), key)
+    return groups.withColumn(key, once(F.col(key)))
+
+
+def with_group_values(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """``rows`` with aggregates of their group, like a window that a hot group cannot overload."""
+    return rows.join(rekeyed(rows.groupBy(key).agg(*aggregates), key), key)
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

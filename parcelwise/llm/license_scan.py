@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelwise.llm.frames import once, row_key, text_column
+from parcelwise.llm.frames import once, rekeyed, row_key, text_column
 from parcelwise.llm.license_notices import PHRASES, TEMPLATES
 from parcelwise.sources.scratch import materialize
 from parcelwise.sources.tables import small_table
@@ -68,7 +68,7 @@ def scan_licenses(
     matches = _containment_join(blocks, notices, _rarest_first(blocks, vocabulary), threshold, least_needed)
 
     base_labels = F.col("places.label")
-    return scanned.join(_best_labels(matches), "key", "left").select(
+    return scanned.join(rekeyed(_best_labels(matches), "key"), "key", "left").select(
         F.col("key.id").alias(id_col),
         "n_words",
         F.size("places").cast("long").alias("n_base"),

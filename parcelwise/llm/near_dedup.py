@@ -29,6 +29,7 @@ from parcelwise.llm.frames import (
     column,
     limit_arrow_batches,
     once,
+    rekeyed,
     text_column,
     unused_name,
     with_group_values,
@@ -233,7 +234,7 @@ def _pairs_across_classes(postings: DataFrame) -> DataFrame:
         )
         .where("n_classes > 1")
     )
-    contested = materialize(usable.join(lists.withColumn("shingle", once(F.col("shingle"))), "shingle"), "prefixes")
+    contested = materialize(usable.join(rekeyed(lists, "shingle"), "shingle"), "prefixes")
     strays = contested.where("root != largest").withColumn("salt", F.expr("explode(sequence(0, n_salts - 1))"))
     partners = contested.selectExpr(
         "shingle", "pmod(xxhash64(node), n_salts) AS salt", "struct(node, root, weight, reach) AS partner"

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from parcelwise.llm.arrays import offsets_of, owners, places_in_runs, ranges, run_heads
 from parcelwise.llm.centroid_graph import CentroidGraph, balanced_centroids, distance_ratios, squared_distances
-from parcelwise.llm.frames import column, once, with_group_values
+from parcelwise.llm.frames import column, rekeyed, with_group_values
 from parcelwise.sources.scratch import materialize
 
 _CELLS_AT_ONCE = 1 << 19
@@ -125,7 +125,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int, ratio: float | None =
 
     n_groups = F.ceil(F.count("*") / index.rows_per_task).alias("n_groups")
     asking = with_group_values(visits, "shard", n_groups).withColumn("group", F.pmod(F.xxhash64("id"), "n_groups"))
-    demand = visits.groupBy("shard").agg(n_groups).withColumn("shard", once(F.col("shard")))
+    demand = rekeyed(visits.groupBy("shard").agg(n_groups), "shard")
     stored = _sharded(index).join(demand, "shard").withColumn("group", F.expr("explode(sequence(0, n_groups - 1))"))
     dimension = index.dimension
 

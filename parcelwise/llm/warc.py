@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from parcelwise.llm.frames import broadcast_if_small, column, once, text_column
+from parcelwise.llm.frames import broadcast_if_small, column, rekeyed, text_column
 from parcelwise.llm.texts import bounded_batches
 from parcelwise.llm.warc_format import (
     format_fields,
@@ -128,16 +128,15 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     summary = F.struct("record_id", "target_uri", "date", "payload_bytes", "payload_digest", "metadata")
     originals = (
         attached.where("record_type != 'revisit'")
-        .groupBy("record_id")
+        .groupBy(F.col("record_id").alias("refers_to"))
         .agg(F.first(summary).alias("original"))
-        .select(once(F.col("record_id")).alias("refers_to"), "original")
     )
     response = [name for name in records.columns if name not in ("target_uri", "date", "concurrent_to")]
     # Records that refer to nothing get keys of their own, or they would all meet in one partition.
     wanted = F.coalesce(F.col("response.refers_to"), F.concat_ws(" ", F.lit(""), "response.record_id"))
     return (
         attached.select("target_uri", "date", "request", F.struct(*response).alias("response"), "metadata")
-        .join(originals, wanted == F.col("refers_to"), "left")
+        .join(rekeyed(originals, "refers_to"), wanted == F.col("refers_to"), "left")
         .drop("refers_to")
     )
 
@@ -159,7 +158,7 @@ def _companions(records: DataFrame, captures: DataFrame) -> DataFrame:
     by_request = direct.where("record_type = 'metadata'").withColumnRenamed("owner", "request_id")
     tied = direct.unionByName(by_request.join(requests, "request_id").drop("request_id"))
     # Many records may name one that is no capture, such as the archive's own description.
-    tied = tied.join(captures.selectExpr("record_id AS owner"), "owner", "left_semi")
+    tied = tied.join(rekeyed(captures.selectExpr("record_id AS owner").distinct(), "owner"), "owner", "left_semi")
 
     def of_type(record_type: str) -> Column:
         chosen = F.filter("parts", lambda part: part["record_type"] == record_type)

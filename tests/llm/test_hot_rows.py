@@ -3,15 +3,27 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelwise.llm.blocks import Blocks, id_order
+from parcelwise.llm.decontamination import contamination_report
+from parcelwise.llm.license_scan import scan_licenses
 from parcelwise.llm.lm_scoring import score_by_entropy_difference
 from parcelwise.llm.substring_dedup import remove_repeated_windows
 from parcelwise.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpus import documents, prose
+from tests.support import frame
 
 SMALL_BLOCK, HUGE_BLOCK = 8_000, 1 << 30
 HOT_TEXT = prose(0, 30)
+# Thresholds scaled down so that a few thousand rows are planned like a few billion, on a plain session.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+}
 
 
 @pytest.fixture
@@ -54,3 +66,17 @@ def test_dealing_them_changes_no_score(spark, crowded):
         for size in (SMALL_BLOCK, HUGE_BLOCK)
     )
     assert [row.score for row in dealt] == pytest.approx([row.score for row in together])
+
+
+@pytest.mark.parametrize("operator", ["licenses", "overlaps"])
+def test_findings_return_to_equal_rows_in_several_tasks(spark, settings, operator):
+    settings(AS_IF_HUGE)
+    docs = spark.range(0, 2_000, numPartitions=4).select(F.lit(1).alias("doc_id"), F.lit(HOT_TEXT).alias("text"))
+    docs = docs.union(documents(spark, ["other"]))
+    if operator == "licenses":
+        found = scan_licenses(docs, {"own": [HOT_TEXT]}).selectExpr("labels = 'own'")
+    else:
+        items = frame(spark, [(1, HOT_TEXT)], "item_id long, text string")
+        found = contamination_report(docs, items).select("contaminated")
+    assert Counter(flag for (flag,) in found.collect()) == {True: 2_000, False: 1}
+    assert "skew=true) [key#" in found._jdf.queryExecution().executedPlan().toString()
