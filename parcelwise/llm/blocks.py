@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import IntegralType, StructType
 
 from parcelwise.llm.arrays import offsets_of, run_heads
 from parcelwise.llm.frames import broadcast_if_small, bytes_per_task, column, shuffle_partitions, stored_name
@@ -31,9 +32,11 @@ _LAST_ID = 2**63 - 1
 _SAME_ROW = ["order", "spread"]
 
 
-def id_order(id_col: str) -> Column:
-    """An integer id as a sort key in which null comes last."""
-    return F.coalesce(column(id_col).cast("long"), F.lit(_LAST_ID))
+def id_order(rows: DataFrame, id_col: str) -> Column:
+    """An id as a 64-bit sort key: an integer by its value, any other by its hash, and null last."""
+    own = column(id_col)
+    is_integer = isinstance(rows.schema[stored_name(rows, id_col)].dataType, IntegralType)
+    return F.coalesce(own.cast("long") if is_integer else F.when(own.isNotNull(), F.xxhash64(own)), F.lit(_LAST_ID))
 
 
 def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
@@ -213,12 +216,14 @@ class Blocks:
     def finish(self, parcels: DataFrame, work: Callable[[pa.Table, Inbox], dict], schema: str) -> DataFrame:
         """The documents with the columns that ``work`` gives for each; ``text`` replaces the text."""
         results = StructType.fromDDL(schema)
-        carried = [name for name in ("text", "others") if name not in results.names]
+        carried = [self.rows.schema[name] for name in ("text", "others") if name not in results.names]
+        # Timestamps arrive labelled with the session's zone, but Spark takes them back only as UTC.
+        kinds = {field.name: to_arrow_type(field.dataType) for field in carried}
 
         def with_carried(rows: pa.Table, inbox: Inbox) -> pa.Table:
-            return pa.table({**work(rows, inbox), **{name: rows[name] for name in carried}})
+            return pa.table({**work(rows, inbox), **{name: rows[name].cast(kind) for name, kind in kinds.items()}})
 
-        whole = StructType([*results, *(self.rows.schema[name] for name in carried)])
+        whole = StructType([*results, *carried])
         added = [name for name in results.names if name != "text"]
         restored = [
             F.col("text" if name == self.text_col else f"others.c{at}").alias(name)

@@ -14,9 +14,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parcelwise.llm.arrays import derive, mix, offsets_of, owners, run_heads
 from parcelwise.llm.blocks import BLOCK_BYTES, Blocks, Inbox, id_order, parcel_schema, post, shard_of
+from parcelwise.llm.frames import stored_name
 from parcelwise.llm.texts import Words
 
 _START, _END, _UNKNOWN, _ALL_TOKENS, _ALL_WORDS = mix(np.arange(5))
@@ -62,10 +64,13 @@ def score_by_entropy_difference(
     each time, a null id is never in the target, and without any other target document both models are
     uniform and the score is 0.
     """
-    blocks = Blocks.of(docs, text_col, id_order(id_col), block_bytes)
+    id_type = docs.schema[stored_name(docs, id_col)].dataType
+    targets = target_ids.toDF("id").withColumn("id", F.col("id").try_cast(id_type)).dropna()
+    blocks = Blocks.of(docs, text_col, id_order(docs, id_col), block_bytes)
+    marks = blocks.address(targets.select(id_order(targets, "id")), "target_id")
     words = blocks.send(partial(_count_words, blocks.count), _COUNTED_KEYS)
     vocabulary = blocks.at_shards(words, partial(_choose_vocabulary, model.min_count), parcel_schema("status"))
-    briefing = vocabulary.unionByName(blocks.address(target_ids, "target_id"), allowMissingColumns=True)
+    briefing = vocabulary.unionByName(marks, allowMissingColumns=True)
     grams = blocks.receive(briefing, partial(_count_grams, model.order, blocks.count), _COUNTED_KEYS)
     counts = blocks.at_shards(grams, _add_up_counts, parcel_schema("target", "background"))
     answers = briefing.unionByName(counts, allowMissingColumns=True)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.llm.arrays import derive, offsets_of, owners
-from parcelwise.llm.blocks import Blocks, Inbox, id_order, parcel_schema, post, shard_of
+from parcelwise.llm.blocks import Blocks, Inbox, parcel_schema, post, shard_of
 from parcelwise.llm.components import connected_components
 from parcelwise.llm.dart_minhash import WeightedSets, signatures
 from parcelwise.llm.frames import (
@@ -88,11 +88,15 @@ def drop_near_duplicates(
     """
     key = unused_name()
     members = _members(docs, similarity, id_col, text_col)
-    keepers = members.groupBy("root").agg(F.min(F.struct(id_order("id").alias("order"), "node")).alias(key))
-    keyed = docs.withColumn(key, F.struct(id_order(id_col).alias("order"), _node(text_col).alias("node")))
+    keepers = members.groupBy("root").agg(F.min(_precedence(F.col("id"), F.col("node"))).alias(key))
+    keyed = docs.withColumn(key, _precedence(column(id_col), _node(text_col)))
     return keyed.dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)
 
 
+def _precedence(doc_id: Column, node: Column) -> Column:
+    return F.struct(doc_id.isNull().alias("last"), doc_id.alias("id"), node.alias("node"))
+
+
 def _node(text_col: str) -> Column:
     return F.substring(F.unhex(F.sha2(text_column(text_col), 256)), 1, 16)
 

@@ -70,7 +70,7 @@ class VectorIndex:
 
 
 def usable_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """``id`` and ``vector`` of the rows that can take part in a search.
+    """The integer ``id`` and the ``vector`` of the rows that can take part in a search.
 
     Left out are null ids and vectors that are null, empty or zero or hold a null or non-finite number. Of
     rows that share an id, the greatest vector stands. Shorter vectors count as padded with zeros.

@@ -38,13 +38,14 @@ def remove_repeated_windows(
     word takes the white space after it along; all other bytes stay.
 
     Returns every row, with its text replaced and with ``n_words`` (before the cut) and
-    ``n_removed``. A null text stays null and has no words. A null id comes last. Rows that share an
-    id are separate documents, ordered by a hash of their text, so one of several equal rows keeps
-    its words. The sketch's shape changes only how many windows reach the exact pass.
+    ``n_removed``. A null text stays null and has no words. Ids that are not integers are ordered by
+    their hash, and a null id comes last. Rows that share an id are separate documents, ordered by a
+    hash of their text, so one of several equal rows keeps its words. The sketch's shape changes only
+    how many windows reach the exact pass.
     """
     if width < 1 or sketch_depth < 1:
         raise ValueError("width and sketch_depth must be positive")
-    blocks = Blocks.of(docs, text_col, id_order(id_col), block_bytes)
+    blocks = Blocks.of(docs, text_col, id_order(docs, id_col), block_bytes)
     sketches = blocks.send(partial(_sketch_block, width, blocks.count), parcel_schema("key", "count"))
     estimate = partial(_merge_sketches, sketch_depth, counters_per_window)
     estimates = blocks.at_shards(sketches, estimate, parcel_schema("repeated"))

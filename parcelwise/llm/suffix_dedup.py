@@ -66,7 +66,7 @@ def remove_repeated_bytes(
     if width < 1:
         raise ValueError("width must be positive")
     workspace = workspace or Workspace(_mounted_scratch(docs.sparkSession))
-    blocks = Blocks.of(docs, text_col, id_order(id_col), block_bytes)
+    blocks = Blocks.of(docs, text_col, id_order(docs, id_col), block_bytes)
     if max_contexts is None:
         max_contexts = max(blocks.mean_bytes // (4 * width), _MAX_CONTEXTS_IN_BLOCK)
     listed = blocks.send(

@@ -38,7 +38,7 @@ def crowded(spark):
 
 
 def test_equal_rows_are_dealt_over_the_blocks(crowded):
-    blocks = Blocks.of(crowded, "text", id_order("doc_id"), SMALL_BLOCK)
+    blocks = Blocks.of(crowded, "text", id_order(crowded, "doc_id"), SMALL_BLOCK)
     rows = blocks.rows.collect()
     assert len(rows) == crowded.count()
     assert max(Counter(row.block for row in rows).values()) < 2 * len(rows) / blocks.count
