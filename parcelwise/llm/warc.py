@@ -43,6 +43,8 @@ RECORD_SCHEMA = (
 )
 
 _BATCH_BYTES = 4 << 20
+# Spark limits a file by its rows, so the rows that it writes are bundles of about equal size.
+_BUNDLES_PER_ARCHIVE = 32
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 _HOST_AND_PATH = re.compile(r"(?:[^:/?#]+:)?(?://(?:[^/?#]*@)?([^/?#]*))?/?([^#]*)")
 _RECORD_ID = re.compile(r"<[^>]*>|[^\s,]+")
@@ -58,13 +60,17 @@ def write_archives(
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
+    archive_bytes: int = 32 << 20,
 ) -> None:
     """Write a request, a response and a metadata record per page into the new ``folder``.
 
     Of pages with the same payload of at least ``min_revisit_bytes``, that with the largest id keeps its
     response and the others get a revisit of it. The metadata holds the page's id, unless that is null. A
     null html is an empty payload, a null URL is ``about:blank``, and a repeated row is written again under
-    the same record ids. Each task writes one ``.warc.gz`` file, compressed record by record.
+    the same record ids.
+
+    The ``.warc.gz`` files are compressed record by record. None is larger than ``archive_bytes``, however much
+    a task has to write, unless it holds a page that alone takes more than a 32nd of that.
     """
     captures = pages.select(
         column(id_col).alias("id"), column(url_col).alias("url"), text_column(html_col).cast("binary").alias("payload")
@@ -81,14 +87,15 @@ def write_archives(
     members = (
         captures.join(broadcast_if_small(materialize(originals, "originals")), "content", "left")
         .selectExpr("id", "binary(url) AS url", "payload", "capture", "nullif(original, capture) AS original")
-        .mapInArrow(partial(_compress_transactions, date), "members binary")
+        .mapInArrow(partial(_bundle_transactions, date, archive_bytes // _BUNDLES_PER_ARCHIVE), "members binary")
     )
 
     # Going through Spark's text writer gives the files its commit protocol, so a retried task leaves no
     # copy behind. Its line separator stands in for the zero byte that each row's last member ends in.
     files = FileSystem(pages.sparkSession, folder)
     files.create_folder(folder)
-    members.select(F.col("members").cast("string")).write.mode("append").text(folder, "none", lineSep="\0")
+    writer = members.select(F.col("members").cast("string")).write.option("maxRecordsPerFile", _BUNDLES_PER_ARCHIVE)
+    writer.mode("append").text(folder, "none", lineSep="\0")
     for name in files.names_in(folder):
         if name.endswith(".txt"):
             files.rename_own_file(folder, name, name.removesuffix(".txt") + ".warc.gz")
@@ -205,13 +212,27 @@ def _transaction(date: str, page: dict) -> list[bytes]:
     ]
 
 
-def _compress_transactions(date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's gzip members less their last byte: the high byte of the small metadata record's size."""
+def _compress_transactions(date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
     for batch in batches:
         for rows in bounded_batches(batch["payload"], _BATCH_BYTES):
-            transactions = (_transaction(date, page) for page in batch[rows].to_pylist())
-            members = [b"".join(zlib.compress(record, 1, _GZIP) for record in each)[:-1] for each in transactions]
-            yield pa.record_batch({"members": pa.array(members, pa.binary())})
+            for page in batch[rows].to_pylist():
+                yield b"".join(zlib.compress(record, 1, _GZIP) for record in _transaction(date, page))
+
+
+def _bundle_transactions(date: str, bundle_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The gzip members of whole pages, less their last byte: the high byte of the small metadata record's size."""
+
+    def as_row(members: bytearray) -> pa.RecordBatch:
+        return pa.record_batch({"members": pa.array([members[:-1]], pa.binary())})
+
+    bundle = bytearray()
+    for members in _compress_transactions(date, batches):
+        if bundle and len(bundle) + len(members) > bundle_bytes:
+            yield as_row(bundle)
+            bundle = bytearray()
+        bundle += members
+    if bundle:
+        yield as_row(bundle)
 
 
 def _open(path: str, content: pa.BinaryScalar) -> io.BufferedReader:

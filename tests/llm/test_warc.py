@@ -11,7 +11,7 @@ from pyspark.errors import PythonException
 
 from parcelwise.llm import queries
 from parcelwise.llm.warc import assemble_captures, read_records, write_archives
-from tests.llm.corpus import by_id, with_clashing_columns
+from tests.llm.corpus import by_id, prose, with_clashing_columns
 from tests.support import arrow_table, frame, stored_rows
 
 PAGES = "page_id long, url string, html string"
@@ -76,6 +76,16 @@ def test_files_hold_one_gzip_member_per_record_and_can_be_streamed(spark, tmp_pa
         write_archives(frame(spark, pages, PAGES), str(folder))
 
 
+def test_one_task_spreads_its_pages_over_archives_of_bounded_size(spark, tmp_path):
+    folder, pages = tmp_path / "archives", [(at, f"http://a.example/{at}", prose(at, 50)) for at in range(600)]
+    write_archives(frame(spark, pages, PAGES).coalesce(1), str(folder), archive_bytes=128_000)
+    sizes = sorted(path.stat().st_size for path in folder.glob("*.warc.gz"))
+    assert len(sizes) > 3 and 64_000 < sizes[1] and sizes[-1] <= 128_000
+    responses = read_records(spark, str(folder)).where("record_type = 'response'")
+    stored = responses.selectExpr("target_uri", "string(payload)").collect()
+    assert sorted(map(tuple, stored)) == sorted(page[1:] for page in pages)
+
+
 def test_records_are_tied_across_files_whichever_names_the_other(spark, tmp_path):
     first = [
         record("warcinfo", "info", "software: none"),
