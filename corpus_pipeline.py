@@ -15,7 +15,8 @@ from parcelwise.llm.near_dedup import drop_near_duplicates
 from parcelwise.llm.piece_model import PieceModel
 from parcelwise.llm.substring_dedup import remove_repeated_windows
 from parcelwise.llm.tokenization import encode_pieces
-from parcelwise.sources.scratch import materialize
+from parcelwise.sources.published import OutputFolder
+from parcelwise.sources.scratch import scratch_folder
 from parcelwise.sources.tables import table_path
 
 
@@ -67,9 +68,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet, and the next stage reads that."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet, and the next stage reads that.
+
+    Results in a ``work_dir`` outlast the application, and a later run goes on after the last stage that
+    finished there. It starts afresh if a file of the input tables has changed.
+    """
+    folder = f"{work_dir}/input-{_input_digest(spark, sf_dir)}" if work_dir else scratch_folder(spark, "pipeline")
+    results = OutputFolder(spark, folder)
+    finished = {version.number: version for version in results.versions()}
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    for number, (name, stage) in enumerate(STAGES, 1):
+        result = finished.get(number) or results.publish({name: stage(spark, docs, sf_dir)}, number)
+        docs = result.read(name)
     return docs
+
+
+def _input_digest(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the paths, sizes and modification times of the input tables' files. None is opened."""
+    tables = [table_path(sf_dir, name) for name in ("documents", "benchmark")]
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]

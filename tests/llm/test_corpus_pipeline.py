@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from tests.llm.corpus import CLASHING_NAMES, by_id, edited, keeps_clashing_columns, prose, with_clashing_columns
@@ -46,6 +47,29 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir, tmp_
     assert all(row.round_trip for row in kept) and keeps_clashing_columns(kept)
 
 
+def test_a_stopped_run_goes_on_where_it_was_unless_its_input_changed(spark, data_dir, tmp_path, monkeypatch):
+    started = []
+
+    def run(second_text):
+        def stage(name, text):
+            def apply(spark, docs, sf_dir):
+                started.append(name)
+                return docs.selectExpr(f"{text} AS text")
+
+            return name, apply
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first", "upper(text)"), stage("second", second_text)])
+        return [row.text for row in corpus_pipeline.run(spark, data_dir, str(tmp_path / "work")).collect()]
+
+    pq.write_table(arrow_table([("old",)], "text string"), tmp_path / "documents.parquet")
+    with pytest.raises(PySparkException, match="stopped"):
+        run("string(raise_error('stopped'))")
+    assert run("text || '!'") == run("text || '!'") == ["OLD!"]
+    assert started == ["first", "second", "second"]
+    pq.write_table(arrow_table([("newer",)], "text string"), tmp_path / "documents.parquet")
+    assert run("text || '!'") == ["NEWER!"]
+
+
 def test_an_empty_corpus(spark, data_dir):
     assert corpus_pipeline.run(spark, data_dir).collect() == []
 
