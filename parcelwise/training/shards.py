@@ -4,6 +4,9 @@ This is iterative parameter mixing (McDonald, Hall and Mann, 2010) with Adam ins
 epoch is one Spark job without a shuffle of training rows. Which shard holds a row, and the order in
 which it is visited, follow from the order id and the seed alone. A retried task therefore repeats
 its result, and so does a rerun on a cluster of another size.
+
+A task trains several shards in lockstep, which is many times cheaper than one after the other. Which
+shards share a task follows the cluster's size and has no effect on any of them.
 """
 
 from __future__ import annotations
@@ -12,6 +15,8 @@ import math
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -21,12 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from parcelwise.functions.sql import array_of
-from parcelwise.models.network import adam_pass, layer_views, outputs, to_matrix
+from parcelwise.models.network import layer_views, outputs, to_matrix
+from parcelwise.training.lockstep import adam_passes
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # At most this many shard results are added up in one place.
 MERGE_FAN_IN = 128
+# A task holds and trains at most this many shards at a time. More would outgrow the processor's cache.
+MAX_STACKED_SHARDS = 24
 
 _ROWS_PER_BLOCK = 2_000
 # Single precision halves what every epoch has to read. Validation rows keep double precision, so that
@@ -84,9 +92,24 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"shard": shard, "is_train": [is_train], "block": [block]})
 
 
-def _unpack(blocks: Sequence[dict], is_train: bool, width: int) -> np.ndarray:
-    content = b"".join(row["block"] for row in blocks if row["is_train"] == is_train)
-    return np.frombuffer(content, _STORED_AS[is_train]).reshape(-1, width)
+def stack_shards(shards: DataFrame, n_shards: int, n_cores: int) -> DataFrame:
+    """Join the partitions of whole shards into as few full waves of tasks as the size of a stack allows."""
+    return shards.coalesce(n_cores * math.ceil(n_shards / (n_cores * MAX_STACKED_SHARDS)))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, bool, np.ndarray]]:
+    for batch in batches:
+        for shard, is_train, block in zip(batch["shard"].to_pylist(), batch["is_train"].to_pylist(), batch["block"]):
+            yield shard, is_train, np.frombuffer(block.as_buffer(), _STORED_AS[is_train]).reshape(-1, width)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each shard's number, train rows and validation rows."""
+    for shard, blocks in groupby(_blocks(batches, width), itemgetter(0)):
+        parts = {is_train: [np.empty((0, width), precision)] for is_train, precision in _STORED_AS.items()}
+        for _, is_train, block in blocks:
+            parts[is_train].append(block)
+        yield shard, np.concatenate(parts[True]), np.concatenate(parts[False])
 
 
 def sweep(
@@ -110,27 +133,37 @@ def sweep(
 def _visit(
     sizes: Sequence[int], state: np.ndarray, lesson: Lesson | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    if not (blocks := [row for batch in batches for row in batch.to_pylist()]):
-        return
-    shard = blocks[0]["shard"]
-    train, val = (_unpack(blocks, is_train, width=sizes[0] + 1) for is_train in (True, False))
-    val_errors = outputs(layer_views(state[0], sizes), val[:, :-1]) - val[:, -1]
-    trained, train_error = state.copy(), 0.0
-    if lesson:
-        random = np.random.default_rng([lesson.seed, lesson.epoch, shard])
-        shuffled = train[random.permutation(len(train))].astype(np.float64)
-        starts = range(0, len(train), lesson.batch_size)
-        train_error = adam_pass(
-            trained,
+    shards = _unpack(batches, width=sizes[0] + 1)
+    while sums := _visit_stack(sizes, state, lesson, islice(shards, MAX_STACKED_SHARDS)):
+        yield from sums
+
+
+def _visit_stack(
+    sizes: Sequence[int], state: np.ndarray, lesson: Lesson | None, shards: Iterable[tuple[int, np.ndarray, np.ndarray]]
+) -> list[pa.RecordBatch]:
+    validated, tables, randoms = [], [], []
+    for shard, train, val in shards:
+        val_errors = outputs(layer_views(state[0], sizes), val[:, :-1]) - val[:, -1]
+        validated.append((shard, len(val), val_errors @ val_errors, len(train)))
+        if lesson:
+            randoms.append(np.random.default_rng([lesson.seed, lesson.epoch, shard]))
+            tables.append(train.take(randoms[-1].permutation(len(train)), axis=0))
+    states, train_errors = [state] * len(validated), np.zeros(len(validated))
+    if tables:
+        states, train_errors = adam_passes(
+            state,
             sizes,
-            (shuffled[start : start + lesson.batch_size] for start in starts),
-            steps_done=(lesson.epoch - 1) * len(starts),
+            tables,
+            lesson.batch_size,
+            passes_done=lesson.epoch - 1,
             learning_rate=lesson.learning_rate,
             dropout=lesson.dropout,
-            random=random,
+            randoms=randoms,
         )
-    losses = [len(val), val_errors @ val_errors, len(train), train_error]
-    yield _sums_row(shard, np.concatenate([losses, trained.ravel() * len(train)]))
+    return [
+        _sums_row(shard, np.concatenate([[n_val, val_error, n_train, train_error], trained.ravel() * n_train]))
+        for (shard, n_val, val_error, n_train), trained, train_error in zip(validated, states, train_errors)
+    ]
 
 
 def _merge(children: pa.Table) -> pa.Table:
