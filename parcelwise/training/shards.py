@@ -33,6 +33,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # At most this many shard results are added up in one place.
 MERGE_FAN_IN = 128
+# At most this many results are collected per epoch. More are first added up on the executors.
+MAX_COLLECTED = 4
 # A task holds and trains at most this many shards at a time. More would outgrow the processor's cache.
 MAX_STACKED_SHARDS = 24
 
@@ -117,7 +119,7 @@ def sweep(
 ) -> Sweep:
     """Validate ``state`` and, given a ``lesson``, train the next epoch from it in the same job."""
     sums = shards.mapInArrow(partial(_visit, sizes, state, lesson), _SUMS_SCHEMA)
-    while n_shards > MERGE_FAN_IN:
+    while n_shards > min(MAX_COLLECTED, MERGE_FAN_IN):
         grouped = sums.selectExpr("*", f"int(shard DIV {MERGE_FAN_IN}) AS parent").groupBy("parent")
         sums = grouped.applyInArrow(_merge, _SUMS_SCHEMA)
         n_shards = math.ceil(n_shards / MERGE_FAN_IN)

@@ -60,3 +60,18 @@ def test_shards_share_tasks_without_any_effect_on_the_result(spark, data):
     assert data.n_shards == 60 and data.shards.rdd.getNumPartitions() <= max(n_cores, 4)
     apart, together = data.shards.repartitionById(data.n_shards, "shard"), data.shards.coalesce(1)
     assert len({one_epoch(blocks, data.n_shards) for blocks in (apart, data.shards, together)}) == 1
+
+
+def test_an_epoch_collects_one_sum_rather_than_a_model_per_shard(data, monkeypatch):
+    collect, fetched = type(data.shards).collect, []
+
+    def collect_and_count(rows):
+        collected = collect(rows)
+        fetched.append(len(collected))
+        return collected
+
+    monkeypatch.setattr(type(data.shards), "collect", collect_and_count)
+    merged = one_epoch(data.shards, data.n_shards)
+    assert fetched == [1]
+    monkeypatch.setattr(shards, "MAX_COLLECTED", data.n_shards)
+    assert one_epoch(data.shards, data.n_shards) == merged and fetched == [1, data.n_shards]
