@@ -13,6 +13,32 @@ from parcelwise.sources.scratch import materialize
 
 # How a slice's own running value and the value carried into it combine when either may be null.
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}
+# Each cut is chosen among about this many rows, which evens the slices out to about a tenth.
+_CANDIDATES_PER_CUT = 100
+
+
+def _sliced(stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``slice``, which numbers the ordered pieces of a row's key, and whether that key ``is_cut`` at all."""
+    n_slices = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stride = max(stored.count() // (n_slices * _CANDIDATES_PER_CUT), 1)
+    own_key, place = (f"struct({', '.join(parts)})" for parts in ([*keys, "0"], order))
+    placed = stored.select("*", *named(own_key=own_key, place=place))
+    cuts = (
+        placed.where(f"xxhash64({', '.join([*keys, *order])}) % {stride} = 0")
+        .select("own_key", "place")
+        .selectExpr("*", f"ntile({n_slices}) OVER (ORDER BY own_key, place) AS part")
+        .where("part > 1")
+        .groupBy("part")
+        .agg(*named(cut="min(struct(own_key, place))"))
+        .groupBy(*named(cut_key="cut.own_key"))
+        .agg(*named(cuts="sort_array(collect_list(cut.place))"))
+    )
+    found = placed.join(F.broadcast(materialize(cuts, "cuts")), F.expr("own_key = cut_key"), "left")
+    # A binary search for the number of cuts at or before the row.
+    found = found.withColumn("slice", F.lit(0))
+    for step in (2**power for power in reversed(range(n_slices.bit_length()))):
+        found = found.withColumn("slice", F.expr(f"slice + if(get(cuts, slice + {step - 1}) <= place, {step}, 0)"))
+    return found.selectExpr(*stored.columns, "slice", "cuts IS NOT NULL AS is_cut")
 
 
 def running_aggregate(
@@ -30,16 +56,15 @@ def running_aggregate(
     key that crosses into a slice brings along the aggregate of its earlier slices. Only one key can
     cross each cut, so there are fewer carried rows than shuffle partitions and they are broadcast.
     """
-    # The cuts come from a sample, so the slices are stored to give both readers the same ones.
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()), "slices"
-    )
+    # Finding the cuts is a pass of its own, which must not repeat the work that lies behind ``rows``.
+    sliced = _sliced(materialize(rows, "running"), keys, order)
     key_and_slice = ", ".join([*keys, "slice"])
 
     same_key = f"PARTITION BY {', '.join(keys)}" if keys else ""
     earlier = f"({same_key} ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     carried = (
-        sliced.groupBy(*keys, "slice")
+        sliced.where("is_cut")
+        .groupBy(*keys, "slice")
         .agg(*named(**{column: f"{aggregate}({column})" for column in columns}))
         .selectExpr(
             f"struct({key_and_slice}) AS carried_into",

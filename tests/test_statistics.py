@@ -148,3 +148,17 @@ def test_approximate_quantiles_of_nothing(spark, empty_dir):
     assert_rows(datasets.approx_clip_bounds(spark, empty_dir), [])
     no_medians = [(name, 0, None) for name in sorted(NUMERIC_FEATURES)]
     assert_rows(features.approx_feature_medians(spark, empty_dir), no_medians)
+
+
+def test_running_aggregate_computes_its_input_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(2_000).selectExpr("id % 2 AS key", "id", "1L AS amount")
+    running = running_aggregate(rows.mapInArrow(counted, rows.schema), ["key"], ["id"], ["amount"])
+    assert tuples(running) == sorted((n % 2, n, n // 2 + 1) for n in range(2_000))
+    assert seen.value == 2_000
