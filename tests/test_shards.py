@@ -8,12 +8,14 @@ import numpy as np
 import pytest
 
 from parcelwise.feature_spec import FEATURES, DataRecipe
+from parcelwise.model_store import ModelStore
 from parcelwise.models.network import adam_pass
-from parcelwise.operators.preparation import PreparedDataset
+from parcelwise.operators.encoding import Vocabulary
+from parcelwise.operators.preparation import FeatureEncoder, PreparedDataset
 from parcelwise.operators.scaling import Scaler
 from parcelwise.training import shards
 from parcelwise.training.lockstep import adam_passes
-from parcelwise.training.runs import FOUR_LAYERS, TWO_LAYERS, initial_state, training_data
+from parcelwise.training.runs import FOUR_LAYERS, TWO_LAYERS, initial_state, train, training_data
 
 N_TRAIN = 3_000
 SIXTY_SHARDS = replace(TWO_LAYERS, shard_rows=50)
@@ -27,7 +29,8 @@ def data(spark):
         "string(id) AS order_id", f"if(id < {N_TRAIN}, 'train', 'val') AS split", *values, "9 + sin(id) AS target"
     )
     scaler = Scaler(FEATURES, (0.0,) * len(FEATURES), (1.0,) * len(FEATURES), N_TRAIN)
-    with training_data(PreparedDataset(rows, None, scaler, None, DataRecipe()), SIXTY_SHARDS) as packed:
+    encoder = FeatureEncoder(Vocabulary(spark.createDataFrame([], "feature string, value string, code int"), {}), {})
+    with training_data(PreparedDataset(rows, encoder, scaler, None, DataRecipe()), SIXTY_SHARDS) as packed:
         yield packed
 
 
@@ -75,3 +78,16 @@ def test_an_epoch_collects_one_sum_rather_than_a_model_per_shard(data, monkeypat
     assert fetched == [1]
     monkeypatch.setattr(shards, "MAX_COLLECTED", data.n_shards)
     assert one_epoch(data.shards, data.n_shards) == merged and fetched == [1, data.n_shards]
+
+
+def test_a_whole_run_collects_one_model_per_pass(spark, data, tmp_path, monkeypatch):
+    add_in_order, fetched = shards._add_in_order, []
+
+    def add_and_count(results):
+        results = list(results)
+        fetched.append(len(results))
+        return add_in_order(results)
+
+    monkeypatch.setattr(shards, "_add_in_order", add_and_count)
+    history = train(data, ModelStore(spark, str(tmp_path)), replace(SIXTY_SHARDS, epochs=2))
+    assert len(history) == 2 and fetched == [1, 1, 1]
