@@ -91,3 +91,8 @@ def test_a_whole_run_collects_one_model_per_pass(spark, data, tmp_path, monkeypa
     monkeypatch.setattr(shards, "_add_in_order", add_and_count)
     history = train(data, ModelStore(spark, str(tmp_path)), replace(SIXTY_SHARDS, epochs=2))
     assert len(history) == 2 and fetched == [1, 1, 1]
+
+
+@pytest.mark.parametrize("n_features", [1, 15, 16])
+def test_networks_on_fewer_features_train_in_lockstep_too(n_features):
+    assert_each_copy_learns_as_if_alone(replace(FOUR_LAYERS, feature_cols=FEATURES[:n_features]))
