@@ -26,60 +26,78 @@ _STATE_UNITS = np.array([[1], [1 - ADAM_BETA1], [1 - ADAM_BETA2]])
 
 
 class _Stack:
-    """Copies of one network, with the buffers of a step. Activations are indexed by copy, unit and row.
+    """Copies of networks, with the buffers of a step. Activations are indexed by network, copy, row and unit.
 
-    A bias is held as the weight of one more input, which is always 1.
+    A bias is held as the weight of one more input, which is always 1. A step allocates nothing, and no
+    product has a transposed right factor, for which BLAS has no fast path on small matrices.
     """
 
-    def __init__(self, state: np.ndarray, sizes: Sequence[int], n_copies: int, batch_size: int):
-        places = [np.column_stack(layer) for layer in layer_views(np.arange(state.shape[1]), sizes)]
+    def __init__(self, states: np.ndarray, sizes: Sequence[int], n_copies: int, batch_size: int):
+        places = [np.column_stack(layer).T for layer in layer_views(np.arange(states.shape[-1]), sizes)]
         self.order = np.concatenate(places, axis=None)
-        self.state = np.repeat((state[:, self.order] / _STATE_UNITS)[:, None], n_copies, axis=1)
+        stacked = (len(states), n_copies)
+        self.state = np.empty((3, *stacked, len(self.order)))
+        self.state[:] = (states[..., self.order] / _STATE_UNITS).swapaxes(0, 1)[:, :, None]
         self.parameters, self.mean, self.variance = self.state
         self.gradient = np.empty_like(self.parameters)
 
         def by_layer(flat: np.ndarray) -> list[np.ndarray]:
-            parts = np.split(flat, np.cumsum([place.size for place in places]), axis=1)
-            return [part.reshape(n_copies, *place.shape) for part, place in zip(parts, places)]
-
-        self.weights, self.slopes = by_layer(self.parameters), by_layer(self.gradient)
-        self.hidden = [np.ones((n_copies, n_units + 1, batch_size)) for n_units in sizes[1:-1]]
+            parts = np.split(flat, np.cumsum([place.size for place in places]), axis=-1)
+            return [part.reshape(*stacked, *place.shape) for part, place in zip(parts, places)]
+
+        def by_hidden_layer(flat: np.ndarray) -> list[np.ndarray]:
+            return [part.reshape(*stacked, batch_size, -1) for part in np.split(flat, ends[:-1])]
+
+        ends = np.cumsum([len(states) * n_copies * batch_size * (n_units + 1) for n_units in sizes[1:-1]])
+        self.activations, self.gates, self.is_active = np.ones(ends[-1]), np.empty(ends[-1]), np.empty(ends[-1], bool)
+        weights, slopes = by_layer(self.parameters), by_layer(self.gradient)
+        hidden, gates = by_hidden_layer(self.activations), by_hidden_layer(self.gates)
+        zeros, passed = ({own.shape: np.zeros_like(own) for own in hidden} for _ in range(2))
+        self.rising = [(weight, own, own[..., :-1], zeros[own.shape]) for weight, own in zip(weights, hidden)]
+        self.falling = [
+            (own.mT, slope, weight.mT, weight.mT.copy(), passed[own.shape], gate, gate[..., :-1])
+            for own, slope, weight, gate in zip(hidden, slopes[1:], weights[1:], gates)
+        ][::-1]
+        self.output_weight, self.input_slope = weights[-1], slopes[0]
 
     def state_of(self, copy: int) -> np.ndarray:
-        state = np.empty_like(self.state[:, copy])
-        state[:, self.order] = self.state[:, copy] * _STATE_UNITS
-        return state
+        held = self.state[:, :, copy].swapaxes(0, 1)
+        states = np.empty(held.shape)
+        states[..., self.order] = held * _STATE_UNITS
+        return states
 
     def forget_negligible_moments(self) -> None:
         moments = self.state[1:]
         moments[np.abs(moments) < _NEGLIGIBLE_MOMENT] = 0
 
-    def forward(self, given: np.ndarray, masks: Sequence[np.ndarray]) -> np.ndarray:
-        for index, hidden in enumerate(self.hidden):
-            np.matmul(self.weights[index], given, out=hidden[:, :-1])
-            given = np.maximum(hidden, 0.0, out=hidden)
+    def forward(self, given: np.ndarray, masks: Sequence[np.ndarray], out: np.ndarray) -> None:
+        for index, (weight, hidden, units, zeros) in enumerate(self.rising):
+            np.matmul(given, weight, units)
+            given = np.maximum(hidden, zeros, out=hidden)
             if masks:
-                hidden[:, :-1] *= masks[index]
-        return self.weights[-1] @ given
+                units *= masks[index]
+        np.matmul(given, self.output_weight, out)
 
     def backward(self, inputs: np.ndarray, upstream: np.ndarray, keep: float) -> None:
-        for index in range(len(self.hidden), 0, -1):
-            given = self.hidden[index - 1]
-            np.matmul(upstream, given.swapaxes(1, 2), out=self.slopes[index])
-            passed = self.weights[index].swapaxes(1, 2) @ upstream
-            passed *= given > 0.0 if keep == 1 else (given > 0.0) / keep
-            upstream = passed[:, :-1]
-        np.matmul(upstream, inputs, out=self.slopes[0])
-
-    def descend(self, rate: np.ndarray, epsilon: np.ndarray) -> None:
+        self.gates[:] = np.greater(self.activations, 0.0, self.is_active).view(np.uint8)
+        if keep < 1:
+            self.gates /= keep
+        for given, slope, weight, turned, passed, gate, units in self.falling:
+            np.matmul(given, upstream, slope)
+            turned[...] = weight
+            gate *= np.matmul(upstream, turned, passed)
+            upstream = units
+        np.matmul(inputs.mT, upstream, self.input_slope)
+
+    def descend(self, rate: np.ndarray | float, epsilon: np.ndarray | float) -> None:
         work = self.gradient
         self.mean *= ADAM_BETA1
         self.mean += work
         self.variance *= ADAM_BETA2
-        self.variance += np.square(work, out=work)
-        np.sqrt(self.variance, out=work)
+        self.variance += np.multiply(work, work, work)
+        np.sqrt(self.variance, work)
         work += epsilon
-        np.divide(self.mean, work, out=work)
+        np.divide(self.mean, work, work)
         work *= rate
         self.parameters -= work
 
@@ -87,13 +105,18 @@ class _Stack:
 def _dropout_masks(
     randoms: Sequence[np.random.Generator], n_rows: np.ndarray, sizes: Sequence[int], batch_size: int, keep: float
 ) -> list[np.ndarray]:
-    masks = [np.zeros((len(randoms), n_units, batch_size)) for n_units in sizes[1:-1]]
+    masks = [np.zeros((len(randoms), batch_size, n_units)) for n_units in sizes[1:-1]]
     for mask in masks:
         for own, random, n in zip(mask, randoms, n_rows):
-            own[:, :n] = (random.random((n, len(own))) < keep).T / keep
+            own[:n] = (random.random((n, own.shape[1])) < keep) / keep
     return masks
 
 
+def _per_step(values: np.ndarray) -> Sequence[np.ndarray | float]:
+    """Each step's values by copy, or just the one value once the copies agree, which is faster to apply."""
+    return values[:, 0].tolist() if (values == values[:, :1]).all() else values[:, :, None]
+
+
 def adam_passes(
     state: np.ndarray,
     sizes: Sequence[int],
@@ -107,42 +130,49 @@ def adam_passes(
     """Train a copy of ``state`` on each of ``tables``, a step per ``batch_size`` rows, in their order.
 
     A table's last column is the target. Returns each copy's state and its summed squared error, each row
-    measured just before it was learnt from.
+    measured just before it was learnt from. A leading axis of ``state`` holds several networks, which all
+    learn from the same batches; each copy's state and error then have that axis too.
     """
     lengths = np.array([len(table) for table in tables])
     # Buffers need not be longer than the longest table, however large a batch may be.
     batch_size = min(batch_size, max(int(lengths.max()), 1))
     n_steps = -(-lengths // batch_size)
     ending = {int(last): np.flatnonzero(n_steps == last) for last in n_steps}
-    stack, keep = _Stack(state, sizes, len(tables), batch_size), 1 - dropout
-    states, squared_errors = [state] * len(tables), np.zeros(len(tables))
+    networks = state.reshape(-1, *state.shape[-2:])
+    stack, keep = _Stack(networks, sizes, len(tables), batch_size), 1 - dropout
+    states, squared_errors = [state] * len(tables), np.zeros((len(tables), len(networks)))
     stretch = max(_ROWS_PER_STRETCH // batch_size, 1)
     rows = np.empty((len(tables), stretch * batch_size, sizes[0] + 1))
-    batches = rows.reshape(len(tables), stretch, batch_size, -1)
+    batches = rows.reshape(len(tables), stretch, batch_size, -1).swapaxes(0, 1)
+    errors = np.zeros((stretch, len(networks), len(tables), batch_size, 1))
+    upstream = np.empty_like(errors[0])
 
     for first in range(0, n_steps.max(), stretch):
         for own, table in zip(rows, tables):
             part = table[first * batch_size : (first + stretch) * batch_size]
             own[: len(part)], own[len(part) :] = part, 0
-        errors = -batches[:, :, None, :, -1]
+        targets = batches[:, None, :, :, -1:].copy()
         rows[:, :, -1] = 1
-        steps = np.arange(first, first + stretch)
+        steps = np.arange(first, first + stretch)[:, None]
         # Rows past the end of a table weigh nothing, and a copy's state is taken right after its last step.
-        n_rows = np.clip(lengths[:, None] - steps * batch_size, 0, batch_size)[:, :, None, None]
-        is_real = np.arange(batch_size) < n_rows
+        n_rows = np.clip(lengths - steps * batch_size, 0, batch_size)[:, None, :, None, None]
+        is_real = np.arange(batch_size)[:, None] < n_rows
         shares = is_real * (2 / np.maximum(n_rows, 1))
-        taken = (passes_done * n_steps[:, None] + steps + 1)[:, :, None]
+        taken = passes_done * n_steps + steps + 1
         spread = np.sqrt((1 - ADAM_BETA2) / (1 - ADAM_BETA2**taken))
-        rates, epsilons = learning_rate * (1 - ADAM_BETA1) / (1 - ADAM_BETA1**taken) / spread, ADAM_EPSILON / spread
+        rates = _per_step(learning_rate * (1 - ADAM_BETA1) / (1 - ADAM_BETA1**taken) / spread)
+        epsilons = _per_step(ADAM_EPSILON / spread)
 
         stack.forget_negligible_moments()
         for at in range(min(stretch, n_steps.max() - first)):
-            masks = _dropout_masks(randoms, n_rows[:, at, 0, 0], sizes, batch_size, keep) if dropout else ()
-            inputs, error = batches[:, at], errors[:, at]
-            error += stack.forward(inputs.swapaxes(1, 2), masks)
-            stack.backward(inputs, error * shares[:, at], keep)
-            stack.descend(rates[:, at], epsilons[:, at])
+            masks = _dropout_masks(randoms, n_rows[at].ravel(), sizes, batch_size, keep) if dropout else ()
+            inputs, error = batches[at], errors[at]
+            stack.forward(inputs, masks, error)
+            error -= targets[at]
+            stack.backward(inputs, np.multiply(error, shares[at], upstream), keep)
+            stack.descend(rates[at], epsilons[at])
             for copy in ending.get(first + at + 1, ()):
-                states[copy] = stack.state_of(copy)
-        squared_errors += np.square(np.where(is_real, errors, 0)).reshape(len(tables), -1).sum(axis=1)
-    return states, squared_errors
+                states[copy] = stack.state_of(copy).reshape(state.shape)
+        by_copy = np.square(np.where(is_real, errors, 0)).swapaxes(0, 2)
+        squared_errors += np.ascontiguousarray(by_copy).reshape(*squared_errors.shape, -1).sum(axis=-1)
+    return states, squared_errors.reshape(len(tables), *state.shape[:-2])

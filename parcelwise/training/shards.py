@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from parcelwise.functions.sql import array_of
-from parcelwise.models.network import layer_views, outputs, to_matrix
+from parcelwise.models.network import Layer, layer_views, outputs, to_matrix
 from parcelwise.training.lockstep import adam_passes
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -105,13 +105,13 @@ def _blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int
             yield shard, is_train, np.frombuffer(block.as_buffer(), _STORED_AS[is_train]).reshape(-1, width)
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each shard's number, train rows and validation rows."""
+def _unpack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+    """Each shard's number, train rows and validation blocks. Those stay apart, as each fits the processor's cache."""
     for shard, blocks in groupby(_blocks(batches, width), itemgetter(0)):
-        parts = {is_train: [np.empty((0, width), precision)] for is_train, precision in _STORED_AS.items()}
+        train, val = [np.empty((0, width), _STORED_AS[True])], []
         for _, is_train, block in blocks:
-            parts[is_train].append(block)
-        yield shard, np.concatenate(parts[True]), np.concatenate(parts[False])
+            (train if is_train else val).append(block)
+        yield shard, np.concatenate(train), val
 
 
 def sweep(
@@ -140,13 +140,21 @@ def _visit(
         yield from sums
 
 
+def _squared_error(parameters: np.ndarray, sizes: Sequence[int], blocks: Iterable[np.ndarray]) -> float:
+    layers = [Layer(np.asfortranarray(weight), bias) for weight, bias in layer_views(parameters, sizes)]
+    errors = (outputs(layers, block[:, :-1]) - block[:, -1] for block in blocks)
+    return sum(error @ error for error in errors)
+
+
 def _visit_stack(
-    sizes: Sequence[int], state: np.ndarray, lesson: Lesson | None, shards: Iterable[tuple[int, np.ndarray, np.ndarray]]
+    sizes: Sequence[int],
+    state: np.ndarray,
+    lesson: Lesson | None,
+    shards: Iterable[tuple[int, np.ndarray, list[np.ndarray]]],
 ) -> list[pa.RecordBatch]:
     validated, tables, randoms = [], [], []
     for shard, train, val in shards:
-        val_errors = outputs(layer_views(state[0], sizes), val[:, :-1]) - val[:, -1]
-        validated.append((shard, len(val), val_errors @ val_errors, len(train)))
+        validated.append((shard, sum(map(len, val)), _squared_error(state[0], sizes, val), len(train)))
         if lesson:
             randoms.append(np.random.default_rng([lesson.seed, lesson.epoch, shard]))
             tables.append(train.take(randoms[-1].permutation(len(train)), axis=0))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -14,7 +15,7 @@ from parcelwise.operators.encoding import Vocabulary
 from parcelwise.operators.preparation import FeatureEncoder, PreparedDataset
 from parcelwise.operators.scaling import Scaler
 from parcelwise.training import shards
-from parcelwise.training.lockstep import adam_passes
+from parcelwise.training.lockstep import _Stack, adam_passes
 from parcelwise.training.runs import FOUR_LAYERS, TWO_LAYERS, initial_state, train, training_data
 
 N_TRAIN = 3_000
@@ -96,3 +97,25 @@ def test_a_whole_run_collects_one_model_per_pass(spark, data, tmp_path, monkeypa
 @pytest.mark.parametrize("n_features", [1, 15, 16])
 def test_networks_on_fewer_features_train_in_lockstep_too(n_features):
     assert_each_copy_learns_as_if_alone(replace(FOUR_LAYERS, feature_cols=FEATURES[:n_features]))
+
+
+def test_a_step_works_within_its_buffers():
+    stack = _Stack(initial_state(FOUR_LAYERS, 0)[None], FOUR_LAYERS.sizes, n_copies=24, batch_size=16)
+    inputs, error = np.ones((24, 16, len(FEATURES) + 1)), np.empty((1, 24, 16, 1))
+    one_layer_bytes = error.nbytes * FOUR_LAYERS.hidden_dim
+    tracemalloc.start()
+    try:
+        stack.forward(inputs, (), error)
+        stack.backward(inputs, error, keep=1)
+        stack.descend(1e-3, 1e-8)
+        assert tracemalloc.get_traced_memory()[1] < one_layer_bytes / 2
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("passes_done", [0, 2, 5_000])
+def test_a_copy_is_the_same_to_the_last_bit_in_any_stack(passes_done):
+    random, start = np.random.default_rng(0), initial_state(FOUR_LAYERS, 0)
+    tables = [random.normal(size=(n, len(FEATURES) + 1)).astype(np.float32) for n in (700, 1_300, 650)]
+    alone, stacked = (adam_passes(start, FOUR_LAYERS.sizes, tables[:n], 16, passes_done, 1e-3, 0, ()) for n in (1, 3))
+    assert (alone[0][0] == stacked[0][0]).all() and alone[1][0] == stacked[1][0]
