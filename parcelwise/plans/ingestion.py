@@ -75,19 +75,18 @@ def order_export_upsert(spark: SparkSession, data_dir: str, output_dir: str | No
     applied = output.read_or_empty("applied_files", "file_id bigint")
     exports = read_table(spark, data_dir, "csv_exports").where("file_kind = 'orders'")
     fresh = exports.join(applied, "file_id", "left_anti")
+    start = None if output.latest() else order_upsert.starting_table(read_table(spark, data_dir, "market_orders"))
 
-    def stored_table() -> KeyedTable:
-        if output.latest():
-            return KeyedTable(*layout)
-        orders = read_table(spark, data_dir, "market_orders")
-        table = KeyedTable(*layout, bucket_count(orders.count()))
-        no_files = small_table([], "file_id bigint")
-        table.replace(range(table.n_buckets), order_upsert.starting_table(orders), applied_files=no_files)
-        return table
+    def open_table() -> KeyedTable:
+        return KeyedTable(*layout) if start is None else KeyedTable(*layout, bucket_count(start.count()))
 
     records = order_upsert.latest_records(csv_exports.accepted_records(csv_exports.classify_records(fresh, "orders")))
-    table, latest = concurrently(spark, stored_table, partial(materialize, records, "records"))
+    table, latest = concurrently(spark, open_table, partial(materialize, records, "records"))
     if touched := table.buckets_of(latest):
-        merged = order_upsert.merge_records(table.read(touched), latest)
-        table.replace(touched, merged, applied_files=applied.union(fresh.select("file_id")))
+        # A new table is written once, with the exports already in it.
+        buckets, stored = (touched, table.read(touched)) if start is None else (range(table.n_buckets), start)
+        merged = order_upsert.merge_records(stored, latest)
+        table.replace(buckets, merged, applied_files=applied.union(fresh.select("file_id")))
+    elif start is not None:
+        table.replace(range(table.n_buckets), start, applied_files=small_table([], "file_id bigint"))
     return table.read().selectExpr(*order_upsert.ORDER_COLUMNS, "source.file_id AS source_file_id", "change")

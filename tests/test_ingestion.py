@@ -170,6 +170,17 @@ def test_upsert_skips_applied_files_and_untouched_buckets(spark, tiny_dir, tmp_p
     assert read_table(spark, as_input, "market_orders").count() == len(start) + 2
 
 
+@pytest.mark.parametrize("exported", [(), ("o1", "new")])
+def test_a_new_order_table_is_written_once(spark, tmp_path, exported):
+    start = [{"order_id": f"o{number}"} for number in range(100)]
+    exports = [(n, "orders", at("01-01"), f"{ORDER_HEADER}\n{key},,,,,,,") for n, key in enumerate(exported)]
+    delivery, output = write_tables(tmp_path / "in", market_orders=start, csv_exports=exports), tmp_path / "orders"
+    table = ingestion.order_export_upsert(spark, delivery, str(output))
+    changes = {order["order_id"]: "kept" for order in start} | dict(zip(exported, ("updated", "inserted")))
+    assert_rows(table.select("order_id", "change"), sorted(changes.items()))
+    assert len(list(OutputFolder(spark, str(output)).versions())) == 1
+
+
 def test_one_file_with_line_breaks_and_mixed_endings_is_parsed_by_several_tasks(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     states = [*random_texts(3, 600), "RJ", "RJ", "NA", "NA", 'one "long"\r\n\nfield, ' * 400]
