@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 
 from parcelwise.feature_spec import CODE_SOURCES, History
 from parcelwise.functions.temporal import days_between, hours_between
-from parcelwise.operators.items import item_lines, product_catalog, with_item_profile
+from parcelwise.operators.items import item_lines, lines_by_order, product_catalog, with_item_profile
 from parcelwise.operators.orders import (
     APPROVED,
     DELIVERED,
     ESTIMATE,
+    HANDOVER,
     IS_LATE,
     IS_MODELLED,
     IS_OPEN,
@@ -80,13 +81,16 @@ def _sellers_with_history(tables: FeatureTables, items: DataFrame) -> DataFrame:
     return history.join(tables.sellers, "seller_id", "full")
 
 
-def _described(tables: FeatureTables, which: str, history: History) -> DataFrame:
+def _described(tables: FeatureTables, which: str, history: History, also: Sequence[str] = ()) -> DataFrame:
     """The orders that meet the condition ``which``, with their items' summary and their seller's record."""
     lines = _lines(tables)
-    orders = _profiled(tables, which, lines)
     if history == "all_time":
-        return _with_primary_seller(orders, _sellers_with_history(tables, lines))
+        return _with_primary_seller(_profiled(tables, which, lines), _sellers_with_history(tables, lines))
     if history == "as_of":
+        lines = lines_by_order(lines)
+        # The timeline is stored, so Spark cannot leave out by itself what no feature needs.
+        unused = (name for name in ("customer_id", HANDOVER) if name not in also)
+        orders = _profiled(tables, which, lines).drop(*unused)
         informed = with_history_at_approval(orders, model_cohort(tables.market_orders), lines)
         return _with_primary_seller(informed, tables.sellers)
     raise ValueError(f"history must be 'all_time' or 'as_of', not {history!r}")
@@ -99,7 +103,7 @@ def order_features(tables: FeatureTables, history: History = "all_time", also: S
     deliveries made before the order's approval, so they reveal nothing about its own outcome.
     ``also`` names further columns of the order table to keep.
     """
-    return _described(tables, IS_MODELLED, history).selectExpr(*_FEATURE_COLUMNS, *_OUTCOME_COLUMNS, *also)
+    return _described(tables, IS_MODELLED, history, also).selectExpr(*_FEATURE_COLUMNS, *_OUTCOME_COLUMNS, *also)
 
 
 def text_features(tables: FeatureTables) -> DataFrame:

@@ -108,6 +108,13 @@ def item_lines(items: DataFrame, catalog: DataFrame) -> DataFrame:
     return lines.selectExpr("inline(array(struct(*)))")
 
 
+def lines_by_order(lines: DataFrame) -> DataFrame:
+    """:func:`item_lines` brought together by order, in one shuffle that all their uses in a query share."""
+    others = ", ".join(name for name in lines.columns if name != "order_id")
+    # The key stays outside the generator, so that Spark still knows how the rows are partitioned.
+    return lines.repartition("order_id").selectExpr("order_id", f"inline(array(struct({others})))")
+
+
 def _baskets(lines: DataFrame) -> DataFrame:
     # A listed product without a translation votes for 'unknown'; an unlisted one does not vote.
     per_seller = (

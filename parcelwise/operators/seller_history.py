@@ -11,6 +11,7 @@ from parcelwise.operators.orders import APPROVED, DELIVERED
 from parcelwise.operators.running import running_aggregate
 
 SELLER_FEATURES = ("seller_mean_delivery_days", "seller_late_rate")
+_TOTALS = ("n_item_rows", "total_delivery_days", "n_late_rows")
 
 
 def delivery_totals(cohort: DataFrame, items: DataFrame) -> DataFrame:
@@ -62,8 +63,14 @@ def with_history_at_approval(orders: DataFrame, cohort: DataFrame, items: DataFr
     Approvals and deliveries are laid on one timeline per seller and summed along it, so no order is
     ever paired with the deliveries before it and a dominant seller is spread over many tasks.
     """
+    placing = {"primary_seller_id": "primary_seller_id", APPROVED: f"moment AS {APPROVED}", "order_id": "order_id"}
+    carried = [name for name in orders.columns if name not in placing]
     approvals = orders.selectExpr(
-        "primary_seller_id", f"{APPROVED} AS moment", "false AS is_delivery", "order_id", "struct(*) AS approved"
+        "primary_seller_id",
+        f"{APPROVED} AS moment",
+        "false AS is_delivery",
+        "order_id",
+        *([f"struct({', '.join(carried)}) AS approved"] if carried else []),
     )
     deliveries = cohort.join(order_lines(items, "seller_id"), "order_id").selectExpr(
         "seller_id AS primary_seller_id",
@@ -79,6 +86,7 @@ def with_history_at_approval(orders: DataFrame, cohort: DataFrame, items: DataFr
         keys=["primary_seller_id"],
         # At the same instant an approval sorts first, so it does not see that delivery yet.
         order=["moment", "is_delivery", "order_id"],
-        columns=["n_item_rows", "total_delivery_days", "n_late_rows"],
+        columns=_TOTALS,
     )
-    return record_from_totals(timeline.where("NOT is_delivery"), "approved.*")
+    restored = (placing.get(name, f"approved.{name}") for name in orders.columns)
+    return record_from_totals(timeline.where("NOT is_delivery").selectExpr(*restored, *_TOTALS), *orders.columns)

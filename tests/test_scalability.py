@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from parcelwise.cli import available_jobs
+from parcelwise.operators import running
 from parcelwise.plans import features, orders, report
 from parcelwise.sources.schemas import MARKETPLACE_SCHEMAS
 from parcelwise.sources.scratch import materialize
@@ -97,6 +98,25 @@ def test_features_read_the_items_once(spark, skewed_dir, settings, plan_of):
     assert len(re.findall(r"FileScan .*order_items", plan_of(result))) == 1
 
 
+def test_the_seller_timeline_shuffles_item_lines_by_order_once(spark, odd_dir, settings, plan_of, monkeypatch):
+    timelines = []
+
+    def record_and_store(rows: DataFrame, label: str) -> DataFrame:
+        timelines.append(rows)
+        return materialize(rows, label)
+
+    settings(AS_IF_HUGE)
+    monkeypatch.setattr(running, "materialize", record_and_store)
+    known = ["order_id", "seller_mean_delivery_days", "seller_late_rate"]
+    described = features.order_features(spark, odd_dir, "as_of")
+    assert_same_rows(described.select(known), expected("seller_history_as_of", odd_dir).select(known))
+    timelines[0].collect()
+    plan = plan_of(timelines[0])
+    assert not re.search(r"hashpartitioning\(order_id#\d+, seller_id#\d+, \d+\)", plan)
+    assert re.search(r"ReusedExchange .*n_item_rows.*hashpartitioning\(order_id#\d+, \d+\)", plan)
+    assert not {"customer_id", "order_id"} & set(timelines[0].schema["approved"].dataType.names)
+
+
 def test_the_report_reads_the_items_once(spark, tiny_dir, plan_of, monkeypatch):
     plans = []
 
