@@ -55,6 +55,17 @@ def _prefix_counts(keyed: DataFrame, within: Sequence[str], depth: int) -> list[
     )
 
 
+def store_for_splitting(rows: DataFrame, key: str = "order_id", seed: int = DEFAULT_SEED) -> DataFrame:
+    """Store ``rows`` with their ``shuffle_key``. :func:`split_stored` can then split any part of them."""
+    shuffle_key = named(shuffle_key=f"concat(md5(concat('{seed:d}:', {key})), {key})")
+    return materialize(rows.select("*", *shuffle_key), "split")
+
+
+def _check_percentages(train_pct: int, val_pct: int) -> None:
+    if min(train_pct, val_pct) < 0 or train_pct + val_pct >= 100:
+        raise ValueError("Split percentages must not be negative and must leave room for a test set")
+
+
 def assign_split(
     rows: DataFrame,
     key: str = "order_id",
@@ -69,11 +80,13 @@ def assign_split(
     split of the others is null. The result reads the stored table, so it is cheap to scan again for
     the statistics that preparation fits.
     """
-    if min(train_pct, val_pct) < 0 or train_pct + val_pct >= 100:
-        raise ValueError("Split percentages must not be negative and must leave room for a test set")
-    shuffle_key = named(shuffle_key=f"concat(md5(concat('{seed:d}:', {key})), {key})")
-    keyed = materialize(rows.select("*", *shuffle_key), "split")
+    _check_percentages(train_pct, val_pct)
+    return split_stored(store_for_splitting(rows, key, seed), train_pct, val_pct, among)
+
 
+def split_stored(keyed: DataFrame, train_pct: int = 60, val_pct: int = 20, among: str = "true") -> DataFrame:
+    """As :func:`assign_split` for rows of :func:`store_for_splitting`, without storing them again."""
+    _check_percentages(train_pct, val_pct)
     members = keyed.where(among)
     counts = _prefix_counts(members, [""], depth=0)
     n_rows = sum(n for _, n in counts)

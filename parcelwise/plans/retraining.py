@@ -20,9 +20,9 @@ from parcelwise.operators import features
 from parcelwise.operators.open_orders import with_prediction
 from parcelwise.operators.order_upsert import ORDER_COLUMNS
 from parcelwise.operators.orders import APPROVED, DELIVERED
-from parcelwise.operators.preparation import prepare_dataset, prepare_variants
+from parcelwise.operators.preparation import prepare_variants
 from parcelwise.operators.quantiles import WHOLE_TABLE, exact_quantiles
-from parcelwise.operators.splitting import IS_TRAIN, IS_VAL, assign_split
+from parcelwise.operators.splitting import IS_TRAIN, IS_VAL, assign_split, split_stored, store_for_splitting
 from parcelwise.plans.features import read_feature_tables
 from parcelwise.plans.ingestion import order_export_upsert
 from parcelwise.session import concurrently
@@ -118,7 +118,7 @@ def _replay_period(
     known = orders.where(f"greatest({APPROVED}, {DELIVERED}) < {timestamp(cutoff)}")
     medians = exact_quantiles(known, ["delivery_days"], [0.5])
     n_known, (median,) = medians.get((WHOLE_TABLE, "delivery_days"), (0, [None]))
-    coming = orders.where(f"{APPROVED} >= {timestamp(cutoff)}")
+    coming = orders.where(f"{APPROVED} >= {timestamp(cutoff)}").drop("shuffle_key")
     if end:
         coming = coming.where(f"{APPROVED} < {timestamp(end)}")
 
@@ -126,7 +126,8 @@ def _replay_period(
         predicted = coming.select("*", *named(predicted_days=double(None)))
     else:
         run = replace(config, run_name=f"{config.run_name}-{cutoff}")
-        train_and_report(prepare_dataset(known, run.recipe, run.feature_cols, fill_from="train_or_zero"), store, run)
+        (prepared,) = prepare_variants(split_stored(known), run.recipe, [run.feature_cols], fill_from="train_or_zero")
+        train_and_report(prepared, store, run)
         model = store.load(run.run_name)
         predicted = with_prediction(coming, store.load_encoder(model), model, "predicted_days")
     period = named(cutoff=f"DATE '{cutoff}'", n_known=f"{n_known}L", baseline_days=double(median))
@@ -151,7 +152,8 @@ def rolling_backtest(
     if not cutoffs:
         raise ValueError("There must be at least one cut-off")
     described = features.order_features(read_feature_tables(spark, data_dir), config.history, (APPROVED, DELIVERED))
-    replay = partial(_replay_period, materialize(described, "features"), store_or_scratch(spark, model_dir), config)
+    orders = store_for_splitting(described, seed=config.seed)
+    replay = partial(_replay_period, orders, store_or_scratch(spark, model_dir), config)
     periods = concurrently(spark, *(partial(replay, *period) for period in pairwise([*sorted(set(cutoffs)), None])))
     predictions = materialize(reduce(DataFrame.union, periods), "backtest")
     guesses = {"mae_model": "predicted_days", "mae_baseline": "baseline_days", "mae_estimate": "estimated_days"}

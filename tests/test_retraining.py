@@ -8,10 +8,12 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from parcelwise.model_store import ModelStore
+from parcelwise.operators import splitting
 from parcelwise.operators.order_upsert import ORDER_COLUMNS
 from parcelwise.plans import retraining, scoring
 from parcelwise.sources.published import OutputFolder
 from parcelwise.sources.schemas import MARKETPLACE_SCHEMAS
+from parcelwise.sources.scratch import materialize
 from tests.support import assert_rows, assert_same_rows, expected, stored_rows, write_tables
 
 BRIEF = replace(retraining.CANDIDATE, epochs=3)
@@ -82,3 +84,18 @@ def test_five_known_orders_are_enough_even_without_any_seller_history(spark, odd
     config = replace(retraining.BACKTEST, epochs=1)
     rows = retraining.rolling_backtest(spark, odd_dir, cutoffs=[date(2018, 5, 20)], config=config)
     assert_rows(rows.selectExpr("min(n_known)", "count(*)", "count(predicted_days)"), [(5, 2, 2)])
+
+
+def test_all_cut_offs_are_split_from_one_stored_table(spark, odd_dir, monkeypatch):
+    stored = []
+
+    def record_and_store(rows, label):
+        stored.append(rows.columns)
+        return materialize(rows, label)
+
+    for module in (retraining, splitting):
+        monkeypatch.setattr(module, "materialize", record_and_store)
+    config = replace(retraining.BACKTEST, epochs=1)
+    rows = retraining.rolling_backtest(spark, odd_dir, cutoffs=[date(2018, 5, 20), date(2018, 5, 21)], config=config)
+    assert_rows(rows.selectExpr("count(*)", "count(predicted_days)"), [(2, 2)])
+    assert sum("total_price" in columns for columns in stored) == 1
