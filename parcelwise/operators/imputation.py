@@ -60,12 +60,16 @@ def impute(rows: DataFrame, medians: Medians, columns: Sequence[str] = NUMERIC_F
     return _fill(rows, columns, _median_array(medians, columns), without_median)
 
 
+def unfillable_by_split(medians: Mapping[str, Medians], columns: Sequence[str]) -> list[str]:
+    """The columns that lack a median in some split."""
+    return [c for c in columns if any(c not in medians.get(split, {}) for split in SPLITS)]
+
+
 def impute_by_split(
     rows: DataFrame, medians: Mapping[str, Medians], columns: Sequence[str] = NUMERIC_FEATURES
 ) -> DataFrame:
     """Like :func:`impute`, with each row taking the medians of its own split."""
-    without_median = [c for c in columns if any(c not in medians.get(split, {}) for split in SPLITS)]
-    return _fill(rows, columns, _own_split_medians(medians, columns), without_median)
+    return _fill(rows, columns, _own_split_medians(medians, columns), unfillable_by_split(medians, columns))
 
 
 def imputation_report(

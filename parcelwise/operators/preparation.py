@@ -13,7 +13,7 @@ from parcelwise.feature_spec import FEATURES, NUMERIC_FEATURES, DataRecipe, Targ
 from parcelwise.functions.numeric import Bounds, clamp
 from parcelwise.functions.sql import array_of, double, named
 from parcelwise.operators.encoding import Vocabulary
-from parcelwise.operators.imputation import Medians, fit_medians, impute, impute_by_split
+from parcelwise.operators.imputation import Medians, fit_medians, impute, impute_by_split, unfillable_by_split
 from parcelwise.operators.outliers import BoundsRule, CentralRange, fit_bounds
 from parcelwise.operators.quantiles import WHOLE_TABLE
 from parcelwise.operators.scaling import Scaler, fit_scaler, standardize
@@ -60,7 +60,8 @@ class PreparedDataset:
 
     ``rows`` has ``order_id``, ``split``, the standardised features, ``target``, and the struct
     ``raw`` with the order's untouched row of the feature table, so that results can be reported in
-    real units without a join. Fields of ``raw`` that nobody selects are never read.
+    real units without a join. Fields of ``raw`` that nobody selects are never read. Orders with a gap
+    in one of the ``unfillable`` features were dropped.
     """
 
     rows: DataFrame
@@ -68,6 +69,7 @@ class PreparedDataset:
     scaler: Scaler
     clip: Bounds | None
     recipe: DataRecipe
+    unfillable: tuple[str, ...] = ()
 
     @property
     def feature_cols(self) -> tuple[str, ...]:
@@ -78,6 +80,11 @@ class PreparedDataset:
         """Just the keys, features and target."""
         return self.rows.drop("raw")
 
+    def includes(self, variant: PreparedDataset) -> bool:
+        """Whether this has exactly the orders of a ``variant`` of the same split, and all its features."""
+        same_orders = (self.recipe, self.clip, self.unfillable) == (variant.recipe, variant.clip, variant.unfillable)
+        return same_orders and set(variant.feature_cols) <= set(self.feature_cols)
+
 
 def prepare_dataset(
     features: DataFrame,
@@ -127,10 +134,12 @@ def prepare_variants(
         scaler = fit_scaler(encoder.transform(train), feature_cols)
         if fill_from == "own_split":
             complete = impute_by_split(vocabulary.encode(rows), medians, encoder.filled)
+            unfillable = unfillable_by_split(medians, encoder.filled)
         else:
             complete = encoder.transform(rows)
+            unfillable = [name for name in encoder.filled if name not in fills]
         ready = standardize(complete.selectExpr("order_id", "split", *feature_cols, "target", "raw"), scaler)
-        return PreparedDataset(ready, encoder, scaler, bounds, recipe)
+        return PreparedDataset(ready, encoder, scaler, bounds, recipe, tuple(unfillable))
 
     return concurrently(labelled.sparkSession, *(partial(prepare, names) for names in feature_lists))
 

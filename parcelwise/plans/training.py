@@ -29,7 +29,7 @@ from parcelwise.sources.published import Version
 from parcelwise.sources.scratch import scratch_folder
 from parcelwise.sources.tables import read_table
 from parcelwise.training import classifiers
-from parcelwise.training.report import history_table, publish_report, train_and_report
+from parcelwise.training.report import history_table, publish_report, train_and_report, train_and_report_variants
 from parcelwise.training.runs import FOUR_LAYERS, TWO_LAYERS, TrainingConfig, TrainingData, train, training_data
 
 # The runs of an ablation, by the features that each may use.
@@ -113,9 +113,10 @@ def feature_ablation(
     """
     store = store_or_scratch(spark, model_dir)
     labelled = assign_split(order_features(spark, data_dir, config.history), seed=config.seed)
+    variants = dict(zip(runs, prepare_variants(labelled, config.recipe, list(runs.values()))))
+    train_and_report_variants(variants, store, config)
 
-    def train_and_predict(run_name: str, prepared: PreparedDataset) -> DataFrame:
-        train_and_report(prepared, store, replace(config, run_name=run_name, feature_cols=prepared.feature_cols))
+    def predict(run_name: str, prepared: PreparedDataset) -> DataFrame:
         model = store.load(run_name)
         return predict_prepared(prepared.rows.where(IS_TEST), model).select(
             F.lit(run_name).alias("run_name"),
@@ -125,8 +126,7 @@ def feature_ablation(
             "predicted_days",
         )
 
-    variants = zip(runs, prepare_variants(labelled, config.recipe, list(runs.values())))
-    return reduce(DataFrame.union, concurrently(spark, *(partial(train_and_predict, *run) for run in variants)))
+    return reduce(DataFrame.union, concurrently(spark, *(partial(predict, *run) for run in variants.items())))
 
 
 def training_loss_history(

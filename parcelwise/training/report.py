@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 
@@ -13,9 +14,11 @@ from parcelwise.models.stopping import EPOCH_FIELDS, EpochLoss, best_epoch
 from parcelwise.operators.evaluation import regression_errors
 from parcelwise.operators.preparation import PreparedDataset
 from parcelwise.operators.splitting import IS_TEST
+from parcelwise.session import concurrently
 from parcelwise.sources.published import Version
 from parcelwise.sources.tables import small_table
-from parcelwise.training.runs import TrainingConfig, train, training_data
+from parcelwise.training.runs import TrainingConfig, train, train_together, training_data
+from parcelwise.training.shards import are_finite
 
 log = logging.getLogger(__name__)
 
@@ -68,3 +71,29 @@ def train_and_report(
     with training_data(prepared, config) as data:
         history = train(data, store, config, resume)
     return publish_report(store, config.run_name, history, prepared)
+
+
+def train_and_report_variants(
+    variants: Mapping[str, PreparedDataset], store: ModelStore, config: TrainingConfig
+) -> None:
+    """As :func:`train_and_report` for variants of one split, each under its name and on its own features.
+
+    A variant that a wider one includes is not packed again, but learns during that one's passes.
+    """
+    widest_first = sorted(variants, key=lambda name: -len(variants[name].feature_cols))
+    groups: dict[str, dict[str, PreparedDataset]] = {}
+    for name in widest_first:
+        widest = next((other for other in groups if variants[other].includes(variants[name])), name)
+        groups.setdefault(widest, {})[name] = variants[name]
+
+    def train_group(widest: str, group: Mapping[str, PreparedDataset]) -> None:
+        with training_data(group[widest], config) as data:
+            if len(group) == 1 or are_finite(data.shards):
+                histories = train_together(data, store, group, config)
+                remaining = [partial(publish_report, store, name, histories[name], group[name]) for name in group]
+            else:
+                # No weight cancels an infinite value, so it would reach the runs that leave its feature out.
+                remaining = [partial(train_group, name, {name: group[name]}) for name in group]
+        concurrently(store.spark, *remaining)
+
+    concurrently(store.spark, *(partial(train_group, *group) for group in groups.items()))

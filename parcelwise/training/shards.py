@@ -56,10 +56,13 @@ class Lesson(NamedTuple):
 
 
 class Sweep(NamedTuple):
-    """One pass: the ``val_loss`` of the state it was given, and the ``state`` it trained from that."""
+    """One pass: the ``val_loss`` of the state it was given, and the ``state`` it trained from that.
 
-    val_loss: float
-    train_loss: float
+    After a pass of several networks, each field has an entry per network.
+    """
+
+    val_loss: float | list[float]
+    train_loss: float | list[float]
     state: np.ndarray
 
 
@@ -114,21 +117,34 @@ def _unpack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int
         yield shard, np.concatenate(train), val
 
 
+def are_finite(shards: DataFrame) -> bool:
+    """Whether every packed value is a finite number."""
+    return shards.mapInArrow(_finite, "finite boolean").selectExpr("every(finite)").first()[0]
+
+
+def _finite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    verdicts = [np.isfinite(block).all() for _, _, block in _blocks(batches, width=1)]
+    yield pa.record_batch({"finite": [all(verdicts)]})
+
+
 def sweep(
     shards: DataFrame, n_shards: int, sizes: Sequence[int], state: np.ndarray, lesson: Lesson | None
 ) -> Sweep:
-    """Validate ``state`` and, given a ``lesson``, train the next epoch from it in the same job."""
+    """Validate ``state`` and, given a ``lesson``, train the next epoch from it in the same job.
+
+    A leading axis of ``state`` holds several networks, which share the reading and shuffling of the rows.
+    """
     sums = shards.mapInArrow(partial(_visit, sizes, state, lesson), _SUMS_SCHEMA)
     while n_shards > min(MAX_COLLECTED, MERGE_FAN_IN):
         grouped = sums.selectExpr("*", f"int(shard DIV {MERGE_FAN_IN}) AS parent").groupBy("parent")
         sums = grouped.applyInArrow(_merge, _SUMS_SCHEMA)
         n_shards = math.ceil(n_shards / MERGE_FAN_IN)
-    totals = _add_in_order(sums.collect())
-    n_val, val_error, n_train, train_error = totals[:4].tolist()
+    totals = _add_in_order(sums.collect()).reshape(*state.shape[:-2], -1)
+    n_val, val_error, n_train, train_error = totals[..., :4].T
     return Sweep(
-        val_loss=val_error / n_val if n_val else 0.0,
-        train_loss=train_error / n_train,
-        state=totals[4:].reshape(state.shape) / n_train,
+        val_loss=(val_error / np.maximum(n_val, 1)).tolist(),
+        train_loss=(train_error / n_train).tolist(),
+        state=totals[..., 4:].reshape(state.shape) / n_train[..., None, None],
     )
 
 
@@ -136,7 +152,8 @@ def _visit(
     sizes: Sequence[int], state: np.ndarray, lesson: Lesson | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     shards = _unpack(batches, width=sizes[0] + 1)
-    while sums := _visit_stack(sizes, state, lesson, islice(shards, MAX_STACKED_SHARDS)):
+    networks = state.reshape(-1, *state.shape[-2:])
+    while sums := _visit_stack(sizes, networks, lesson, islice(shards, max(MAX_STACKED_SHARDS // len(networks), 1))):
         yield from sums
 
 
@@ -148,20 +165,21 @@ def _squared_error(parameters: np.ndarray, sizes: Sequence[int], blocks: Iterabl
 
 def _visit_stack(
     sizes: Sequence[int],
-    state: np.ndarray,
+    networks: np.ndarray,
     lesson: Lesson | None,
     shards: Iterable[tuple[int, np.ndarray, list[np.ndarray]]],
 ) -> list[pa.RecordBatch]:
     validated, tables, randoms = [], [], []
     for shard, train, val in shards:
-        validated.append((shard, sum(map(len, val)), _squared_error(state[0], sizes, val), len(train)))
+        val_errors = [_squared_error(state[0], sizes, val) for state in networks]
+        validated.append((shard, sum(map(len, val)), val_errors, len(train)))
         if lesson:
             randoms.append(np.random.default_rng([lesson.seed, lesson.epoch, shard]))
             tables.append(train.take(randoms[-1].permutation(len(train)), axis=0))
-    states, train_errors = [state] * len(validated), np.zeros(len(validated))
+    states, train_errors = [networks] * len(validated), np.zeros(len(validated))
     if tables:
         states, train_errors = adam_passes(
-            state,
+            networks,
             sizes,
             tables,
             lesson.batch_size,
@@ -170,10 +188,12 @@ def _visit_stack(
             dropout=lesson.dropout,
             randoms=randoms,
         )
-    return [
-        _sums_row(shard, np.concatenate([[n_val, val_error, n_train, train_error], trained.ravel() * n_train]))
-        for (shard, n_val, val_error, n_train), trained, train_error in zip(validated, states, train_errors)
-    ]
+    rows = []
+    for (shard, n_val, val_error, n_train), trained, train_error in zip(validated, states, train_errors):
+        measures = np.broadcast_arrays(n_val, val_error, n_train, train_error)
+        weighted = trained * n_train if n_train else np.zeros_like(trained)
+        rows.append(_sums_row(shard, np.column_stack([*measures, weighted.reshape(len(networks), -1)])))
+    return rows
 
 
 def _merge(children: pa.Table) -> pa.Table:
