@@ -34,64 +34,69 @@ def _quotes(text: str) -> str:
     return f"""(octet_length({text}) - octet_length(replace({text}, '"')))"""
 
 
-def _records(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``record`` and whether it ``is_header``, for files in which quoted fields may span lines.
+def _stored_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line and whether it is a ``whole`` record, for files in which quoted fields may span lines.
 
-    Spark's own reader would take one task per file. Here files are split by bytes like any text. A line
-    starts a record if an even number of quotes comes before it, counted within its split and carried in
-    from the splits before. Only the lines of longer records are then regrouped.
+    Spark's own reader would take one task per file. Here files are split by bytes like any text. The lines
+    with an odd number of quotes open and close a longer record in turn, so their count, taken within a split
+    and carried in from the splits before, gives each such record its ``number``.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
-        "value",
-        *named(
-            file="_metadata.file_path",
-            split="_metadata.file_block_start",
-            line="monotonically_increasing_id()",
-            quotes=_quotes("value"),
-            filled=r"int(value NOT IN ('', '\r'))",
-        ),
+    # A path is often longer than a line, so only the odd lines carry it, to say where a quote is left open.
+    place = named(
+        file="unhex(md5(_metadata.file_path))",
+        split="_metadata.file_block_start",
+        line="monotonically_increasing_id()",
+        path=f"if({_quotes('value')} % 2 = 1, _metadata.file_path, NULL)",
     )
-    counted = _with_sums_before(lines, "quotes", "filled")
-    marks = named(opens="int(quotes_before % 2 = 0)", closes="(quotes_before + quotes) % 2 = 0")
-    marked = counted.select("file", "split", "line", "value", *marks, *named(is_header="filled_before = 0"))
-    marked = materialize(marked, "csv-lines")
+    # The totals of the splits and the counts within them both read this shuffle, so the text is scanned once.
+    lines = spark.read.text(path, lineSep="\n").select("value", *place).repartition("file", "split")
+    counted = _with_sums_before(lines.select("*", *named(odd="int(path IS NOT NULL)")))
+    marks = named(number="odd_before DIV 2", closes="(odd_before + odd) % 2 = 0")
+    marked = counted.select(*lines.columns, *marks, "is_header", *named(whole="odd = 0 AND closes"))
+    # Headers, whole records and the lines of longer ones are stored apart, so each step reads only its own.
+    return materialize(marked, "csv-lines", partition_by=["is_header", "whole"])
 
-    whole = "opens = 1 AND closes"
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Each ``record`` of the stored ``lines`` and whether it ``is_header``. Only longer ones are regrouped."""
     text = r"array_join(sort_array(collect_list(struct(split, line, value))).value, '\n')"
-    closed_text = f"if(any(closes), {text}, raise_error('Unclosed quote in ' || file))"
-    joined = (
-        _with_sums_before(marked.where(f"NOT ({whole})"), "opens")
-        .groupBy("file", *named(number="opens_before + opens"))
-        .agg(*named(value=closed_text, is_header="any(is_header)"))
-    )
-    records = marked.where(whole).select("value", "is_header").union(joined.select("value", "is_header"))
+    closed_text = f"if(any(closes), {text}, raise_error('Unclosed quote in ' || max(path)))"
+    pieces = lines.where("NOT whole").groupBy("file", "number")
+    joined = pieces.agg(*named(value=closed_text, is_header="any(is_header)"))
+    records = lines.where("whole").select("value", "is_header").union(joined.select("value", "is_header"))
     without_return = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
     return records.select("is_header", *named(record=without_return)).where("record != ''")
 
 
-def _with_sums_before(lines: DataFrame, *columns: str) -> DataFrame:
-    """Add, as ``<column>_before``, each column's sum over the earlier lines of the same file."""
+def _with_sums_before(lines: DataFrame) -> DataFrame:
+    """Add ``odd_before``, the sum of ``odd`` over a file's earlier lines. Its first filled line ``is_header``."""
 
-    def before(column: str, within: str, order: str) -> str:
-        frame = f"PARTITION BY {within} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
-        return f"sum({column}) OVER ({frame}) - {column}"
+    def running(aggregate: str, within: str, order: str) -> str:
+        return f"{aggregate} OVER (PARTITION BY {within} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
 
-    per_split = lines.groupBy("file", "split").agg(*named(**{column: f"sum({column})" for column in columns}))
-    carried = per_split.selectExpr("file", "split", *(f"{before(c, 'file', 'split')} AS carried_{c}" for c in columns))
-    sums = (f"carried_{c} + {before(c, 'file, split', 'line')} AS {c}_before" for c in columns)
-    return lines.join(carried, ["file", "split"]).selectExpr(*lines.columns, *sums)
+    totals = named(odd="sum(odd)", first_filled=r"min(line) FILTER (WHERE value NOT IN ('', '\r'))")
+    carries = named(
+        carried_odd=f"{running('sum(odd)', 'file', 'split')} - odd",
+        header_line=running("first(first_filled) IGNORE NULLS", "file", "split"),
+    )
+    carried = lines.groupBy("file", "split").agg(*totals).select("file", "split", *carries)
+    odd_before = f"carried_odd + {running('sum(odd)', 'file, split', 'line')} - odd"
+    added = named(odd_before=odd_before, is_header="line <=> header_line")
+    return lines.join(carried, ["file", "split"]).select(*lines.columns, *added)
 
 
 def _multi_line_text(spark: SparkSession, path: str, name: str) -> DataFrame:
-    records = _records(spark, path).select("is_header", *named(fields=split_fields("record")))
-    names = named(names=f"transform(fields, field -> {unquote('field')})")
-    header, *others = (row.names for row in records.where("is_header").select(*names).distinct().take(2))
+    lines = _stored_lines(spark, path)
+    # Of a file's longer records, only the first can be its header.
+    headers = _records(lines.where("is_header OR NOT whole").where("number = 0")).where("is_header")
+    names = named(names=f"transform({split_fields('record')}, field -> {unquote('field')})")
+    header, *others = (row.names for row in headers.select(*names).distinct().take(2))
     if others:
         raise ValueError(f"In {path}, a header does not conform to the others: {others[0]} and {header}")
     require_columns(name, header, path)
     refusal = f"raise_error('A record of {name} has ' || size(fields) || ' fields instead of {len(header)}')"
     fields = named(fields=f"if(size(fields) = {len(header)}, fields, {refusal})")
-    checked = records.where("NOT is_header").select(*fields)
+    checked = _records(lines).where("NOT is_header").select(*named(fields=split_fields("record"))).select(*fields)
     return checked.select(*named(**{column: unquote(f"fields[{header.index(column)}]") for column in SCHEMAS[name]}))
 
 

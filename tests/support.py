@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -99,3 +100,18 @@ def assert_same_rows(
     assert actual.schema.names == wanted.schema.names, f"{actual.schema.names} {wanted.schema.names}"
     assert actual.schema.types == wanted.schema.types, f"{actual.schema.types} {wanted.schema.types}"
     assert_rows(actual, tuples(wanted), tolerance)
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Run ``action`` and return Spark's counters for each of its stages, such as ``inputRecords()``."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = scheduler.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return [scheduler.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]

@@ -18,10 +18,11 @@ from parcelwise.plans import ingestion, orders
 from parcelwise.sources.csv_tables import csv_path, read_csv, write_csv
 from parcelwise.sources.published import OutputFolder
 from parcelwise.sources.schemas import MARKETPLACE_SCHEMAS, MissingColumnError
+from parcelwise.sources.scratch import materialize
 from parcelwise.sources.tables import read_table
 from tests import small_market
 from tests.small_market import at
-from tests.support import assert_rows, assert_same_rows, expected, frame, stored_rows, tuples, write_tables
+from tests.support import assert_rows, assert_same_rows, expected, frame, stages_of, stored_rows, tuples, write_tables
 
 ORDER_HEADER, REVIEW_HEADER = (",".join(columns) for columns in EXPORT_SCHEMAS.values())
 MISSING = {"", "NA", "N/A", "NULL", "null", "NaN", "nan", "None"}
@@ -197,6 +198,39 @@ def test_one_file_with_line_breaks_and_mixed_endings_is_parsed_by_several_tasks(
     assert len(loaded.inputFiles()) > 3
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_a_file_with_line_breaks_is_read_once_as_text_and_once_as_stored(spark, settings, tmp_path, broadcast_bytes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    states = ['"S\nP"', *["RJ"] * 99] * 20
+    text = "seller_id,seller_state\n" + "".join(f"s{number},{state}\n" for number, state in enumerate(states))
+    (tmp_path / "a.csv").write_text(text)
+    stages = stages_of(spark, lambda: read_csv(spark, str(tmp_path), "sellers").collect())
+    n_lines = text.count("\n")
+    assert 2 * n_lines <= sum(stage.inputRecords() for stage in stages) < 2.1 * n_lines
+    # Every line is shuffled once, and each of the 20 longer records is regrouped once.
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < n_lines + 30
+
+
+@pytest.mark.parametrize("split_bytes", ["16", "1m"])
+def test_long_headers_blank_lines_gaps_and_repeats_survive_any_split(spark, settings, tmp_path, split_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes})
+    # Made-up files with odd layouts.
+    header = 'seller_id,"a\n\nnote",seller_state\n'
+    twice = 's1,"x\ny","S\n\n""P""\n"\n,,\nNA,,"\n"\ns2,,RJ\n\n' * 2
+    (tmp_path / "a.csv").write_bytes(("\r\n" * 20 + header + twice + header).encode())
+    (tmp_path / "b.csv").write_text(header)
+    (tmp_path / "c.csv").write_text("\n\n")
+    wanted = [("s1", 'S\n\n"P"\n'), (None, None), (None, "\n"), ("s2", "RJ")] * 2 + [("seller_id", "seller_state")]
+    assert Counter(tuples(read_csv(spark, str(tmp_path), "sellers"))) == Counter(wanted)
+
+
+def test_storing_in_parts_sorts_nothing_and_leaves_the_session_as_it_was(spark):
+    rows = spark.range(1_000).selectExpr("id", "id % 2 = 0 AS a", "id % 3 = 0 AS b")
+    (stage,) = stages_of(spark, lambda: materialize(rows, "parts", partition_by=["a", "b"]))
+    assert (stage.outputRecords(), stage.peakExecutionMemory()) == (1_000, 0)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 @pytest.mark.parametrize(("rows", "complaint"), [('s1,"SP\ns2,RJ', "Unclosed quote"), ('s1,"S\nP",x', "3 fields")])
 def test_broken_multi_line_records_are_errors(spark, tmp_path, rows, complaint):
     # Deliberately damaged for the test.
@@ -205,6 +239,14 @@ def test_broken_multi_line_records_are_errors(spark, tmp_path, rows, complaint):
         read_csv(spark, str(tmp_path), "sellers").collect()
 
 
+def test_an_unclosed_quote_is_reported_with_its_file(spark, tmp_path):
+    # The second file is deliberately damaged for the test.
+    (tmp_path / "a.csv").write_text('seller_id,seller_state\ns1,"S\nP"\n')
+    (tmp_path / "b.csv").write_text('seller_id,seller_state\ns2,"R\nJ"\ns3,"MG\ns4,BA\n')
+    with pytest.raises(PySparkException, match=r"Unclosed quote in \S+/b\.csv"):
+        read_csv(spark, str(tmp_path), "sellers").collect()
+
+
 def test_free_text_survives_a_csv_round_trip(spark, tmp_path):
     texts = [*random_texts(2, 1_000), "long " * 20_000]
     moment = datetime(2018, 3, 11, 2, 30, 0, 1)
