Fit the statistics of prepare_delivery_dataset in shared scans

Symptom: The stored feature table was scanned three times for the medians, twice for the clamp bounds and once more to count the rows of each split.
Evidence: On 0.08 GB of tables (751,323 orders in the result) prepare_delivery_dataset read 14,251,674 rows in 23 scans and 54 stages; those six scans were 4.51 M of the rows.
Fix: One quantile search now finds medians and bounds, and counts small buckets by value so that nearly equal sums need no further scan. The manifest takes the sizes that the split already knows, and counts only if rows can drop.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 880 -> 788 s, shuffle 4.26 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 7.80 -> 4.79 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 440 -> 440 MB; at 6 GB of input CPU 2956 -> 2802 s, shuffle 26.06 -> 26.06 GB, spill 0.00 -> 0.00 GB, read 46.75 -> 32.06 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 841 -> 841 MB; with hot keys, at 1 GB of input CPU 866 -> 755 s, shuffle 4.34 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 7.78 -> 4.78 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -10,24 +10,30 @@ from pyspark.sql import DataFrame
 from parcelwise.feature_spec import NUMERIC_FEATURES
 from parcelwise.functions.numeric import is_finite
 from parcelwise.functions.sql import array_of, double, name_at, named
-from parcelwise.operators.quantiles import exact_quantiles, stack_columns
+from parcelwise.operators.quantiles import Quantiles, exact_quantiles, stack_columns
 from parcelwise.operators.splitting import SPLITS
 
 # The finite median of each column that has one.
 Medians = Mapping[str, float]
+MEDIAN = (0.5,)
 
 
 def fit_medians(
-    rows: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES, by: str | None = None
+    rows: DataFrame,
+    columns: Sequence[str] = NUMERIC_FEATURES,
+    by: str | None = None,
+    found: Mapping[tuple[str, str], Quantiles] | None = None,
 ) -> dict[str, Medians]:
     """Exact medians of a stored table, keyed by the parts that :func:`exact_quantiles` forms.
 
     Null and NaN are skipped while infinities count. A median that is not finite is left out.
+    Nothing is scanned if a wider search has already ``found`` each column's :data:`MEDIAN`.
     """
     medians: dict[str, dict[str, float]] = {}
-    found = exact_quantiles(rows, columns, [0.5], by) if columns else {}
-    for (part, column), (_, (median,)) in found.items():
-        if math.isfinite(median):
+    if found is None:
+        found = exact_quantiles(rows, columns, MEDIAN, by) if columns else {}
+    for (part, column), quantiles in found.items():
+        if column in columns and math.isfinite(median := quantiles.values[0]):
             medians.setdefault(part, {})[column] = median
     return medians
 

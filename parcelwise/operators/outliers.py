@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from parcelwise.functions.numeric import Bounds
-from parcelwise.operators.quantiles import WHOLE_TABLE, exact_quantiles
+from parcelwise.operators.quantiles import WHOLE_TABLE, Quantiles, exact_quantiles
 
 
 @dataclass(frozen=True)
@@ -45,10 +45,20 @@ class QuartileFences:
 BoundsRule = CentralRange | QuartileFences
 
 
-def fit_bounds(rows: DataFrame, column: str, *rules: BoundsRule) -> tuple[int, list[Bounds | None]]:
-    """The number of values in a stored column and each rule's bounds, None if there are no values."""
-    fractions = sorted({fraction for rule in rules for fraction in rule.fractions})
-    found = exact_quantiles(rows, [column], fractions).get((WHOLE_TABLE, column))
+def bound_fractions(*rules: BoundsRule) -> list[float]:
+    """The quantiles that ``rules`` are built on, in ascending order."""
+    return sorted({fraction for rule in rules for fraction in rule.fractions})
+
+
+def fit_bounds(
+    rows: DataFrame, column: str, *rules: BoundsRule, found: Quantiles | None = None
+) -> tuple[int, list[Bounds | None]]:
+    """The number of values in a stored column and each rule's bounds, None if there are no values.
+
+    Nothing is scanned if a wider search has already ``found`` the column's :func:`bound_fractions`.
+    """
+    fractions = bound_fractions(*rules)
+    found = found or exact_quantiles(rows, [column], fractions).get((WHOLE_TABLE, column))
     if found is None:
         return 0, [None] * len(rules)
     quantile = dict(zip(fractions, found.values))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Literal, get_args
 
@@ -13,9 +13,9 @@ from parcelwise.feature_spec import FEATURES, NUMERIC_FEATURES, DataRecipe, Targ
 from parcelwise.functions.numeric import Bounds, clamp
 from parcelwise.functions.sql import array_of, double, named
 from parcelwise.operators.encoding import Vocabulary
-from parcelwise.operators.imputation import Medians, fit_medians, impute, impute_by_split, unfillable_by_split
-from parcelwise.operators.outliers import BoundsRule, CentralRange, fit_bounds
-from parcelwise.operators.quantiles import WHOLE_TABLE
+from parcelwise.operators.imputation import MEDIAN, Medians, fit_medians, impute, impute_by_split, unfillable_by_split
+from parcelwise.operators.outliers import BoundsRule, CentralRange, bound_fractions, fit_bounds
+from parcelwise.operators.quantiles import WHOLE_TABLE, Quantiles, exact_quantiles
 from parcelwise.operators.scaling import Scaler, fit_scaler, standardize
 from parcelwise.operators.splitting import IS_TRAIN, SPLITS, assign_split
 from parcelwise.session import concurrently
@@ -61,7 +61,8 @@ class PreparedDataset:
     ``rows`` has ``order_id``, ``split``, the standardised features, ``target``, and the struct
     ``raw`` with the order's untouched row of the feature table, so that results can be reported in
     real units without a join. Fields of ``raw`` that nobody selects are never read. Orders with a gap
-    in one of the ``unfillable`` features were dropped.
+    in one of the ``unfillable`` features were dropped. ``sizes`` has the number of rows per split,
+    where that is known without counting them.
     """
 
     rows: DataFrame
@@ -70,6 +71,7 @@ class PreparedDataset:
     clip: Bounds | None
     recipe: DataRecipe
     unfillable: tuple[str, ...] = ()
+    sizes: Mapping[str, int] | None = None
 
     @property
     def feature_cols(self) -> tuple[str, ...]:
@@ -101,8 +103,11 @@ def prepare_dataset(
     median of the row's own split, or with ``fill_from="train"`` the one that scoring will use. A row
     drops if there is no such median, unless "train_or_zero" fills in 0.
     """
-    labelled = assign_split(features, seed=recipe.seed)
-    return prepare_variants(labelled, recipe, [feature_cols], clip, fill_from)[0]
+    sizes: dict[str, int] = {}
+    labelled = assign_split(features, seed=recipe.seed, on_sizes=sizes.update)
+    (prepared,) = prepare_variants(labelled, recipe, [feature_cols], clip, fill_from)
+    # The splits keep their sizes unless a row can drop.
+    return prepared if prepared.unfillable else replace(prepared, sizes=sizes)
 
 
 def prepare_variants(
@@ -119,11 +124,10 @@ def prepare_variants(
         raise ValueError(f"fill_from must be one of {get_args(FillFrom)}, not {fill_from!r}")
     numeric = numeric_among([name for names in feature_lists for name in checked_features(names)])
     train = labelled.where(IS_TRAIN)
-    vocabulary, medians, bounds = concurrently(
+    vocabulary, (medians, bounds) = concurrently(
         labelled.sparkSession,
         lambda: Vocabulary.fit(train),
-        lambda: fit_medians(labelled if fill_from == "own_split" else train, numeric, by="split"),
-        lambda: _target_bounds(train, recipe.target, clip),
+        lambda: _medians_and_bounds(labelled if fill_from == "own_split" else train, numeric, recipe.target, clip),
     )
     fills = dict.fromkeys(numeric if fill_from == "train_or_zero" else (), 0.0) | medians.get("train", {})
     raw = ", ".join(name for name in labelled.columns if name != "split")
@@ -144,12 +148,28 @@ def prepare_variants(
     return concurrently(labelled.sparkSession, *(partial(prepare, names) for names in feature_lists))
 
 
-def _target_bounds(train: DataFrame, target: Target, clip: Bounds | BoundsRule | None) -> Bounds | None:
-    if target != "delivery_days" or clip is None:
+def _medians_and_bounds(
+    rows: DataFrame, numeric: Sequence[str], target: Target, clip: Bounds | BoundsRule | None
+) -> tuple[dict[str, Medians], Bounds | None]:
+    """The medians of each split and the clamp bounds from train. One search finds the quantiles for both."""
+    clip = clip if target == "delivery_days" else None
+    fractions: dict[str, Sequence[float]] = dict.fromkeys(numeric, MEDIAN)
+    if clip is not None and not isinstance(clip, tuple):
+        fractions[target] = bound_fractions(clip)
+        rows = rows.selectExpr("split", *numeric, f"if({IS_TRAIN}, {target}, NULL) AS {target}")
+    found = exact_quantiles(rows, list(fractions), fractions, by="split") if fractions else {}
+    medians = fit_medians(rows, numeric, by="split", found=found)
+    return medians, _target_bounds(rows.where(IS_TRAIN), target, clip, found.get(("train", target)))
+
+
+def _target_bounds(
+    train: DataFrame, target: Target, clip: Bounds | BoundsRule | None, found: Quantiles | None
+) -> Bounds | None:
+    if clip is None:
         return None
     if isinstance(clip, tuple):
         return Bounds(*clip)
-    _, (bounds,) = fit_bounds(train, target, clip)
+    _, (bounds,) = fit_bounds(train, target, clip, found=found)
     return bounds
 
 
@@ -172,20 +192,28 @@ def dataset_summary(prepared: PreparedDataset) -> DataFrame:
 def manifest(prepared: PreparedDataset) -> DataFrame:
     """One row that describes the data set: row counts, feature order and all fitted numbers."""
     low, high = prepared.clip or (None, None)
-    return prepared.rows.agg(
+    return _row_counts(prepared).select(
+        "*",
         *named(
-            n_total="count(*)",
-            **{f"n_{split}": f"count_if(split = '{split}')" for split in SPLITS},
             feature_cols=array_of(map(repr, prepared.feature_cols)),
             scaler_mean=array_of(map(double, prepared.scaler.mean)),
             scaler_scale=array_of(map(double, prepared.scaler.scale)),
             train_medians=array_of(map(double, map(prepared.encoder.medians.get, prepared.feature_cols))),
             clip_low=double(low),
             clip_high=double(high),
-        )
+        ),
     )
 
 
+def _row_counts(prepared: PreparedDataset) -> DataFrame:
+    if prepared.sizes is None:
+        counts = {f"n_{split}": f"count_if(split = '{split}')" for split in SPLITS}
+        return prepared.rows.agg(*named(n_total="count(*)", **counts))
+    sizes = {"total": sum(prepared.sizes.values()), **prepared.sizes}
+    one_row = prepared.rows.sparkSession.range(1, numPartitions=1)
+    return one_row.selectExpr(*(f"{size}L AS n_{name}" for name, size in sizes.items()))
+
+
 def feature_matrix(features: DataFrame) -> DataFrame:
     """All orders, unsplit and unscaled, as complete numeric features with ``is_late``."""
     stored = materialize(features, "features")

@@ -9,7 +9,7 @@ heavily repeated value ends the search at once, and a trillion values need about
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -65,23 +65,28 @@ def stack_columns(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFr
 
 
 def exact_quantiles(
-    rows: DataFrame, columns: Sequence[str], fractions: Sequence[float], by: str | None = None
+    rows: DataFrame,
+    columns: Sequence[str],
+    fractions: Sequence[float] | Mapping[str, Sequence[float]],
+    by: str | None = None,
 ) -> dict[tuple[str, str], Quantiles]:
     """Linearly interpolated quantiles, keyed by part and column.
 
     ``by`` names a text column with a handful of non-null values, such as the split; without it the
     only part is :data:`WHOLE_TABLE`. Null and NaN are skipped and infinities count. A column without
-    values has no entry. ``rows`` is scanned several times, so pass a stored table.
+    values has no entry. ``rows`` is scanned several times, so pass a stored table. All columns share
+    those scans, also if ``fractions`` maps each to its own.
     """
+    by_position = [fractions[column] if isinstance(fractions, Mapping) else fractions for column in columns]
     parted = rows.selectExpr(f"{by or repr(WHOLE_TABLE)} AS part", *columns)
     sizes: dict[tuple[str, int], int] = {}
     found: dict[tuple[str, int, int], float] = {}
     counts = _count_by_magnitude(parted, columns)
     while True:
         undecided = set()
-        for bucket in _buckets_with_wanted_ranks(counts, fractions):
+        for bucket in _buckets_with_wanted_ranks(counts, by_position):
             sizes[bucket.part, bucket.position] = bucket.n_values
-            for rank in _wanted_ranks(bucket, fractions):
+            for rank in _wanted_ranks(bucket, by_position[bucket.position]):
                 if (value := bucket.value_at(rank)) is None:
                     undecided.add(bucket)
                 else:
@@ -96,7 +101,7 @@ def exact_quantiles(
 
     return {
         (part, columns[position]): Quantiles(
-            size, tuple(interpolate(part, position, fraction * (size - 1)) for fraction in fractions)
+            size, tuple(interpolate(part, position, fraction * (size - 1)) for fraction in by_position[position])
         )
         for (part, position), size in sizes.items()
     }
@@ -122,7 +127,9 @@ def _count_within(parted: DataFrame, columns: Sequence[str], buckets: set[_Bucke
     """Cut each bucket evenly. There are at most two per part, column and fraction to broadcast."""
     wanted = small_table((bucket._asdict() for bucket in buckets), _BUCKET_SCHEMA)
     ranges = sorted({f"{columns[b.position]} BETWEEN {double(b.low)} AND {double(b.high)}" for b in buckets})
-    step = named(step=f"floor((value - low) / (high - low) * {BUCKETS_PER_REFINEMENT})")
+    even_step = f"floor((value - low) / (high - low) * {BUCKETS_PER_REFINEMENT})"
+    # A bucket with no more values than steps is counted by value, which leaves nothing for another scan.
+    step = named(step=f"if(size <= {BUCKETS_PER_REFINEMENT}, value, {even_step})")
     return (
         stack_columns(parted.where(" OR ".join(ranges)), columns, "part")
         .join(F.broadcast(parted.sparkSession.createDataFrame(wanted)), ["part", "position"])
@@ -132,13 +139,14 @@ def _count_within(parted: DataFrame, columns: Sequence[str], buckets: set[_Bucke
     )
 
 
-def _buckets_with_wanted_ranks(counts: DataFrame, fractions: Sequence[float]) -> list[_Bucket]:
+def _buckets_with_wanted_ranks(counts: DataFrame, by_position: Sequence[Sequence[float]]) -> list[_Bucket]:
     running = "sum(size) OVER (PARTITION BY part, position, start ORDER BY low)"
-    ranks = (f"{double(fraction)} * (n_values - 1)" for fraction in fractions)
+    fractions = array_of(array_of(map(double, own)) for own in by_position)
+    rank = "fraction * (n_values - 1)"
     ranked = counts.selectExpr(
         "part", "position", "n_values", f"start + {running} - size AS start", "size", "low", "high"
     )
-    wanted = " OR ".join(f"(ceil({rank}) >= start AND floor({rank}) < start + size)" for rank in ranks)
+    wanted = f"exists({fractions}[position], fraction -> ceil({rank}) >= start AND floor({rank}) < start + size)"
     return [_Bucket(*row) for row in ranked.where(wanted).collect()]
 
 

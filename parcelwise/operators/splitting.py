@@ -7,7 +7,7 @@ from counts per digest prefix. Labelling a row is then a comparison with two con
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,6 +25,8 @@ IS_TEST = "split = 'test'"
 # Each scan reads this many more hex digits, which narrows the search 4096-fold.
 DIGITS_PER_SCAN = 3
 
+SizesListener = Callable[[Mapping[str, int]], None]
+
 
 class _Cut(NamedTuple):
     """The wanted row is the one after ``skip`` others among the keys that start with ``prefix``."""
@@ -73,22 +75,28 @@ def assign_split(
     train_pct: int = 60,
     val_pct: int = 20,
     among: str = "true",
+    on_sizes: SizesListener | None = None,
 ) -> DataFrame:
     """Store ``rows`` and add ``split``. Train and validation sizes are rounded down.
 
     ``key`` must be unique and never null. Only rows that meet the condition ``among`` take part; the
     split of the others is null. The result reads the stored table, so it is cheap to scan again for
-    the statistics that preparation fits.
+    the statistics that preparation fits. ``on_sizes`` is told the number of rows in each split.
     """
     _check_percentages(train_pct, val_pct)
-    return split_stored(store_for_splitting(rows, key, seed), train_pct, val_pct, among)
+    return split_stored(store_for_splitting(rows, key, seed), train_pct, val_pct, among, on_sizes)
 
 
-def split_stored(keyed: DataFrame, train_pct: int = 60, val_pct: int = 20, among: str = "true") -> DataFrame:
+def split_stored(
+    keyed: DataFrame, train_pct: int = 60, val_pct: int = 20, among: str = "true", on_sizes: SizesListener | None = None
+) -> DataFrame:
     """As :func:`assign_split` for rows of :func:`store_for_splitting`, without storing them again."""
     _check_percentages(train_pct, val_pct)
     members = keyed.where(among)
-    counts = _prefix_counts(members, [""], depth=0)
+    by_prefix = dict(_prefix_counts(members.fillna("", "shuffle_key"), [""], depth=0))
+    # A row without a key has no place in the order. It moves neither cut and ends up in the test set.
+    n_keyless = by_prefix.pop("", 0)
+    counts = list(by_prefix.items())
     n_rows = sum(n for _, n in counts)
     n_train, n_val = n_rows * train_pct // 100, n_rows * val_pct // 100
     cuts = [_Cut("", rank).narrowed(counts) for rank in (n_train, n_train + n_val)]
@@ -100,5 +108,7 @@ def split_stored(keyed: DataFrame, train_pct: int = 60, val_pct: int = 20, among
 
     position = F.col("shuffle_key")
     train, val, test = SPLITS
+    if on_sizes:
+        on_sizes({train: n_train, val: n_val, test: n_rows - n_train - n_val + n_keyless})
     split = F.when(position < cuts[0].prefix, train).when(position < cuts[1].prefix, val).otherwise(test)
     return keyed.withColumn("split", F.when(F.expr(among), split)).drop("shuffle_key")

@@ -115,3 +115,8 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     jobs = scheduler.statusTracker().getJobIdsForTag(tag)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
     return [scheduler.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows ``action`` reads from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))

@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from math import inf, nan
 
 import pytest
 
-from parcelwise.feature_spec import FEATURES, DataRecipe
+from parcelwise.feature_spec import CODE_SOURCES, FEATURES, DataRecipe
 from parcelwise.functions.numeric import Bounds, clamp
-from parcelwise.operators import encoding, splitting
+from parcelwise.operators import encoding, preparation, splitting
 from parcelwise.operators.encoding import Vocabulary
 from parcelwise.operators.imputation import fit_medians, impute_by_split
 from parcelwise.operators.outliers import CentralRange, QuartileFences, fit_bounds
 from parcelwise.operators.preparation import prepare_dataset
 from parcelwise.operators.scaling import fit_scaler, standardize
-from parcelwise.operators.splitting import assign_split
+from parcelwise.operators.splitting import IS_TRAIN, SPLITS, assign_split
 from parcelwise.plans.datasets import publish_dataset
 from parcelwise.sources.published import OutputFolder
-from tests.support import assert_rows, expected, frame, tuples
+from tests.support import assert_rows, expected, frame, rows_read, tuples
 
 
 def sorted_split(keys: list[str], seed: int) -> list[tuple]:
@@ -107,6 +108,38 @@ def test_a_feature_that_is_left_out_drops_no_row(spark, tiny_dir):
         prepare_dataset(table, feature_cols=[])
 
 
+def test_clamp_bounds_and_row_counts_take_no_scan_of_their_own(spark, tiny_dir):
+    table = spark.createDataFrame(expected("order_features", tiny_dir)).coalesce(1)
+    unclamped = rows_read(spark, lambda: prepare_dataset(table, clip=None))
+    described = rows_read(spark, lambda: preparation.manifest(prepare_dataset(table)).collect())
+    assert described - unclamped <= 1
+
+
+@pytest.mark.parametrize(
+    ("keys", "price", "days"),
+    [
+        ([], "1", "1"),
+        (["a"], "1", "1"),
+        ([*"abcdefghij", None, None], "if(n % 3 = 0, NULL, n)", "if(n % 4 = 0, double('nan'), n)"),
+        ([*"abcde"] * 2, "n", "NULL"),
+        ([*"abcdefghijklmnopqrst"], "if(n % 5 = 0, n, double('inf'))", "n - 9"),
+    ],
+    ids=["empty", "no train rows", "null keys and gaps", "repeated keys", "dropped rows"],
+)
+def test_shared_statistics_equal_separate_ones_on_odd_rows(spark, keys, price, days):
+    table = frame(spark, list(enumerate(keys)), "n int, order_id string").selectExpr(
+        "order_id",
+        f"double({price}) AS total_price",
+        f"double({days}) AS delivery_days",
+        *(f"string(NULL) AS {column}" for column in CODE_SOURCES.values()),
+    )
+    prepared, labelled = prepare_dataset(table, feature_cols=["total_price"]), assign_split(table)
+    assert [prepared.clip] == fit_bounds(labelled.where(IS_TRAIN), "delivery_days", CentralRange())[1]
+    assert prepared.encoder.medians == fit_medians(labelled, ["total_price"], by="split").get("train", {})
+    counts = Counter(row.split for row in prepared.examples.collect())
+    assert preparation.manifest(prepared).first()[:4] == (counts.total(), *(counts[split] for split in SPLITS))
+
+
 def test_published_dataset_carries_what_was_fitted(spark, tiny_dir, tmp_path):
     rows = publish_dataset(spark, tiny_dir, str(tmp_path), seed=3).toPandas()
     assert sorted(zip(rows.order_id, rows.split)) == sorted_split(list(rows.order_id), seed=3)

@@ -16,7 +16,8 @@ from parcelwise.operators.histogram import equal_width_histogram
 from parcelwise.operators.quantiles import WHOLE_TABLE, exact_quantiles
 from parcelwise.operators.running import running_aggregate
 from parcelwise.plans import datasets, features, segments
-from tests.support import assert_rows, assert_same_rows, expected, frame, tuples
+from parcelwise.sources.scratch import materialize
+from tests.support import assert_rows, assert_same_rows, expected, frame, rows_read, tuples
 
 FRACTIONS = (0, 0.125, 0.5, 0.875, 1)
 
@@ -43,6 +44,16 @@ def test_exact_quantiles_match_a_full_sort(spark, monkeypatch, n, buckets):
         np.testing.assert_allclose(found[WHOLE_TABLE, name].values, np.quantile(values, FRACTIONS), 5e-16)
 
 
+def test_columns_with_their_own_fractions_are_settled_in_two_scans(spark):
+    # Sums of prices differ in their last bits, which no even cut of their bucket tells apart.
+    columns = {"price": np.array([100.1, 100.3, *(100.2 + np.arange(98) * 2.0**-46)]), "days": np.arange(100.0)}
+    rows = materialize(spark.createDataFrame(pa.table(columns)).coalesce(1), "values")
+    fractions, found = {"price": [0.5], "days": [0.125, 0.875]}, {}
+    assert rows_read(spark, lambda: found.update(exact_quantiles(rows, list(columns), fractions))) == 200
+    for name, values in columns.items():
+        assert found[WHOLE_TABLE, name] == (100, tuple(np.quantile(values, fractions[name])))
+
+
 def test_quantiles_skip_missing_values_and_count_infinities(spark):
     values = {
         "a": [1, 2, 3, 10, None, math.nan, math.inf],
