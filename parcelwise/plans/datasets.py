@@ -19,7 +19,7 @@ from parcelwise.operators.preparation import FeatureEncoder, prepare_dataset
 from parcelwise.operators.quantiles import approximate_quantiles
 from parcelwise.operators.splitting import IS_TRAIN, SPLITS, assign_split
 from parcelwise.plans.features import order_features, read_feature_tables
-from parcelwise.sources.published import publish
+from parcelwise.sources.published import Parts, publish
 from parcelwise.sources.tables import read_tables, small_table
 
 BOUNDS_RULES = {"middle75": CentralRange(), "iqr": QuartileFences()}
@@ -44,10 +44,9 @@ def publish_dataset(
     """
     recipe = DataRecipe(target, seed, history)
     prepared = prepare_dataset(order_features(spark, data_dir, history), recipe, feature_cols, clip)
-    tables = {split: prepared.examples.where(f"split = '{split}'") for split in SPLITS}
-    tables["manifest"] = preparation.manifest(prepared)
-    tables["vocabulary"] = prepared.encoder.vocabulary.table
-    train, val, test = map(publish(spark, output_dir, tables).read, SPLITS)
+    tables = {"manifest": preparation.manifest(prepared), "vocabulary": prepared.encoder.vocabulary.table}
+    published = publish(spark, output_dir, tables, Parts(prepared.examples, "split", SPLITS))
+    train, val, test = map(published.read, SPLITS)
     return train.union(val).union(test)
 
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from parcelwise.session import concurrently
 from parcelwise.sources.files import FileSystem
+from parcelwise.sources.partitioned import write_partitioned
 from parcelwise.sources.scratch import scratch_folder
 from parcelwise.sources.tables import table_path
 
@@ -29,6 +31,16 @@ COMPLETE_MARKER = "_COMPLETE"
 # A job that publishes continuously leaves this many versions for readers that are still busy.
 VERSIONS_KEPT_FOR_READERS = 10
 _VERSION_NAME = re.compile(r"v(\d{10})-[0-9a-f]+")
+_STAGING = "_parts"
+_PART_COLUMN = "published_as"
+
+
+class Parts(NamedTuple):
+    """A few tables as one DataFrame: each of ``names`` is made of the ``rows`` that have it in ``column``."""
+
+    rows: DataFrame
+    column: str
+    names: Collection[str]
 
 
 @dataclass(frozen=True)
@@ -101,6 +113,12 @@ class OutputFolder:
         self._written.append(Version(self.spark, number, path, schemas))
         return self._written[-1]
 
+    def publish_parts(self, parts: Parts, tables: Tables) -> Version:
+        """Write ``parts`` in one pass over their rows, beside ``tables``, as the next version."""
+        version = self.publish(tables, None, partial(self._write_parts, parts))
+        schemas = {**version.known_schemas, **dict.fromkeys(parts.names, parts.rows.schema)}
+        return replace(version, known_schemas=schemas)
+
     def drop_own_superseded(
         self, keep: int = VERSIONS_KEPT_FOR_READERS, unless: Callable[[Version], bool] = lambda _: False
     ) -> None:
@@ -122,7 +140,20 @@ class OutputFolder:
             pq.write_table(rows, content)
             self.files.create(f"{path}/part-00000.parquet", content.getvalue().to_pybytes())
 
-
-def publish(spark: SparkSession, output_dir: str | None, tables: Tables) -> Version:
-    """Publish ``tables`` in ``output_dir``, or in scratch space if the caller names no folder."""
-    return OutputFolder(spark, output_dir or scratch_folder(spark, "output")).publish(tables)
+    def _write_parts(self, parts: Parts, folder: str) -> None:
+        # Spark leaves a partition column out of the files, so it is given a copy.
+        routed = parts.rows.withColumn(_PART_COLUMN, parts.rows[parts.column])
+        write_partitioned(routed, f"{folder}/{_STAGING}", [_PART_COLUMN])
+        for name in parts.names:
+            staged = f"{_STAGING}/{_PART_COLUMN}={name}"
+            if self.files.exists(f"{folder}/{staged}"):
+                self.files.rename_own_file(folder, staged, f"{name}.parquet")
+            else:
+                self._write(parts.rows.limit(0), table_path(folder, name))
+        self.files.remove_own_folder(folder, _STAGING)
+
+
+def publish(spark: SparkSession, output_dir: str | None, tables: Tables, parts: Parts | None = None) -> Version:
+    """Publish ``tables`` and any ``parts`` in ``output_dir``, or in scratch space if the caller names no folder."""
+    output = OutputFolder(spark, output_dir or scratch_folder(spark, "output"))
+    return output.publish_parts(parts, tables) if parts else output.publish(tables)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 from math import inf, nan
+from pathlib import Path
 
 import pytest
 
@@ -17,9 +18,10 @@ from parcelwise.operators.outliers import CentralRange, QuartileFences, fit_boun
 from parcelwise.operators.preparation import prepare_dataset
 from parcelwise.operators.scaling import fit_scaler, standardize
 from parcelwise.operators.splitting import IS_TRAIN, SPLITS, assign_split
-from parcelwise.plans.datasets import publish_dataset
+from parcelwise.plans.datasets import prepare_late_dataset, publish_dataset
 from parcelwise.sources.published import OutputFolder
-from tests.support import assert_rows, expected, frame, rows_read, tuples
+from tests import small_market
+from tests.support import assert_rows, assert_same_rows, expected, frame, rows_read, stages_of, tuples, write_tables
 
 
 def sorted_split(keys: list[str], seed: int) -> list[tuple]:
@@ -153,3 +155,24 @@ def test_published_dataset_carries_what_was_fitted(spark, tiny_dir, tmp_path):
     place = FEATURES.index("category_encoded")
     codes = rows.category_encoded * manifest.scaler_scale[place] + manifest.scaler_mean[place]
     assert round(codes.max()) + 1 == output.read("vocabulary").where("feature = 'category_encoded'").count()
+
+
+def test_the_three_splits_are_written_in_one_scan_without_a_sort(spark, tiny_dir, tmp_path):
+    n_rows = expected("split_dataset", tiny_dir).num_rows
+    stages = stages_of(spark, lambda: prepare_late_dataset(spark, tiny_dir, str(tmp_path)))
+    writes = [stage for stage in stages if stage.inputRecords() == n_rows and stage.outputRecords()]
+    assert [(stage.outputRecords(), stage.peakExecutionMemory()) for stage in writes] == [(n_rows, 0)]
+
+
+@pytest.mark.parametrize("n_orders", [0, 3, None], ids=["no orders", "no validation orders", "odd orders"])
+def test_each_split_is_a_table_of_its_own_even_if_empty(spark, tmp_path, n_orders):
+    tables = {**small_market.ODD, "market_orders": small_market.ODD["market_orders"][:n_orders]}
+    data_dir = write_tables(tmp_path / "in", **tables)
+    rows = prepare_late_dataset(spark, data_dir, str(tmp_path / "out"))
+    assert_same_rows(rows, expected("prepare_late_dataset", data_dir))
+
+    version = OutputFolder(spark, str(tmp_path / "out")).latest()
+    for split in SPLITS:
+        assert_same_rows(version.read(split), rows.where(f"split = '{split}'"))
+    stored = {path.stem for path in Path(version.path).glob("[!.]*")}
+    assert stored == {*SPLITS, "manifest", "vocabulary", "_COMPLETE"}
